@@ -1,0 +1,50 @@
+"""Intermediate results that outlive a lost executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.errors import InputError
+
+
+def application_folder(spark: SparkSession) -> str:
+    """This application's folder in the shared storage that ``spark.checkpoint.dir`` names.
+
+    Only a single-machine session may go without that setting; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise InputError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/tallyhouse/{context.applicationId}"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A path in the application's folder that nothing has used yet."""
+    return f"{application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch Parquet table and read that from here on."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` cached inside the block. Lost blocks are recomputed from their lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
