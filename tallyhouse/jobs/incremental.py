@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import in_months, month_of
 from tallyhouse.operators.cleaning import (
     coerce_orders,
-    invalid_orders,
+    invalid_order_ids,
     latest_valid_orders,
     valid_orders,
 )
@@ -20,7 +20,7 @@ from tallyhouse.operators.kpis import monthly_totals, sales_of, with_monthly_rat
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshots import Snapshots
-from tallyhouse.sources.warehouse import OrdersTable, Table
+from tallyhouse.sources.warehouse import OrdersTable, Warehouse
 
 MONTHLY_KPIS = "monthly_kpis"
 
@@ -33,7 +33,7 @@ def insert_new_orders(table: OrdersTable, orders: DataFrame) -> None:
     table.append(orders)
 
 
-def load_batch(table: OrdersTable, rejected_ids: Table, batch: DataFrame) -> None:
+def load_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     """Add one batch of a raw export; an order's first version wins. Batches come in line order.
 
     An id has been seen if it is stored or its first copy was invalid, so only the few ids of the
@@ -41,11 +41,11 @@ def load_batch(table: OrdersTable, rejected_ids: Table, batch: DataFrame) -> Non
     at any point, loading the batch again completes it.
     """
     first_copies = keep_first(batch.where(F.isnotnull("order_id")), "order_id", "line_no")
-    if rejected_ids.exists():
-        first_copies = first_copies.join(rejected_ids.read(), "order_id", "anti")
+    if warehouse.rejected_ids.exists():
+        first_copies = first_copies.join(warehouse.rejected_ids.read(), "order_id", "anti")
     first_copies = materialize(coerce_orders(first_copies), "first-copies")
-    insert_new_orders(table, valid_orders(first_copies))
-    rejected_ids.append(invalid_orders(first_copies).select("order_id").hint("rebalance"))
+    insert_new_orders(warehouse.orders, valid_orders(first_copies))
+    warehouse.rejected_ids.append(invalid_order_ids(first_copies).hint("rebalance"))
 
 
 def upsert_orders(table: OrdersTable, export: DataFrame, preserve: Sequence[str] = ()) -> None:

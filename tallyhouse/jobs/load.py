@@ -17,7 +17,12 @@ from tallyhouse.jobs.raw_files import (
     read_raw_files,
 )
 from tallyhouse.models.forecaster import ForecasterStore, ForestSettings
-from tallyhouse.operators.cleaning import coerce_customers, coerce_orders, valid_orders
+from tallyhouse.operators.cleaning import (
+    coerce_customers,
+    coerce_orders,
+    invalid_order_ids,
+    valid_orders,
+)
 from tallyhouse.operators.joins import side_by_side, stack
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.operators.series import daily_series
@@ -70,6 +75,7 @@ def load_warehouse(source: LoadSource, warehouse: Warehouse, clean_export: str)
             partial(warehouse.customers.replace, customers),
             partial(warehouse.products.replace, raw.products),
             partial(warehouse.inventory.replace, raw.inventory),
+            partial(warehouse.rejected_ids.replace, invalid_order_ids(first_copies)),
         ],
     )
 

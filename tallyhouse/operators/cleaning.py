@@ -67,9 +67,9 @@ def valid_orders(coerced: DataFrame) -> DataFrame:
     return coerced.where(order_defect(coerced).isNull()).withColumn("revenue", order_revenue())
 
 
-def invalid_orders(coerced: DataFrame) -> DataFrame:
-    """The rows that ``valid_orders`` leaves out."""
-    return coerced.where(order_defect(coerced).isNotNull())
+def invalid_order_ids(coerced: DataFrame) -> DataFrame:
+    """The ids of the rows that ``valid_orders`` leaves out."""
+    return coerced.where(order_defect(coerced).isNotNull()).select("order_id").dropna()
 
 
 def clean_orders(

@@ -20,7 +20,7 @@ from tallyhouse.schemas import ORDERS
 from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.tables import read_shop, read_table, read_tables
-from tallyhouse.sources.warehouse import OrdersTable, Table, Warehouse, run_sql
+from tallyhouse.sources.warehouse import Warehouse, run_sql
 
 TOP_PRODUCTS_OF_STATUS = """
     SELECT product_id, products.product_name, orders, revenue, current_stock
@@ -33,11 +33,10 @@ TOP_PRODUCTS_OF_STATUS = """
     ORDER BY revenue DESC, product_id LIMIT :limit"""
 
 
-def _stored(orders: DataFrame) -> OrdersTable:
-    spark = orders.sparkSession
-    table = Warehouse(spark, scratch_folder(spark, "warehouse")).orders
-    table.replace(orders)
-    return table
+def _warehouse_with(orders: DataFrame) -> Warehouse:
+    warehouse = Warehouse(orders.sparkSession, scratch_folder(orders.sparkSession, "warehouse"))
+    warehouse.orders.replace(orders)
+    return warehouse
 
 
 def _as_raw_files(spark: SparkSession, folder: str, work: str) -> LoadSource:
@@ -77,7 +76,7 @@ def load_and_train_job(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the stored orders by the clean export; returns the new table by month and status."""
     history, export = read_tables(spark, folder, "order_history", "order_export")
-    table = _stored(history)
+    table = _warehouse_with(history).orders
     table.replace(clean_orders(export))
     return (
         with_month(table.read())
@@ -100,7 +99,7 @@ WAREHOUSE_REPLACE_SQL = f"""
 
 def warehouse_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Store the orders, then look up the latest month and the customer with the most orders."""
-    table = _stored(read_table(spark, folder, "order_history"))
+    table = _warehouse_with(read_table(spark, folder, "order_history")).orders
     latest_month, busiest_customer = (
         table.read()
         .groupBy("customer_id")
@@ -141,11 +140,10 @@ WAREHOUSE_SQL_SQL = f"""
 def incremental_order_load(spark: SparkSession, folder: str) -> DataFrame:
     """Add the export's new orders to the stored ones batch by batch; first versions win."""
     history, export = read_tables(spark, folder, "order_history", "order_export")
-    table = _stored(history.withColumn("origin", F.lit("history")))
-    rejected_ids = Table(spark, f"{table.path}_rejected")
+    warehouse = _warehouse_with(history.withColumn("origin", F.lit("history")))
     for batch in cut_into_batches(export.withColumn("origin", F.lit("export")), "line_no", 3):
-        incremental.load_batch(table, rejected_ids, batch)
-    return table.read()
+        incremental.load_batch(warehouse, batch)
+    return warehouse.orders.read()
 
 
 INCREMENTAL_ORDER_LOAD_SQL = f"SELECT * FROM {sql.HISTORY_AND_NEW_ORDERS}"
@@ -155,7 +153,7 @@ def order_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge corrections and new orders into the stored ones; the latest valid version wins."""
     history, export = read_tables(spark, folder, "order_history", "order_export")
     lineage = ("created_by", "updated_by")
-    table = _stored(history.withColumns(dict.fromkeys(lineage, F.lit("history"))))
+    table = _warehouse_with(history.withColumns(dict.fromkeys(lineage, F.lit("history")))).orders
     updates = export.withColumns(dict.fromkeys(lineage, F.lit("export")))
     incremental.upsert_orders(table, updates, preserve=["created_by"])
     outcome = (

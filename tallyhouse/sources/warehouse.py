@@ -34,7 +34,13 @@ class Table:
         return exists(self.spark, f"{self.path}/_SUCCESS")
 
     def read(self) -> DataFrame:
-        """All rows."""
+        """All rows.
+
+        Raises:
+            InputError: The table hasn't been loaded, or its load didn't finish.
+        """
+        if not self.exists():
+            raise InputError(f"There is no complete table at {self.path}. Run the load job first.")
         return self.spark.read.parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
@@ -156,7 +162,10 @@ def _write_empty_month(path: str, month: date, like: DataFrame) -> None:
 
 
 class Warehouse:
-    """The four tables under one root folder. There is one writer at a time."""
+    """The tables under one root folder. There is one writer at a time.
+
+    ``rejected_ids`` lists the orders whose first copy was invalid, for incremental loads.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -165,19 +174,11 @@ class Warehouse:
         self.customers = Table(spark, f"{root}/customers")
         self.products = Table(spark, f"{root}/products")
         self.inventory = Table(spark, f"{root}/inventory")
+        self.rejected_ids = Table(spark, f"{root}/rejected_ids")
 
     def read(self) -> Shop:
-        """All four tables.
-
-        Raises:
-            InputError: A table hasn't been loaded, or its load didn't finish.
-        """
+        """Orders, customers, products and inventory."""
         tables = (self.orders, self.customers, self.products, self.inventory)
-        absent = [name for name, table in zip(Shop._fields, tables) if not table.exists()]
-        if absent:
-            raise InputError(
-                f"The warehouse at {self.root} lacks {', '.join(absent)}. Run the load job first."
-            )
         return Shop(*(table.read() for table in tables))
 
 
