@@ -103,7 +103,7 @@ def fit_and_flag(
         model = AnomalyModel(features)
         return model, model.flag(rows)
 
-    trees = _grow_forest(_tree_samples(rows, features, key, row_count, settings), settings.seed)
+    trees = _grow_forest(tree_samples(rows, features, key, row_count, settings), settings.seed)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if _MIN_ROWS_TO_SPREAD < row_count < cores * _ROWS_PER_SCAN_SPLIT:
         rows = rows.repartition(cores, key)
@@ -114,7 +114,7 @@ def fit_and_flag(
     return model, _with_verdict(scored, F.col("_score") - model.threshold).drop("_score")
 
 
-def _tree_samples(
+def tree_samples(
     rows: DataFrame, features: Sequence[str], key: str, row_count: int, settings: IsolationSettings
 ) -> DataFrame:
     """A uniform sample without replacement for every ``tree``, in one pass and a small shuffle.

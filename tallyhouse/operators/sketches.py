@@ -64,13 +64,11 @@ def frequent_values(
         F.count("*").alias("total"),
         F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"),
     )
-    merged = partial.groupBy(*keys).agg(
+    # Never an ungrouped aggregate: approx_top_k_combine fails in a task that has no input.
+    merged = partial.groupBy(*keys, F.lit(True).alias("_all")).agg(
         F.sum("total").alias("total"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))
-    return (
-        merged.where(F.col("total") > 0)
-        .select(*keys, F.inline(top).alias(column, "estimate"), "total")
-        .where(F.col("estimate") >= F.col("total") * min_share)
-    )
+    values = merged.select(*keys, F.inline(top).alias(column, "estimate"), "total")
+    return values.where(F.col("estimate") >= F.col("total") * min_share)

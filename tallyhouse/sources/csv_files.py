@@ -16,6 +16,7 @@ from tallyhouse.sources.files import exists
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -71,6 +72,19 @@ def read_csv(
     return text.select(*columns)
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files as the table of lines that ``operators.csv_lines`` parses header by header.
+
+    ``file_id`` is the file's path, and ``line_no`` is a value that sorts its lines.
+    """
+    text = spark.read.text(path)
+    return text.select(
+        _file_order(text).alias("line_no"),
+        text.metadataColumn("_metadata")["file_path"].alias("file_id"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def _typed(name: str, schema: StructType) -> Column:
     data_type = schema[name].dataType if name in schema.names else StringType()
     if data_type == StringType():
