@@ -6,6 +6,7 @@ import argparse
 import json
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +41,7 @@ _LOCATIONS = {
     "export": "raw order rows as Parquet, numbered in line_no",
     "inbox": "folder that Parquet files are delivered to",
     "state": "folder for the stream's checkpoint and output",
+    "history": "Parquet orders from before the stream; must not change while the stream lives",
     "tables": "folder with the shop's tables as <name>.parquet",
 }
 _RAW_ORDER_STREAMS = (
@@ -91,6 +93,11 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     upsert_orders(Warehouse(spark, args.warehouse).orders, spark.read.parquet(args.export))
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite months of orders that many appends have left in small files."""
+    Warehouse(spark, args.warehouse).orders.compact(args.months)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a table current from arriving order files."""
     job = _stream_job(spark, args)
@@ -137,16 +144,20 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
         case "stock-alerts":
             return StockAlertsJob(spark, args.state, warehouse().inventory.read())
         case "anomaly-scores":
-            return AnomalyScoresJob(spark, args.state, warehouse().orders.read())
+            return AnomalyScoresJob(spark, args.state, spark.read.parquet(location("history")))
         case "forecast":
             store = ForecasterStore(spark, location("model"))
-            return ForecastJob(spark, args.state, warehouse().orders.read(), store)
+            return ForecastJob(spark, args.state, spark.read.parquet(location("history")), store)
         case "monthly-kpis":
             return MonthlyKpisJob(spark, args.state)
         case _:
             return TopProductsJob(spark, args.state, warehouse().products.read())
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _parameter(text: str) -> tuple[str, object]:
     """``name=value``, where the value is a JSON number, boolean or string, or else plain text."""
     name, _, value = text.partition("=")
@@ -188,10 +199,12 @@ def build_parser() -> argparse.ArgumentParser:
     add("show", _show, "report").add_argument("section")
     add("append", _append, "warehouse", "export")
     add("upsert", _upsert, "warehouse", "export")
+    compact = add("compact", _compact, "warehouse")
+    compact.add_argument("months", nargs="+", type=_month, metavar="YYYY-MM")
 
     stream = add("stream", _stream, "inbox", "state")
     stream.add_argument("job", choices=_RAW_ORDER_STREAMS + _CLEAN_ORDER_STREAMS)
-    for location in ("warehouse", "model"):
+    for location in ("warehouse", "history", "model"):
         stream.add_argument(f"--{location}", help=_LOCATIONS[location])
     stream.add_argument("--every", help="keep running at this interval, e.g. '1 minute'")
     stream.add_argument("--max-batch-size", help="spread a backlog over batches, e.g. 500g")

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -28,3 +28,18 @@ def any_of(conditions: Sequence[Column]) -> Column:
 def is_true(condition: Column) -> Column:
     """The condition with null counted as false."""
     return condition.eqNullSafe(True)
+
+
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` for expressions that should be evaluated once per row.
+
+    The optimizer copies a projected expression into every filter on it, but it doesn't look
+    through a generator, and this one yields exactly one row for each.
+    """
+    computed = {name: f"_computed_{name}" for name in columns}
+    values = F.struct(*(column.alias(computed[name]) for name, column in columns.items()))
+    return (
+        rows.select("*", F.inline(F.array(values)))
+        .withColumns({name: as_column(source) for name, source in computed.items()})
+        .drop(*computed.values())
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from tallyhouse.operators.cleaning import (
 from tallyhouse.operators.joins import stack, without_known
 from tallyhouse.operators.kpis import monthly_totals, sales_of, with_monthly_ratios
 from tallyhouse.operators.ranking import keep_first
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import temporary_table
+from tallyhouse.session import concurrently
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.warehouse import OrdersTable, Warehouse
 
@@ -27,10 +29,9 @@ MONTHLY_KPIS = "monthly_kpis"
 
 def insert_new_orders(table: OrdersTable, orders: DataFrame) -> None:
     """Append the clean ``orders`` whose id isn't stored. Doing so twice changes nothing."""
-    if table.exists():
-        table.recover()
-        orders = without_known(orders, table.read(), "order_id")
-    table.append(orders)
+    table.create_if_absent(orders.schema)
+    table.recover()
+    table.append(without_known(orders, table.read(), "order_id"))
 
 
 def load_batch(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -40,12 +41,16 @@ def load_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     second kind need a table of their own. Both writes skip what is already there: after a stop
     at any point, loading the batch again completes it.
     """
-    first_copies = keep_first(batch.where(F.isnotnull("order_id")), "order_id", "line_no")
-    if warehouse.rejected_ids.exists():
-        first_copies = first_copies.join(warehouse.rejected_ids.read(), "order_id", "anti")
-    first_copies = materialize(coerce_orders(first_copies), "first-copies")
-    insert_new_orders(warehouse.orders, valid_orders(first_copies))
-    warehouse.rejected_ids.append(invalid_order_ids(first_copies).hint("rebalance"))
+    rejected_ids = warehouse.rejected_ids
+    rejected_ids.create_if_absent(batch.select("order_id").schema)
+    first_copies = keep_first(batch, "order_id", "line_no")
+    undecided = first_copies.join(rejected_ids.read(), "order_id", "anti")
+    with temporary_table(coerce_orders(undecided)) as coerced:
+        writes = [
+            partial(insert_new_orders, warehouse.orders, valid_orders(coerced)),
+            partial(rejected_ids.append, invalid_order_ids(coerced)),
+        ]
+        concurrently(warehouse.spark, writes)
 
 
 def upsert_orders(table: OrdersTable, export: DataFrame, preserve: Sequence[str] = ()) -> None:
@@ -55,20 +60,24 @@ def upsert_orders(table: OrdersTable, export: DataFrame, preserve: Sequence[str]
     column, except that those in ``preserve`` keep a stored value.
     """
     table.recover()
-    updates = materialize(table.conform(latest_valid_orders(export)), "order-updates")
-    stored_values = {name: f"_stored_{name}" for name in preserve}
-    superseded = table.read().join(updates, "order_id", "semi")
-    superseded = materialize(superseded.select("order_id", "order_date", *preserve), "superseded")
-
-    months = _months_of(stack(updates, superseded))
-    untouched = table.in_months(months).join(superseded, "order_id", "anti")
-    if preserve:
-        earlier = superseded.select("order_id", *preserve).withColumnsRenamed(stored_values)
-        updates = updates.join(earlier, "order_id", "left").withColumns(
-            {name: F.coalesce(stored, name) for name, stored in stored_values.items()}
-        )
-    if months:
-        table.replace_months(months, table.conform(stack(untouched, updates)))
+    stored = table.read().select("order_id", "order_date", *preserve)
+    with (
+        temporary_table(table.conform(latest_valid_orders(export))) as updates,
+        temporary_table(stored.join(updates, "order_id", "semi")) as superseded,
+    ):
+        months = _months_of(stack(updates, superseded))
+        if months:
+            untouched = table.in_months(months).join(superseded, "order_id", "anti")
+            table.replace_months(months, stack(untouched, _carry(preserve, superseded, updates)))
+
+
+def _carry(columns: Sequence[str], superseded: DataFrame, updates: DataFrame) -> DataFrame:
+    """``updates`` with the values that ``columns`` had in the versions they supersede."""
+    if not columns:
+        return updates
+    earlier = superseded.select("order_id", F.struct(*columns).alias("_stored"))
+    kept_values = {name: F.coalesce(F.col("_stored")[name], name) for name in columns}
+    return updates.join(earlier, "order_id", "left").withColumns(kept_values).drop("_stored")
 
 
 def publish_monthly_kpis(kpi_table: Snapshots, totals: DataFrame) -> DataFrame:

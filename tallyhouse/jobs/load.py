@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,9 +26,10 @@ from tallyhouse.operators.cleaning import (
 from tallyhouse.operators.joins import side_by_side, stack
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.operators.series import daily_series
+from tallyhouse.schemas import Shop
+from tallyhouse.scratch import materialize, temporary_table
 from tallyhouse.session import concurrently
 from tallyhouse.sources.csv_files import write_csv
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -59,54 +60,58 @@ def load_warehouse(source: LoadSource, warehouse: Warehouse, clean_export: str)
         range of its dates and the revenue of all orders.
     """
     raw = read_raw_files(warehouse.spark, source.raw_folder, source.multiline)
-    position = "line_no" if "line_no" in raw.orders.columns else FILE_ORDER
-    raw_orders = raw.orders if position == FILE_ORDER else raw.orders.drop(FILE_ORDER)
-
-    # Stored once, so that the CSV text is parsed once for the export, the table and the count.
-    first_copies = keep_first(raw_orders, "order_id", position, count_as="_copies").drop(FILE_ORDER)
-    first_copies = materialize(coerce_orders(first_copies, source.date_formats), "first-copies")
-    orders = valid_orders(first_copies.drop("_copies"))
     customers = coerce_customers(raw.customers, source.date_formats)
-    concurrently(
-        warehouse.spark,
-        [
+
+    # Stored, so that the orders' CSV text is parsed once for the export, the tables and the count.
+    with temporary_table(_first_copies(raw.orders, source.date_formats)) as first_copies:
+        orders = valid_orders(first_copies.drop("_copies"))
+        writes = [
             partial(warehouse.orders.replace, orders),
             partial(write_csv, orders, clean_export),
             partial(warehouse.customers.replace, customers),
             partial(warehouse.products.replace, raw.products),
             partial(warehouse.inventory.replace, raw.inventory),
             partial(warehouse.rejected_ids.replace, invalid_order_ids(first_copies)),
-        ],
-    )
-
-    stored = warehouse.read()
-    measures = stack(
-        _measure("orders", first_copies, rows_read=F.zeroifnull(F.sum("_copies"))),
-        _measure("customers", raw.customers, rows_read=F.count("*")),
-        _measure("products", raw.products, rows_read=F.count("*")),
-        _measure("inventory", raw.inventory, rows_read=F.count("*")),
-        _measure("orders", stored.orders, **_extent("order_id", "order_date"), revenue=sum_money()),
-        _measure("customers", stored.customers, **_extent("customer_id", "signup_date")),
-        _measure("products", stored.products, **_extent("product_id")),
-        _measure("inventory", stored.inventory, **_extent("product_id")),
-    )
-    return measures.groupBy("table_name").agg(
-        *(F.max(name).alias(name) for name in measures.columns[1:])
+        ]
+        counts = [
+            lambda: first_copies.agg(F.zeroifnull(F.sum("_copies"))).first()[0],
+            raw.customers.count,
+            raw.products.count,
+            raw.inventory.count,
+        ]
+        rows_read = concurrently(warehouse.spark, writes + counts)[len(writes) :]
+    return _load_summary(warehouse.read(), dict(zip(Shop._fields, rows_read)))
+
+
+def _first_copies(raw_orders: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+    if "line_no" in raw_orders.columns:
+        first = keep_first(raw_orders.drop(FILE_ORDER), "order_id", "line_no", count_as="_copies")
+    else:
+        first = keep_first(raw_orders, "order_id", FILE_ORDER, count_as="_copies").drop(FILE_ORDER)
+    return coerce_orders(first, date_formats)
+
+
+def _load_summary(stored: Shop, rows_read: Mapping[str, int]) -> DataFrame:
+    def measure(name: str, id_column: str, *more: Column) -> DataFrame:
+        return getattr(stored, name).agg(
+            F.lit(name).alias("table_name"),
+            F.lit(rows_read[name]).cast("bigint").alias("rows_read"),
+            F.count("*").alias("rows_stored"),
+            F.count_distinct(id_column).alias("distinct_ids"),
+            *more,
+        )
+
+    def period(column: str) -> tuple[Column, Column]:
+        return F.min(column).alias("first_date"), F.max(column).alias("last_date")
+
+    return stack(
+        measure("orders", "order_id", *period("order_date"), sum_money().alias("revenue")),
+        measure("customers", "customer_id", *period("signup_date")),
+        measure("products", "product_id"),
+        measure("inventory", "product_id"),
     )
 
 
-def _measure(table_name: str, rows: DataFrame, **measures: Column) -> DataFrame:
-    aggregates = (measure.alias(name) for name, measure in measures.items())
-    return rows.agg(F.lit(table_name).alias("table_name"), *aggregates)
-
-
-def _extent(id_column: str, date_column: str | None = None) -> dict[str, Column]:
-    measures = {"rows_stored": F.count("*"), "distinct_ids": F.count_distinct(id_column)}
-    if date_column:
-        measures |= {"first_date": F.min(date_column), "last_date": F.max(date_column)}
-    return measures
-
-
 def load_and_train(
     source: LoadSource,
     warehouse: Warehouse,

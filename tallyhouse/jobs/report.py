@@ -12,8 +12,8 @@ from tallyhouse.operators import customers, inventory, kpis, presentation, produ
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.series import daily_series
 from tallyhouse.schemas import Shop
+from tallyhouse.scratch import materialize
 from tallyhouse.session import concurrently
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshots import Snapshot, Snapshots
 
 
@@ -49,7 +49,8 @@ def publish_report(shop: Shop, store: ForecasterStore, report: Snapshots) -> Sna
 
         def write_segments() -> None:
             segments = customers.customer_segments(shop.orders, shop.customers)
-            write("segment_revenue_mix", customers.revenue_mix(write("customer_segments", segments)))
+            stored = write("customer_segments", segments)
+            write("segment_revenue_mix", customers.revenue_mix(stored))
 
         def write_products() -> None:
             write("top_products", products.top_products(shop.orders, shop.products))

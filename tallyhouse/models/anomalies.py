@@ -25,7 +25,7 @@ from tallyhouse.models.isolation_trees import Trees, grow, score
 from tallyhouse.operators.kpis import sales_of
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.series import MIN_ANOMALY_DAYS, as_series
-from tallyhouse.sources.scratch import cached, materialize
+from tallyhouse.scratch import cached, materialize
 from tallyhouse.sources.snapshots import Snapshot
 
 # The tree arithmetic travels with the tasks, so executors needn't have this package installed.
@@ -33,6 +33,7 @@ cloudpickle.register_pickle_by_value(isolation_trees)
 
 ORDER_FEATURES = ("quantity", "unit_price", "discount_pct", "revenue")
 
+_TREES_PER_GROVE = 25
 _TREE_SCHEMA = "tree bigint, feature array<bigint>, split array<double>, path_length array<double>"
 
 # Scoring costs far more per row than scanning, so a table of few splits is spread out first.
@@ -139,13 +140,15 @@ def tree_samples(
 
 
 def _grow_forest(samples: DataFrame, seed: int) -> Trees:
-    def grow_tree(sample: pa.Table) -> pa.Table:
-        number = sample["tree"][0].as_py()
-        points = np.array([column.to_numpy() for column in sample.columns[1:]])
-        tree = grow(points, np.ones((1, len(sample)), int), np.random.default_rng([seed, number]))
-        return pa.table({"tree": [number]} | {k: list(v) for k, v in tree._asdict().items()})
-
-    grown = samples.groupBy("tree").applyInArrow(grow_tree, _TREE_SCHEMA).toArrow().sort_by("tree")
+    def grow_grove(rows: pa.Table) -> pa.Table:
+        tree, *points, _grove = (column.to_numpy() for column in rows.columns)
+        numbers = np.unique(tree)
+        random = np.random.default_rng([seed, numbers[0]])
+        trees = grow(np.array(points), (tree == numbers[:, None]).astype(int), random)
+        return pa.table([numbers, *map(list, trees)], ["tree", *trees._fields])
+
+    groves = samples.withColumn("grove", F.floor(F.col("tree") / _TREES_PER_GROVE)).groupBy("grove")
+    grown = groves.applyInArrow(grow_grove, _TREE_SCHEMA).toArrow().sort_by("tree")
     return Trees(*(np.stack(grown[name].to_numpy()) for name in Trees._fields))
 
 
@@ -203,7 +206,8 @@ def series_anomalies(
             days["revenue"].to_numpy(), return_inverse=True, return_counts=True
         )
         random = np.random.default_rng(seed)
-        samples = random.multivariate_hypergeometric(counts, min(sample_size, len(days)), tree_count)
+        days_per_tree = min(sample_size, len(days))
+        samples = random.multivariate_hypergeometric(counts, days_per_tree, tree_count)
         points = revenues[None, :]
         scores = score(grow(points, samples, random), points)[which]
         return days.append_column("_score", pa.array(scores - np.quantile(scores, contamination)))

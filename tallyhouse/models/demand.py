@@ -88,7 +88,8 @@ def forecast_demand(sales: DataFrame, last_day: date | None, weights: Sequence[f
 def stockout_forecast(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     """Every stock item with next week's demand, the stock left after it and the risk then."""
     sales = sales_of(orders)
-    first_day, last_day = sales.agg(F.min(day_of("order_date")), F.max(day_of("order_date"))).first()
+    day = day_of("order_date")
+    first_day, last_day = sales.agg(F.min(day), F.max(day)).first()
     weights = fit_demand_weights(sales, first_day, last_day) if last_day else []
     return (
         inventory.join(forecast_demand(sales, last_day, weights), "product_id", "left")

@@ -25,8 +25,8 @@ from tallyhouse.operators.series import (
     chronological_split,
     with_features,
 )
+from tallyhouse.scratch import materialize
 from tallyhouse.session import concurrently
-from tallyhouse.sources.scratch import materialize
 
 # A forest's error levels off long before 300 trees, so experiments use fewer by default.
 EXPERIMENT_TREES = 50

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError, ShortHistoryError
 from tallyhouse.models.metrics import regression_metrics
-from tallyhouse.models.recursion import recent_history, roll_forward
+from tallyhouse.models.recursion import linear_predictor, recent_history, roll_forward
 from tallyhouse.operators.series import (
     FEATURES,
     MIN_FORECAST_DAYS,
@@ -22,7 +23,8 @@ from tallyhouse.operators.series import (
     chronological_split,
     with_features,
 )
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import as_values, materialize
+from tallyhouse.session import concurrently
 from tallyhouse.sources.snapshots import Snapshots
 
 # MLlib searches splits in as many tasks as its input has partitions, but every partition also
@@ -63,9 +65,15 @@ class RevenueForest:
 
         The bootstrap depends on where each row lies, so rows are placed by their values and
         count alone. That keeps the cluster and the file layout out of the result.
+
+        Raises:
+            ShortHistoryError: There are no examples, as for a series of under 60 days.
         """
+        example_count = examples.count()
+        if not example_count:
+            raise ShortHistoryError(f"Training needs {MIN_TRAINING_DAYS} days of sales history.")
         columns = (*FEATURES, "revenue")
-        tasks = max(_MIN_TRAINING_TASKS, math.ceil(examples.count() / _EXAMPLES_PER_TASK))
+        tasks = max(_MIN_TRAINING_TASKS, math.ceil(example_count / _EXAMPLES_PER_TASK))
         placed = examples.select(*columns).repartition(tasks, *columns)
         learner = RandomForestRegressor(
             labelCol="revenue",
@@ -97,11 +105,10 @@ class RevenueForest:
         Raises:
             ShortHistoryError: The series has under 28 days.
         """
-        history = recent_history(daily).toArrow()
-        if not history:
+        history = as_values(recent_history(daily))
+        if history.isEmpty():
             raise ShortHistoryError(f"Forecasting needs {MIN_FORECAST_DAYS} days of sales history.")
-        steps = roll_forward(daily.sparkSession.createDataFrame(history), self._predict_row, horizon)
-        return steps.orderBy("date")
+        return roll_forward(history, self._predict_row, horizon).coalesce(1).orderBy("date")
 
     def _predict_row(self, row: DataFrame) -> DataFrame:
         features = Vectors.dense(row.select(*FEATURES).first())
@@ -139,15 +146,8 @@ def subset(split: DataFrame, name: str) -> DataFrame:
 
 
 def training_split(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The stored features and chronological split of the series that are long enough to train on.
-
-    Raises:
-        ShortHistoryError: No series has 60 days.
-    """
-    split = materialize(chronological_split(with_features(series, keys), keys), "training-split")
-    if split.isEmpty():
-        raise ShortHistoryError(f"Training needs {MIN_TRAINING_DAYS} days of sales history.")
-    return split
+    """The stored features and chronological split of the series long enough to train on."""
+    return materialize(chronological_split(with_features(series, keys), keys), "training-split")
 
 
 def train_forecaster(
@@ -171,9 +171,12 @@ class ForecasterStore:
     def save(self, trained: TrainedForecaster, **records: DataFrame) -> None:
         """Replace the saved forecaster, storing any further ``records`` beside it."""
         with self._snapshots.publish() as snapshot:
-            trained.forest.model.write().overwrite().save(f"{snapshot.path}/forest")
-            for name, rows in {"summary": trained.summary(), **records}.items():
-                snapshot.write(name, rows)
+            writes = [
+                partial(trained.forest.model.write().overwrite().save, f"{snapshot.path}/forest"),
+                lambda: snapshot.write("summary", trained.summary()),
+                *(partial(snapshot.write, name, rows) for name, rows in records.items()),
+            ]
+            concurrently(snapshot.spark, writes)
 
     def load(self) -> RevenueForest:
         """The saved forest."""
@@ -208,7 +211,13 @@ def pooled_forecast(
     settings: ForestSettings = POOLED_SETTINGS,
     horizon: int = 7,
 ) -> DataFrame:
-    """Train and save one forest on all series of 60 days or more, and forecast each of them."""
-    trained = train_forecaster(training_split(series, keys), settings)
+    """Train and save one forest on all series of 60 days or more, and forecast each of them.
+
+    If there is no such series, the forecast is empty and nothing is saved.
+    """
+    split = training_split(series, keys)
+    if split.isEmpty():
+        return roll_forward(recent_history(split, keys), linear_predictor({}), horizon)
+    trained = train_forecaster(split, settings)
     store.save(trained)
-    return trained.forest.forecast_each(trained.split, keys, horizon)
+    return trained.forest.forecast_each(split, keys, horizon)

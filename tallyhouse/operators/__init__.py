@@ -1 +1 @@
-"""Functions from DataFrames to DataFrames. None of them knows where its tables are stored."""
+"""Functions from DataFrames to DataFrames. None of them knows where its input is stored."""

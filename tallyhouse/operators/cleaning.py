@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tallyhouse.functions.columns import is_true
+from tallyhouse.functions.columns import is_true, with_costly_columns
 from tallyhouse.functions.money import round2
 from tallyhouse.functions.parsing import finite, parse_number, parse_timestamp
 from tallyhouse.operators.ranking import keep_first, keep_last
@@ -30,14 +30,13 @@ def timestamp_in(rows: DataFrame, name: str, formats: Sequence[str] = ()) -> Col
 
 def coerce_orders(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Parse date, quantity, price and discount. Bad values become null, a bad discount 0."""
-    return raw.withColumns(
-        {
-            "order_date": timestamp_in(raw, "order_date", date_formats),
-            "quantity": number_in(raw, "quantity"),
-            "unit_price": number_in(raw, "unit_price"),
-            "discount_pct": F.coalesce(number_in(raw, "discount_pct"), F.lit(0.0)),
-        }
-    )
+    parsed = {
+        "order_date": timestamp_in(raw, "order_date", date_formats),
+        "quantity": number_in(raw, "quantity"),
+        "unit_price": number_in(raw, "unit_price"),
+        "discount_pct": F.coalesce(number_in(raw, "discount_pct"), F.lit(0.0)),
+    }
+    return with_costly_columns(raw, parsed)
 
 
 def coerce_customers(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
@@ -68,8 +67,9 @@ def valid_orders(coerced: DataFrame) -> DataFrame:
 
 
 def invalid_order_ids(coerced: DataFrame) -> DataFrame:
-    """The ids of the rows that ``valid_orders`` leaves out."""
-    return coerced.where(order_defect(coerced).isNotNull()).select("order_id").dropna()
+    """The ids of the few rows that ``valid_orders`` leaves out, gathered into few partitions."""
+    invalid = coerced.where(order_defect(coerced).isNotNull())
+    return invalid.select("order_id").dropna().hint("rebalance")
 
 
 def clean_orders(

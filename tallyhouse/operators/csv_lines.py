@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructType
 from tallyhouse.functions.columns import is_true
 from tallyhouse.functions.parsing import null_if_missing, parse_as, parse_integer, parse_number
 from tallyhouse.operators.joins import lookup
+from tallyhouse.scratch import materialize
 
 # A field is wholly quoted with inner quotes doubled, or free of quotes. The quantifiers are
 # possessive, so matching takes linear time and no stack however long the line is.
@@ -40,12 +41,13 @@ def _unescaped(field: Column) -> Column:
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file: ``header_line``, and its ``names`` and ``width`` unless it is malformed."""
-    return (
+    headers = (
         lines.groupBy("file_id")
         .agg(F.min("line_no").alias("header_line"), F.min_by("line_text", "line_no").alias("text"))
         .withColumn("names", F.transform(_fields(F.col("text")), _unescaped))
         .select("file_id", "header_line", "names", F.array_size("names").alias("width"))
     )
+    return materialize(headers, "csv-headers")
 
 
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:

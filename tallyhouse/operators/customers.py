@@ -6,7 +6,7 @@ orders nor a customer listed many times is a hot key. Sales of unlisted customer
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, month_label
@@ -59,7 +59,7 @@ def customer_segments(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def revenue_mix(segments: DataFrame) -> DataFrame:
     """Each row's share of the revenue of a table of segments; null if that is 0."""
-    total = from_cents(sum_cents().over(Window.partitionBy()))
+    total = segments.agg(sum_money()).scalar()
     return segments.select(
         "segment", "revenue", F.try_divide("revenue", total).alias("revenue_share")
     )
@@ -140,7 +140,11 @@ def top_customers_by_segment(orders: DataFrame, customers: DataFrame, limit: int
 def signup_cohort_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Monthly buyers, orders and revenue by the month of each customer's earliest valid signup."""
     signed_up = F.min(timestamp_in(customers, "signup_date"))
-    members = customers.groupBy("customer_id").agg(month_label(day_of(signed_up)).alias("cohort"))
+    members = (
+        customers.where(F.isnotnull("customer_id"))
+        .groupBy("customer_id")
+        .agg(month_label(day_of(signed_up)).alias("cohort"))
+    )
     sizes = members.groupBy("cohort").agg(F.count("customer_id").alias("cohort_size"))
     activity = (
         _spending(with_month(sales_of(orders)), "month")

@@ -63,7 +63,7 @@ def active_customers(orders: DataFrame, spans: Sequence[int] = (7, 28)) -> DataF
     for days in spans:
         trailing = F.hll_union_agg("buyers").over(Window.orderBy("date").rowsBetween(1 - days, 0))
         estimates.append(F.hll_sketch_estimate(trailing).alias(f"customers_{days}d"))
-    return fill_missing_days(daily).select("date", F.zeroifnull("orders").alias("orders"), *estimates)
+    return fill_missing_days(daily).fillna({"orders": 0}).select("date", "orders", *estimates)
 
 
 def order_value_percentiles(
@@ -84,7 +84,7 @@ def order_value_percentiles(
             "category",
             "orders",
             order_value().alias("avg_order_value"),
-            *(F.col("values")[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
+            *(F.col("values")[at].alias(f"p{percent}") for at, percent in enumerate(percents)),
         )
     )
 
@@ -98,7 +98,8 @@ def heavy_hitters(orders: DataFrame, share: float = 0.005) -> DataFrame:
     ids = sales_of(orders).select(
         F.col("customer_id").alias("customer"), F.col("product_id").alias("product")
     )
-    hitters = frequent_values(ids.unpivot([], ids.columns, "kind", "id"), "id", 0.9 * share, ["kind"])
+    by_kind = ids.unpivot([], ids.columns, "kind", "id")
+    hitters = frequent_values(by_kind, "id", 0.9 * share, keys=["kind"])
     return hitters.withColumnsRenamed({"estimate": "orders", "total": "total_orders"})
 
 

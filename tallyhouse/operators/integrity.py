@@ -1,10 +1,11 @@
-"""Keys that one warehouse table uses and another lacks, and what they do to the reports."""
+"""Keys that the warehouse's dimensions lack or repeat, and what they do to the reports."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import as_column
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.money import from_cents, sum_cents, sum_money
 from tallyhouse.operators.joins import stack
@@ -39,6 +40,26 @@ def unknown_keys(shop: Shop) -> DataFrame:
     return stack(*findings).select("problem", "missing_id", "row_count", "revenue")
 
 
+def duplicate_customers(shop: Shop) -> DataFrame:
+    """The customers listed more than once, and the revenue that the segment report repeats.
+
+    ``versions`` counts a customer's different rows, so 1 means that they are plain copies.
+    """
+    repeated = (
+        shop.customers.groupBy(*map(as_column, shop.customers.columns))
+        .agg(F.count("*").alias("listings"))
+        .groupBy("customer_id")
+        .agg(F.sum("listings").alias("listings"), F.count("*").alias("versions"))
+        .where(F.col("listings") > 1)
+    )
+    spending = sales_of(shop.orders).groupBy("customer_id").agg(sum_cents().alias("cents"))
+    return repeated.join(spending, "customer_id", "left").select(
+        *repeated.columns,
+        from_cents("cents").alias("revenue"),
+        from_cents(F.col("cents") * (F.col("listings") - 1)).alias("repeated_revenue"),
+    )
+
+
 def _sales_by_listings(orders: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Monthly sales in cents per key, with the number of dimension rows that list the key."""
     listings = dimension.groupBy(key).agg(F.count("*").alias("listings"))

@@ -5,21 +5,24 @@ Most reports don't need these: they sum per key first, which leaves no hot key t
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, NumericType, StructField, StructType
+from pyspark.sql.types import NumericType
 
 from tallyhouse.functions.columns import as_column
 from tallyhouse.operators.sketches import frequent_values
+from tallyhouse.scratch import as_values
 
 # Keys with this share of the rows are salted. Adaptive execution evens out milder skew.
 HOT_KEY_SHARE = 0.002
 
+# Salts land on tasks by hash, so it takes several for each task to fill the tasks evenly.
+_SALTS_PER_TASK = 4
+
 _BYTES_PER_FIELD = 8
 _SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
@@ -63,16 +66,10 @@ def salted_join(
 
 def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
     """Hot keys with their number of salts, fixed as values so that both sides see the same."""
-    spark = facts.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salts = [
-        (hot[key], math.ceil(4 * tasks * hot["estimate"] / hot["total"]))
-        for hot in frequent_values(facts.select(key), key, HOT_KEY_SHARE).collect()
-    ]
-    schema = StructType(
-        [StructField("_hot_key", facts.schema[key].dataType), StructField("_salts", IntegerType())]
-    )
-    return spark.createDataFrame(salts, schema)
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.ceil(F.col("estimate") / F.col("total") * tasks * _SALTS_PER_TASK).cast("int")
+    hot = frequent_values(facts, key, HOT_KEY_SHARE)
+    return as_values(hot.select(F.col(key).alias("_hot_key"), salts.alias("_salts")))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -98,7 +95,7 @@ def without_known(new: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The rows of ``new`` whose ``key`` isn't in the much larger ``known``.
 
     ``known`` is scanned only within the range of the new keys and reduced to the keys that match,
-    so it needn't be shuffled for a small batch. ``new`` is read several times: cache it.
+    so it needn't be shuffled for a small batch. ``new`` is read several times: store it.
     """
     lowest, highest = new.agg(F.min(key), F.max(key)).first()
     if lowest is None:

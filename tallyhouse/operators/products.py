@@ -6,15 +6,17 @@ best seller is one row in the join. Orders of products that the catalogue lacks
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.money import from_cents, sum_cents
 from tallyhouse.operators import kpis
-from tallyhouse.operators.joins import join_groups, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.kpis import sales_of, with_month
-from tallyhouse.operators.ranking import top_per_group
+
+# The parts into which one month of one category is split for ranking.
+_RANKING_SLICES = 1024
 
 
 def best_first() -> list[Column]:
@@ -84,24 +86,35 @@ def category_monthly_kpis(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def monthly_top_products(orders: DataFrame, products: DataFrame, limit: int = 10) -> DataFrame:
-    """The best products of every month and category, with their share of its revenue."""
+    """The best products of every month and category, with their share of its revenue.
+
+    A window that sums a category would bring all of it to one task. So each category is first
+    cut into slices, of which only the best products and the subtotal go on.
+    """
     group = ["month", "category"]
     sold = (
         _per_product_month(sales_of(orders), cents=sum_cents(), units=F.sum("quantity"))
         .join(products.select("product_id", "product_name", "category"), "product_id")
         .withColumn("revenue", from_cents("cents"))
+        .withColumn("slice", F.pmod(F.hash("product_id"), F.lit(_RANKING_SLICES)))
     )
-    # The total is an aggregate of its own: a window sum would put a whole category in one task.
-    totals = sold.groupBy(*group).agg(from_cents(F.sum("cents")).alias("category_revenue"))
-    return join_groups(top_per_group(sold, group, best_first(), limit), totals, group).select(
+    one_slice, whole = Window.partitionBy(*group, "slice"), Window.partitionBy(*group)
+    finalists = sold.withColumns(
+        {
+            "place_in_slice": F.row_number().over(one_slice.orderBy(*best_first())),
+            "subtotal": F.sum("cents").over(one_slice),
+        }
+    ).where(F.col("place_in_slice") <= limit)
+    total = F.sum(F.when(F.col("place_in_slice") == 1, F.col("subtotal"))).over(whole)
+    return finalists.select(
         *group,
-        "place",
+        F.row_number().over(whole.orderBy(*best_first())).alias("place"),
         "product_id",
         "product_name",
         "revenue",
         "units",
-        F.try_divide("revenue", "category_revenue").alias("revenue_share"),
-    )
+        F.try_divide("revenue", from_cents(total)).alias("revenue_share"),
+    ).where(F.col("place") <= limit)
 
 
 def product_peak_and_latest_month(orders: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def first_to_reach(
 
     Args:
         rows: Has ``key``, a unique bigint ``position`` and a positive ``amount``. It is read
-            several times: cache it.
+            several times: store it.
         targets: Has one row per ``key``, with a positive ``target``.
 
     Returns:

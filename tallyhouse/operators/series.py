@@ -13,6 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import any_of
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import from_cents, sum_money, to_cents
 from tallyhouse.operators.kpis import sales_of
@@ -158,8 +159,9 @@ def product_history_guards(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def weekly_movers(orders: DataFrame, days: Collection[date], limit: int = 5) -> DataFrame:
     """For each of ``days``, the products whose revenue differs most from a week before."""
-    week_before = [day - timedelta(weeks=1) for day in days]
-    relevant = orders.where(day_of("order_date").isin(*days, *week_before))
+    # Unlike an IN list, each equality becomes a range of timestamps that the scan can skip by.
+    compared_days = sorted({*days, *(day - timedelta(weeks=1) for day in days)})
+    relevant = orders.where(any_of([day_of("order_date") == day for day in compared_days]))
     cents = to_cents("revenue")
     compared = (
         daily_totals(relevant, ["product_id"])

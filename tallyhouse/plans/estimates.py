@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import estimates
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import read_table, read_tables
 
 

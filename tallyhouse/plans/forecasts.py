@@ -15,10 +15,10 @@ from tallyhouse.models.forecaster import (
 )
 from tallyhouse.models.metrics import last_week_baseline
 from tallyhouse.models.recursion import linear_predictor, recent_history, roll_forward
-from tallyhouse.operators.presentation import model_metric_cards
+from tallyhouse.operators.presentation import forecast_table, model_metric_cards
 from tallyhouse.operators.series import as_series, daily_series, daily_totals, market_daily_totals
 from tallyhouse.plans import sql_parts as sql
-from tallyhouse.sources.scratch import application_folder, scratch_folder
+from tallyhouse.scratch import application_folder, scratch_folder
 from tallyhouse.sources.tables import read_table, read_tables
 
 
@@ -46,6 +46,11 @@ def forecast_next_7_days(spark: SparkSession, folder: str) -> DataFrame:
     return forest.forecast(series, horizon=7).select("date", "forecast_revenue")
 
 
+def forecast_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven-day forecast as the dashboard shows it: text dates and whole cents."""
+    return forecast_table(forecast_next_7_days(spark, folder))
+
+
 def forecast_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The holdout metrics stored with the saved forecaster, as numbers and as card text."""
     store = saved_forecaster(spark, folder)
@@ -81,7 +86,7 @@ def market_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Per product, the holdout error of repeating last week: the baseline that a model must beat."""
+    """Per product, the holdout error of repeating last week, which a model must beat."""
     series = daily_series(read_table(spark, folder, "order_history"), ["product_id"])
     return last_week_baseline(series, ["product_id"])
 

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 from tallyhouse import schemas
 from tallyhouse.operators import cleaning, csv_lines
 from tallyhouse.operators.products import with_catalogue
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.plans import sql_parts as sql
+from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.csv_files import read_csv, write_csv
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import read_table, read_tables
 
 
@@ -92,22 +93,21 @@ def csv_order_scan(spark: SparkSession, folder: str) -> DataFrame:
     return csv_lines.scan_lines(read_table(spark, folder, "order_csv_lines"), schemas.ORDERS)
 
 
-def _field_sql(name: str, data_type: str) -> str:
-    text = f"(CASE WHEN NOT malformed THEN fields[list_position(names, '{name}')] END)"
+def _field_sql(field: StructField) -> str:
+    text = f"(CASE WHEN NOT malformed THEN fields[list_position(names, '{field.name}')] END)"
     exact = f"try_cast(trim({text}) AS DECIMAL(38, 18))"
-    return {
+    parsed = {
         "bigint": f"""CASE WHEN {sql.number(text)} IS NOT NULL AND {exact} % 1 = 0
             THEN try_cast({exact} AS BIGINT) END""",
         "double": sql.number(text),
         "timestamp_ntz": sql.timestamp(text),
         "string": sql.unless_missing(text),
-    }[data_type] + f" AS {name}"
+    }
+    return f"{parsed[field.dataType.simpleString()]} AS {field.name}"
 
 
 CSV_ORDER_SCAN_SQL = f"""{_SPLIT_CSV_LINES_SQL}
-    SELECT line_no, file_id,
-        {", ".join(_field_sql(field.name, field.dataType.simpleString()) for field in schemas.ORDERS)},
-        malformed
+    SELECT line_no, file_id, {", ".join(map(_field_sql, schemas.ORDERS))}, malformed
     FROM data_lines"""
 
 

@@ -9,9 +9,9 @@ from tallyhouse.jobs.raw_files import build_load_test_files, raw_path
 from tallyhouse.operators import sampling
 from tallyhouse.operators.synthetic import ShopSize
 from tallyhouse.schemas import ORDERS
+from tallyhouse.scratch import scratch_folder
 from tallyhouse.session import concurrently
 from tallyhouse.sources.csv_files import read_csv
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.sources.warehouse import Table
 

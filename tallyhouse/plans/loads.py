@@ -17,7 +17,7 @@ from tallyhouse.operators.joins import stack
 from tallyhouse.operators.kpis import monthly_totals, with_month
 from tallyhouse.plans import sql_parts as sql
 from tallyhouse.schemas import ORDERS
-from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.scratch import materialize, scratch_folder
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.tables import read_shop, read_table, read_tables
 from tallyhouse.sources.warehouse import Warehouse, run_sql

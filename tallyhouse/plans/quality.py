@@ -107,6 +107,21 @@ UNKNOWN_KEYS_SQL = f"""
     FROM products ANTI JOIN inventory USING (product_id)"""
 
 
+def duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The customers listed more than once, and the revenue that the segment report repeats."""
+    return integrity.duplicate_customers(read_shop(spark, folder))
+
+
+DUPLICATE_CUSTOMERS_SQL = f"""
+    SELECT customer_id, listings, versions, {sql.money()} AS revenue,
+        {sql.money("revenue * (listings - 1)")} AS repeated_revenue
+    FROM (
+        SELECT customer_id, count(*) AS listings,
+            count(DISTINCT (customer_name, region, segment, signup_date)) AS versions
+        FROM customers GROUP BY customer_id HAVING count(*) > 1)
+    LEFT JOIN {sql.SALES} USING (customer_id) GROUP BY ALL"""
+
+
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, why the product and segment reports don't add up to the headline revenue."""
     return integrity.revenue_reconciliation(read_shop(spark, folder))

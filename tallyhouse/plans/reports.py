@@ -12,7 +12,7 @@ from tallyhouse.plans.products import TOP_PRODUCTS_SQL
 from tallyhouse.plans.quality import DATA_QUALITY_SUMMARY_SQL
 from tallyhouse.plans.sales import MONTHLY_KPIS_SQL
 from tallyhouse.plans.stock import AT_RISK_INVENTORY_SQL
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.tables import read_shop, read_table
 

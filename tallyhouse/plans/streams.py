@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans import sql_parts as sql
 from tallyhouse.plans.forecasts import saved_forecaster
 from tallyhouse.plans.products import PRODUCT_REVENUE_SQL
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.inbox import replay
@@ -93,7 +93,7 @@ STREAM_FEED_HEALTH_SQL = f"""
 
 
 def stream_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily revenue scored against a saved anomaly model, rescoring days that late orders change."""
+    """Daily revenue scored against a saved anomaly model, and rescored after late orders."""
     history, export = read_tables(spark, folder, "order_history", "order_export")
     job = AnomalyScoresJob(spark, scratch_folder(spark, "anomaly-scores"), history)
     return replay(job, export, "line_no")

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import InputError
+from tallyhouse.sources.files import locate
 
 
 def application_folder(spark: SparkSession) -> str:
@@ -34,10 +35,29 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and read that from here on."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a job's own use: the folder made here is gone after the block."""
+    own_folder = scratch_folder(rows.sparkSession, "temporary")
+    table = _written(rows, own_folder)
+    try:
+        yield table
+    finally:
+        file_system, location = locate(rows.sparkSession, own_folder)
+        file_system.delete(location, True)
+
+
+def _written(rows: DataFrame, new_folder: str) -> DataFrame:
+    rows.write.mode("errorifexists").parquet(new_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)
+
+
+def as_values(rows: DataFrame) -> DataFrame:
+    """Compute a few rows, whose number the caller has bounded, into a table of literal values."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
 
 
 @contextmanager

@@ -16,7 +16,12 @@ _MAX_CONCURRENT_JOBS = 8
 
 def build_session(app_name: str = "tallyhouse") -> SparkSession:
     """Get or start a session. Master, memory and partitions are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+    return (
+        SparkSession.builder.appName(app_name)
+        # Recording the Python call site of every column costs more than running a small report.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .getOrCreate()
+    )
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -1,4 +1,4 @@
-"""Questions about paths, answered by the Hadoop file system that Spark itself reads them with."""
+"""Paths and small notes, through the Hadoop file system that Spark itself reads and writes with."""
 
 from __future__ import annotations
 
@@ -9,33 +9,34 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop ``FileSystem`` that holds ``path``, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
-def has_subfolder(spark: SparkSession, path: str) -> bool:
-    """Whether the folder at ``path`` holds another folder."""
-    file_system, location = _locate(spark, path)
-    return any(entry.isDirectory() for entry in file_system.listStatus(location))
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether any file at or below ``path`` has content."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location) and file_system.getContentSummary(location).getLength() > 0
 
 
 def write_note(spark: SparkSession, path: str, value: Any) -> None:
     """Store a small JSON value, such as a version number, in a file of its own."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
         stream.write(json.dumps({"value": value}).encode())
 
 
 def read_note(spark: SparkSession, path: str) -> Any:
     """The value that ``write_note`` stored; None if there is none or its write was cut short."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     with closing(file_system.open(location)) as stream:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.errors import InputError
 from tallyhouse.sources.files import read_note, write_note
@@ -19,21 +21,26 @@ class Snapshot:
     spark: SparkSession
     path: str
     version: int
+    schemas: dict[str, Any] = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
         """A table of this snapshot."""
-        return self.spark.read.parquet(f"{self.path}/{name}")
+        if name not in self.schemas:
+            raise InputError(f"{self.path} has no {name}, only {', '.join(sorted(self.schemas))}.")
+        schema = StructType.fromJson(self.schemas[name])
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table in this snapshot and return it as stored."""
         rows.write.mode("overwrite").parquet(f"{self.path}/{name}")
-        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}")
+        self.schemas[name] = rows.schema.jsonValue()
+        return self.read(name)
 
 
 class Snapshots:
     """Two folders, ``blue`` and ``green``, that take turns holding the current version.
 
-    A new version is written to the idle folder and counts only once its version note is there.
+    A new version is written to the idle folder and counts only once its manifest is there.
     A stop at any point therefore leaves the previous version whole, and no rename is needed,
     which object stores couldn't do atomically. There is one writer at a time.
     """
@@ -46,9 +53,9 @@ class Snapshots:
     def current(self) -> Snapshot | None:
         """The newest complete version, if there is one."""
         complete = [
-            Snapshot(self._spark, folder, version)
+            Snapshot(self._spark, folder, **manifest)
             for folder in self._folders
-            if (version := read_note(self._spark, f"{folder}/_version")) is not None
+            if (manifest := read_note(self._spark, f"{folder}/_manifest"))
         ]
         return max(complete, key=lambda snapshot: snapshot.version, default=None)
 
@@ -69,5 +76,7 @@ class Snapshots:
         idle = next(folder for folder in self._folders if not current or folder != current.path)
         if version is None:
             version = current.version + 1 if current else 0
-        yield Snapshot(self._spark, idle, version)
-        write_note(self._spark, f"{idle}/_version", version)
+        snapshot = Snapshot(self._spark, idle, version)
+        yield snapshot
+        manifest = {"version": version, "schemas": snapshot.schemas}
+        write_note(self._spark, f"{idle}/_manifest", manifest)

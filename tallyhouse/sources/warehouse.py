@@ -7,49 +7,67 @@ from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
 from tallyhouse.errors import InputError
 from tallyhouse.functions.dates import day_of, month_of
 from tallyhouse.schemas import Shop
-from tallyhouse.sources.files import exists, has_subfolder, read_note, write_note
+from tallyhouse.sources.files import exists, has_data, read_note, write_note
 
 _MONTH = "order_month"
 
-# A table without orders keeps its schema in an empty file under this month.
-_PLACEHOLDER_MONTH = date(1970, 1, 1)
-
 # Small pages let a lookup by customer skip most of even a single row group.
 _ORDER_FILE_OPTIONS = {"maxRecordsPerFile": 10_000_000, "parquet.page.row.count.limit": 4096}
 
 
 class Table:
-    """A Parquet table that is replaced in full. It exists once a write has run to its end."""
+    """A folder of Parquet files. A note with the schema, written last, marks it as complete."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._schema_note = f"{path}/_schema"
 
     def exists(self) -> bool:
         """Whether the table is there and complete."""
-        return exists(self.spark, f"{self.path}/_SUCCESS")
+        return read_note(self.spark, self._schema_note) is not None
 
-    def read(self) -> DataFrame:
-        """All rows.
+    def schema(self) -> StructType:
+        """The table's columns.
 
         Raises:
             InputError: The table hasn't been loaded, or its load didn't finish.
         """
-        if not self.exists():
+        note = read_note(self.spark, self._schema_note)
+        if note is None:
             raise InputError(f"There is no complete table at {self.path}. Run the load job first.")
-        return self.spark.read.parquet(self.path)
+        return StructType.fromJson(note).toNullable()
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly the table's columns, null where they lack one."""
+        return rows.to(self.schema())
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.spark.read.schema(self.schema()).parquet(self.path)
+
+    def create_if_absent(self, schema: StructType) -> None:
+        """Start an empty table, unless there is one or what a stopped load left of one."""
+        if not self.exists() and not has_data(self.spark, self.path):
+            write_note(self.spark, self._schema_note, schema.jsonValue())
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the rows and the schema."""
-        rows.write.mode("overwrite").parquet(self.path)
+        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(self.path)
+        write_note(self.spark, self._schema_note, rows.schema.jsonValue())
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if need be."""
-        rows.write.mode("append").parquet(self.path)
+        """Add rows, keeping the schema."""
+        self._writer(self.conform(rows)).mode("append").parquet(self.path)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
 
 class OrdersTable(Table):
@@ -62,7 +80,7 @@ class OrdersTable(Table):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self._staged = f"{path}_staged"
-        self._staged_months = f"{self._staged}/_months"
+        self._staged_months_note = f"{self._staged}/_months"
 
     def read(self) -> DataFrame:
         return self._read_with_month().drop(_MONTH)
@@ -86,18 +104,11 @@ class OrdersTable(Table):
 
     def replace(self, rows: DataFrame) -> None:
         self.recover()
-        self._overwrite(self.path, rows)
+        super().replace(rows)
 
     def append(self, rows: DataFrame) -> None:
-        if not self.exists():
-            self.replace(rows)
-            return
         self.recover()
-        _by_month(_clustered(self.conform(rows))).mode("append").parquet(self.path)
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with exactly the table's columns, null where they lack one."""
-        return rows.to(self.read().schema)
+        super().append(rows)
 
     def replace_months(self, months: Collection[date], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``months``; they may be derived from this table.
@@ -107,60 +118,55 @@ class OrdersTable(Table):
         if the job stops, the next write finishes the copy.
         """
         self.recover()
-        self._overwrite(self._staged, rows)
-        write_note(self.spark, self._staged_months, [month.isoformat() for month in months])
+        writer = self._writer(self.conform(rows)).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self._staged)
+        write_note(self.spark, self._staged_months_note, [month.isoformat() for month in months])
+        self.recover()
+
+    def compact(self, months: Collection[date]) -> None:
+        """Restore large files and the order by customer in months that had many appends."""
         self.recover()
+        self.replace_months(months, self.in_months(months))
 
     def recover(self) -> None:
         """Finish an interrupted ``replace_months``. Call it before reading rows to write back."""
-        months = self._months_being_replaced()
+        months = self._staged_months()
         if not months:
             return
-        staged = self.spark.read.parquet(self._staged)
-        writer = _by_month(staged.sortWithinPartitions(_MONTH, "customer_id", "order_id"))
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for month in months:
-            if not exists(self.spark, _month_folder(self._staged, month)):
-                _write_empty_month(self.path, month, staged)
-        write_note(self.spark, self._staged_months, [])
+        staged = self._scan(self._staged).sortWithinPartitions(_MONTH, "customer_id", "order_id")
+        writer = _by_month(staged).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
+        for folder in (f"{_MONTH}={month.isoformat()}" for month in months):
+            if not exists(self.spark, f"{self._staged}/{folder}"):
+                self._empty(folder)
+        write_note(self.spark, self._staged_months_note, [])
 
-    def _months_being_replaced(self) -> set[date]:
-        return {date.fromisoformat(day) for day in read_note(self.spark, self._staged_months) or ()}
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # With the id in the range key, a busy month or customer spans as many tasks as it needs.
+        layout = (_MONTH, "customer_id", "order_id")
+        with_month = rows.withColumn(_MONTH, month_of("order_date"))
+        return _by_month(with_month.repartitionByRange(*layout).sortWithinPartitions(*layout))
 
-    def _read_with_month(self) -> DataFrame:
-        months = self._months_being_replaced()
-        if not months:
-            return super().read()
-        staged = self.spark.read.parquet(self._staged)
-        stored = self.spark.read.schema(staged.schema).parquet(self.path)
-        return stored.where(~F.col(_MONTH).isin(*months)).unionByName(staged)
+    def _empty(self, month_folder: str) -> None:
+        self.read().limit(0).write.mode("overwrite").parquet(f"{self.path}/{month_folder}")
 
-    def _overwrite(self, path: str, rows: DataFrame) -> None:
-        writer = _by_month(_clustered(rows))
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-        if not has_subfolder(self.spark, path):
-            _write_empty_month(path, _PLACEHOLDER_MONTH, rows)
+    def _staged_months(self) -> list[date]:
+        return [*map(date.fromisoformat, read_note(self.spark, self._staged_months_note) or ())]
 
+    def _scan(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema().add(_MONTH, DateType())).parquet(path)
 
-def _clustered(orders: DataFrame) -> DataFrame:
-    """Spread orders evenly in layout order. The id lets a busy month or customer span tasks."""
-    layout = (_MONTH, "customer_id", "order_id")
-    with_month = orders.withColumn(_MONTH, month_of("order_date"))
-    return with_month.repartitionByRange(*layout).sortWithinPartitions(*layout)
+    def _read_with_month(self) -> DataFrame:
+        stored, months = self._scan(self.path), self._staged_months()
+        if not months:
+            return stored
+        return stored.where(~F.col(_MONTH).isin(months)).unionByName(self._scan(self._staged))
 
 
 def _by_month(orders: DataFrame) -> DataFrameWriter:
     return orders.write.partitionBy(_MONTH).options(**_ORDER_FILE_OPTIONS)
 
 
-def _month_folder(path: str, month: date) -> str:
-    return f"{path}/{_MONTH}={month.isoformat()}"
-
-
-def _write_empty_month(path: str, month: date, like: DataFrame) -> None:
-    like.drop(_MONTH).limit(0).write.mode("overwrite").parquet(_month_folder(path, month))
-
-
 class Warehouse:
     """The tables under one root folder. There is one writer at a time.
 

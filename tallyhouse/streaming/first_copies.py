@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import coerce_orders, valid_orders
@@ -38,6 +38,7 @@ def mark_first_copies(raw_orders: DataFrame) -> DataFrame:
 
 def new_clean_orders(batch: DataFrame) -> DataFrame:
     """From a batch of ``mark_first_copies``, the clean orders that no earlier batch had."""
-    markers = batch.where(F.isnull("order_id")).select("line_no")
-    first_copies = batch.where(F.isnotnull("order_id")).join(markers, "line_no", "semi")
+    is_marker = F.isnull("order_id")
+    follows_marker = F.lag(is_marker).over(Window.partitionBy("line_no").orderBy(is_marker.desc()))
+    first_copies = batch.withColumn("_first", follows_marker).where("_first").drop("_first")
     return valid_orders(coerce_orders(first_copies))

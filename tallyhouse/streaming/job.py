@@ -3,13 +3,36 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.snapshots import Snapshot, Snapshots
 
+# The default state store keeps all keys on the heap, and these jobs remember every order id.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ON_DISK_STATE = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, inside the block, the settings that the user hasn't made."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
 
 class StreamJob(ABC):
     """A streaming query that resumes from the checkpoint under ``root``."""
@@ -26,7 +49,10 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch of ``prepare``'s output. After a stop, the last batch may come again."""
+        """Store one batch of ``prepare``'s output. After a stop, the last batch may come again.
+
+        Computing the batch is what advances the state, so compute it once, or ``stage`` it.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -35,24 +61,29 @@ class StreamJob(ABC):
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process ``arrivals`` at an interval such as ``1 minute``, or else just those waiting."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(arrivals)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self._handle)
-            .start()
+            .foreachBatch(self.store)
         )
+        with _defaults(self.spark, _ON_DISK_STATE):
+            return writer.start()
 
     def catch_up(self, arrivals: DataFrame) -> None:
         """Process what has arrived since the last run, and return when that is stored."""
         self.start(arrivals).awaitTermination()
 
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        # State advances only as a batch is computed, so compute all of it, and only once.
-        with cached(batch):
-            batch.count()
-            self.store(batch, batch_id)
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Write what was derived from a batch over the previous batch's, and read it back.
+
+        That makes it an ordinary table: safe to read often, and planned with adaptive execution,
+        which Spark turns off inside a stateful stream.
+        """
+        path = f"{self.root}/staged_batch"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 class SnapshotJob(StreamJob):

@@ -8,7 +8,6 @@ from tallyhouse.jobs.incremental import insert_new_orders
 from tallyhouse.operators.export_quality import feed_health
 from tallyhouse.operators.joins import stack, without_known
 from tallyhouse.operators.series import add_up_days, daily_totals
-from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.snapshots import Snapshot
 from tallyhouse.sources.warehouse import OrdersTable
 from tallyhouse.streaming.first_copies import mark_first_copies, new_clean_orders
@@ -26,8 +25,7 @@ class CleanOrdersJob(StreamJob):
         return mark_first_copies(arrivals)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(new_clean_orders(batch)) as orders:
-            insert_new_orders(self.orders, orders)
+        insert_new_orders(self.orders, self.stage(new_clean_orders(batch)))
 
     def result(self) -> DataFrame:
         return self.orders.read()
@@ -37,6 +35,7 @@ class DailyRevenueJob(SnapshotJob):
     """Keeps completed orders and revenue per day; a late order corrects the day it belongs to.
 
     With ``history``, the totals start from those orders and rows that restate them are ignored.
+    It must hold the same orders at every restart.
     """
 
     table = "daily_revenue"
@@ -56,14 +55,15 @@ class DailyRevenueJob(SnapshotJob):
         self, batch: DataFrame, previous: Snapshot | None, snapshot: Snapshot
     ) -> DataFrame:
         """Store the daily totals including this batch, and return them."""
+        orders = new_clean_orders(batch).select("order_id", "order_date", "status", "revenue")
         if self.history is not None:
-            batch = without_known(batch, self.history, "order_id")
-        totals = [daily_totals(new_clean_orders(batch))]
+            orders = without_known(self.stage(orders), self.history, "order_id")
+        totals = [daily_totals(orders)]
         if previous:
             totals.append(previous.read(DailyRevenueJob.table))
         elif self.history is not None:
             totals.append(daily_totals(self.history))
-        return snapshot.write(DailyRevenueJob.table, add_up_days(stack(*totals)))
+        return snapshot.write(DailyRevenueJob.table, add_up_days(stack(*totals)).repartition(1))
 
 
 class FeedHealthJob(SnapshotJob):
@@ -76,4 +76,4 @@ class FeedHealthJob(SnapshotJob):
         return feed_health(arrivals)
 
     def update(self, batch: DataFrame, previous: Snapshot | None, snapshot: Snapshot) -> None:
-        snapshot.write(self.table, batch.hint("rebalance"))
+        snapshot.write(self.table, batch.repartition(1))

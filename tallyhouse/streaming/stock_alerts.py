@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.inventory import surplus
 from tallyhouse.operators.kpis import sales_of
 from tallyhouse.operators.running_totals import first_to_reach
-from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.snapshots import Snapshot
 from tallyhouse.streaming.first_copies import mark_first_copies, new_clean_orders
 from tallyhouse.streaming.job import SnapshotJob
@@ -39,16 +38,10 @@ class StockAlertsJob(SnapshotJob):
         watched = previous.read(self.table) if previous else self._healthy_items()
         units = F.col("quantity").cast(_UNITS).alias("units")
         sales = sales_of(new_clean_orders(batch))
-        with cached(sales.select("product_id", "line_no", "order_id", "received_at", units)) as sales:
-            sold = sales.groupBy("product_id").agg(F.sum("units").alias("sold"))
-            after = watched.join(sold, "product_id", "left").withColumn("sold", F.zeroifnull("sold"))
-            reached = F.col("sold") >= F.col("target")
-
-            alerts = _alerts(sales, after.where(reached))
-            alerts.write.mode("overwrite").parquet(f"{self._alerts}/batch={snapshot.version}")
-            remaining = (F.col("target") - F.col("sold").cast(_UNITS)).cast(_UNITS)
-            still_watched = after.where(~reached).withColumn("target", remaining).drop("sold")
-            snapshot.write(self.table, still_watched)
+        sales = self.stage(sales.select("product_id", "line_no", "order_id", "received_at", units))
+        alerts = _alerts(sales, watched)
+        alerts.write.mode("overwrite").parquet(f"{self._alerts}/batch={snapshot.version}")
+        snapshot.write(self.table, _still_watched(sales, watched))
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(self._alerts).drop("batch")
@@ -59,12 +52,22 @@ class StockAlertsJob(SnapshotJob):
         )
 
 
-def _alerts(sales: DataFrame, depleted: DataFrame) -> DataFrame:
-    decisive = first_to_reach(sales, depleted, "product_id", "line_no", "units")
+def _still_watched(sales: DataFrame, watched: DataFrame) -> DataFrame:
+    sold = sales.groupBy("product_id").agg(F.sum("units").cast(_UNITS).alias("sold"))
+    return (
+        watched.join(sold, "product_id", "left")
+        .withColumn("target", (F.col("target") - F.zeroifnull("sold")).cast(_UNITS))
+        .where(F.col("target") > 0)
+        .drop("sold")
+    )
+
+
+def _alerts(sales: DataFrame, watched: DataFrame) -> DataFrame:
+    decisive = first_to_reach(sales, watched, "product_id", "line_no", "units")
     units_sold = (surplus().cast(_UNITS) + F.col("overshoot").cast(_UNITS)).cast("double")
     return (
         decisive.join(sales.drop("product_id"), "line_no")
-        .join(depleted, "product_id")
+        .join(watched, "product_id")
         .select(
             "product_id",
             "line_no",

@@ -51,7 +51,9 @@ class TopProductsJob(SnapshotJob):
     table = "top_products"
     output_mode = "complete"
 
-    def __init__(self, spark: SparkSession, root: str, products: DataFrame, limit: int = 10) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, products: DataFrame, limit: int = 10
+    ) -> None:
         super().__init__(spark, root)
         self.products = products
         self.limit = limit

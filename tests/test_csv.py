@@ -31,7 +31,7 @@ def lines_of(*files):
 
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
-    alphabet = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "a", "📦", "NA", "﻿", "\0"]
+    alphabet = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "a", "📦", "NA", "\ufeff", "\0"]
     texts = [*random_texts(alphabet, 3000), None, 'x"' * 200_000]
     rows = [(first, n, last) for n, (first, last) in enumerate(zip(texts, reversed(texts)))]
     written = table("first string, n bigint, last string", rows)

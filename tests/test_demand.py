@@ -32,7 +32,8 @@ def test_steady_demand_continues_and_draws_down_the_stock(days):
 def test_a_fortnightly_rhythm_is_learned():
     weekly_units = [100.0, 10.0] * 20
     orders = orders_of(*(order(n, day(7 * n), quantity=q) for n, q in enumerate(weekly_units)))
-    assert stockout_forecast(orders, stock_of(0)).first().forecast_units == pytest.approx(100, abs=3)
+    item = stockout_forecast(orders, stock_of(0)).first()
+    assert item.forecast_units == pytest.approx(100, abs=3)
 
 
 def test_without_sales_nothing_is_forecast():

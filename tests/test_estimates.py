@@ -105,7 +105,8 @@ def test_frequent_values_are_found_among_far_more_values_than_a_sketch_holds(spa
 
 def test_export_profile(spark, folder):
     measures = (
-        f"SELECT '{name}', count(*), count(*) - count({name}), count(DISTINCT {name}) FROM order_export"
+        f"SELECT '{name}', count(*), count(*) - count({name}), count(DISTINCT {name})"
+        " FROM order_export"
         for name in RAW_ORDERS.names
     )
     exact = sorted(sql_rows(folder, " UNION ALL ".join(measures)))

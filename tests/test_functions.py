@@ -110,7 +110,8 @@ def test_missing_growth_has_a_text():
 
 def test_an_hour_that_the_session_zone_skips_stays_as_it_is():
     skipped = datetime(2025, 3, 9, 2, 30)
-    assert evaluate(dates.hour_of, "timestamp_ntz", [skipped]) == {skipped: skipped.replace(minute=0)}
+    hours = evaluate(dates.hour_of, "timestamp_ntz", [skipped])
+    assert hours == {skipped: datetime(2025, 3, 9, 2)}
 
 
 def test_month_ranges_include_the_first_and_last_moment():

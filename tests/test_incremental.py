@@ -52,7 +52,7 @@ def test_an_upsert_empties_a_month_spares_the_untouched_and_can_be_repeated(ware
 
 def test_an_upsert_that_stops_while_swapping_months_loses_nothing(warehouse, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr("tallyhouse.sources.warehouse._write_empty_month", stop)
+        patch.setattr(warehouse.orders, "_empty", stop)
         incremental.upsert_orders(warehouse.orders, export_of(*CORRECTIONS))
     # As if the stop had come between dropping March's old files and moving its new ones in.
     for file in (tmp_path / "orders/order_month=2025-03-01").rglob("*.parquet"):

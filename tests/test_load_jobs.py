@@ -167,6 +167,9 @@ def test_a_generated_shop_is_loaded_and_then_kept_current(spark, tmp_path, wareh
     assert orders_and_lost_ones() == (51, 1)
     run("stream", "clean-orders", locations=["inbox", "state", "warehouse"])
     assert orders_and_lost_ones() == (52, 1)
+    run("compact", "2025-01", locations=["warehouse"])
+    assert orders_and_lost_ones() == (52, 1)
+    assert len(list(tmp_path.glob("warehouse/orders/order_month=2025-01-01/*.parquet"))) == 1
 
 
 def test_a_named_query_is_written_out(spark, shop_folder, tmp_path):

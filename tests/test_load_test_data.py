@@ -99,7 +99,8 @@ def test_sampled_orders_keep_their_own_values(spark, shop_folder):
 
 def test_noise_comes_in_exact_amounts(spark, shop_folder):
     noisy = load_tests.inject_order_noise(spark, shop_folder).toPandas().set_index("order_id")
-    hints = dict(rows_of(read_table(spark, shop_folder, "order_history"), "order_id", "region_hint"))
+    orders = read_table(spark, shop_folder, "order_history")
+    hints = dict(rows_of(orders, "order_id", "region_hint"))
     assert (noisy.copies.sum() - len(hints), noisy.copies.max(), noisy.blanked.sum()) == (80, 2, 60)
     wiped = noisy.index[noisy.blanked == noisy.copies]
     assert noisy.region_hint.to_dict() == hints | dict.fromkeys(wiped)

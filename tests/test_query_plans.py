@@ -4,15 +4,13 @@ import re
 
 import pytest
 
-from tallyhouse.plans import customers, estimates, ingestion, products, quality, sales, series, stock
 from tallyhouse.plans.catalog import all_queries
 from tests.support import plan_of, without_broadcasts
 
-REPORT_MODULES = {
-    module.__name__
-    for module in (customers, estimates, ingestion, products, quality, sales, series, stock)
+TOPICS = ("customers", "estimates", "ingestion", "products", "quality", "sales", "series", "stock")
+REPORTS = {
+    name: query for name, query in all_queries().items() if query.__module__.endswith(TOPICS)
 }
-REPORTS = {name: query for name, query in all_queries().items() if query.__module__ in REPORT_MODULES}
 
 
 @pytest.fixture(scope="module")
@@ -41,9 +39,14 @@ def test_recent_demand_skips_older_orders_at_the_scan(plan):
     assert "GreaterThanOrEqual(order_d" in plan("inventory_days_of_cover")
 
 
-@pytest.mark.parametrize("name", ["monthly_top_products", "top_customers_by_segment"])
-def test_rankings_are_cut_before_the_shuffle(plan, name):
-    assert re.search(r"WindowGroupLimit .*10, Partial", plan(name))
+def test_rankings_are_cut_before_the_shuffle(plan):
+    assert re.search(r"WindowGroupLimit .*10, Partial", plan("top_customers_by_segment"))
+
+
+def test_categories_are_ranked_in_slices_from_one_scan_of_each_table(plan):
+    text = plan("monthly_top_products")
+    assert re.search(r"hashpartitioning\(month#\d+, category#\d+, slice#", text)
+    assert text.count("FileScan") == 2
 
 
 def test_repeated_orders_are_reduced_before_the_only_shuffle(plan):

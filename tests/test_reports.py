@@ -51,7 +51,8 @@ def test_top_products_break_ties_by_id_and_keep_namesakes_apart(limit, names):
 
 def test_segments_keep_non_buyers_and_count_sales_once_per_listing():
     listed = table("customer_id bigint, segment string", [(1, "A"), (1, "A"), (1, "B"), (2, "C")])
-    orders = orders_of(order(1), order(2, customer_id=2, status="Cancelled"), order(3, customer_id=9))
+    cancelled, unlisted = order(2, customer_id=2, status="Cancelled"), order(3, customer_id=9)
+    orders = orders_of(order(1), cancelled, unlisted)
     assert rows_of(customers.customer_segments(orders, listed)) == [
         ("A", 1, 20.0),
         ("B", 1, 10.0),
@@ -65,10 +66,8 @@ def test_shares_are_null_when_revenue_cancels_out():
 
 
 def test_stock_at_the_reorder_point_is_at_risk_and_unknown_stock_is_not():
-    stock = table(
-        schemas.INVENTORY,
-        [(1, 6, 5, 3, "above"), (2, 5, 5, 3, "at"), (3, None, 5, 3, "unknown"), (4, -1, 5, 3, "out")],
-    )
+    levels = {"above": 6, "at": 5, "unknown": None, "out": -1}
+    stock = table(schemas.INVENTORY, [(1, level, 5, 3, name) for name, level in levels.items()])
     assert rows_of(inventory.inventory_risk(stock), "product_name", "risk_status") == [
         ("unknown", "Healthy"),
         ("out", "At Risk"),

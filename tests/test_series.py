@@ -19,7 +19,8 @@ def test_gaps_are_zero_and_other_statuses_do_not_extend_the_series():
 
 
 def test_features_look_only_backwards():
-    features = rows_of(series.with_features(series_of(range(366))).orderBy("date"), *series.FEATURES)
+    leap_year = series_of(range(366))
+    features = rows_of(series.with_features(leap_year).orderBy("date"), *series.FEATURES)
     assert features[0] == (None, None, None, None, 0, 1)
     assert features[27] == (26.0, 20.0, 13.0, None, 6, 28)
     assert features[365] == (364.0, 358.0, 351.0, 337.0, 1, 366)

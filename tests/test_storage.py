@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
+from tallyhouse.jobs.incremental import insert_new_orders
 from tallyhouse.plans.loads import TOP_PRODUCTS_OF_STATUS
-from tallyhouse.sources.scratch import application_folder
+from tallyhouse.scratch import application_folder
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.tables import read_shop
 from tallyhouse.sources.warehouse import Warehouse, run_sql
-from tests.support import Stop, column_of, order, orders_of, plan_of, settings
+from tests.support import Stop, column_of, order, orders_of, plan_of, settings, stop
 
 
 @pytest.fixture
@@ -36,6 +37,17 @@ def test_an_empty_table_keeps_its_schema_and_can_be_appended_to(stored):
     assert column_of(stored.read(), "order_id") == [1]
 
 
+def test_a_load_that_stopped_is_neither_read_nor_appended_to_until_it_is_rerun(stored, monkeypatch):
+    stored.replace(orders_of(order(1)))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr("tallyhouse.sources.warehouse.write_note", stop)
+        stored.replace(orders_of(order(2)))
+    with pytest.raises(InputError, match="no complete table"):
+        insert_new_orders(stored, orders_of(order(3)))
+    stored.replace(orders_of(order(2)))
+    assert column_of(stored.read(), "order_id") == [2]
+
+
 def test_a_lookup_by_date_prunes_months(stored):
     moments = ["2025-01-30", "2025-01-31", "2025-02-01 23:59:59", "2025-02-02", "2025-03-01"]
     stored.replace(orders_of(*(order(n, at) for n, at in enumerate(moments))))

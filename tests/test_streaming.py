@@ -64,7 +64,8 @@ def test_each_order_is_stored_once_through_stops_and_redeliveries(spark, root):
 
     first = export_of(raw_order(2, 1, quantity="9"), raw_order(1, 1), raw_order(3, 2, quantity="0"))
     assert rows_of(deliver(new_job, first, stopped=True), "line_no", "revenue") == [(1, 20.0)]
-    second = export_of(raw_order(4, 2), raw_order(5, None), raw_order(6, 3, order_date="2019-01-01"))
+    years_late = raw_order(6, 3, order_date="2019-01-01")
+    second = export_of(raw_order(4, 2), raw_order(5, None), years_late)
     assert sorted(column_of(deliver(new_job, second.union(first)), "line_no")) == [1, 6]
 
 
@@ -98,7 +99,8 @@ def test_a_refund_lets_a_product_from_outside_the_leaderboard_in(spark, root):
         products = table(schemas.PRODUCTS, [(1, "A"), (2, "B")])
         return TopProductsJob(spark, root, products, limit=1)
 
-    sales = [order(n, product_id=n, revenue=revenue) for n, revenue in {1: 9.0, 2: 5.0, 3: 99.0}.items()]
+    revenues = {1: 9.0, 2: 5.0, 3: 99.0}
+    sales = [order(n, product_id=n, revenue=revenue) for n, revenue in revenues.items()]
     assert rows_of(deliver(new_job, orders_of(*sales)), "product_name", "revenue") == [("A", 9.0)]
     leaders = deliver(new_job, orders_of(order(4, revenue=-8.0)), stopped=True)
     assert rows_of(leaders, "product_name", "revenue") == [("B", 5.0)]
