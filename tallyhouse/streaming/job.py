@@ -105,9 +105,12 @@ class SnapshotJob(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         previous = self.output.current()
-        if previous is None or previous.version < batch_id:
-            with self.output.publish(batch_id) as snapshot:
-                self.update(batch, previous, snapshot)
+        if previous and previous.version >= batch_id:
+            # Published before the stop, but the state still has to take this batch in.
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        with self.output.publish(batch_id) as snapshot:
+            self.update(batch, previous, snapshot)
 
     def result(self) -> DataFrame:
         return self.output.read(self.table)

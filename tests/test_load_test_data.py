@@ -2,7 +2,6 @@ import math
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
 from tallyhouse.operators import sampling, synthetic
