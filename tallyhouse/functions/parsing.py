@@ -74,9 +74,12 @@ def parse_whole_number(text: Column) -> Column:
     digits = _significant_digits(text)
     magnitude = F.abs(parse_number(text))
     truncated = text.try_cast("decimal(38,19)").try_cast("bigint")
+    # The lambda also keeps a projection of many parsed columns out of whole-stage code generation,
+    # whose single method would be too large for the JVM to compile.
+    if_whole = F.filter(F.array(truncated), lambda whole: _significant_digits(whole) == digits)
     return (
         F.when(_matches(text, _INTEGER), text.try_cast("bigint"))
-        .when(magnitude >= 1, F.when(_significant_digits(truncated) == digits, truncated))
+        .when(magnitude >= 1, F.get(if_whole, 0))
         .when((magnitude == 0) & (digits == ""), F.lit(0))
     )
 

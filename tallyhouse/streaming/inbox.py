@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.batches import cut_into_batches
+from tallyhouse.session import settings
 from tallyhouse.streaming.job import StreamJob
 
+# Every state partition commits files in every batch, so a small table shouldn't get many.
+_MIN_ROWS_PER_PARTITION = 50_000
+_MAX_ROWS_PER_PARTITION = 20_000_000
+
 
 def read_inbox(
     spark: SparkSession, inbox: str, schema: StructType, max_batch_size: str | None = None
@@ -27,7 +32,16 @@ def replay(job: StreamJob, table: DataFrame, position: str, batches: int = 3) ->
     however many files a part has and whenever they were finished.
     """
     inbox = f"{job.root}/inbox"
+    sized_to_table = {"spark.sql.shuffle.partitions": _state_partitions(table)}
     for batch in cut_into_batches(table, position, batches):
         batch.write.mode("append").parquet(inbox)
-        job.catch_up(read_inbox(job.spark, inbox, table.schema))
+        with settings(job.spark, sized_to_table):
+            query = job.start(read_inbox(job.spark, inbox, table.schema))
+        query.awaitTermination()
     return job.result()
+
+
+def _state_partitions(table: DataFrame) -> int:
+    """One for each core, as far as that leaves them a sensible number of rows."""
+    rows, cores = table.count(), table.sparkSession.sparkContext.defaultParallelism
+    return max(rows // _MAX_ROWS_PER_PARTITION + 1, min(cores, rows // _MIN_ROWS_PER_PARTITION + 1))

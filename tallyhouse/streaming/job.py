@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.session import settings
 from tallyhouse.sources.snapshots import Snapshot, Snapshots
 
 # The default state store keeps all keys on the heap, and these jobs remember every order id.
@@ -18,22 +17,10 @@ _ON_DISK_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block, the settings that the user hasn't made."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 class StreamJob(ABC):
     """A streaming query that resumes from the checkpoint under ``root``."""
 
@@ -59,7 +46,10 @@ class StreamJob(ABC):
         """The stored table as of the last finished batch."""
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process ``arrivals`` at an interval such as ``1 minute``, or else just those waiting."""
+        """Process ``arrivals`` at an interval such as ``1 minute``, or else just those waiting.
+
+        The state keeps the ``spark.sql.shuffle.partitions`` of the first start for good.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(arrivals)
@@ -68,7 +58,8 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self.store)
         )
-        with _defaults(self.spark, _ON_DISK_STATE):
+        is_configured = self.spark.conf.get(f"{_STATE_STORE}.providerClass", None)
+        with settings(self.spark, {} if is_configured else _ON_DISK_STATE):
             return writer.start()
 
     def catch_up(self, arrivals: DataFrame) -> None:

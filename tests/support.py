@@ -1,7 +1,6 @@
 """Building small tables, and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 
 import duckdb
@@ -10,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse import schemas
+from tallyhouse import schemas, session
 from tallyhouse.sources.tables import TABLE_SCHEMAS
 
 FIRST_DAY = date(2024, 1, 1)
@@ -131,18 +130,8 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
 def settings(values):
-    """Change session settings inside the block."""
-    conf = SparkSession.active().conf
-    before = {key: conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            conf.set(key, value)
+    return session.settings(SparkSession.active(), values)
 
 
 def without_broadcasts():
