@@ -21,7 +21,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from tallyhouse.functions.columns import is_true
 from tallyhouse.functions.draws import Draws
 from tallyhouse.models import isolation_trees
-from tallyhouse.models.isolation_trees import Trees, grow, score
+from tallyhouse.models.isolation_trees import Trees, grow, score, self_score
 from tallyhouse.operators.kpis import sales_of
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.series import MIN_ANOMALY_DAYS, as_series
@@ -141,10 +141,9 @@ def tree_samples(
 
 def _grow_forest(samples: DataFrame, seed: int) -> Trees:
     def grow_grove(rows: pa.Table) -> pa.Table:
-        tree, *points, _grove = (column.to_numpy() for column in rows.columns)
-        numbers = np.unique(tree)
-        random = np.random.default_rng([seed, numbers[0]])
-        trees = grow(np.array(points), (tree == numbers[:, None]).astype(int), random)
+        numbers = np.unique(rows["tree"]).tolist()
+        points = np.column_stack(rows.sort_by("tree").drop_columns(["tree", "grove"]).columns)
+        trees = grow(points, len(numbers), np.random.default_rng([seed, numbers[0]]))
         return pa.table([numbers, *map(list, trees)], ["tree", *trees._fields])
 
     groves = samples.withColumn("grove", F.floor(F.col("tree") / _TREES_PER_GROVE)).groupBy("grove")
@@ -155,7 +154,7 @@ def _grow_forest(samples: DataFrame, seed: int) -> Trees:
 def _raw_score(trees: Trees, features: Sequence[str]) -> Column:
     @F.pandas_udf(DoubleType())
     def isolation_score(points: pd.DataFrame) -> pd.Series:
-        return pd.Series(score(trees, points.to_numpy(float).T))
+        return pd.Series(score(trees, points.to_numpy(float)))
 
     return isolation_score(F.struct(*features))
 
@@ -194,22 +193,16 @@ def series_anomalies(
 ) -> DataFrame:
     """Every day of every series in ``daily_totals``, judged by a forest of the series' own.
 
-    A group is one series, so the calendar bounds it. Trees are grown on a series' distinct
-    revenues with their counts, which is much less work for the many that are mostly zero.
+    A task holds one series at a time, whose length the calendar bounds.
     """
-    tree_count, sample_size, contamination, min_rows, seed = astuple(settings)
+    # Plain values, so that the task needn't import this module for the settings' class.
+    trees, sample_size, contamination, min_rows, seed = astuple(settings)
 
     def score_series(days: pa.Table) -> pa.Table:
         if len(days) < min_rows:
             return days.append_column("_score", pa.nulls(len(days), pa.float64()))
-        revenues, which, counts = np.unique(
-            days["revenue"].to_numpy(), return_inverse=True, return_counts=True
-        )
         random = np.random.default_rng(seed)
-        days_per_tree = min(sample_size, len(days))
-        samples = random.multivariate_hypergeometric(counts, days_per_tree, tree_count)
-        points = revenues[None, :]
-        scores = score(grow(points, samples, random), points)[which]
+        scores = self_score(days["revenue"].to_numpy(), trees, sample_size, random)
         return days.append_column("_score", pa.array(scores - np.quantile(scores, contamination)))
 
     # A fixed count, because adaptive execution would size these tasks by their few bytes.

@@ -1,7 +1,7 @@
 """The array arithmetic that a task does to grow and walk isolation trees.
 
 The method is that of Liu, Ting and Zhou, "Isolation Forest" (ICDM 2008): random splits set an
-unusual point apart in few steps. Points are arrays of shape (features, points).
+unusual point apart in few steps. Scores are negated, so near -1 is unusual and above -0.5 normal.
 """
 
 from __future__ import annotations
@@ -30,63 +30,95 @@ class Trees(NamedTuple):
     path_length: np.ndarray
 
 
-def average_path_lengths(max_size: int) -> np.ndarray:
+def _depth_limit(sample_size: int) -> int:
+    return math.ceil(math.log2(sample_size))
+
+
+def _average_depths(max_size: int) -> np.ndarray:
     """How deep a point is expected to lie in a fully grown tree of 0 to ``max_size`` points."""
     sizes = np.arange(3, max_size + 1)
     larger = 2 * (np.log(sizes - 1) + np.euler_gamma) - 2 * (sizes - 1) / sizes
     return np.concatenate([[0.0, 0.0, 1.0], larger])
 
 
-def grow(points: np.ndarray, samples: np.ndarray, random: np.random.Generator) -> Trees:
-    """Grow all trees a level at a time; tree ``t`` holds point ``p`` ``samples[t, p]`` times."""
-    trees, sample_size = len(samples), int(samples[0].sum())
-    depth = math.ceil(math.log2(sample_size))
-    node, member = np.nonzero(samples)
-    weights, points, column = samples[node, member], points[:, member], np.arange(len(member))
+def _as_score(relative_path_length: np.ndarray) -> np.ndarray:
+    return np.round(-(2.0**-relative_path_length), SCORE_DECIMALS)
 
+
+def grow(points: np.ndarray, trees: int, random: np.random.Generator) -> Trees:
+    """Grow ``trees`` trees, a level at a time, on equal consecutive parts of the points' rows."""
+    sample_size, row = len(points) // trees, np.arange(len(points))
+    node, depth = row // sample_size, np.zeros(trees)
     features, splits = [np.zeros(trees, np.intp)], [np.full(trees, np.inf)]
-    splits_above = np.zeros(trees)
-    for level in range(depth):
-        nodes = trees << level
-        low, high = np.full((len(points), nodes), np.inf), np.full((len(points), nodes), -np.inf)
-        for values, lows, highs in zip(points, low, high):
-            np.minimum.at(lows, node, values)
-            np.maximum.at(highs, node, values)
+    for level in range(_depth_limit(sample_size)):
+        low = np.full((trees << level, points.shape[1]), np.inf)
+        high = -low
+        np.minimum.at(low, node, points)
+        np.maximum.at(high, node, points)
         varies = low < high
-        active = np.flatnonzero(varies.any(axis=0))
-        chosen = np.argmax(varies[:, active] + random.random((len(points), len(active))), axis=0)
 
-        feature, split = np.zeros(nodes, np.intp), np.full(nodes, np.inf)
-        feature[active] = chosen
-        split[active] = random.uniform(low[chosen, active], high[chosen, active])
+        feature = np.argmax(varies + random.random(varies.shape), axis=1)
+        split, active = np.full(len(feature), np.inf), np.flatnonzero(varies.any(axis=1))
+        split[active] = random.uniform(low[active, feature[active]], high[active, feature[active]])
         features.append(feature)
         splits.append(split)
 
-        splits_above[active] += 1
-        splits_above = np.repeat(splits_above, 2)
-        node = 2 * node + (points[feature[node], column] > split[node])
+        depth = np.repeat(depth + np.isfinite(split), 2)
+        node = 2 * node + (points[row, feature[node]] > split[node])
 
-    expected = average_path_lengths(sample_size)
-    leaf_sizes = np.bincount(node, weights, trees << depth).astype(np.intp)
+    average = _average_depths(sample_size)
+    path_length = (depth + average[np.bincount(node, minlength=len(depth))]) / average[-1]
     return Trees(
         np.hstack([level.reshape(trees, -1) for level in features]),
         np.hstack([level.reshape(trees, -1) for level in splits]),
-        ((splits_above + expected[leaf_sizes]) / expected[sample_size]).reshape(trees, -1),
+        path_length.reshape(trees, -1),
     )
 
 
 def score(trees: Trees, points: np.ndarray) -> np.ndarray:
-    """The negated isolation score of every point: near -1 is unusual, above -0.5 is normal."""
+    """The score of every row of ``points``."""
     count, width = trees.split.shape
     roots = np.arange(count)[:, None] * width
-    mean_lengths = np.empty(points.shape[1])
-    for start in range(0, len(mean_lengths), _POINTS_PER_BLOCK):
-        block = np.ascontiguousarray(points[:, start : start + _POINTS_PER_BLOCK].T)
-        offsets = np.arange(0, block.size, len(points))
+    path_lengths = np.empty(len(points))
+    for start in range(0, len(points), _POINTS_PER_BLOCK):
+        block = np.ascontiguousarray(points[start : start + _POINTS_PER_BLOCK])
+        rows = np.arange(0, block.size, block.shape[1])
         node = np.ones((count, len(block)), np.intp)
-        for _ in range(width.bit_length() - 1):
+        for _ in range(_depth_limit(width)):
             at = roots + node
-            node = 2 * node + (block.take(offsets + trees.feature.take(at)) > trees.split.take(at))
-        lengths = trees.path_length.take(roots + node - width)
-        mean_lengths[start : start + len(block)] = lengths.mean(axis=0)
-    return np.round(-(2.0**-mean_lengths), SCORE_DECIMALS)
+            node = 2 * node + (block.take(rows + trees.feature.take(at)) > trees.split.take(at))
+        leaves = roots + node - width
+        path_lengths[start : start + len(block)] = trees.path_length.take(leaves).mean(axis=0)
+    return _as_score(path_lengths)
+
+
+def self_score(
+    values: np.ndarray, trees: int, sample_size: int, random: np.random.Generator
+) -> np.ndarray:
+    """Score single values by a forest grown on those same values, without keeping the trees.
+
+    With one feature a node is just a range of the sorted distinct values. All trees' copies of
+    them are laid end to end, and ``start`` and ``stop`` are the ranges of one level's nodes.
+    """
+    distinct, which, counts = np.unique(values, return_inverse=True, return_counts=True)
+    size, width = min(sample_size, len(values)), len(distinct)
+    drawn = random.multivariate_hypergeometric(counts, size, trees, method="count").ravel()
+    samples = np.repeat(np.tile(distinct, trees), drawn)
+    drawn_before = np.concatenate([[0], np.cumsum(drawn)])
+    average, increments = _average_depths(size), np.zeros(width + 1)
+
+    tree, start, stop = np.arange(trees) * width, np.zeros(trees, int), np.full(trees, width)
+    for depth in range(_depth_limit(size) + 1):
+        first, end = drawn_before[tree + start], drawn_before[tree + stop]
+        low, high = samples[first], samples[end - 1]
+        splits = (low < high) & (depth < _depth_limit(size))
+
+        added_length = np.where(splits, 1.0, average[end - first])
+        increments += np.bincount(start, added_length, width + 1)
+        increments -= np.bincount(stop, added_length, width + 1)
+
+        below_high = np.nextafter(high[splits], -np.inf)
+        cut = np.searchsorted(distinct, random.uniform(low[splits], below_high), side="right")
+        tree = np.tile(tree[splits], 2)
+        start, stop = np.concatenate([start[splits], cut]), np.concatenate([cut, stop[splits]])
+    return _as_score(np.cumsum(increments) / trees / average[-1])[which]
