@@ -12,11 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.errors import InputError
-from tallyhouse.jobs.incremental import load_batch, upsert_orders
+from tallyhouse.jobs.incremental import (
+    load_batch,
+    rebuild_monthly_kpis,
+    refresh_monthly_kpis,
+    upsert_orders,
+)
 from tallyhouse.jobs.load import LoadSource, load_and_train, load_warehouse
 from tallyhouse.jobs.raw_files import build_load_test_files
 from tallyhouse.jobs.report import control_totals, publish_report
 from tallyhouse.models.forecaster import ForecasterStore, ForestSettings
+from tallyhouse.operators.cleaning import clean_orders
 from tallyhouse.operators.synthetic import ShopSize
 from tallyhouse.plans.catalog import all_queries
 from tallyhouse.session import build_session
@@ -39,6 +45,7 @@ _LOCATIONS = {
     "model": "folder of the saved forecaster",
     "report": "folder of the published report",
     "export": "raw order rows as Parquet, numbered in line_no",
+    "kpis": "folder of the stored monthly KPI table",
     "inbox": "folder that Parquet files are delivered to",
     "state": "folder for the stream's checkpoint and output",
     "history": "Parquet orders from before the stream; must not change while the stream lives",
@@ -63,13 +70,13 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean the raw files and replace the warehouse tables."""
-    return load_warehouse(*_load_arguments(spark, args))
+    return load_warehouse(_source(args), Warehouse(spark, args.warehouse))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the warehouse, then retrain and save the forecaster."""
     store, settings = ForecasterStore(spark, args.model), ForestSettings(trees=args.trees)
-    return load_and_train(*_load_arguments(spark, args), store, settings)
+    return load_and_train(_source(args), Warehouse(spark, args.warehouse), store, settings)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -93,6 +100,14 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     upsert_orders(Warehouse(spark, args.warehouse).orders, spark.read.parquet(args.export))
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Update the stored monthly KPIs for the months of a batch that has been appended."""
+    kpi_table, orders = Snapshots(spark, args.kpis), Warehouse(spark, args.warehouse).orders.read()
+    if kpi_table.current() is None:
+        return rebuild_monthly_kpis(kpi_table, orders)
+    return refresh_monthly_kpis(kpi_table, orders, clean_orders(spark.read.parquet(args.export)))
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite months of orders that many appends have left in small files."""
     Warehouse(spark, args.warehouse).orders.compact(args.months)
@@ -117,12 +132,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return all_queries()[args.name](spark, args.tables)
 
 
-def _load_arguments(
-    spark: SparkSession, args: argparse.Namespace
-) -> tuple[LoadSource, Warehouse, str]:
-    source = LoadSource(args.raw, args.date_format, multiline=not args.single_line)
-    clean_export = args.clean_export or f"{args.warehouse}/clean_orders.csv"
-    return source, Warehouse(spark, args.warehouse), clean_export
+def _source(args: argparse.Namespace) -> LoadSource:
+    return LoadSource(args.raw, args.date_format, multiline=not args.single_line)
 
 
 def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
@@ -189,7 +200,6 @@ def build_parser() -> argparse.ArgumentParser:
     run = add("run", _run, "raw", "warehouse", "model")
     run.add_argument("--trees", type=int, default=ForestSettings.trees)
     for loader in (load, run):
-        loader.add_argument("--clean-export", help="default: WAREHOUSE/clean_orders.csv")
         loader.add_argument("--date-format", action="append", default=[], help="e.g. dd.MM.yyyy")
         loader.add_argument(
             "--single-line", action="store_true", help="no field has a line break: split big files"
@@ -199,6 +209,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("show", _show, "report").add_argument("section")
     add("append", _append, "warehouse", "export")
     add("upsert", _upsert, "warehouse", "export")
+    add("refresh", _refresh, "warehouse", "export", "kpis")
     compact = add("compact", _compact, "warehouse")
     compact.add_argument("months", nargs="+", type=_month, metavar="YYYY-MM")
 

@@ -80,10 +80,9 @@ def _carry(columns: Sequence[str], superseded: DataFrame, updates: DataFrame) ->
     return updates.join(earlier, "order_id", "left").withColumns(kept_values).drop("_stored")
 
 
-def publish_monthly_kpis(kpi_table: Snapshots, totals: DataFrame) -> DataFrame:
-    """Derive the ratios of ``monthly_totals`` and make the result the current KPI table."""
-    with kpi_table.publish() as snapshot:
-        return snapshot.write(MONTHLY_KPIS, with_monthly_ratios(totals))
+def rebuild_monthly_kpis(kpi_table: Snapshots, orders: DataFrame) -> DataFrame:
+    """Compute the stored KPI table from all orders."""
+    return _publish_kpis(kpi_table, monthly_totals(orders))
 
 
 def refresh_monthly_kpis(
@@ -100,7 +99,12 @@ def refresh_monthly_kpis(
     recomputed = monthly_totals(orders.where(in_months("order_date", months)))
     unchanged = kpi_table.read(MONTHLY_KPIS).where(~touched).select(*recomputed.columns)
     totals = recomputed.unionByName(unchanged)
-    return publish_monthly_kpis(kpi_table, totals).withColumn("touched", touched)
+    return _publish_kpis(kpi_table, totals).withColumn("touched", touched)
+
+
+def _publish_kpis(kpi_table: Snapshots, totals: DataFrame) -> DataFrame:
+    with kpi_table.publish() as snapshot:
+        return snapshot.write(MONTHLY_KPIS, with_monthly_ratios(totals))
 
 
 def _months_of(orders: DataFrame) -> list[date]:

@@ -49,7 +49,7 @@ class LoadSource:
     multiline: bool = True
 
 
-def load_warehouse(source: LoadSource, warehouse: Warehouse, clean_export: str) -> DataFrame:
+def load_warehouse(source: LoadSource, warehouse: Warehouse) -> DataFrame:
     """Clean the raw files, export the clean orders as CSV and replace the four tables.
 
     An order's first copy is the one with the lowest ``line_no``, or the first in file order if
@@ -67,7 +67,7 @@ def load_warehouse(source: LoadSource, warehouse: Warehouse, clean_export: str)
         orders = valid_orders(first_copies.drop("_copies"))
         writes = [
             partial(warehouse.orders.replace, orders),
-            partial(write_csv, orders, clean_export),
+            partial(write_csv, orders, warehouse.clean_export),
             partial(warehouse.customers.replace, customers),
             partial(warehouse.products.replace, raw.products),
             partial(warehouse.inventory.replace, raw.inventory),
@@ -115,7 +115,6 @@ def _load_summary(stored: Shop, rows_read: Mapping[str, int]) -> DataFrame:
 def load_and_train(
     source: LoadSource,
     warehouse: Warehouse,
-    clean_export: str,
     store: ForecasterStore,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
@@ -134,7 +133,7 @@ def load_and_train(
     """
     if not has_raw_orders(warehouse.spark, source.raw_folder):
         build_load_test_files(warehouse.spark, source.raw_folder)
-    load_warehouse(source, warehouse, clean_export)
+    load_warehouse(source, warehouse)
 
     orders = warehouse.orders.read()
     series = materialize(daily_series(orders), "daily-series")

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
+from tallyhouse.operators.cleaning import ORDER_TERMS
 from tallyhouse.operators.synthetic import ShopSize, make_shop
 from tallyhouse.schemas import Shop
 from tallyhouse.session import concurrently
@@ -24,16 +25,7 @@ _UNFINISHED = "_unfinished"
 
 # The columns that cleaning and the reports use. Any others are optional and pass through.
 _REQUIRED_COLUMNS = {
-    "orders": (
-        "order_id",
-        "customer_id",
-        "product_id",
-        "order_date",
-        "quantity",
-        "status",
-        "unit_price",
-        "discount_pct",
-    ),
+    "orders": ("order_id", *ORDER_TERMS),
     "customers": ("customer_id", "segment", "signup_date"),
     "products": ("product_id", "product_name", "category"),
     "inventory": ("product_id", "current_stock", "reorder_point", "lead_time_days", "product_name"),

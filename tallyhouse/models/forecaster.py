@@ -108,7 +108,7 @@ class RevenueForest:
         history = as_values(recent_history(daily))
         if history.isEmpty():
             raise ShortHistoryError(f"Forecasting needs {MIN_FORECAST_DAYS} days of sales history.")
-        return roll_forward(history, self._predict_row, horizon).coalesce(1).orderBy("date")
+        return roll_forward(history, self._predict_row, horizon).orderBy("date")
 
     def _predict_row(self, row: DataFrame) -> DataFrame:
         features = Vectors.dense(row.select(*FEATURES).first())

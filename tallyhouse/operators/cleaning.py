@@ -13,6 +13,21 @@ from tallyhouse.functions.money import round2
 from tallyhouse.functions.parsing import finite, parse_number, parse_timestamp
 from tallyhouse.operators.ranking import keep_first, keep_last
 
+# What an order says, as opposed to the sender's notes and figures.
+ORDER_TERMS = (
+    "customer_id",
+    "product_id",
+    "order_date",
+    "quantity",
+    "status",
+    "unit_price",
+    "discount_pct",
+)
+
+# All that cleaning and the sales figures need. Deduplication shuffles whole rows, so a job that
+# needs no more than these should select them first.
+ESSENTIAL_COLUMNS = ("line_no", "order_id", *ORDER_TERMS)
+
 
 def number_in(rows: DataFrame, name: str) -> Column:
     """A text or numeric column of ``rows`` as a finite double, null where it is none."""

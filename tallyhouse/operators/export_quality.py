@@ -8,20 +8,18 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import is_true
 from tallyhouse.functions.dates import day_of, hour_of, month_label
 from tallyhouse.functions.money import round2, sum_money
-from tallyhouse.operators.cleaning import clean_orders, number_in, order_defect, timestamp_in
+from tallyhouse.operators.cleaning import (
+    ESSENTIAL_COLUMNS,
+    ORDER_TERMS,
+    clean_orders,
+    number_in,
+    order_defect,
+    timestamp_in,
+)
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.kpis import with_month
 
 _VALIDATED = ("order_id", "customer_id", "product_id", "order_date", "quantity", "unit_price")
-_VERSION = (
-    "customer_id",
-    "product_id",
-    "order_date",
-    "quantity",
-    "status",
-    "unit_price",
-    "discount_pct",
-)
 
 
 def rejected_orders(export: DataFrame) -> DataFrame:
@@ -109,7 +107,7 @@ def duplicate_conflicts(export: DataFrame) -> DataFrame:
     """
     versions = (
         export.where(F.isnotnull("order_id"))
-        .groupBy("order_id", *_VERSION)
+        .groupBy("order_id", *ORDER_TERMS)
         .agg(
             F.count("*").alias("copies"),
             F.min("line_no").alias("first_line"),
@@ -135,7 +133,7 @@ def duplicate_conflicts(export: DataFrame) -> DataFrame:
 def revenue_restatement(export: DataFrame) -> DataFrame:
     """Per month of the clean orders, how the senders' revenue compares with the recomputed one."""
     claim, revenue = F.col("claim"), F.col("revenue")
-    claims = export.select("line_no", *_VALIDATED, "discount_pct", round2(revenue).alias("claim"))
+    claims = export.select(*ESSENTIAL_COLUMNS, round2(revenue).alias("claim"))
     return (
         with_month(clean_orders(claims))
         .groupBy("month")

@@ -27,8 +27,12 @@ def surplus() -> Column:
 
 
 def inventory_risk(inventory: DataFrame) -> DataFrame:
-    """Every item with its ``risk_status``, smallest surplus first."""
-    return inventory.select(*_SHOWN, risk_label().alias("risk_status")).orderBy(surplus(), *_SHOWN)
+    """Every item with its ``risk_status``, smallest surplus first.
+
+    Sorting by id last lets Spark spread any number of look-alike rows over its tasks.
+    """
+    in_order = inventory.orderBy(surplus(), *_SHOWN, "product_id")
+    return in_order.select(*_SHOWN, risk_label().alias("risk_status"))
 
 
 def at_risk_inventory(inventory: DataFrame, limit: int = 20) -> DataFrame:

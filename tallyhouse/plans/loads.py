@@ -12,9 +12,9 @@ from tallyhouse.jobs.load import LoadSource, load_and_train, load_warehouse
 from tallyhouse.jobs.raw_files import write_raw_files
 from tallyhouse.models.forecaster import ForecasterStore
 from tallyhouse.operators.batches import cut_into_batches
-from tallyhouse.operators.cleaning import clean_orders
+from tallyhouse.operators.cleaning import ESSENTIAL_COLUMNS, clean_orders
 from tallyhouse.operators.joins import stack
-from tallyhouse.operators.kpis import monthly_totals, with_month
+from tallyhouse.operators.kpis import with_month
 from tallyhouse.plans import sql_parts as sql
 from tallyhouse.schemas import ORDERS
 from tallyhouse.scratch import materialize, scratch_folder
@@ -33,22 +33,25 @@ TOP_PRODUCTS_OF_STATUS = """
     ORDER BY revenue DESC, product_id LIMIT :limit"""
 
 
+def _new_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, scratch_folder(spark, "warehouse"))
+
+
 def _warehouse_with(orders: DataFrame) -> Warehouse:
-    warehouse = Warehouse(orders.sparkSession, scratch_folder(orders.sparkSession, "warehouse"))
+    warehouse = _new_warehouse(orders.sparkSession)
     warehouse.orders.replace(orders)
     return warehouse
 
 
-def _as_raw_files(spark: SparkSession, folder: str, work: str) -> LoadSource:
-    write_raw_files(read_shop(spark, folder, orders="order_export"), f"{work}/raw")
-    return LoadSource(f"{work}/raw")
+def _as_raw_files(spark: SparkSession, folder: str) -> LoadSource:
+    source = LoadSource(scratch_folder(spark, "raw"))
+    write_raw_files(read_shop(spark, folder, orders="order_export"), source.raw_folder)
+    return source
 
 
 def etl_job(spark: SparkSession, folder: str) -> DataFrame:
     """The full load, from the tables as CSV files; returns what each warehouse table then holds."""
-    work = scratch_folder(spark, "load")
-    source, warehouse = _as_raw_files(spark, folder, work), Warehouse(spark, f"{work}/warehouse")
-    return load_warehouse(source, warehouse, f"{work}/clean_orders.csv")
+    return load_warehouse(_as_raw_files(spark, folder), _new_warehouse(spark))
 
 
 ETL_JOB_SQL = f"""
@@ -67,10 +70,8 @@ ETL_JOB_SQL = f"""
 
 def load_and_train_job(spark: SparkSession, folder: str) -> DataFrame:
     """The full load, then a forecaster trained on the stored orders; returns counts and metrics."""
-    work = scratch_folder(spark, "load")
-    source, warehouse = _as_raw_files(spark, folder, work), Warehouse(spark, f"{work}/warehouse")
-    store = ForecasterStore(spark, f"{work}/forecaster")
-    return load_and_train(source, warehouse, f"{work}/clean_orders.csv", store)
+    store = ForecasterStore(spark, scratch_folder(spark, "forecaster"))
+    return load_and_train(_as_raw_files(spark, folder), _new_warehouse(spark), store)
 
 
 def warehouse_replace(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,9 +180,9 @@ def monthly_kpis_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Update a stored KPI table after a load, recomputing only the months that new orders touch."""
     history, export = read_tables(spark, folder, "order_history", "order_export")
     kpi_table = Snapshots(spark, scratch_folder(spark, "monthly-kpis"))
-    incremental.publish_monthly_kpis(kpi_table, monthly_totals(history))
+    incremental.rebuild_monthly_kpis(kpi_table, history)
 
-    loaded = clean_orders(export.drop("selling_price", "revenue", "region_hint", "received_at"))
+    loaded = clean_orders(export.select(*ESSENTIAL_COLUMNS))
     new_orders = materialize(loaded.join(history, "order_id", "anti"), "new-orders")
     return incremental.refresh_monthly_kpis(kpi_table, stack(history, new_orders), new_orders)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import kpis, presentation
-from tallyhouse.operators.cleaning import clean_orders
+from tallyhouse.operators.cleaning import ESSENTIAL_COLUMNS, clean_orders
 from tallyhouse.plans import sql_parts as sql
 from tallyhouse.sources.tables import read_shop, read_table
 
@@ -32,8 +32,8 @@ MONTHLY_KPIS_SQL = sql.monthly_kpis("order_history")
 
 def export_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly KPIs straight from the raw export, cleaning it on the way."""
-    unused = ("selling_price", "revenue", "region_hint", "received_at")
-    return kpis.monthly_kpis(clean_orders(read_table(spark, folder, "order_export").drop(*unused)))
+    export = read_table(spark, folder, "order_export").select(*ESSENTIAL_COLUMNS)
+    return kpis.monthly_kpis(clean_orders(export))
 
 
 EXPORT_MONTHLY_KPIS_SQL = sql.monthly_kpis(sql.CLEAN_ORDERS)

@@ -171,6 +171,7 @@ class Warehouse:
     """The tables under one root folder. There is one writer at a time.
 
     ``rejected_ids`` lists the orders whose first copy was invalid, for incremental loads.
+    ``clean_export`` is where a full load leaves the clean orders as CSV.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -181,6 +182,7 @@ class Warehouse:
         self.products = Table(spark, f"{root}/products")
         self.inventory = Table(spark, f"{root}/inventory")
         self.rejected_ids = Table(spark, f"{root}/rejected_ids")
+        self.clean_export = f"{root}/clean_orders.csv"
 
     def read(self) -> Shop:
         """Orders, customers, products and inventory."""

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.dates import month_of
 from tallyhouse.jobs.incremental import insert_new_orders
+from tallyhouse.operators.cleaning import ESSENTIAL_COLUMNS
 from tallyhouse.operators.export_quality import feed_health
 from tallyhouse.operators.joins import stack, without_known
 from tallyhouse.operators.series import add_up_days, daily_totals
@@ -45,8 +47,7 @@ class DailyRevenueJob(SnapshotJob):
         self.history = history
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        unused = ("selling_price", "revenue", "region_hint", "received_at")
-        return mark_first_copies(arrivals.drop(*unused))
+        return mark_first_copies(arrivals.select(*ESSENTIAL_COLUMNS))
 
     def update(self, batch: DataFrame, previous: Snapshot | None, snapshot: Snapshot) -> None:
         self.update_days(batch, previous, snapshot)
@@ -63,7 +64,8 @@ class DailyRevenueJob(SnapshotJob):
             totals.append(previous.read(DailyRevenueJob.table))
         elif self.history is not None:
             totals.append(daily_totals(self.history))
-        return snapshot.write(DailyRevenueJob.table, add_up_days(stack(*totals)).repartition(1))
+        days = add_up_days(stack(*totals))
+        return snapshot.write(DailyRevenueJob.table, days.repartition(month_of("date")))
 
 
 class FeedHealthJob(SnapshotJob):
@@ -76,4 +78,4 @@ class FeedHealthJob(SnapshotJob):
         return feed_health(arrivals)
 
     def update(self, batch: DataFrame, previous: Snapshot | None, snapshot: Snapshot) -> None:
-        snapshot.write(self.table, batch.repartition(1))
+        snapshot.write(self.table, batch.repartition(month_of("hour_start")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.cleaning import ESSENTIAL_COLUMNS
 from tallyhouse.operators.inventory import surplus
 from tallyhouse.operators.kpis import sales_of
 from tallyhouse.operators.running_totals import first_to_reach
@@ -32,7 +33,7 @@ class StockAlertsJob(SnapshotJob):
         self._alerts = f"{root}/alerts"
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return mark_first_copies(arrivals.drop("selling_price", "revenue", "region_hint"))
+        return mark_first_copies(arrivals.select(*ESSENTIAL_COLUMNS, "received_at"))
 
     def update(self, batch: DataFrame, previous: Snapshot | None, snapshot: Snapshot) -> None:
         watched = previous.read(self.table) if previous else self._healthy_items()

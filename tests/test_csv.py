@@ -70,6 +70,14 @@ def test_missing_files_and_columns_are_named(spark, tmp_path):
         read_csv(spark, str(path), schemas.PRODUCTS, required=["product_id", "category", "cost"])
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_files_of_one_folder_never_bind_by_another_files_header(spark, tmp_path, multiline):
+    (tmp_path / "a.csv").write_text("product_id,cost\n1,2\n")
+    (tmp_path / "b.csv").write_text("cost,product_id\n3,4\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path), schemas.PRODUCTS, multiline=multiline).collect()
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_file_order_holds_across_files_and_splits(spark, tmp_path, multiline):
     for name, numbers in {"a.csv": range(300), "b.csv": range(300, 3000)}.items():

@@ -1,7 +1,7 @@
 import pytest
 
 from tallyhouse.jobs import incremental
-from tallyhouse.operators.kpis import monthly_kpis, monthly_totals
+from tallyhouse.operators.kpis import monthly_kpis
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import Stop, column_of, export_of, order, orders_of, raw_order, rows_of, stop
@@ -65,7 +65,7 @@ def test_an_upsert_that_stops_while_swapping_months_loses_nothing(warehouse, tmp
 
 def test_a_refresh_reads_only_touched_months_and_corrects_the_next_growth(spark, tmp_path):
     kpi_table = Snapshots(spark, str(tmp_path))
-    incremental.publish_monthly_kpis(kpi_table, monthly_totals(orders_of(*STORED)))
+    incremental.rebuild_monthly_kpis(kpi_table, orders_of(*STORED))
     new = [order(4, "2025-02-28 23:59:59"), order(5, "2025-03-02", status="Returned")]
     expected = rows_of(monthly_kpis(orders_of(*STORED, *new)))
 

@@ -11,6 +11,7 @@ from tallyhouse.errors import InputError, ShortHistoryError
 from tallyhouse.jobs.load import LoadSource, load_and_train, load_warehouse
 from tallyhouse.jobs.report import executive_summary, publish_report
 from tallyhouse.models.forecaster import ForecasterStore
+from tallyhouse.operators.kpis import monthly_kpis
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.warehouse import Warehouse
@@ -59,16 +60,16 @@ def installation(tmp_path_factory):
 
 
 def test_the_load_keeps_first_rows_in_file_order_and_can_be_repeated(spark, raw, warehouse):
-    clean_export = f"{warehouse.root}/clean.csv"
     for _ in range(2):
-        summary = load_warehouse(LoadSource(str(raw), ["dd.MM.yyyy"]), warehouse, clean_export)
+        summary = load_warehouse(LoadSource(str(raw), ["dd.MM.yyyy"]), warehouse)
         assert sorted(rows_of(summary)) == [
             ("customers", 2, 2, 1, datetime(2024, 5, 1), datetime(2024, 5, 1), None),
             ("inventory", 0, 0, 0, None, None, None),
             ("orders", 5, 2, 2, datetime(2025, 1, 1), datetime(2025, 2, 3), 22.5),
             ("products", 1, 1, 1, None, None, None),
         ]
-    for orders in (warehouse.orders.read(), read_csv(spark, clean_export, schemas.ORDERS)):
+    exported = read_csv(spark, warehouse.clean_export, schemas.ORDERS)
+    for orders in (warehouse.orders.read(), exported):
         stored = rows_of(orders.orderBy("order_id"), "order_id", "revenue", "note")
         assert stored == [(1, 20.0, "first,\nof two"), (3, 2.5, None)]
     assert column_of(warehouse.rejected_ids.read(), "order_id") == [2]
@@ -77,7 +78,7 @@ def test_the_load_keeps_first_rows_in_file_order_and_can_be_repeated(spark, raw,
 def test_nothing_is_written_if_a_column_is_missing(raw, warehouse, tmp_path):
     (raw / "inventory.csv").write_text("product_id\n1\n")
     with pytest.raises(InputError, match="current_stock"):
-        load_warehouse(LoadSource(str(raw)), warehouse, str(tmp_path / "clean.csv"))
+        load_warehouse(LoadSource(str(raw)), warehouse)
     assert list(tmp_path.iterdir()) == [raw]
 
 
@@ -93,7 +94,7 @@ def test_a_short_history_is_loaded_but_leaves_the_model_alone(spark, raw, wareho
     store = ForecasterStore(spark, str(installation / "model"))
     before = rows_of(store.read())
     with pytest.raises(ShortHistoryError):
-        load_and_train(LoadSource(str(raw)), warehouse, f"{warehouse.root}/clean.csv", store)
+        load_and_train(LoadSource(str(raw)), warehouse, store)
     assert warehouse.orders.read().count() == 1
     assert rows_of(store.read()) == before
 
@@ -161,8 +162,12 @@ def test_a_generated_shop_is_loaded_and_then_kept_current(spark, tmp_path, wareh
         orders = warehouse.orders.read()
         return orders.count(), orders.where("status = 'Lost'").count()
 
+    run("refresh", locations=["warehouse", "export", "kpis"])
     run("append", locations=["warehouse", "export"])
     assert orders_and_lost_ones() == (51, 0)
+    run("refresh", locations=["warehouse", "export", "kpis"])
+    refreshed = Snapshots(spark, f"{tmp_path}/kpis").read("monthly_kpis")
+    assert rows_of(refreshed) == rows_of(monthly_kpis(warehouse.orders.read()))
     run("upsert", locations=["warehouse", "export"])
     assert orders_and_lost_ones() == (51, 1)
     run("stream", "clean-orders", locations=["inbox", "state", "warehouse"])
