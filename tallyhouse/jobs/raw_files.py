@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
+from tallyhouse.errors import InputError
 from tallyhouse.operators.cleaning import ORDER_TERMS
 from tallyhouse.operators.synthetic import ShopSize, make_shop
 from tallyhouse.schemas import Shop
@@ -21,7 +22,7 @@ from tallyhouse.sources.files import exists, read_note, write_note
 
 FILE_ORDER = "_file_order"
 
-_UNFINISHED = "_unfinished"
+_STATUS_NOTE = "_status"
 
 # The columns that cleaning and the reports use. Any others are optional and pass through.
 _REQUIRED_COLUMNS = {
@@ -37,18 +38,23 @@ def raw_path(raw_folder: str, name: str) -> str:
     return f"{raw_folder}/{name}.csv"
 
 
+def _is_half_written(spark: SparkSession, raw_folder: str) -> bool:
+    return read_note(spark, f"{raw_folder}/{_STATUS_NOTE}") == "writing"
+
+
 def has_raw_orders(spark: SparkSession, raw_folder: str) -> bool:
     """Whether the folder has orders, other than those of a ``write_raw_files`` that stopped."""
-    unfinished = read_note(spark, f"{raw_folder}/{_UNFINISHED}")
-    return exists(spark, raw_path(raw_folder, "orders")) and not unfinished
+    return exists(spark, raw_path(raw_folder, "orders")) and not _is_half_written(spark, raw_folder)
 
 
 def read_raw_files(spark: SparkSession, raw_folder: str, multiline: bool = True) -> Shop:
     """The four inputs, uncleaned. Orders get the column ``FILE_ORDER``.
 
     Raises:
-        InputError: An input or a required column is missing.
+        InputError: An input or a required column is missing, or the files are incomplete.
     """
+    if _is_half_written(spark, raw_folder):
+        raise InputError(f"The job that was writing {raw_folder} didn't finish.")
 
     def reader(name: str, schema: StructType, position: str | None = None) -> partial:
         path = raw_path(raw_folder, name)
@@ -67,9 +73,9 @@ def write_raw_files(shop: Shop, raw_folder: str) -> None:
     """Write four tables as a raw input, replacing earlier files."""
     spark = shop.orders.sparkSession
     paths = (raw_path(raw_folder, name) for name in Shop._fields)
-    write_note(spark, f"{raw_folder}/{_UNFINISHED}", True)
+    write_note(spark, f"{raw_folder}/{_STATUS_NOTE}", "writing")
     concurrently(spark, (partial(write_csv, rows, path) for rows, path in zip(shop, paths)))
-    write_note(spark, f"{raw_folder}/{_UNFINISHED}", False)
+    write_note(spark, f"{raw_folder}/{_STATUS_NOTE}", "complete")
 
 
 def build_load_test_files(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection, Mapping
 from datetime import date
 
@@ -64,7 +65,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, keeping the schema."""
-        self._writer(self.conform(rows)).mode("append").parquet(self.path)
+        # Hadoop commits all task output of the same attempt number, even that of a killed job.
+        own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(self.conform(rows)).options(**own_attempt).mode("append").parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write

@@ -9,6 +9,7 @@ from tallyhouse import schemas
 from tallyhouse.cli import main
 from tallyhouse.errors import InputError, ShortHistoryError
 from tallyhouse.jobs.load import LoadSource, load_and_train, load_warehouse
+from tallyhouse.jobs.raw_files import build_load_test_files, has_raw_orders
 from tallyhouse.jobs.report import executive_summary, publish_report
 from tallyhouse.models.forecaster import ForecasterStore
 from tallyhouse.operators.kpis import monthly_kpis
@@ -82,6 +83,16 @@ def test_nothing_is_written_if_a_column_is_missing(raw, warehouse, tmp_path):
     assert list(tmp_path.iterdir()) == [raw]
 
 
+def test_half_generated_files_count_as_missing(spark, raw, warehouse, monkeypatch):
+    assert has_raw_orders(spark, str(raw))
+    monkeypatch.setattr("tallyhouse.jobs.raw_files.write_csv", stop)
+    with pytest.raises(Stop):
+        build_load_test_files(spark, str(raw))
+    assert not has_raw_orders(spark, str(raw))
+    with pytest.raises(InputError, match="didn't finish"):
+        load_warehouse(LoadSource(str(raw)), warehouse)
+
+
 def test_a_first_run_makes_up_a_shop_and_trains_on_it(spark, installation):
     shop = Warehouse(spark, str(installation / "warehouse")).read()
     assert [table.count() for table in shop] == [80_000, 5_000, 60, 60]

@@ -48,6 +48,14 @@ def test_a_load_that_stopped_is_neither_read_nor_appended_to_until_it_is_rerun(s
     assert column_of(stored.read(), "order_id") == [2]
 
 
+def test_an_append_does_not_adopt_the_task_output_of_a_killed_one(stored):
+    stored.replace(orders_of(order(1)))
+    left_behind = f"{stored.path}/_temporary/0/task_1_0001_m_000000/order_month=2025-01-01"
+    orders_of(order(2)).write.parquet(left_behind)
+    insert_new_orders(stored, orders_of(order(2)))
+    assert sorted(column_of(stored.read(), "order_id")) == [1, 2]
+
+
 def test_a_lookup_by_date_prunes_months(stored):
     moments = ["2025-01-30", "2025-01-31", "2025-02-01 23:59:59", "2025-02-02", "2025-03-01"]
     stored.replace(orders_of(*(order(n, at) for n, at in enumerate(moments))))
