@@ -21,8 +21,10 @@ from tallyhouse.jobs.incremental import (
 from tallyhouse.jobs.load import LoadSource, load_and_train, load_warehouse
 from tallyhouse.jobs.raw_files import build_load_test_files
 from tallyhouse.jobs.report import control_totals, publish_report
+from tallyhouse.models.experiments import candidate_grid, select_forecaster
 from tallyhouse.models.forecaster import ForecasterStore, ForestSettings
 from tallyhouse.operators.cleaning import clean_orders
+from tallyhouse.operators.series import daily_series
 from tallyhouse.operators.synthetic import ShopSize
 from tallyhouse.plans.catalog import all_queries
 from tallyhouse.session import build_session
@@ -79,6 +81,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_and_train(_source(args), Warehouse(spark, args.warehouse), store, settings)
 
 
+def _tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare forest settings and save the best as the forecaster."""
+    series = daily_series(Warehouse(spark, args.warehouse).orders.read())
+    return select_forecaster(series, ForecasterStore(spark, args.model), candidate_grid(args.trees))
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish every table of the dashboard."""
     shop, store = Warehouse(spark, args.warehouse).read(), ForecasterStore(spark, args.model)
@@ -147,7 +155,7 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
 
     match args.job:
         case "clean-orders":
-            return CleanOrdersJob(spark, args.state, warehouse().orders)
+            return CleanOrdersJob(spark, args.state, warehouse())
         case "daily-revenue":
             return DailyRevenueJob(spark, args.state)
         case "feed-health":
@@ -205,6 +213,8 @@ def build_parser() -> argparse.ArgumentParser:
             "--single-line", action="store_true", help="no field has a line break: split big files"
         )
 
+    tune = add("tune", _tune, "warehouse", "model")
+    tune.add_argument("--trees", type=int, default=ForestSettings.trees)
     add("report", _report, "warehouse", "model", "report")
     add("show", _show, "report").add_argument("section")
     add("append", _append, "warehouse", "export")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,30 +26,31 @@ from tallyhouse.sources.warehouse import OrdersTable, Warehouse
 MONTHLY_KPIS = "monthly_kpis"
 
 
-def insert_new_orders(table: OrdersTable, orders: DataFrame) -> None:
-    """Append the clean ``orders`` whose id isn't stored. Doing so twice changes nothing."""
-    table.create_if_absent(orders.schema)
-    table.recover()
-    table.append(without_known(orders, table.read(), "order_id"))
+def load_batch(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Add one batch of a raw export; an order's first version wins. Batches come in line order."""
+    with temporary_table(coerce_orders(keep_first(batch, "order_id", "line_no"))) as first_copies:
+        store_first_copies(warehouse, first_copies)
 
 
-def load_batch(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Add one batch of a raw export; an order's first version wins. Batches come in line order.
+def store_first_copies(warehouse: Warehouse, first_copies: DataFrame) -> None:
+    """Store the valid ones of these coerced rows, one per id, unless the id has been seen before.
 
     An id has been seen if it is stored or its first copy was invalid, so only the few ids of the
     second kind need a table of their own. Both writes skip what is already there: after a stop
-    at any point, loading the batch again completes it.
+    at any point, storing the same rows again completes the work.
     """
-    rejected_ids = warehouse.rejected_ids
-    rejected_ids.create_if_absent(batch.select("order_id").schema)
-    first_copies = keep_first(batch, "order_id", "line_no")
-    undecided = first_copies.join(rejected_ids.read(), "order_id", "anti")
-    with temporary_table(coerce_orders(undecided)) as coerced:
-        writes = [
-            partial(insert_new_orders, warehouse.orders, valid_orders(coerced)),
-            partial(rejected_ids.append, invalid_order_ids(coerced)),
-        ]
-        concurrently(warehouse.spark, writes)
+    valid, invalid_ids = valid_orders(first_copies), invalid_order_ids(first_copies)
+    warehouse.orders.create_if_absent(valid.schema)
+    warehouse.rejected_ids.create_if_absent(invalid_ids.schema)
+    warehouse.orders.recover()
+
+    rejected = warehouse.rejected_ids.read()
+    seen = stack(warehouse.orders.read(), rejected)
+    writes = [
+        lambda: warehouse.orders.append(without_known(valid, seen, "order_id")),
+        lambda: warehouse.rejected_ids.append(invalid_ids.join(rejected, "order_id", "anti")),
+    ]
+    concurrently(warehouse.spark, writes)
 
 
 def upsert_orders(table: OrdersTable, export: DataFrame, preserve: Sequence[str] = ()) -> None:

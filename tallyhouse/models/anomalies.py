@@ -33,6 +33,10 @@ cloudpickle.register_pickle_by_value(isolation_trees)
 
 ORDER_FEATURES = ("quantity", "unit_price", "discount_pct", "revenue")
 
+# A hand of this expected size is over eleven standard deviations from having only half as many.
+_MIN_HAND_SIZE = 512
+
+# The trees of a grove are grown together, in one call of one task.
 _TREES_PER_GROVE = 25
 _TREE_SCHEMA = "tree bigint, feature array<bigint>, split array<double>, path_length array<double>"
 
@@ -97,7 +101,7 @@ def fit_and_flag(
 ) -> tuple[AnomalyModel, DataFrame]:
     """Fit one forest on ``rows``, which ``key`` identifies, and flag those same rows.
 
-    ``rows`` is read three times: to count, to sample and to score.
+    The features must not be null. ``rows`` is read three times: to count, sample and score.
     """
     row_count = rows.count()
     if row_count < settings.min_rows:
@@ -123,7 +127,7 @@ def tree_samples(
     Rows are dealt by hash into hands of about twice the sample size. Each tree takes one hand
     and keeps a random ``sample_size`` of it. A table with fewer hands than trees is dealt again.
     """
-    hands = max(1, row_count // (2 * settings.sample_size))
+    hands = max(1, row_count // max(2 * settings.sample_size, _MIN_HAND_SIZE))
     trees_per_deal = min(hands, settings.trees)
     deals = math.ceil(settings.trees / trees_per_deal)
     draws = Draws(settings.seed, key, "deal")

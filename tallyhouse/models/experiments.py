@@ -31,12 +31,6 @@ from tallyhouse.session import concurrently
 # A forest's error levels off long before 300 trees, so experiments use fewer by default.
 EXPERIMENT_TREES = 50
 
-DEFAULT_CANDIDATES = tuple(
-    ForestSettings(trees=EXPERIMENT_TREES, max_depth=depth, min_leaf_rows=leaf_rows)
-    for depth in (4, 8, 12)
-    for leaf_rows in (2, 10)
-)
-
 _BACKTEST_SCHEMA = (
     "origin date, step int, date date, revenue double, baseline double, forecast_revenue double"
 )
@@ -75,10 +69,17 @@ def backtest(
     )
 
 
+def candidate_grid(trees: int = EXPERIMENT_TREES) -> list[ForestSettings]:
+    """Six forests of equally many trees, from shallow and smooth to deep and detailed."""
+    return [
+        ForestSettings(trees=trees, max_depth=depth, min_leaf_rows=leaf_rows)
+        for depth in (4, 8, 12)
+        for leaf_rows in (10, 2)
+    ]
+
+
 def select_forecaster(
-    series: DataFrame,
-    store: ForecasterStore,
-    candidates: Sequence[ForestSettings] = DEFAULT_CANDIDATES,
+    series: DataFrame, store: ForecasterStore, candidates: Sequence[ForestSettings]
 ) -> DataFrame:
     """Try each candidate, save the best with all trials, and return the trials.
 

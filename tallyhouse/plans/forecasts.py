@@ -6,7 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models import experiments
+from tallyhouse.models.experiments import backtest, candidate_grid, select_forecaster
 from tallyhouse.models.forecaster import (
     ForecasterStore,
     pooled_forecast,
@@ -67,13 +67,14 @@ def forecast_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Seven-day forecasts made at four earlier dates, beside what then happened."""
-    return experiments.backtest(_shop_series(spark, folder), days_back=(7, 35, 63, 91))
+    return backtest(_shop_series(spark, folder), days_back=(7, 35, 63, 91))
 
 
 def forecast_model_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Six forest settings compared on a validation period; the best is refitted and saved."""
     store = ForecasterStore(spark, scratch_folder(spark, "selected-forecaster"))
-    return experiments.select_forecaster(_shop_series(spark, folder), store).drop("trial", "trees")
+    trials = select_forecaster(_shop_series(spark, folder), store, candidate_grid())
+    return trials.drop("trial", "trees")
 
 
 def market_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:

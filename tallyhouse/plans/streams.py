@@ -20,7 +20,7 @@ from tallyhouse.streaming.stored_orders import MonthlyKpisJob, TopProductsJob
 def stream_clean_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Clean arriving order rows into the warehouse, storing each order exactly once."""
     root = scratch_folder(spark, "clean-orders")
-    job = CleanOrdersJob(spark, root, Warehouse(spark, f"{root}/warehouse").orders)
+    job = CleanOrdersJob(spark, root, Warehouse(spark, f"{root}/warehouse"))
     return replay(job, read_table(spark, folder, "order_export"), "line_no")
 
 

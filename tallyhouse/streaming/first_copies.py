@@ -36,9 +36,14 @@ def mark_first_copies(raw_orders: DataFrame) -> DataFrame:
     return stack(identified, first_lines.select("line_no"))
 
 
-def new_clean_orders(batch: DataFrame) -> DataFrame:
-    """From a batch of ``mark_first_copies``, the clean orders that no earlier batch had."""
+def new_first_copies(batch: DataFrame) -> DataFrame:
+    """From a batch of ``mark_first_copies``, the coerced first row of every id not seen before."""
     is_marker = F.isnull("order_id")
     follows_marker = F.lag(is_marker).over(Window.partitionBy("line_no").orderBy(is_marker.desc()))
     first_copies = batch.withColumn("_first", follows_marker).where("_first").drop("_first")
-    return valid_orders(coerce_orders(first_copies))
+    return coerce_orders(first_copies)
+
+
+def new_clean_orders(batch: DataFrame) -> DataFrame:
+    """The valid ones of ``new_first_copies``, with their revenue."""
+    return valid_orders(new_first_copies(batch))

@@ -5,32 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import month_of
-from tallyhouse.jobs.incremental import insert_new_orders
+from tallyhouse.jobs.incremental import store_first_copies
 from tallyhouse.operators.cleaning import ESSENTIAL_COLUMNS
 from tallyhouse.operators.export_quality import feed_health
 from tallyhouse.operators.joins import stack, without_known
 from tallyhouse.operators.series import add_up_days, daily_totals
 from tallyhouse.sources.snapshots import Snapshot
-from tallyhouse.sources.warehouse import OrdersTable
-from tallyhouse.streaming.first_copies import mark_first_copies, new_clean_orders
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.first_copies import mark_first_copies, new_clean_orders, new_first_copies
 from tallyhouse.streaming.job import SnapshotJob, StreamJob
 
 
 class CleanOrdersJob(StreamJob):
-    """Adds every clean order to a warehouse table, exactly once."""
+    """Adds every clean order to the warehouse exactly once, also after loads by other jobs.
 
-    def __init__(self, spark: SparkSession, root: str, orders: OrdersTable) -> None:
+    The stream's state drops resent orders first. That keeps the range of ids that must be looked
+    up in the warehouse narrow.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, warehouse: Warehouse) -> None:
         super().__init__(spark, root)
-        self.orders = orders
+        self.warehouse = warehouse
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return mark_first_copies(arrivals)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        insert_new_orders(self.orders, self.stage(new_clean_orders(batch)))
+        store_first_copies(self.warehouse, self.stage(new_first_copies(batch)))
 
     def result(self) -> DataFrame:
-        return self.orders.read()
+        return self.warehouse.orders.read()
 
 
 class DailyRevenueJob(SnapshotJob):

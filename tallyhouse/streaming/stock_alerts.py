@@ -13,8 +13,8 @@ from tallyhouse.sources.snapshots import Snapshot
 from tallyhouse.streaming.first_copies import mark_first_copies, new_clean_orders
 from tallyhouse.streaming.job import SnapshotJob
 
-# Units are added as decimals. With doubles, the order at which fractions such as 0.1 reach the
-# reorder point would depend on where the batches were cut.
+# Units are added as decimals. With doubles, fractions such as 0.1 would make the sale that
+# raises the alert depend on where the batches were cut.
 _UNITS = "decimal(27,9)"
 
 

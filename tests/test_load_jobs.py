@@ -110,6 +110,13 @@ def test_a_short_history_is_loaded_but_leaves_the_model_alone(spark, raw, wareho
     assert rows_of(store.read()) == before
 
 
+def test_tuning_saves_its_choice_as_the_forecaster(spark, installation, tmp_path):
+    command(installation, "tune", "--trees=2", f"--model={tmp_path}", locations=["warehouse"])
+    store, shape = ForecasterStore(spark, str(tmp_path)), ("trees", "max_depth", "min_leaf_rows")
+    assert store.read("trials").count() == 6
+    assert rows_of(store.read(), *shape) == rows_of(store.read("trials").where("chosen"), *shape)
+
+
 def test_the_sections_of_a_report_agree(spark, installation):
     section = Snapshots(spark, str(installation / "report")).read
     summary = section("executive_summary").first()

@@ -6,7 +6,7 @@ from statistics import fmean
 
 import pytest
 
-from tallyhouse.plans import anomalies, forecasts, stock
+from tallyhouse.plans import anomalies, forecasts, loads, stock, streams
 from tallyhouse.plans import sql_parts as sql
 from tallyhouse.plans.series import DAILY_SERIES_SQL
 from tests.support import assert_same_rows, rows_of, sql_rows
@@ -76,6 +76,30 @@ def test_busy_markets_are_forecast_near_their_recent_level(spark, test_data):
             assert 0.5 < sum(revenues) / (sum(recent) / 4) < 2
 
 
+def series_of_orders(folder, orders):
+    sales = f"(SELECT * FROM {orders} WHERE status = 'Completed')"
+    return sql_rows(folder, f"SELECT date, revenue FROM {sql.daily_series(sales)} ORDER BY date")
+
+
+def test_the_full_run_trains_on_the_orders_it_loaded(spark, shop_folder):
+    revenues = [revenue for _, revenue in series_of_orders(shop_folder, sql.CLEAN_ORDERS)]
+    training, holdout = earliest_share(revenues[28:])
+    run = loads.load_and_train_job(spark, shop_folder).first()
+    assert [run[:1]] == sql_rows(shop_folder, f"SELECT count(*) FROM {sql.CLEAN_ORDERS}")
+    assert run[1:5] == (len(revenues), round(sum(revenues), 2), len(training), len(holdout))
+    assert run.mae < fmean(abs(fmean(training) - revenue) for revenue in holdout)
+
+
+def test_the_monitoring_streams_end_on_the_combined_series(spark, shop_folder):
+    combined = series_of_orders(shop_folder, sql.HISTORY_AND_NEW_ORDERS)
+    scored = sorted(rows_of(streams.stream_anomaly_scores(spark, shop_folder)))
+    assert [day[:2] for day in scored] == combined
+    assert scored[:365] == rows_of(anomalies.detect_anomalies(spark, shop_folder))[:365]
+
+    forecast = sorted(rows_of(streams.stream_forecast_refresh(spark, shop_folder), "date", "lag_7"))
+    assert forecast == [(date + timedelta(7), revenue) for date, revenue in combined[-7:]]
+
+
 def test_forecast_demand_follows_recent_demand(spark, shop_folder):
     items = stock.product_stockout_forecast(spark, shop_folder)
     recent = f"SELECT product_id, units_28d FROM ({stock.INVENTORY_DAYS_OF_COVER_SQL})"

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
-from tallyhouse.jobs.incremental import insert_new_orders
 from tallyhouse.plans.loads import TOP_PRODUCTS_OF_STATUS
 from tallyhouse.scratch import application_folder
 from tallyhouse.sources.snapshots import Snapshots
@@ -42,8 +41,9 @@ def test_a_load_that_stopped_is_neither_read_nor_appended_to_until_it_is_rerun(s
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr("tallyhouse.sources.warehouse.write_note", stop)
         stored.replace(orders_of(order(2)))
+    stored.create_if_absent(orders_of().schema)
     with pytest.raises(InputError, match="no complete table"):
-        insert_new_orders(stored, orders_of(order(3)))
+        stored.append(orders_of(order(3)))
     stored.replace(orders_of(order(2)))
     assert column_of(stored.read(), "order_id") == [2]
 
@@ -52,7 +52,7 @@ def test_an_append_does_not_adopt_the_task_output_of_a_killed_one(stored):
     stored.replace(orders_of(order(1)))
     left_behind = f"{stored.path}/_temporary/0/task_1_0001_m_000000/order_month=2025-01-01"
     orders_of(order(2)).write.parquet(left_behind)
-    insert_new_orders(stored, orders_of(order(2)))
+    stored.append(orders_of(order(2)))
     assert sorted(column_of(stored.read(), "order_id")) == [1, 2]
 
 

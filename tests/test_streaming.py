@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import schemas
+from tallyhouse.jobs.incremental import load_batch
 from tallyhouse.models.anomalies import fit_daily_anomalies
 from tallyhouse.models.forecaster import ForecasterStore, ForestSettings
 from tallyhouse.sources.warehouse import Warehouse
@@ -60,7 +61,7 @@ def deliver(new_job, rows, stopped=False):
 
 def test_each_order_is_stored_once_through_stops_and_redeliveries(spark, root):
     def new_job():
-        return CleanOrdersJob(spark, root, Warehouse(spark, root).orders)
+        return CleanOrdersJob(spark, root, Warehouse(spark, root))
 
     first = export_of(raw_order(2, 1, quantity="9"), raw_order(1, 1), raw_order(3, 2, quantity="0"))
     assert rows_of(deliver(new_job, first, stopped=True), "line_no", "revenue") == [(1, 20.0)]
@@ -69,6 +70,14 @@ def test_each_order_is_stored_once_through_stops_and_redeliveries(spark, root):
     assert sorted(column_of(deliver(new_job, second.union(first)), "line_no")) == [1, 6]
 
 
+def test_the_stream_respects_what_a_batch_load_stored_or_rejected(spark, root):
+    warehouse = Warehouse(spark, root)
+    load_batch(warehouse, export_of(raw_order(1, 1), raw_order(2, 2, quantity="0")))
+    later = export_of(raw_order(3, 1), raw_order(4, 2), raw_order(5, 3))
+    stored = deliver(lambda: CleanOrdersJob(spark, root, warehouse), later)
+    assert sorted(column_of(stored, "line_no")) == [1, 5]
+
+
 def test_daily_revenue_corrects_past_days_and_counts_nothing_twice(spark, root):
     def new_job():
         return DailyRevenueJob(spark, root)
