@@ -15,8 +15,6 @@ import numpy as np
 # memory that an exact percentile needs.
 SCORE_DECIMALS = 6
 
-_POINTS_PER_BLOCK = 128
-
 
 class Trees(NamedTuple):
     """Complete binary trees, one per array row, with node ``i`` above ``2i`` and ``2i + 1``.
@@ -78,18 +76,14 @@ def grow(points: np.ndarray, trees: int, random: np.random.Generator) -> Trees:
 def score(trees: Trees, points: np.ndarray) -> np.ndarray:
     """The score of every row of ``points``."""
     count, width = trees.split.shape
-    roots = np.arange(count)[:, None] * width
-    path_lengths = np.empty(len(points))
-    for start in range(0, len(points), _POINTS_PER_BLOCK):
-        block = np.ascontiguousarray(points[start : start + _POINTS_PER_BLOCK])
-        rows = np.arange(0, block.size, block.shape[1])
-        node = np.ones((count, len(block)), np.intp)
+    values, row_starts = points.ravel(), np.arange(len(points)) * points.shape[1]
+    total_length = np.zeros(len(points))
+    for feature, split, path_length in zip(*trees):
+        node = np.ones(len(points), np.intp)
         for _ in range(_depth_limit(width)):
-            at = roots + node
-            node = 2 * node + (block.take(rows + trees.feature.take(at)) > trees.split.take(at))
-        leaves = roots + node - width
-        path_lengths[start : start + len(block)] = trees.path_length.take(leaves).mean(axis=0)
-    return _as_score(path_lengths)
+            node = 2 * node + (values[row_starts + feature[node]] > split[node])
+        total_length += path_length[node - width]
+    return _as_score(total_length / count)
 
 
 def self_score(
