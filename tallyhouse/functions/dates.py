@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName, any_of, as_column
 
 
+def date_literal(day: date) -> Column:
+    """A date as a column. ``lit`` can't take years before 1000, which placeholder dates have."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def day_of(moment: ColumnOrName) -> Column:
     """The calendar day of a timestamp."""
     return as_column(moment).cast("date")
@@ -40,8 +45,8 @@ def in_months(moment: ColumnOrName, months: Iterable[date]) -> Column:
     moment = as_column(moment)
     return any_of(
         [
-            (moment >= F.lit(month).cast("timestamp_ntz"))
-            & (moment < F.add_months(F.lit(month), 1).cast("timestamp_ntz"))
-            for month in months
+            (moment >= start.cast("timestamp_ntz"))
+            & (moment < F.add_months(start, 1).cast("timestamp_ntz"))
+            for start in map(date_literal, months)
         ]
     )

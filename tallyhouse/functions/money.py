@@ -1,16 +1,15 @@
-"""Money arithmetic.
-
-Amounts are doubles that hold whole cents. They are added as integer cents, which makes every
-total exact and independent of how the rows are partitioned.
-"""
+"""Money arithmetic on doubles that hold whole cents."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
 
+# From about here on, a double no longer holds an amount to the cent.
+_EXACT_BELOW = 1e13
+
 
 def round2(value: ColumnOrName) -> Column:
     """Round to two places in doubles, ties to even.
@@ -21,24 +20,21 @@ def round2(value: ColumnOrName) -> Column:
     return F.rint(as_column(value) * 100) / 100
 
 
-def to_cents(amount: ColumnOrName) -> Column:
-    """An amount as a whole number of cents."""
-    return F.rint(as_column(amount) * 100).cast("bigint")
-
+def sum_money(amount: ColumnOrName = "revenue", over: WindowSpec | None = None) -> Column:
+    """Aggregate: the total amount, exact to the cent and 0 over no values.
 
-def from_cents(cents: ColumnOrName) -> Column:
-    """Whole cents as an amount. Null, which is what a sum over no rows gives, becomes 0."""
-    return F.zeroifnull(as_column(cents)) / 100
-
-
-def sum_cents(amount: ColumnOrName = "revenue") -> Column:
-    """Aggregate: the total in cents, for sums that will be added up again."""
-    return F.sum(to_cents(amount))
+    Amounts are added as integer cents, so a total doesn't depend on the partitioning, and totals
+    can be added up again. Amounts too large for that, such as a barcode typed as the quantity
+    gives, are added as doubles: they distort the total but don't fail the job.
+    """
 
+    def total(values: Column) -> Column:
+        return F.zeroifnull(F.sum(values).over(over) if over else F.sum(values))
 
-def sum_money(amount: ColumnOrName = "revenue") -> Column:
-    """Aggregate: the total amount, exact to the cent and 0 over no values."""
-    return from_cents(sum_cents(amount))
+    amount = as_column(amount)
+    is_exact = F.abs(amount) < _EXACT_BELOW
+    cents = F.when(is_exact, F.rint(amount * 100)).cast("bigint")
+    return total(cents) / 100 + total(F.when(~is_exact, amount))
 
 
 def growth_pct(current: ColumnOrName, previous: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, month_label
-from tallyhouse.functions.money import from_cents, sum_cents, sum_money
+from tallyhouse.functions.money import sum_money
 from tallyhouse.operators.cleaning import timestamp_in
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.kpis import order_value, sales_of, with_month
@@ -26,7 +26,7 @@ _GRAINS = {
 
 def _spending(sales: DataFrame, *by: str) -> DataFrame:
     return sales.groupBy("customer_id", *by).agg(
-        F.count("*").alias("orders"), sum_cents().alias("cents")
+        F.count("*").alias("orders"), sum_money().alias("revenue")
     )
 
 
@@ -37,7 +37,7 @@ def _listed_spending(orders: DataFrame, customers: DataFrame, *attributes: str)
 
 
 def _revenue_per_listing() -> Column:
-    return from_cents(F.sum(F.col("cents") * F.col("listings"))).alias("revenue")
+    return sum_money(F.col("revenue") * F.col("listings")).alias("revenue")
 
 
 def _segment_totals(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -87,8 +87,8 @@ def region_segment_kpis(orders: DataFrame, customers: DataFrame) -> DataFrame:
     ]
     return (
         _listed_spending(orders, customers, *attributes)
-        .select("customer_id", "orders", "cents", "listings", F.inline(F.array(*groups)))
-        .groupBy("customer_id", "orders", "cents", "grain", *attributes)
+        .select("customer_id", "orders", "revenue", "listings", F.inline(F.array(*groups)))
+        .groupBy("customer_id", "orders", "revenue", "grain", *attributes)
         .agg(F.sum("listings").alias("listings"))
         .groupBy("grain", *attributes)
         .agg(
@@ -132,8 +132,8 @@ def top_customers_by_segment(orders: DataFrame, customers: DataFrame, limit: int
         .distinct()
         .join(_spending(sales_of(orders)), "customer_id")
     )
-    return top_per_group(buyers, ["segment"], [F.desc("cents"), "customer_id"], limit).select(
-        "segment", "place", "customer_id", "orders", from_cents("cents").alias("revenue")
+    return top_per_group(buyers, ["segment"], [F.desc("revenue"), "customer_id"], limit).select(
+        "segment", "place", "customer_id", "orders", "revenue"
     )
 
 
@@ -153,7 +153,7 @@ def signup_cohort_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("buyers"),
             F.sum("orders").alias("orders"),
-            from_cents(F.sum("cents")).alias("revenue"),
+            sum_money().alias("revenue"),
         )
     )
     return join_groups(activity, sizes, ["cohort"]).select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import as_column
 from tallyhouse.functions.dates import day_of, month_label
-from tallyhouse.functions.money import from_cents, sum_cents, sum_money
+from tallyhouse.functions.money import sum_money
 from tallyhouse.operators.kpis import order_value, sales_of, with_month
 from tallyhouse.operators.products import categorized_sales
 from tallyhouse.operators.series import fill_missing_days
@@ -23,12 +23,13 @@ _DAILY_LOG_REGISTERS = 15
 
 
 def monthly_buyer_summaries(orders: DataFrame) -> DataFrame:
-    """One small row per month, to store: ``orders``, ``cents`` and a sketch of the ``buyers``."""
+    """One small row per month, to store: ``orders``, ``revenue`` and a sketch of ``buyers``."""
     return summarize(
         with_month(sales_of(orders)),
         ["month"],
-        totals={"orders": F.count("*"), "cents": sum_cents()},
+        counts={"orders": F.count("*")},
         distinct={"buyers": F.col("customer_id")},
+        amounts=["revenue"],
     )
 
 
@@ -44,7 +45,7 @@ def buyers_by_period(summaries: DataFrame) -> DataFrame:
         .groupBy("period")
         .agg(
             F.sum("orders").alias("orders"),
-            from_cents(F.sum("cents")).alias("revenue"),
+            sum_money().alias("revenue"),
             F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("customers"),
         )
     )
@@ -55,7 +56,7 @@ def active_customers(orders: DataFrame, spans: Sequence[int] = (7, 28)) -> DataF
     daily = summarize(
         sales_of(orders).withColumn("date", day_of("order_date")),
         ["date"],
-        totals={"orders": F.count("*")},
+        counts={"orders": F.count("*")},
         distinct={"buyers": F.col("customer_id")},
         log_registers=_DAILY_LOG_REGISTERS,
     )
@@ -109,7 +110,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
     summary = summarize(
         table,
         [],
-        totals={"rows": F.count("*")}
+        counts={"rows": F.count("*")}
         | {f"filled_{index}": F.count(column) for index, column in columns.items()},
         distinct={
             f"values_{index}": F.when(column.isNotNull(), F.xxhash64(column))

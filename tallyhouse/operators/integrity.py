@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import as_column
 from tallyhouse.functions.dates import month_label
-from tallyhouse.functions.money import from_cents, sum_cents, sum_money
+from tallyhouse.functions.money import round2, sum_money
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.kpis import is_sale, sales_of, with_month
 from tallyhouse.schemas import Shop
@@ -52,21 +52,21 @@ def duplicate_customers(shop: Shop) -> DataFrame:
         .agg(F.sum("listings").alias("listings"), F.count("*").alias("versions"))
         .where(F.col("listings") > 1)
     )
-    spending = sales_of(shop.orders).groupBy("customer_id").agg(sum_cents().alias("cents"))
-    return repeated.join(spending, "customer_id", "left").select(
-        *repeated.columns,
-        from_cents("cents").alias("revenue"),
-        from_cents(F.col("cents") * (F.col("listings") - 1)).alias("repeated_revenue"),
+    spending = sales_of(shop.orders).groupBy("customer_id").agg(sum_money().alias("revenue"))
+    return (
+        repeated.join(spending, "customer_id", "left")
+        .fillna({"revenue": 0.0})
+        .withColumn("repeated_revenue", round2(F.col("revenue") * (F.col("listings") - 1)))
     )
 
 
 def _sales_by_listings(orders: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Monthly sales in cents per key, with the number of dimension rows that list the key."""
+    """Monthly revenue per key, with the number of dimension rows that list the key."""
     listings = dimension.groupBy(key).agg(F.count("*").alias("listings"))
     return (
         with_month(sales_of(orders))
         .groupBy(key, "month")
-        .agg(sum_cents().alias("cents"))
+        .agg(sum_money().alias("revenue"))
         .join(listings, key, "left")
         .fillna({"listings": 0})
     )
@@ -81,13 +81,13 @@ def revenue_reconciliation(shop: Shop) -> DataFrame:
     listings = F.col("listings")
 
     def counted(times: Column) -> Column:
-        return from_cents(F.sum(F.col("cents") * times.cast("bigint")))
+        return sum_money(F.col("revenue") * times.cast("bigint"))
 
     by_product = (
         _sales_by_listings(shop.orders, shop.products, "product_id")
         .groupBy("month")
         .agg(
-            counted(F.lit(1)).alias("revenue"),
+            sum_money().alias("revenue"),
             counted(listings > 0).alias("product_revenue"),
             counted(listings == 0).alias("unknown_product_revenue"),
         )

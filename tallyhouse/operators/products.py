@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
-from tallyhouse.functions.money import from_cents, sum_cents
+from tallyhouse.functions.money import sum_money
 from tallyhouse.operators import kpis
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.kpis import sales_of, with_month
@@ -47,10 +47,7 @@ def product_totals(orders: DataFrame) -> DataFrame:
     return (
         sales_of(orders)
         .groupBy("product_id")
-        .agg(
-            from_cents(sum_cents()).alias("revenue"),
-            F.sum("quantity").cast("double").alias("units"),
-        )
+        .agg(sum_money().alias("revenue"), F.sum("quantity").cast("double").alias("units"))
     )
 
 
@@ -93,19 +90,18 @@ def monthly_top_products(orders: DataFrame, products: DataFrame, limit: int = 10
     """
     group = ["month", "category"]
     sold = (
-        _per_product_month(sales_of(orders), cents=sum_cents(), units=F.sum("quantity"))
+        _per_product_month(sales_of(orders), revenue=sum_money(), units=F.sum("quantity"))
         .join(products.select("product_id", "product_name", "category"), "product_id")
-        .withColumn("revenue", from_cents("cents"))
         .withColumn("slice", F.pmod(F.hash("product_id"), F.lit(_RANKING_SLICES)))
     )
     one_slice, whole = Window.partitionBy(*group, "slice"), Window.partitionBy(*group)
     finalists = sold.withColumns(
         {
             "place_in_slice": F.row_number().over(one_slice.orderBy(*best_first())),
-            "subtotal": F.sum("cents").over(one_slice),
+            "subtotal": sum_money(over=one_slice),
         }
     ).where(F.col("place_in_slice") <= limit)
-    total = F.sum(F.when(F.col("place_in_slice") == 1, F.col("subtotal"))).over(whole)
+    total = sum_money(F.when(F.col("place_in_slice") == 1, F.col("subtotal")), over=whole)
     return finalists.select(
         *group,
         F.row_number().over(whole.orderBy(*best_first())).alias("place"),
@@ -113,15 +109,13 @@ def monthly_top_products(orders: DataFrame, products: DataFrame, limit: int = 10
         "product_name",
         "revenue",
         "units",
-        F.try_divide("revenue", from_cents(total)).alias("revenue_share"),
+        F.try_divide("revenue", total).alias("revenue_share"),
     ).where(F.col("place") <= limit)
 
 
 def product_peak_and_latest_month(orders: DataFrame) -> DataFrame:
     """For every product id that sold, its best month and its latest month with growth."""
-    monthly = _per_product_month(
-        sales_of(orders), revenue=from_cents(sum_cents()), orders=F.count("*")
-    )
+    monthly = _per_product_month(sales_of(orders), revenue=sum_money(), orders=F.count("*"))
     return kpis.peak_and_latest_month(kpis.with_growth(monthly, ["product_id"]), ["product_id"])
 
 
@@ -134,13 +128,13 @@ def order_status_rates(orders: DataFrame, products: DataFrame) -> DataFrame:
         "cancelled": F.count_if(status == "Cancelled"),
         "returned": F.count_if(status == "Returned"),
     }
-    lost = sum_cents(F.when(status.isin("Cancelled", "Returned"), F.col("revenue")))
+    lost = sum_money(F.when(status.isin("Cancelled", "Returned"), F.col("revenue")))
     labelled = F.col("completed") + F.col("cancelled") + F.col("returned")
     return (
         _per_product_month(orders, **counts, lost=lost)
         .join(products.select("product_id", "category"), "product_id")
         .groupBy("month", "category")
-        .agg(*(F.sum(name).alias(name) for name in (*counts, "lost")))
+        .agg(*(F.sum(name).alias(name) for name in counts), sum_money("lost").alias("lost_revenue"))
         .select(
             "month",
             "category",
@@ -148,7 +142,7 @@ def order_status_rates(orders: DataFrame, products: DataFrame) -> DataFrame:
             (F.col("orders") - labelled).alias("other"),
             (F.col("cancelled") / F.col("orders")).alias("cancel_rate"),
             (F.col("returned") / F.col("orders")).alias("return_rate"),
-            from_cents("lost").alias("lost_revenue"),
+            "lost_revenue",
         )
     )
 
@@ -161,7 +155,7 @@ def category_margin(orders: DataFrame, products: DataFrame) -> DataFrame:
     per_product = _per_product_month(
         sales_of(orders),
         gross=F.sum(F.col("quantity") * F.col("unit_price")),
-        cents=sum_cents(),
+        revenue=sum_money(),
         units=F.sum("quantity"),
         orders=F.count("*"),
     )
@@ -172,9 +166,9 @@ def category_margin(orders: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("month", "category")
         .agg(
             F.sum("gross").alias("gross_sales"),
-            from_cents(F.sum("cents")).alias("revenue"),
+            sum_money().alias("revenue"),
             F.sum(F.when(costed, 0).otherwise(F.col("orders"))).alias("uncosted_orders"),
             cost_of_goods.alias("cost_of_goods"),
-            (from_cents(F.sum(F.when(costed, F.col("cents")))) - cost_of_goods).alias("margin"),
+            (sum_money(F.when(costed, F.col("revenue"))) - cost_of_goods).alias("margin"),
         )
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import any_of
 from tallyhouse.functions.dates import day_of
-from tallyhouse.functions.money import from_cents, sum_money, to_cents
+from tallyhouse.functions.money import round2, sum_money
 from tallyhouse.operators.kpis import sales_of
 from tallyhouse.operators.products import categorized_sales
 from tallyhouse.operators.ranking import top_per_group
@@ -162,7 +162,6 @@ def weekly_movers(orders: DataFrame, days: Collection[date], limit: int = 5) ->
     # Unlike an IN list, each equality becomes a range of timestamps that the scan can skip by.
     compared_days = sorted({*days, *(day - timedelta(weeks=1) for day in days)})
     relevant = orders.where(any_of([day_of("order_date") == day for day in compared_days]))
-    cents = to_cents("revenue")
     compared = (
         daily_totals(relevant, ["product_id"])
         .withColumn("lag", F.explode(F.lit([0, 7])))
@@ -170,16 +169,10 @@ def weekly_movers(orders: DataFrame, days: Collection[date], limit: int = 5) ->
         .where(F.col("date").isin(*days))
         .groupBy("date", "product_id")
         .agg(
-            F.sum(F.when(F.col("lag") == 0, cents).otherwise(0)).alias("now"),
-            F.sum(F.when(F.col("lag") == 7, cents).otherwise(0)).alias("before"),
+            sum_money(F.when(F.col("lag") == 0, F.col("revenue"))).alias("revenue"),
+            sum_money(F.when(F.col("lag") == 7, F.col("revenue"))).alias("lag_7"),
         )
+        .withColumn("difference", round2(F.col("revenue") - F.col("lag_7")))
     )
-    change = F.col("now") - F.col("before")
-    return top_per_group(compared, ["date"], [F.abs(change).desc(), "product_id"], limit).select(
-        "date",
-        "place",
-        "product_id",
-        from_cents("now").alias("revenue"),
-        from_cents("before").alias("lag_7"),
-        from_cents(change).alias("difference"),
-    )
+    movers = top_per_group(compared, ["date"], [F.abs("difference").desc(), "product_id"], limit)
+    return movers.select("date", "place", "product_id", "revenue", "lag_7", "difference")

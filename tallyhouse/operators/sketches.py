@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import sum_money
+
 _MERGE_LANES = 256
 
 # 2^16 registers give a standard error of 0.4% in at most 64 KB.
@@ -29,22 +31,27 @@ def _in_lanes(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
 def summarize(
     rows: DataFrame,
     keys: Sequence[str],
-    totals: Mapping[str, Column],
+    counts: Mapping[str, Column],
     distinct: Mapping[str, Column],
+    amounts: Sequence[str] = (),
     log_registers: int = DEFAULT_LOG_REGISTERS,
 ) -> DataFrame:
-    """Per group, exact additive aggregates beside HyperLogLog sketches.
+    """Per group, exact counts and amounts beside HyperLogLog sketches.
 
     Args:
-        totals: Aggregates such as counts and sums, by output name.
+        counts: Counting aggregates, by output name.
         distinct: Bigint expressions whose non-null values are sketched, by output name.
+        amounts: Columns of money to add up.
     """
+    totals = [sum_money(name).alias(name) for name in amounts]
     partial = _in_lanes(rows, keys).agg(
-        *(total.alias(name) for name, total in totals.items()),
+        *(count.alias(name) for name, count in counts.items()),
+        *totals,
         *(F.hll_sketch_agg(value, log_registers).alias(name) for name, value in distinct.items()),
     )
     return partial.groupBy(*keys).agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in totals),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
+        *totals,
         *(F.hll_union_agg(name).alias(name) for name in distinct),
     )
 

@@ -112,7 +112,7 @@ def warehouse_layout(spark: SparkSession, folder: str) -> DataFrame:
         .first()
     )
     return stack(
-        table.in_months([latest_month]).withColumn("lookup", F.lit("date")),
+        table.in_months([latest_month] if latest_month else []).withColumn("lookup", F.lit("date")),
         table.of_customer(busiest_customer).withColumn("lookup", F.lit("customer")),
     ).select("lookup", "order_id", "customer_id", "order_date", "status", "revenue")
 

@@ -6,12 +6,12 @@ import secrets
 from collections.abc import Collection, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from tallyhouse.errors import InputError
-from tallyhouse.functions.dates import day_of, month_of
+from tallyhouse.functions.dates import date_literal, day_of, month_of
 from tallyhouse.schemas import Shop
 from tallyhouse.sources.files import exists, has_data, read_note, write_note
 
@@ -90,7 +90,7 @@ class OrdersTable(Table):
 
     def in_months(self, months: Collection[date]) -> DataFrame:
         """The orders of the months that start on the given days."""
-        return self._read_with_month().where(F.col(_MONTH).isin(*months)).drop(_MONTH)
+        return self._read_with_month().where(_is_one_of(months)).drop(_MONTH)
 
     def between(self, first_day: date, last_day: date) -> DataFrame:
         """The orders from ``first_day`` to ``last_day``, both included."""
@@ -163,7 +163,11 @@ class OrdersTable(Table):
         stored, months = self._scan(self.path), self._staged_months()
         if not months:
             return stored
-        return stored.where(~F.col(_MONTH).isin(months)).unionByName(self._scan(self._staged))
+        return stored.where(~_is_one_of(months)).unionByName(self._scan(self._staged))
+
+
+def _is_one_of(months: Collection[date]) -> Column:
+    return F.col(_MONTH).isin(*map(date_literal, months))
 
 
 def _by_month(orders: DataFrame) -> DataFrameWriter:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import ESSENTIAL_COLUMNS
@@ -13,9 +13,12 @@ from tallyhouse.sources.snapshots import Snapshot
 from tallyhouse.streaming.first_copies import mark_first_copies, new_clean_orders
 from tallyhouse.streaming.job import SnapshotJob
 
-# Units are added as decimals. With doubles, fractions such as 0.1 would make the sale that
-# raises the alert depend on where the batches were cut.
-_UNITS = "decimal(27,9)"
+# Stock is counted in whole billionths of a unit. With doubles, fractions such as 0.1 would make
+# the sale that raises the alert depend on where the batches were cut.
+_PARTS_PER_UNIT = 10**9
+
+# More than any stock, so counting a larger quantity as this much changes no alert.
+_MAX_UNITS = 1e19
 
 
 class StockAlertsJob(SnapshotJob):
@@ -37,9 +40,9 @@ class StockAlertsJob(SnapshotJob):
 
     def update(self, batch: DataFrame, previous: Snapshot | None, snapshot: Snapshot) -> None:
         watched = previous.read(self.table) if previous else self._healthy_items()
-        units = F.col("quantity").cast(_UNITS).alias("units")
-        sales = sales_of(new_clean_orders(batch))
-        sales = self.stage(sales.select("product_id", "line_no", "order_id", "received_at", units))
+        needed = ("product_id", "line_no", "order_id", "received_at", "quantity")
+        sales = self.stage(sales_of(new_clean_orders(batch)).select(*needed))
+        sales = sales.withColumn("parts", _in_parts(F.col("quantity")))
         alerts = _alerts(sales, watched)
         alerts.write.mode("overwrite").parquet(f"{self._alerts}/batch={snapshot.version}")
         snapshot.write(self.table, _still_watched(sales, watched))
@@ -49,23 +52,28 @@ class StockAlertsJob(SnapshotJob):
 
     def _healthy_items(self) -> DataFrame:
         return self.inventory.where(surplus() > 0).select(
-            "product_id", "current_stock", "reorder_point", surplus().cast(_UNITS).alias("target")
+            "product_id", "current_stock", "reorder_point", _in_parts(surplus()).alias("target")
         )
 
 
+def _in_parts(units: Column) -> Column:
+    return F.rint(F.least(units, F.lit(_MAX_UNITS)) * _PARTS_PER_UNIT).cast("decimal(38,0)")
+
+
 def _still_watched(sales: DataFrame, watched: DataFrame) -> DataFrame:
-    sold = sales.groupBy("product_id").agg(F.sum("units").cast(_UNITS).alias("sold"))
+    sold = sales.groupBy("product_id").agg(F.sum("parts").alias("sold"))
     return (
         watched.join(sold, "product_id", "left")
-        .withColumn("target", (F.col("target") - F.zeroifnull("sold")).cast(_UNITS))
+        .withColumn("target", F.col("target") - F.zeroifnull("sold"))
         .where(F.col("target") > 0)
         .drop("sold")
     )
 
 
 def _alerts(sales: DataFrame, watched: DataFrame) -> DataFrame:
-    decisive = first_to_reach(sales, watched, "product_id", "line_no", "units")
-    units_sold = (surplus().cast(_UNITS) + F.col("overshoot").cast(_UNITS)).cast("double")
+    decisive = first_to_reach(sales, watched, "product_id", "line_no", "parts")
+    parts_before = _in_parts(surplus()) + F.col("overshoot") - F.col("parts")
+    units_sold = parts_before.cast("double") / _PARTS_PER_UNIT + F.col("quantity")
     return (
         decisive.join(sales.drop("product_id"), "line_no")
         .join(watched, "product_id")

@@ -14,6 +14,7 @@ NUMBERS = ["1", "2", " 3", "+4", "2.5", ".5", "1e1", "0.125"] * 3 + [
     *("0", "-1", "NaN", "1d", "1,5", "1e999", "Infinity", "2\n", "\t2", "", None)
 ]
 BAD_DATES = ["2025-02-30", "2025-10", "2025-03-09 24:00:00", "2025-03-09 10:00", "", None]
+PLACEHOLDER_DATES = ["0001-01-01", "1582-10-10", "9999-12-31 23:59:59"]
 CSV_FILES = [
     ["order_id,quantity,status", "17.0,2,Completed", "", "1e2,NA, x ", "17.5", '1,"2', "1,2,3,4"],
     ['"status","order_id",order_id,"a""b"', '"a,""b""",9007199254740993,2,', '"",,,', 'a"b,1'],
@@ -83,6 +84,9 @@ def write_awkward_shop(folder):
             for product_id in (1, *range(3, 60))
         ],
     }
+    tables["order_export"] += [
+        raw_order(n, 900 + n, order_date=text) for n, text in enumerate(PLACEHOLDER_DATES, 1)
+    ]
     write_tables(folder, tables)
 
 

@@ -89,6 +89,12 @@ def test_money_adds_up_exactly(spark, partitions):
     assert rows_of(dimes.agg(money.sum_money())) == [(100.1,)]
 
 
+def test_absurd_amounts_neither_overflow_nor_blur_the_others():
+    amounts = table("revenue double", [(1e30,), (0.1,), (-1e30,), (0.2,), (None,)])
+    assert rows_of(amounts.agg(money.sum_money())) == [(0.3,)]
+    assert rows_of(amounts.where("revenue > 0").agg(money.sum_money())) == [(1e30,)]
+
+
 @pytest.mark.parametrize(
     ("function", "template"),
     [

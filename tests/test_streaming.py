@@ -144,6 +144,12 @@ def test_an_alert_is_raised_once_in_the_batch_that_causes_it(spark, root):
     assert rows_of(afterwards.drop("received_at")) == alert
 
 
+def test_an_absurd_quantity_raises_an_alert_instead_of_stopping_the_stream(spark, root):
+    job = StockAlertsJob(spark, root, table(schemas.INVENTORY, [(1, 60, 5)]))
+    alerts = deliver(lambda: job, export_of(raw_order(1, 1), raw_order(2, 2, quantity="1e300")))
+    assert rows_of(alerts, "line_no", "units_sold") == [(2, 1e300)]
+
+
 def new_and_late_orders():
     """Two deliveries, and the daily revenue of history and deliveries together."""
     restated = raw_order(1, 5, order_date=str(day(5)), quantity="99")
