@@ -141,7 +141,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _source(args: argparse.Namespace) -> LoadSource:
-    return LoadSource(args.raw, args.date_format, multiline=not args.single_line)
+    return LoadSource(args.raw, args.date_format)
 
 
 def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
@@ -209,9 +209,6 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--trees", type=int, default=ForestSettings.trees)
     for loader in (load, run):
         loader.add_argument("--date-format", action="append", default=[], help="e.g. dd.MM.yyyy")
-        loader.add_argument(
-            "--single-line", action="store_true", help="no field has a line break: split big files"
-        )
 
     tune = add("tune", _tune, "warehouse", "model")
     tune.add_argument("--trees", type=int, default=ForestSettings.trees)

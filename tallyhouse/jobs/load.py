@@ -40,13 +40,10 @@ class LoadSource:
     Attributes:
         raw_folder: Holds the four CSV inputs.
         date_formats: Spark datetime patterns to accept besides ISO dates.
-        multiline: Whether quoted fields may hold line breaks. Only without them can a large
-            file be read by many tasks.
     """
 
     raw_folder: str
     date_formats: Sequence[str] = ()
-    multiline: bool = True
 
 
 def load_warehouse(source: LoadSource, warehouse: Warehouse) -> DataFrame:
@@ -59,7 +56,7 @@ def load_warehouse(source: LoadSource, warehouse: Warehouse) -> DataFrame:
         One row per table, measured on what was stored: rows read and stored, distinct ids, the
         range of its dates and the revenue of all orders.
     """
-    raw = read_raw_files(warehouse.spark, source.raw_folder, source.multiline)
+    raw = read_raw_files(warehouse.spark, source.raw_folder)
     customers = coerce_customers(raw.customers, source.date_formats)
 
     # Stored, so that the orders' CSV text is parsed once for the export, the tables and the count.

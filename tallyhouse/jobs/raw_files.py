@@ -47,7 +47,7 @@ def has_raw_orders(spark: SparkSession, raw_folder: str) -> bool:
     return exists(spark, raw_path(raw_folder, "orders")) and not _is_half_written(spark, raw_folder)
 
 
-def read_raw_files(spark: SparkSession, raw_folder: str, multiline: bool = True) -> Shop:
+def read_raw_files(spark: SparkSession, raw_folder: str) -> Shop:
     """The four inputs, uncleaned. Orders get the column ``FILE_ORDER``.
 
     Raises:
@@ -58,7 +58,7 @@ def read_raw_files(spark: SparkSession, raw_folder: str, multiline: bool = True)
 
     def reader(name: str, schema: StructType, position: str | None = None) -> partial:
         path = raw_path(raw_folder, name)
-        return partial(read_csv, spark, path, schema, _REQUIRED_COLUMNS[name], position, multiline)
+        return partial(read_csv, spark, path, schema, _REQUIRED_COLUMNS[name], position)
 
     readers = (
         reader("orders", schemas.RAW_ORDERS, FILE_ORDER),

@@ -7,44 +7,25 @@ Here every file binds by its own header and a bad line affects no other. The inp
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallyhouse.functions.columns import is_true
+from tallyhouse.functions.csv_text import split_fields, unescaped
 from tallyhouse.functions.parsing import null_if_missing, parse_as, parse_integer, parse_number
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
 
-# A field is wholly quoted with inner quotes doubled, or free of quotes. The quantifiers are
-# possessive, so matching takes linear time and no stack however long the line is.
-_QUOTED_CONTENT = r'[^"]*+(?:""[^"]*+)*+'
-_PLAIN_CONTENT = r'[^",]*+'
-_FIELD = f'(?:"{_QUOTED_CONTENT}"|{_PLAIN_CONTENT})'
-_WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_CONTENT_THEN_COMMA = f'"?+((?<="){_QUOTED_CONTENT}|{_PLAIN_CONTENT})"?+,'
-
 _TYPES_NARROW_TO_WIDE = ["bigint", "double", "string"]
 
 
-def _fields(line: Column) -> Column:
-    """The line's fields without their outer quotes; null if it isn't well formed."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_THEN_COMMA))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_FORMED_LINE), quoted
-    )
-
-
-def _unescaped(field: Column) -> Column:
-    return F.replace(field, F.lit('""'), F.lit('"'))
-
-
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file: ``header_line``, and its ``names`` and ``width`` unless it is malformed."""
     headers = (
         lines.groupBy("file_id")
         .agg(F.min("line_no").alias("header_line"), F.min_by("line_text", "line_no").alias("text"))
-        .withColumn("names", F.transform(_fields(F.col("text")), _unescaped))
+        .withColumn("names", F.transform(split_fields(F.col("text")), unescaped))
         .select("file_id", "header_line", "names", F.array_size("names").alias("width"))
     )
     return materialize(headers, "csv-headers")
@@ -55,7 +36,7 @@ def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return (
         lookup(lines, headers, "file_id", spread_by="line_no", how="inner")
         .where((F.col("line_no") > F.col("header_line")) & (F.col("line_text") != ""))
-        .withColumn("fields", _fields(F.col("line_text")))
+        .withColumn("fields", split_fields(F.col("line_text")))
         .withColumn("malformed", ~is_true(F.array_size("fields") <= F.col("width")))
     )
 
@@ -82,7 +63,7 @@ def scan_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     for index, field in enumerate(schema):
         text = F.col(f"_{index}")
         if isinstance(field.dataType, StringType):
-            text = null_if_missing(_unescaped(text))
+            text = null_if_missing(unescaped(text))
         values.append(parse_as(text, field.dataType).alias(field.name))
     return texts.select("line_no", "file_id", *values, "malformed")
 

@@ -22,7 +22,7 @@ def build_load_test_tables(spark: SparkSession, folder: str) -> DataFrame:
     size = ShopSize(*concurrently(spark, (table.count for table in tables)))
     raw_folder = scratch_folder(spark, "load-test")
     build_load_test_files(spark, raw_folder, size, seed=42)
-    orders = read_csv(spark, raw_path(raw_folder, "orders"), ORDERS, multiline=False)
+    orders = read_csv(spark, raw_path(raw_folder, "orders"), ORDERS)
     return orders.groupBy(*orders.drop("region_hint").columns).agg(F.count("*").alias("copies"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructType
 
 from tallyhouse.errors import InputError
 from tallyhouse.functions.columns import as_column
+from tallyhouse.functions.csv_text import is_well_formed
 from tallyhouse.functions.parsing import null_if_missing, parse_as
 from tallyhouse.sources.files import exists
 
@@ -22,8 +23,9 @@ _DIALECT = {
 }
 _SUBSECOND_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-# A file whose fields may hold line breaks can't be split, so it must stay the size of one task.
+# A file with line breaks inside its fields can't be split, so it must stay the size of one task.
 _ROWS_PER_FILE = 2_000_000
+_LARGE_FILE_BYTES = 512 * 2**20
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -43,24 +45,23 @@ def read_csv(
     schema: StructType,
     required: Iterable[str] = (),
     position: str | None = None,
-    multiline: bool = True,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, binding columns by name.
 
     Columns that ``schema`` declares are parsed as its types, with null for bad values; the
-    others stay text. Missing tokens become null.
+    others stay text. Missing tokens become null. Large files are split over many tasks, unless
+    the input has a field with a line break.
 
     Args:
         required: Columns that the header must have.
         position: Name of a column to add that sorts the rows in file order.
-        multiline: Whether quoted fields may hold line breaks. Turn it off for a source that has
-            none, so that Spark can split its large files.
 
     Raises:
         InputError: The path or a required column is missing.
     """
     if not exists(spark, path):
         raise InputError(f"CSV input not found: {path}")
+    multiline = not _should_split(spark.read.text(path))
     text = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
     absent = [name for name in required if name not in text.columns]
     if absent:
@@ -85,6 +86,14 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _should_split(lines: DataFrame) -> bool:
+    """Whether a file is large and every line is a whole record. Small inputs aren't read for it."""
+    in_large_file = lines.metadataColumn("_metadata")["file_size"] > _LARGE_FILE_BYTES
+    if lines.where(in_large_file).isEmpty():
+        return False
+    return lines.where(~is_well_formed(F.col("value"))).isEmpty()
+
+
 def _typed(name: str, schema: StructType) -> Column:
     data_type = schema[name].dataType if name in schema.names else StringType()
     if data_type == StringType():

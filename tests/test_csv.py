@@ -6,6 +6,7 @@ import random
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
@@ -15,6 +16,8 @@ from tallyhouse.operators.csv_lines import infer_column_types, scan_lines
 from tallyhouse.sources.csv_files import read_csv, read_csv_lines, write_csv
 from tests.support import column_of, rows_of, settings, table
 
+LARGE_FILE_BYTES = "tallyhouse.sources.csv_files._LARGE_FILE_BYTES"
+
 
 def random_texts(alphabet, count):
     pick = random.Random(3)
@@ -30,6 +33,22 @@ def lines_of(*files):
     return table(schemas.CSV_LINES, [(n, *line) for n, line in enumerate(numbered)][::-1])
 
 
+@pytest.fixture(params=[2**30, 0], ids=["small", "large"])
+def small_and_large_files(request, monkeypatch):
+    monkeypatch.setattr(LARGE_FILE_BYTES, request.param)
+
+
+@pytest.mark.parametrize(("note", "is_split"), [('"a,""b"""', True), ('"a\nb"', False)])
+def test_a_large_file_is_split_only_if_that_is_safe(spark, tmp_path, monkeypatch, note, is_split):
+    monkeypatch.setattr(LARGE_FILE_BYTES, 2000)
+    (tmp_path / "orders.csv").write_text("order_id,note\n" + "1,\n" * 1000 + f"2,{note}\n")
+    with settings({"spark.sql.files.maxPartitionBytes": "1000"}):
+        orders = read_csv(spark, str(tmp_path), schemas.ORDERS)
+        tasks = column_of(orders, F.spark_partition_id())
+    assert (len(tasks), len(set(tasks)) > 1) == (1001, is_split)
+
+
+@pytest.mark.usefixtures("small_and_large_files")
 def test_any_text_survives_a_round_trip(spark, tmp_path):
     alphabet = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "a", "📦", "NA", "\ufeff", "\0"]
     texts = [*random_texts(alphabet, 3000), None, 'x"' * 200_000]
@@ -70,20 +89,20 @@ def test_missing_files_and_columns_are_named(spark, tmp_path):
         read_csv(spark, str(path), schemas.PRODUCTS, required=["product_id", "category", "cost"])
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_files_of_one_folder_never_bind_by_another_files_header(spark, tmp_path, multiline):
+@pytest.mark.usefixtures("small_and_large_files")
+def test_files_of_one_folder_never_bind_by_another_files_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("product_id,cost\n1,2\n")
     (tmp_path / "b.csv").write_text("cost,product_id\n3,4\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path), schemas.PRODUCTS, multiline=multiline).collect()
+        read_csv(spark, str(tmp_path), schemas.PRODUCTS).collect()
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_file_order_holds_across_files_and_splits(spark, tmp_path, multiline):
+@pytest.mark.usefixtures("small_and_large_files")
+def test_file_order_holds_across_files_and_splits(spark, tmp_path):
     for name, numbers in {"a.csv": range(300), "b.csv": range(300, 3000)}.items():
         (tmp_path / name).write_text("\n".join(map(str, ["order_id", *numbers])))
     with settings({"spark.sql.files.maxPartitionBytes": "1000"}):
-        orders = read_csv(spark, str(tmp_path), schemas.ORDERS, position="at", multiline=multiline)
+        orders = read_csv(spark, str(tmp_path), schemas.ORDERS, position="at")
         assert column_of(orders.orderBy("at"), "order_id") == list(range(3000))
 
 

@@ -172,7 +172,7 @@ def test_sql_and_sections_are_printed(installation, capsys):
 def test_a_generated_shop_is_loaded_and_then_kept_current(spark, tmp_path, warehouse):
     run = partial(command, tmp_path)
     run("generate", "--orders=50", "--customers=5", "--products=3", locations=["raw"])
-    run("load", "--single-line", locations=["raw", "warehouse"])
+    run("load", locations=["raw", "warehouse"])
     export_of(raw_order(1, 1, status="Lost"), raw_order(2, 51)).write.parquet(f"{tmp_path}/export")
     export_of(raw_order(3, 51), raw_order(4, 52)).write.parquet(f"{tmp_path}/inbox")
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
 from tallyhouse.plans.loads import TOP_PRODUCTS_OF_STATUS
-from tallyhouse.scratch import application_folder
+from tallyhouse.scratch import application_folder, temporary_table
+from tallyhouse.sources.files import exists
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.tables import read_shop
 from tallyhouse.sources.warehouse import Warehouse, run_sql
@@ -110,6 +111,13 @@ def cluster_session(configuration):
     return SimpleNamespace(conf=configuration, sparkContext=context)
 
 
+def test_a_temporary_table_is_gone_after_its_block(spark):
+    with temporary_table(spark.range(3)) as table:
+        assert table.count() == 3
+        files = table.inputFiles()
+    assert files and not any(exists(spark, file) for file in files)
+
+
 def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
     configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
     assert application_folder(configured) == "hdfs:///shared/tallyhouse/app-1"
