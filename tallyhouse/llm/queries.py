@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import warc
 from tallyhouse.llm.collision_search import nearest_by_cosine
 from tallyhouse.llm.exact_search import quantize, top_inner_products
+from tallyhouse.llm.language_model import score_texts
 from tallyhouse.llm.licenses import NOTICES, scan_licenses
+from tallyhouse.llm.minhash import Likeness
 from tallyhouse.llm.mixing import Recipe, plan_mix
-from tallyhouse.llm.tables import read_corpus_table
+from tallyhouse.llm.near_duplicates import near_duplicate_groups
+from tallyhouse.llm.pieces import encode_and_verify, load_piece_model
+from tallyhouse.llm.quality import score_quality, train_quality_model
+from tallyhouse.llm.tables import is_held_out, read_corpus_table
 from tallyhouse.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from tallyhouse.scratch import scratch_folder
 
@@ -28,6 +33,9 @@ URL_RULES = (
     (BLOCK, "net", "/fr/"),
 )
 
+# Documents with this quality score or more count as good.
+QUALITY_THRESHOLD = 0.3
+
 # The notices whose verbatim places the licence report counts.
 BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 
@@ -109,3 +117,34 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "chunks",
         "intact",
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a model of all but a held-out tenth of them."""
+    scores = score_texts(read_corpus_table(spark, folder, "documents"), ~is_held_out(10))
+    return scores.withColumn("trained_on", ~F.col("trained_on")).withColumnRenamed(
+        "trained_on", "held_out"
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, learned from the labels of all but a held-out fifth."""
+    documents = read_corpus_table(spark, folder, "documents")
+    labels = read_corpus_table(spark, folder, "labels").where(~is_held_out(5))
+    return score_quality(documents, train_quality_model(documents, labels)).select(
+        "doc_id",
+        is_held_out(5).alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's piece ids with a tenth of the merges dropped, and if they decode to it."""
+    return encode_and_verify(read_corpus_table(spark, folder, "documents"), load_piece_model())
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group, linking those that share 80% of their four-word shingles."""
+    documents = read_corpus_table(spark, folder, "documents")
+    return near_duplicate_groups(documents, Likeness(shingle_words=4, threshold=0.8))
