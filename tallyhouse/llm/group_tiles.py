@@ -24,7 +24,7 @@ _ROWS_AT_ONCE = 512
 
 
 def deal_tiles(members: DataFrame, block_load: int) -> DataFrame:
-    """Copy each row to its tiles, adding ``tile``; ``seeks`` then holds only where it should.
+    """Copy each row to every ``tile`` in which it ``seeks`` or ``is_sought``.
 
     ``members`` has ``group``, ``doc_id``, ``seeks`` and ``load``, of which a block gets about
     ``block_load``. It is read more than once.
@@ -47,6 +47,7 @@ def deal_tiles(members: DataFrame, block_load: int) -> DataFrame:
     return (
         sized.withColumn("place", F.explode(places))
         .withColumn("seeks", F.col("seeks") & (F.floor(F.col("place") / down) == own_across))
+        .withColumn("is_sought", F.col("place") % down == own_down)
         .withColumn("tile", F.xxhash64("group", "place"))
         .drop("group", "load", "place", "seeker_blocks", "member_blocks")
     )

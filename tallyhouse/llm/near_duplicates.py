@@ -190,6 +190,7 @@ class _Screen:
     def __init__(self, batch: pa.RecordBatch, likeness: Likeness) -> None:
         self.components = batch["component"].to_numpy().copy()
         self._seeks = batch["seeks"].to_numpy(zero_copy_only=False)
+        self._is_sought = batch["is_sought"].to_numpy(zero_copy_only=False)
         self._sizes = batch["n_shingles"].to_numpy()
         self._sketches = arrays.bytes_of(batch["sketch"])[0].view(np.uint64).reshape(len(batch), -1)
         self._smallest_partners = np.floor(self._sizes * likeness.threshold)
@@ -201,7 +202,8 @@ class _Screen:
     def partners(self, seeker: int, tile: slice) -> np.ndarray:
         """The rows of the tile that pass for the seeker, the most similar first."""
         possible = tile.start + np.flatnonzero(
-            (self.components[tile] != self.components[seeker])
+            self._is_sought[tile]
+            & (self.components[tile] != self.components[seeker])
             & (self._sizes[tile] >= self._smallest_partners[seeker])
             & (self._smallest_partners[tile] <= self._sizes[seeker])
         )
