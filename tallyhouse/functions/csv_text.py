@@ -1,4 +1,7 @@
-"""One line of CSV: comma-separated fields, each free of quotes or wholly quoted."""
+"""CSV text: comma-separated fields, of which a quoted one may hold commas and line breaks.
+
+A quote is special only at the start of a field. Text is *well formed* if it has no other quotes.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +15,10 @@ _FIELD = f'(?:"{_QUOTED_CONTENT}"|{_PLAIN_CONTENT})'
 _WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _CONTENT_THEN_COMMA = f'"?+((?<="){_QUOTED_CONTENT}|{_PLAIN_CONTENT})"?+,'
 
+_ANY_FIELD = f'(?>"{_QUOTED_CONTENT}"|(?!"))[^,]*+'
+_ENDS_IN_QUOTES = rf'\A(?:{_ANY_FIELD},)*+"{_QUOTED_CONTENT}\z'
+_CLOSED_FIELD = f'(?>"{_QUOTED_CONTENT}"|(?!")[^,]*+)'
+
 
 def is_well_formed(line: Column) -> Column:
     """Whether the line is a whole record, with inner quotes doubled and no quote left open."""
@@ -27,3 +34,26 @@ def split_fields(line: Column) -> Column:
 def unescaped(field: Column) -> Column:
     """One of ``split_fields`` with its doubled quotes made single."""
     return F.replace(field, F.lit('""'), F.lit('"'))
+
+
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a quoted field is still open at the end of the line."""
+    return (F.concat(F.lit('"'), line) if starts_in_quotes else line).rlike(_ENDS_IN_QUOTES)
+
+
+def closes_its_quotes(record: Column) -> Column:
+    """Whether every quoted field of the record ends with its closing quote."""
+    return record.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
+
+
+def record_values(record: Column) -> Column:
+    """The values of a record with no quote left open. Stray quotes are ordinary characters."""
+    quoted = rf'\A"({_QUOTED_CONTENT})"([^,]*)'
+
+    def value_of(field: Column) -> Column:
+        content, rest = (F.regexp_extract(field, quoted, group) for group in (1, 2))
+        return F.when(field.startswith('"'), F.concat(unescaped(content), rest)).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
+    values = F.transform(fields, value_of)
+    return F.when(record.contains('"'), values).otherwise(F.split(record, ","))

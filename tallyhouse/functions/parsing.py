@@ -34,6 +34,8 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
+TYPES_NARROW_TO_WIDE = (LongType(), DoubleType(), StringType())
+
 _INTEGER = r"[+-]?[0-9]++"
 _NUMBER = r"[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -103,6 +105,16 @@ def parse_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
     return parsed
 
 
+def type_rank(text: Column) -> Column:
+    """The first position in ``TYPES_NARROW_TO_WIDE`` that fits the text; null if it is missing."""
+    return (
+        F.when(null_if_missing(text).isNull(), None)
+        .when(parse_integer(text).isNotNull(), TYPES_NARROW_TO_WIDE.index(LongType()))
+        .when(parse_number(text).isNotNull(), TYPES_NARROW_TO_WIDE.index(DoubleType()))
+        .otherwise(TYPES_NARROW_TO_WIDE.index(StringType()))
+    )
+
+
 def parse_as(text: Column, data_type: DataType, date_formats: Sequence[str] = ()) -> Column:
     """Parse text as the type that a schema declares for it."""
     match data_type:

@@ -27,7 +27,7 @@ from tallyhouse.operators.joins import side_by_side, stack
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.operators.series import daily_series
 from tallyhouse.schemas import Shop
-from tallyhouse.scratch import materialize, temporary_table
+from tallyhouse.scratch import as_values, temporary_table
 from tallyhouse.session import concurrently
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.warehouse import Warehouse
@@ -49,8 +49,8 @@ class LoadSource:
 def load_warehouse(source: LoadSource, warehouse: Warehouse) -> DataFrame:
     """Clean the raw files, export the clean orders as CSV and replace the four tables.
 
-    An order's first copy is the one with the lowest ``line_no``, or the first in file order if
-    there is no such column. Nothing is written unless all inputs and their columns are there.
+    An order's first copy is the one with the lowest ``line_no``. File order decides where that is
+    equal, blank or not a column. Nothing is written unless all inputs can be read to their end.
 
     Returns:
         One row per table, measured on what was stored: rows read and stored, distinct ids, the
@@ -82,7 +82,7 @@ def load_warehouse(source: LoadSource, warehouse: Warehouse) -> DataFrame:
 
 def _first_copies(raw_orders: DataFrame, date_formats: Sequence[str]) -> DataFrame:
     if "line_no" in raw_orders.columns:
-        first = keep_first(raw_orders.drop(FILE_ORDER), "order_id", "line_no", count_as="_copies")
+        first = keep_first(raw_orders, "order_id", "line_no", FILE_ORDER, count_as="_copies")
     else:
         first = keep_first(raw_orders, "order_id", FILE_ORDER, count_as="_copies").drop(FILE_ORDER)
     return coerce_orders(first, date_formats)
@@ -133,10 +133,11 @@ def load_and_train(
     load_warehouse(source, warehouse)
 
     orders = warehouse.orders.read()
-    series = materialize(daily_series(orders), "daily-series")
-    store.retrain(series, settings)
-    return side_by_side(
-        orders.agg(F.count("*").alias("orders_stored")),
-        series.agg(F.count("*").alias("series_days"), sum_money().alias("series_revenue")),
-        store.read().select("training_rows", "test_rows", "mae", "rmse", "r2"),
-    )
+    with temporary_table(daily_series(orders)) as series:
+        store.retrain(series, settings)
+        days = series.agg(F.count("*").alias("series_days"), sum_money().alias("series_revenue"))
+        return side_by_side(
+            orders.agg(F.count("*").alias("orders_stored")),
+            as_values(days),
+            store.read().select("training_rows", "test_rows", "mae", "rmse", "r2"),
+        )

@@ -7,18 +7,18 @@ Here every file binds by its own header and a bad line affects no other. The inp
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallyhouse.functions.columns import is_true
 from tallyhouse.functions.csv_text import split_fields, unescaped
-from tallyhouse.functions.parsing import null_if_missing, parse_as, parse_integer, parse_number
+from tallyhouse.functions.parsing import TYPES_NARROW_TO_WIDE, null_if_missing, parse_as, type_rank
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
 
-_TYPES_NARROW_TO_WIDE = ["bigint", "double", "string"]
-
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file: ``header_line``, and its ``names`` and ``width`` unless it is malformed."""
@@ -41,12 +41,13 @@ def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def scan_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def scan_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """One row in ``schema`` for every non-empty data line, with ``line_no`` and ``file_id``.
 
     A line is ``malformed``, and all null, if it or its header is badly quoted or it has more
     fields than the header. Otherwise absent columns, missing tokens and values of the wrong type
-    are null. Columns that the schema doesn't know are ignored.
+    are null. Columns that the schema doesn't know are ignored. ``keep`` names columns of ``lines``
+    to pass through.
     """
     slots = [F.array_position("names", name).cast("int") - 1 for name in schema.names]
     headers = _headers(lines).withColumn("slots", F.array(*slots)).drop("names")
@@ -54,6 +55,7 @@ def scan_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         "line_no",
         "file_id",
         "malformed",
+        *keep,
         *(
             F.when(~F.col("malformed"), F.get("fields", F.col("slots")[index])).alias(f"_{index}")
             for index in range(len(schema))
@@ -65,7 +67,7 @@ def scan_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         if isinstance(field.dataType, StringType):
             text = null_if_missing(unescaped(text))
         values.append(parse_as(text, field.dataType).alias(field.name))
-    return texts.select("line_no", "file_id", *values, "malformed")
+    return texts.select("line_no", "file_id", *values, "malformed", *keep)
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -81,15 +83,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     cells = _data_lines(lines, headers.drop("names")).select(
         "file_id", F.posexplode(padded).alias("slot", "text")
     )
-    text = F.col("text")
-    type_rank = (
-        F.when(null_if_missing(text).isNull(), None)
-        .when(parse_integer(text).isNotNull(), _TYPES_NARROW_TO_WIDE.index("bigint"))
-        .when(parse_number(text).isNotNull(), _TYPES_NARROW_TO_WIDE.index("double"))
-        .otherwise(_TYPES_NARROW_TO_WIDE.index("string"))
-    )
     observed = (
-        cells.withColumn("type_rank", type_rank)
+        cells.withColumn("type_rank", type_rank(F.col("text")))
         .groupBy("file_id", "slot")
         .agg(
             F.count("*").alias("data_rows"),
@@ -97,7 +92,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
             F.max("type_rank").alias("widest"),
         )
     )
-    widest_type = F.get(F.lit(_TYPES_NARROW_TO_WIDE), F.col("widest"))
+    type_names = [data_type.simpleString() for data_type in TYPES_NARROW_TO_WIDE]
+    widest_type = F.get(F.lit(type_names), F.col("widest"))
     return columns.join(observed, ["file_id", "slot"], "left").select(
         "file_id",
         (F.col("slot") + 1).alias("column_no"),

@@ -11,22 +11,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName
+from tallyhouse.functions.columns import ColumnOrName, as_column
 
 
-def keep_first(rows: DataFrame, key: str, position: str, count_as: str | None = None) -> DataFrame:
+def keep_first(
+    rows: DataFrame, key: str, position: str, *tie_breaks: str, count_as: str | None = None
+) -> DataFrame:
     """The row with the lowest ``position`` of every ``key``; null counts as one key.
 
-    ``count_as`` names a column to add that tells how many rows the key had.
+    Rows without a position come after the others. ``count_as`` names a column to add that tells
+    how many rows the key had. The columns ``tie_breaks`` decide between equal positions and
+    aren't returned.
     """
+    order = F.struct(F.isnull(position), position, *tie_breaks)
+    row = F.struct(*map(as_column, rows.drop(*tie_breaks).columns))
     counts = [F.count("*").alias(count_as)] if count_as else []
-    first = rows.groupBy(key).agg(F.min_by(F.struct("*"), position).alias("_row"), *counts)
+    first = rows.groupBy(key).agg(F.min_by(row, order).alias("_row"), *counts)
     return first.select("_row.*", *first.columns[2:])
 
 
 def keep_last(rows: DataFrame, key: str, position: str) -> DataFrame:
-    """The row with the highest ``position`` of every ``key``; null counts as one key."""
-    return rows.groupBy(key).agg(F.max_by(F.struct("*"), position).alias("_row")).select("_row.*")
+    """The row with the highest ``position`` of every ``key``, or else one without a position."""
+    last = rows.groupBy(key).agg(F.max_by(F.struct("*"), F.struct(position)).alias("_row"))
+    return last.select("_row.*")
 
 
 def top_per_group(

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import csv
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from tallyhouse.errors import InputError
 from tallyhouse.functions.columns import as_column
-from tallyhouse.functions.csv_text import is_well_formed
-from tallyhouse.functions.parsing import null_if_missing, parse_as
+from tallyhouse.functions.csv_text import record_values
+from tallyhouse.functions.parsing import TYPES_NARROW_TO_WIDE, null_if_missing, parse_as, type_rank
+from tallyhouse.sources.csv_records import read_records
 from tallyhouse.sources.files import exists
 
 _DIALECT = {
@@ -23,9 +26,8 @@ _DIALECT = {
 }
 _SUBSECOND_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-# A file with line breaks inside its fields can't be split, so it must stay the size of one task.
+# Many other tools read a file with line breaks inside its fields in a single task.
 _ROWS_PER_FILE = 2_000_000
-_LARGE_FILE_BYTES = 512 * 2**20
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -48,29 +50,34 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, binding columns by name.
 
-    Columns that ``schema`` declares are parsed as its types, with null for bad values; the
-    others stay text. Missing tokens become null. Large files are split over many tasks, unless
-    the input has a field with a line break.
+    Columns that ``schema`` declares are parsed as its types, with null for bad values. Each other
+    column gets the narrowest of bigint, double and string that fits all its values. Missing tokens
+    become null. Any file is split over many tasks, whatever its line ends and quoted line breaks.
 
     Args:
         required: Columns that the header must have.
         position: Name of a column to add that sorts the rows in file order.
 
     Raises:
-        InputError: The path or a required column is missing.
+        InputError: The path or a required column is missing, the files' headers differ, or a
+            quote is never closed.
     """
     if not exists(spark, path):
         raise InputError(f"CSV input not found: {path}")
-    multiline = not _should_split(spark.read.text(path))
-    text = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
-    absent = [name for name in required if name not in text.columns]
+    records = read_records(spark, path)
+    names = _column_names(records.headers)
+    absent = [name for name in required if name not in names]
     if absent:
         raise InputError(f"{path} lacks the columns {', '.join(absent)}")
 
-    columns = [_typed(name, schema).alias(name) for name in text.columns]
+    rows = records.rows.withColumn("values", record_values(F.col("text")))
+    texts = {name: F.get("values", slot) for slot, name in enumerate(names)}
+    types = {field.name: field.dataType for field in schema}
+    types |= _inferred_types(rows, {name: texts[name] for name in names if name not in types})
+    columns = [_typed(text, types[name]).alias(name) for name, text in texts.items()]
     if position:
-        columns.append(_file_order(text).alias(position))
-    return text.select(*columns)
+        columns.append(F.struct("file", "split", "line").alias(position))
+    return rows.select(*columns)
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -86,19 +93,37 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _should_split(lines: DataFrame) -> bool:
-    """Whether a file is large and every line is a whole record. Small inputs aren't read for it."""
-    in_large_file = lines.metadataColumn("_metadata")["file_size"] > _LARGE_FILE_BYTES
-    if lines.where(in_large_file).isEmpty():
-        return False
-    return lines.where(~is_well_formed(F.col("value"))).isEmpty()
-
-
-def _typed(name: str, schema: StructType) -> Column:
-    data_type = schema[name].dataType if name in schema.names else StringType()
+def _column_names(headers: dict[str, str]) -> list[str]:
+    """The names that all files share. An empty or repeated one is told apart by its position."""
+    shared = None
+    for file, header in headers.items():
+        if "\r" in re.sub(r'(?<![^,])(?:"[^"]*")+', "", header):
+            raise InputError(f"The lines of {file} must end in LF or CRLF.")
+        names = next(csv.reader([header]))
+        shared = shared or names
+        if names != shared:
+            raise InputError(f"The header of {file} differs from that of {next(iter(headers))}.")
+    unique = {}
+    for slot, name in enumerate(shared or ()):
+        name = name if name and name.lower() not in unique else f"{name}_c{slot}"
+        unique[name.lower()] = name
+    return list(unique.values())
+
+
+def _inferred_types(rows: DataFrame, texts: dict[str, Column]) -> dict[str, DataType]:
+    if not texts:
+        return {}
+    ranks = rows.agg(*(F.max(type_rank(text)) for text in texts.values())).first()
+    return {
+        name: StringType() if rank is None else TYPES_NARROW_TO_WIDE[rank]
+        for name, rank in zip(texts, ranks)
+    }
+
+
+def _typed(text: Column, data_type: DataType) -> Column:
     if data_type == StringType():
-        return null_if_missing(as_column(name))
-    return parse_as(as_column(name), data_type, [_SUBSECOND_FORMAT])
+        return null_if_missing(text)
+    return parse_as(text, data_type, [_SUBSECOND_FORMAT])
 
 
 def _file_order(scan: DataFrame) -> Column:

@@ -16,8 +16,6 @@ from tallyhouse.operators.csv_lines import infer_column_types, scan_lines
 from tallyhouse.sources.csv_files import read_csv, read_csv_lines, write_csv
 from tests.support import column_of, rows_of, settings, table
 
-LARGE_FILE_BYTES = "tallyhouse.sources.csv_files._LARGE_FILE_BYTES"
-
 
 def random_texts(alphabet, count):
     pick = random.Random(3)
@@ -33,19 +31,78 @@ def lines_of(*files):
     return table(schemas.CSV_LINES, [(n, *line) for n, line in enumerate(numbered)][::-1])
 
 
-@pytest.fixture(params=[2**30, 0], ids=["small", "large"])
-def small_and_large_files(request, monkeypatch):
-    monkeypatch.setattr(LARGE_FILE_BYTES, request.param)
+def split_at(size):
+    return settings({"spark.sql.files.maxPartitionBytes": size})
+
 
+@pytest.fixture(params=[2**30, 30_000], ids=["whole", "split"])
+def small_and_large_files(request):
+    with split_at(request.param):
+        yield
 
-@pytest.mark.parametrize(("note", "is_split"), [('"a,""b"""', True), ('"a\nb"', False)])
-def test_a_large_file_is_split_only_if_that_is_safe(spark, tmp_path, monkeypatch, note, is_split):
-    monkeypatch.setattr(LARGE_FILE_BYTES, 2000)
+
+@pytest.mark.parametrize("note", ['"a,""b"""', '"a\nb"'])
+def test_a_file_is_read_by_many_tasks_whatever_its_fields_hold(spark, tmp_path, note):
     (tmp_path / "orders.csv").write_text("order_id,note\n" + "1,\n" * 1000 + f"2,{note}\n")
-    with settings({"spark.sql.files.maxPartitionBytes": "1000"}):
+    with split_at(1000):
         orders = read_csv(spark, str(tmp_path), schemas.ORDERS)
-        tasks = column_of(orders, F.spark_partition_id())
-    assert (len(tasks), len(set(tasks)) > 1) == (1001, is_split)
+    tasks = column_of(orders, F.spark_partition_id())
+    assert len(tasks) == 1001 and max(map(tasks.count, set(tasks))) < 400
+
+
+@pytest.mark.parametrize(
+    ("endings", "split_bytes"),
+    [(["\n"], 97), (["\r\n"], 150), (["\n", "\r\n"], 61), (["\n", "\r\n", "\n\r\n"], 2**20)],
+)
+def test_line_ends_and_splits_change_no_record(spark, tmp_path, endings, split_bytes):
+    pick = random.Random(split_bytes)
+    texts = random_texts(['"', ",", "\n", "\r\n", "a", ',"', '"\n'], 297)
+    texts += ['1,"a",b\n' * 60, "x" * 400 + "\n" + "y" * 400, "a,b,c"]
+    rows = [*zip(texts[::3], texts[1::3], texts[2::3]), ("a", "b\nb", "c")]
+    records = (
+        ",".join(text if text.isalpha() else '"' + text.replace('"', '""') + '"' for text in row)
+        for row in [("a", "b\nb", "c"), *rows]
+    )
+    content = "".join(record + pick.choice(endings) for record in records)
+    (tmp_path / "file.csv").write_bytes(content.encode())
+    with split_at(split_bytes):
+        read = read_csv(spark, str(tmp_path), StructType(), position="at")
+    assert read.columns == ["a", "b\nb", "c", "at"]
+    in_order = sorted(rows_of(read), key=lambda row: (row[3]["split"], row[3]["line"]))
+    assert [row[:3] for row in in_order] == [tuple(map(unless_missing, row)) for row in rows]
+
+
+@pytest.mark.parametrize("later_row", ["3,plain", '3,"quoted, and so"'])
+def test_an_unclosed_quote_fails_with_the_name_of_its_file(spark, tmp_path, later_row):
+    (tmp_path / "good.csv").write_text('order_id,note\n1,"a\nb"\n')
+    (tmp_path / "bad.csv").write_text('order_id,note\n1,"open\n' + "2,x\n" * 99 + later_row)
+    with split_at(150), pytest.raises(InputError, match="bad.csv has a quote"):
+        read_csv(spark, str(tmp_path), schemas.ORDERS)
+
+
+def test_a_stray_quote_costs_no_other_row(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text('order_id,status\n1,27" screen\n2,"a"b\n3, "c\n4\n')
+    orders = read_csv(spark, str(tmp_path), schemas.ORDERS)
+    assert rows_of(orders) == [(1, '27" screen'), (2, "ab"), (3, ' "c'), (4, None)]
+
+
+def test_lines_that_end_in_a_bare_carriage_return_are_refused(spark, tmp_path):
+    (tmp_path / "orders.csv").write_bytes(b"order_id,status\r1,Completed\r")
+    with pytest.raises(InputError, match="LF or CRLF"):
+        read_csv(spark, str(tmp_path), schemas.ORDERS)
+
+
+def test_undeclared_columns_get_the_narrowest_type_that_fits(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("cost,age,weight,code,empty,AGE,\n1, 41,1, 7,,1,1\n")
+    (tmp_path / "b.csv").write_text("cost,age,weight,code,empty,AGE,\n2,NA,2.5,7b,NA\n")
+    products = read_csv(spark, str(tmp_path), schemas.PRODUCTS)
+    assert products.schema == StructType.fromDDL(
+        "cost double, age bigint, weight double, code string, empty string, AGE_c5 long, _c6 long"
+    )
+    assert sorted(rows_of(products, "cost", "age", "weight", "code")) == [
+        (1.0, 41, 1.0, " 7"),
+        (2.0, None, 2.5, "7b"),
+    ]
 
 
 @pytest.mark.usefixtures("small_and_large_files")
@@ -89,15 +146,13 @@ def test_missing_files_and_columns_are_named(spark, tmp_path):
         read_csv(spark, str(path), schemas.PRODUCTS, required=["product_id", "category", "cost"])
 
 
-@pytest.mark.usefixtures("small_and_large_files")
 def test_files_of_one_folder_never_bind_by_another_files_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("product_id,cost\n1,2\n")
     (tmp_path / "b.csv").write_text("cost,product_id\n3,4\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path), schemas.PRODUCTS).collect()
+    with pytest.raises(InputError, match="b.csv differs"):
+        read_csv(spark, str(tmp_path), schemas.PRODUCTS)
 
 
-@pytest.mark.usefixtures("small_and_large_files")
 def test_file_order_holds_across_files_and_splits(spark, tmp_path):
     for name, numbers in {"a.csv": range(300), "b.csv": range(300, 3000)}.items():
         (tmp_path / name).write_text("\n".join(map(str, ["order_id", *numbers])))
