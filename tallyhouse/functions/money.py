@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
 
-# From about here on, a double no longer holds an amount to the cent.
-_EXACT_BELOW = 1e13
+# A power of two, so that cutting an amount into multiples of it and a rest rounds nothing.
+_STEP = float(2**13)
 
 
 def round2(value: ColumnOrName) -> Column:
@@ -23,18 +23,18 @@ def round2(value: ColumnOrName) -> Column:
 def sum_money(amount: ColumnOrName = "revenue", over: WindowSpec | None = None) -> Column:
     """Aggregate: the total amount, exact to the cent and 0 over no values.
 
-    Amounts are added as integer cents, so a total doesn't depend on the partitioning, and totals
-    can be added up again. Amounts too large for that, such as a barcode typed as the quantity
-    gives, are added as doubles: they distort the total but don't fail the job.
+    Every amount is cut into a multiple of 8,192 and a rest in whole cents. The rests are added as
+    integers, which can't overflow below 2e13 rows, and the multiples as doubles, which is exact up
+    to totals of 7e19 and never fails beyond. So a total doesn't depend on the partitioning.
     """
 
     def total(values: Column) -> Column:
         return F.zeroifnull(F.sum(values).over(over) if over else F.sum(values))
 
     amount = as_column(amount)
-    is_exact = F.abs(amount) < _EXACT_BELOW
-    cents = F.when(is_exact, F.rint(amount * 100)).cast("bigint")
-    return total(cents) / 100 + total(F.when(~is_exact, amount))
+    steps = F.rint(amount / _STEP) * _STEP
+    cents = F.nanvl(F.rint((amount - steps) * 100), F.lit(0.0)).cast("bigint")
+    return (total(steps) * 100 + total(cents)) / 100
 
 
 def growth_pct(current: ColumnOrName, previous: ColumnOrName) -> Column:

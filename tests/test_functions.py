@@ -95,6 +95,18 @@ def test_absurd_amounts_neither_overflow_nor_blur_the_others():
     assert rows_of(amounts.where("revenue > 0").agg(money.sum_money())) == [(1e30,)]
 
 
+@pytest.mark.parametrize("ansi", [True, False])
+def test_large_amounts_stay_exact_to_the_cent(ansi):
+    def total(amounts):
+        rows = table("revenue double", [(amount,) for amount in amounts])
+        return rows.agg(money.sum_money()).first()[0]
+
+    with settings({"spark.sql.ansi.enabled": ansi}):
+        assert total([9.7e12] * 10_000) == 9.7e16
+        assert total([2e13 + 0.01, -2e13]) == 0.01
+        assert total([float("inf"), 1.0]) == float("inf")
+
+
 @pytest.mark.parametrize(
     ("function", "template"),
     [
