@@ -91,19 +91,21 @@ def _measure_bytes(rows: DataFrame) -> int:
     return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
 
 
-def without_known(new: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The rows of ``new`` whose ``key`` isn't in the much larger ``known``.
+def matching(large: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """The rows of ``large`` whose ``key`` is in ``few``, which is read twice: store it.
 
-    ``known`` is scanned only within the range of the new keys and reduced to the keys that match,
-    so it needn't be shuffled for a small batch. ``new`` is read several times: store it.
+    ``large`` is scanned only within the range of those keys, and needn't be shuffled if they are
+    few enough for Spark to broadcast.
     """
-    lowest, highest = new.agg(F.min(key), F.max(key)).first()
-    if lowest is None:
-        return new
-    in_range = known.select(key).where(F.col(key).between(lowest, highest))
-    return new.join(in_range.join(new.select(key), key, "semi"), key, "anti").select(
-        *map(as_column, new.columns)
-    )
+    lowest, highest = few.agg(F.min(key), F.max(key)).first()
+    in_range = large.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    return in_range.join(few.select(key), key, "semi")
+
+
+def without_known(new: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows of the stored table ``new`` whose ``key`` isn't in the much larger ``known``."""
+    unknown = new.join(matching(known.select(key), new, key), key, "anti")
+    return unknown.select(*map(as_column, new.columns))
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -26,24 +26,28 @@ def first_to_reach(
         targets: Has one row per ``key``, with a positive ``target``.
 
     Returns:
-        ``key``, ``position`` and ``overshoot``, the running sum there minus the target. Keys
-        that fall short have no row.
+        ``key``, ``position`` and ``missing``, what the sum before that row lacks of the target.
+        Keys that fall short have no row.
     """
     lowest, highest = rows.agg(F.min(position), F.max(position)).first()
     lowest, span = (0, 0) if lowest is None else (lowest, highest - lowest)
 
-    offset = F.col(position) - lowest
-    search = targets.select(key, F.lit(0).alias("_block"), F.col("target").alias("_needed"))
+    offset, amount_type = F.col(position) - lowest, rows.schema[amount].dataType
+    search = targets.select(key, F.lit(0).alias("_block"), F.col("target").alias("missing"))
     for shift in reversed(range(0, max(span.bit_length(), 1), block_bits)):
         blocks = rows.select(key, F.shiftright(offset, shift).alias("_block"), amount)
         if shift:
-            blocks = blocks.groupBy(key, "_block").agg(F.sum(amount).alias(amount))
-        in_order = Window.partitionBy(key, "_parent").orderBy("_block")
+            blocks = blocks.groupBy(key, "_block").agg(F.try_sum(amount).alias(amount))
+        # A sum too large for its type is null, which ``least`` takes as all that is missing.
+        counted = F.least(amount, "missing")
+        earlier = Window.partitionBy(key, "_parent").orderBy("_block")
+        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        before = F.when(F.count("*").over(earlier) > 0, F.try_sum(counted).over(earlier))
+        lacking = F.col("missing") - before.otherwise(0).try_cast(amount_type)
         search = (
             blocks.withColumn("_parent", F.shiftright("_block", block_bits))
-            .join(search.select(key, F.col("_block").alias("_parent"), "_needed"), [key, "_parent"])
-            .withColumn("overshoot", F.sum(amount).over(in_order) - F.col("_needed"))
-            .where((F.col("overshoot") >= 0) & (F.col("overshoot") < F.col(amount)))
-            .withColumn("_needed", F.col(amount) - F.col("overshoot"))
+            .join(search.select(key, F.col("_block").alias("_parent"), "missing"), [key, "_parent"])
+            .withColumns({"_counted": counted, "missing": lacking.try_cast(amount_type)})
+            .where((F.col("missing") > 0) & (F.col("missing") <= F.col("_counted")))
         )
-    return search.select(key, (F.col("_block") + lowest).alias(position), "overshoot")
+    return search.select(key, (F.col("_block") + lowest).alias(position), "missing")

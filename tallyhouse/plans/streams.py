@@ -70,7 +70,7 @@ STREAM_INVENTORY_ALERTS_SQL = f"""
     SELECT product_id, line_no, order_id, received_at, units_sold,
         current_stock - units_sold AS stock_left
     FROM (
-        SELECT *, sum(quantity::DECIMAL(27, 9))
+        SELECT *, sum(quantity::VARCHAR::DECIMAL(37, 18))
             OVER (PARTITION BY product_id ORDER BY line_no)::DOUBLE AS units_sold
         FROM {sql.CLEAN_ORDERS} WHERE status = 'Completed')
     JOIN inventory USING (product_id)

@@ -1,47 +1,50 @@
 """Recognising, across all batches, the first time that a key appears.
 
 ``dropDuplicates`` won't do: within a batch it keeps an arbitrary row, and it shuffles every row
-of a hot key to one task. An aggregate has neither problem, and its state holds only the keys.
+of a hot key to one task. Instead the state counts each key's rows, and a key is new in the batch
+that holds all of them. That depends on no clock, and hot keys collapse before every shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import coerce_orders, valid_orders
 from tallyhouse.operators.joins import stack
 
+_ROWS_SO_FAR = "_rows_so_far"
 
-def first_sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """In update mode, emit each key once, in the batch that first has it, with its aggregates.
 
-    In a stream ``current_timestamp`` is the batch's time, also when the batch is run again.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(F.min("_batch_time").alias("_first_seen"), *aggregates)
-        .where(F.col("_first_seen") == F.current_timestamp())
-        .drop("_first_seen")
-    )
+def with_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """In update mode, a batch's rows plus a marker for each of its keys with its rows so far."""
+    return stack(stream, stream.groupBy(*keys).agg(F.count("*").alias(_ROWS_SO_FAR)))
+
+
+def rows_in_batch() -> Column:
+    """Aggregate over one key of a batch of ``with_sightings``: its rows, without the marker."""
+    return F.count_if(F.isnull(_ROWS_SO_FAR))
+
+
+def is_first_sighting() -> Column:
+    """Aggregate over one key of a batch of ``with_sightings``: whether no earlier batch had it."""
+    return F.max(_ROWS_SO_FAR) == rows_in_batch()
 
 
 def mark_first_copies(raw_orders: DataFrame) -> DataFrame:
-    """The stream's rows, plus a marker row with the ``line_no`` of each new order's first copy."""
-    identified = raw_orders.where(F.isnotnull("order_id"))
-    first_lines = first_sightings(identified, ["order_id"], F.min("line_no").alias("line_no"))
-    return stack(identified, first_lines.select("line_no"))
+    """The stream's rows that have an order id, ``with_sightings`` of those ids."""
+    return with_sightings(raw_orders.where(F.isnotnull("order_id")), ["order_id"])
 
 
 def new_first_copies(batch: DataFrame) -> DataFrame:
     """From a batch of ``mark_first_copies``, the coerced first row of every id not seen before."""
-    is_marker = F.isnull("order_id")
-    follows_marker = F.lag(is_marker).over(Window.partitionBy("line_no").orderBy(is_marker.desc()))
-    first_copies = batch.withColumn("_first", follows_marker).where("_first").drop("_first")
-    return coerce_orders(first_copies)
+    markers_last = F.struct(_ROWS_SO_FAR, F.isnull("line_no"), "line_no")
+    per_order = batch.groupBy("order_id").agg(
+        F.min_by(F.struct("*"), markers_last).alias("first"), is_first_sighting().alias("is_new")
+    )
+    return coerce_orders(per_order.where("is_new").select("first.*").drop(_ROWS_SO_FAR))
 
 
 def new_clean_orders(batch: DataFrame) -> DataFrame:

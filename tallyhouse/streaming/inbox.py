@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.batches import cut_into_batches
+from tallyhouse.operators.cleaning import timestamp_in
 from tallyhouse.session import settings
 from tallyhouse.streaming.job import StreamJob
 
@@ -15,27 +18,43 @@ _MAX_ROWS_PER_PARTITION = 20_000_000
 
 
 def read_inbox(
-    spark: SparkSession, inbox: str, schema: StructType, max_batch_size: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    schema: StructType,
+    max_batch_size: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """The files that arrive in ``inbox``, oldest first, as a stream with the declared schema.
 
-    ``max_batch_size``, such as ``500g``, spreads a backlog over several batches.
+    ``max_batch_size``, such as ``500g``, spreads a backlog over several batches. ``date_formats``
+    are Spark datetime patterns to accept for ``order_date`` besides ISO dates.
     """
     options = {"maxBytesPerTrigger": max_batch_size} if max_batch_size else {}
-    return spark.readStream.schema(schema).options(**options).parquet(inbox)
+    arrivals = spark.readStream.schema(schema).options(**options).parquet(inbox)
+    if not date_formats:
+        return arrivals
+    return arrivals.withColumn("order_date", timestamp_in(arrivals, "order_date", date_formats))
 
 
-def replay(job: StreamJob, table: DataFrame, position: str, batches: int = 3) -> DataFrame:
+def replay(
+    job: StreamJob,
+    table: DataFrame,
+    position: str,
+    batches: int = 3,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Backfill a new job from a stored table, in order of ``position``, and return its result.
 
     Each part is delivered whole before the job resumes from its checkpoint, so the order holds
-    however many files a part has and whenever they were finished.
+    however many files a part has and whenever they were finished. The checkpoint keeps its
+    ``state_partitions`` for good; by default they suit the table, so name more for a stream that
+    will outgrow it.
     """
     inbox = f"{job.root}/inbox"
-    sized_to_table = {"spark.sql.shuffle.partitions": _state_partitions(table)}
+    sized = {"spark.sql.shuffle.partitions": state_partitions or _state_partitions(table)}
     for batch in cut_into_batches(table, position, batches):
         batch.write.mode("append").parquet(inbox)
-        with settings(job.spark, sized_to_table):
+        with settings(job.spark, sized):
             query = job.start(read_inbox(job.spark, inbox, table.schema))
         query.awaitTermination()
     return job.result()

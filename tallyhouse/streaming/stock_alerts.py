@@ -7,76 +7,82 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import ESSENTIAL_COLUMNS
 from tallyhouse.operators.inventory import surplus
+from tallyhouse.operators.joins import matching
 from tallyhouse.operators.kpis import sales_of
 from tallyhouse.operators.running_totals import first_to_reach
-from tallyhouse.sources.snapshots import Snapshot
+from tallyhouse.streaming.change_log import ChangeLog
 from tallyhouse.streaming.first_copies import mark_first_copies, new_clean_orders
-from tallyhouse.streaming.job import SnapshotJob
+from tallyhouse.streaming.job import StreamJob
 
-# Stock is counted in whole billionths of a unit. With doubles, fractions such as 0.1 would make
-# the sale that raises the alert depend on where the batches were cut.
-_PARTS_PER_UNIT = 10**9
+# Units are added as decimals: with doubles, fractions such as 0.1 would make the sale that raises
+# the alert depend on where the batches were cut. This type holds any stock, and every digit that a
+# double has from 0.01 upwards.
+_UNITS = "decimal(37,18)"
+_MORE_THAN_ANY_STOCK = 2.0**63
 
-# More than any stock, so counting a larger quantity as this much changes no alert.
-_MAX_UNITS = 1e19
 
-
-class StockAlertsJob(SnapshotJob):
+class StockAlertsJob(StreamJob):
     """Raises one alert per healthy item, for the sale that takes it to its reorder point.
 
-    The snapshot holds the items still watched, with the units that each may yet sell. Alerts go
-    to a folder per batch, which a repeated batch overwrites.
+    A batch looks up and stores only the items that it sells, with the units that each has
+    ``left`` above its reorder point, and searches the sales of just those that run out. Items and
+    alerts go to folders of the batch's own, which a repeated batch overwrites.
     """
 
-    table = "watched_items"
-
     def __init__(self, spark: SparkSession, root: str, inventory: DataFrame) -> None:
         super().__init__(spark, root)
         self.inventory = inventory
+        self.items = ChangeLog(spark, f"{root}/items", "product_id")
         self._alerts = f"{root}/alerts"
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return mark_first_copies(arrivals.select(*ESSENTIAL_COLUMNS, "received_at"))
 
-    def update(self, batch: DataFrame, previous: Snapshot | None, snapshot: Snapshot) -> None:
-        watched = previous.read(self.table) if previous else self._healthy_items()
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         needed = ("product_id", "line_no", "order_id", "received_at", "quantity")
-        sales = self.stage(sales_of(new_clean_orders(batch)).select(*needed))
-        sales = sales.withColumn("parts", _in_parts(F.col("quantity")))
-        alerts = _alerts(sales, watched)
-        alerts.write.mode("overwrite").parquet(f"{self._alerts}/batch={snapshot.version}")
-        snapshot.write(self.table, _still_watched(sales, watched))
+        units = F.least("quantity", F.lit(_MORE_THAN_ANY_STOCK)).cast(_UNITS).alias("units")
+        sales = self.stage(sales_of(new_clean_orders(batch)).select(*needed, units))
+        changed = self.items.record(batch_id, self._drawn_down(sales, batch_id))
+        alerts = _alerts(sales, changed.where(F.col("left") == 0))
+        alerts.write.mode("overwrite").parquet(f"{self._alerts}/batch={batch_id}")
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(self._alerts).drop("batch")
 
-    def _healthy_items(self) -> DataFrame:
-        return self.inventory.where(surplus() > 0).select(
-            "product_id", "current_stock", "reorder_point", _in_parts(surplus()).alias("target")
+    def _drawn_down(self, sales: DataFrame, batch_id: int) -> DataFrame:
+        """The watched items that sold, with what was left before as ``target`` and is ``left``."""
+        healthy = matching(self.inventory.where(surplus() > 0), sales, "product_id")
+        versions = self.items.versions(batch_id - 1, healthy.select("product_id", _surplus("left")))
+        earlier = self.items.latest(matching(versions, sales, "product_id"))
+        sold = sales.groupBy("product_id").agg(F.try_sum("units").alias("sold"))
+        target = F.coalesce("left", _surplus())
+        return (
+            healthy.join(earlier, "product_id", "left")
+            .where(target > 0)
+            .join(sold, "product_id")
+            .select(
+                "product_id",
+                "current_stock",
+                "reorder_point",
+                target.alias("target"),
+                # A sum too large for its type is null, which ``least`` skips.
+                (target - F.least("sold", target).cast(_UNITS)).cast(_UNITS).alias("left"),
+            )
         )
 
 
-def _in_parts(units: Column) -> Column:
-    return F.rint(F.least(units, F.lit(_MAX_UNITS)) * _PARTS_PER_UNIT).cast("decimal(38,0)")
-
-
-def _still_watched(sales: DataFrame, watched: DataFrame) -> DataFrame:
-    sold = sales.groupBy("product_id").agg(F.sum("parts").alias("sold"))
-    return (
-        watched.join(sold, "product_id", "left")
-        .withColumn("target", F.col("target") - F.zeroifnull("sold"))
-        .where(F.col("target") > 0)
-        .drop("sold")
-    )
+def _surplus(name: str = "surplus") -> Column:
+    return surplus().cast(_UNITS).alias(name)
 
 
-def _alerts(sales: DataFrame, watched: DataFrame) -> DataFrame:
-    decisive = first_to_reach(sales, watched, "product_id", "line_no", "parts")
-    parts_before = _in_parts(surplus()) + F.col("overshoot") - F.col("parts")
-    units_sold = parts_before.cast("double") / _PARTS_PER_UNIT + F.col("quantity")
+def _alerts(sales: DataFrame, exhausted: DataFrame) -> DataFrame:
+    decisive = first_to_reach(sales, exhausted, "product_id", "line_no", "units")
+    sold_before = (_surplus() - F.col("missing")).cast(_UNITS)
+    beyond_any_stock = F.greatest(F.col("quantity") - _MORE_THAN_ANY_STOCK, F.lit(0.0))
+    units_sold = (sold_before + F.col("units")).cast("double") + beyond_any_stock
     return (
-        decisive.join(sales.drop("product_id"), "line_no")
-        .join(watched, "product_id")
+        decisive.join(sales, ["product_id", "line_no"])
+        .join(exhausted, "product_id")
         .select(
             "product_id",
             "line_no",

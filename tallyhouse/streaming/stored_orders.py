@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.money import sum_money
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.joins import matching, stack
 from tallyhouse.operators.kpis import sales_of, with_month, with_monthly_ratios
 from tallyhouse.operators.products import best_first, named_totals, product_totals
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.sources.snapshots import Snapshot
-from tallyhouse.streaming.first_copies import first_sightings
+from tallyhouse.streaming.change_log import ChangeLog
+from tallyhouse.streaming.first_copies import is_first_sighting, rows_in_batch, with_sightings
 from tallyhouse.streaming.job import SnapshotJob
 
 
@@ -26,16 +27,17 @@ class MonthlyKpisJob(SnapshotJob):
     table = "monthly_kpis"
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        sales = with_month(sales_of(arrivals))
-        new_buyers = first_sightings(sales, ["month", "customer_id"])
-        units = F.col("quantity").alias("units")
-        return stack(
-            sales.select("month", "revenue", units, F.lit(1).alias("orders")),
-            new_buyers.select("month", F.lit(1).alias("customers")),
-        )
+        sales = with_month(sales_of(arrivals)).select("month", "customer_id", "revenue", "quantity")
+        return with_sightings(sales, ["month", "customer_id"])
 
     def update(self, batch: DataFrame, previous: Snapshot | None, snapshot: Snapshot) -> None:
-        parts = batch.withColumn("month", month_label("month"))
+        buyers = batch.groupBy("month", "customer_id").agg(
+            sum_money().alias("revenue"),
+            F.sum("quantity").alias("units"),
+            rows_in_batch().alias("orders"),
+            is_first_sighting().cast("bigint").alias("customers"),
+        )
+        parts = buyers.withColumn("month", month_label("month"))
         if previous:
             parts = stack(parts, previous.read(self.table))
         totals = parts.groupBy("month").agg(
@@ -46,10 +48,13 @@ class MonthlyKpisJob(SnapshotJob):
 
 
 class TopProductsJob(SnapshotJob):
-    """Publishes the best-earning products. Every product's total is kept, so any may move up."""
+    """Publishes the best-earning products. Every product's total is kept, so any may move up.
+
+    A batch stores and ranks only the totals that it changed, together with the previous leaders.
+    All products are ranked only if refunds take a leader below the previous last place.
+    """
 
     table = "top_products"
-    output_mode = "complete"
 
     def __init__(
         self, spark: SparkSession, root: str, products: DataFrame, limit: int = 10
@@ -57,11 +62,33 @@ class TopProductsJob(SnapshotJob):
         super().__init__(spark, root)
         self.products = products
         self.limit = limit
+        self.totals = ChangeLog(spark, f"{root}/totals", "product_id")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return product_totals(arrivals)
 
     def update(self, batch: DataFrame, previous: Snapshot | None, snapshot: Snapshot) -> None:
-        totals = named_totals(batch, self.products)
+        changed = self.totals.record(snapshot.version, batch)
+        if not previous:
+            self._publish(named_totals(changed, self.products), snapshot)
+            return
+        leaders = previous.read(self.table)
+        last_place = leaders.where(F.col("place") == self.limit).first()
+        challengers = changed.where(_is_level_with(last_place)) if last_place else changed
+        contenders = stack(
+            leaders.drop("place").join(changed, "product_id", "anti"),
+            named_totals(challengers, matching(self.products, challengers, "product_id")),
+        )
+        if self._publish(contenders, snapshot).count() < self.limit and last_place:
+            everything = self.totals.latest(self.totals.versions(snapshot.version, changed))
+            self._publish(named_totals(everything, self.products), snapshot)
+
+    def _publish(self, totals: DataFrame, snapshot: Snapshot) -> DataFrame:
         leaders = top_per_group(totals, [], best_first(), self.limit)
-        snapshot.write(self.table, leaders.select("place", *totals.columns))
+        return snapshot.write(self.table, leaders.select("place", *totals.columns))
+
+
+def _is_level_with(leader: Row) -> Column:
+    """Whether a total ranks at least as high as the leader's did."""
+    revenue, wins_a_tie = F.col("revenue"), F.col("product_id") <= leader.product_id
+    return (revenue > leader.revenue) | ((revenue == leader.revenue) & wins_a_tie)

@@ -66,7 +66,8 @@ def test_the_block_search_finds_what_a_running_sum_finds(gap, block_bits):
     for key, target in targets.items():
         own = [row for row in rows if row[0] == key]
         running = zip(own, accumulate(amount for *_, amount in own))
-        expected += [(key, row[1], total - target) for row, total in running if total >= target][:1]
+        reached = [(row[1], target - total + row[2]) for row, total in running if total >= target]
+        expected += [(key, *first) for first in reached[:1]]
     found = first_to_reach(
         table("key int, position bigint, amount int", rows),
         table("key int, target int", targets.items()),

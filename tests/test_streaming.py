@@ -1,6 +1,8 @@
 """Every delivery is processed by a new job object, as after a restart."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +12,7 @@ from tallyhouse.jobs.incremental import load_batch
 from tallyhouse.models.anomalies import fit_daily_anomalies
 from tallyhouse.models.forecaster import ForecasterStore, ForestSettings
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.change_log import ChangeLog
 from tallyhouse.streaming.inbox import read_inbox
 from tallyhouse.streaming.monitoring import AnomalyScoresJob, ForecastJob
 from tallyhouse.streaming.raw_orders import CleanOrdersJob, DailyRevenueJob, FeedHealthJob
@@ -91,6 +94,19 @@ def test_daily_revenue_corrects_past_days_and_counts_nothing_twice(spark, root):
     ]
 
 
+def test_a_clock_that_steps_back_makes_no_order_new_again(spark, root):
+    first, job = export_of(raw_order(1, 1)), DailyRevenueJob(spark, root)
+    deliver(lambda: job, first)
+    job.store = stop
+    with pytest.raises(StreamingQueryException, match="Stop"):
+        deliver(lambda: job, first)
+    offsets = Path(root, "checkpoint/offsets/1")
+    offsets.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', "1", offsets.read_text()))
+    offsets.with_name(".1.crc").unlink()
+    totals = deliver(lambda: DailyRevenueJob(spark, root), first)
+    assert rows_of(totals) == [(date(2025, 1, 1), 1, 20.0)]
+
+
 def test_a_buyer_in_several_batches_counts_once_a_month(spark, root):
     def new_job():
         return MonthlyKpisJob(spark, root)
@@ -115,6 +131,31 @@ def test_a_refund_lets_a_product_from_outside_the_leaderboard_in(spark, root):
     assert rows_of(leaders, "product_name", "revenue") == [("B", 5.0)]
 
 
+def test_a_small_batch_stores_only_the_products_it_sells(spark, root):
+    products = range(200)
+    catalogue = table(schemas.PRODUCTS, [(n, f"P{n}") for n in products])
+    leaders = TopProductsJob(spark, f"{root}/leaders", catalogue, limit=2)
+    deliver(lambda: leaders, orders_of(*(order(n, product_id=n, revenue=n / 1) for n in products)))
+    tied = deliver(lambda: leaders, orders_of(order(900, product_id=7, revenue=191.0)))
+    assert rows_of(tied, "place", "product_name", "revenue") == [(1, "P199", 199), (2, "P7", 198)]
+
+    stock = table(schemas.INVENTORY, [(n, 9, 0) for n in products])
+    alerts = StockAlertsJob(spark, f"{root}/alerts", stock)
+    deliver(lambda: alerts, export_of(*(raw_order(n, n, product_id=n) for n in products)))
+    deliver(lambda: alerts, export_of(raw_order(900, 900, product_id=7)))
+    for changes in ("leaders/totals", "alerts/items"):
+        assert column_of(spark.read.parquet(f"{root}/{changes}/changes-1"), "product_id") == [7]
+
+
+def test_a_change_log_folds_old_batches_and_reuses_their_folders(spark, root):
+    log, expected = ChangeLog(spark, root, "key", period=2), {}
+    for batch_id, key in [*enumerate([9, 1, 2, 1, 3]), (4, 3), (5, 2), (6, 1)]:
+        changes = log.record(batch_id, table("key int, value int", [(key, batch_id)]))
+        expected[key] = batch_id
+        assert dict(rows_of(log.latest(log.versions(batch_id, changes)))) == expected
+    assert len(list(Path(root).iterdir())) == 6
+
+
 def test_a_running_stream_picks_up_new_files(spark, root):
     job, inbox = FeedHealthJob(spark, root), f"{root}/inbox"
     export_of(raw_order(1, 1)).write.parquet(inbox)
@@ -144,9 +185,18 @@ def test_an_alert_is_raised_once_in_the_batch_that_causes_it(spark, root):
     assert rows_of(afterwards.drop("received_at")) == alert
 
 
+def test_quantities_count_with_all_their_digits(spark, root):
+    job = StockAlertsJob(spark, root, table(schemas.INVENTORY, [(1, 6, 5), (2, 6, 5)]))
+    thirds = (raw_order(n, n, quantity="0.3333333334") for n in (1, 2, 3))
+    nearly_one = raw_order(4, 4, product_id=2, quantity="0.9999999999999999")
+    alerts = deliver(lambda: job, export_of(*thirds, nearly_one))
+    assert rows_of(alerts, "product_id", "line_no", "units_sold") == [(1, 3, 1.0000000002)]
+
+
 def test_an_absurd_quantity_raises_an_alert_instead_of_stopping_the_stream(spark, root):
     job = StockAlertsJob(spark, root, table(schemas.INVENTORY, [(1, 60, 5)]))
-    alerts = deliver(lambda: job, export_of(raw_order(1, 1), raw_order(2, 2, quantity="1e300")))
+    absurd = (raw_order(n, n, quantity="1e300") for n in (*range(2, 40), 10**6))
+    alerts = deliver(lambda: job, export_of(raw_order(1, 1), *absurd))
     assert rows_of(alerts, "line_no", "units_sold") == [(2, 1e300)]
 
 
