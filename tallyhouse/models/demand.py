@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
-from tallyhouse.operators.inventory import RECENT_DAYS, risk_label
+from tallyhouse.operators.inventory import RECENT_DAYS, risk_label, surplus
 from tallyhouse.operators.kpis import sales_of
 
 _PAST_WEEKS = RECENT_DAYS // 7
@@ -85,15 +85,44 @@ def forecast_demand(sales: DataFrame, last_day: date | None, weights: Sequence[f
     )
 
 
-def stockout_forecast(orders: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Every stock item with next week's demand, the stock left after it and the risk then."""
+def _with_demand(orders: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The stock items with ``forecast_demand`` from a model of all sales; 0 if none is recent."""
     sales = sales_of(orders)
     day = day_of("order_date")
     first_day, last_day = sales.agg(F.min(day), F.max(day)).first()
     weights = fit_demand_weights(sales, first_day, last_day) if last_day else []
+    demand = forecast_demand(sales, last_day, weights)
+    return inventory.join(demand, "product_id", "left").fillna(0.0, ["units_28d", "forecast_units"])
+
+
+def reorder_plan(orders: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The fewest units to order so that an item is above its reorder point when they arrive.
+
+    ``lead_demand`` carries next week's forecast pace over the whole lead time. Feeding forecasts
+    back instead would let a long lead time blow the demand up or fade it to nothing.
+    """
+    lead_time = F.col("lead_time_days")
+    lead_demand = F.col("forecast_units") / 7 * F.when(lead_time < 0, 0).otherwise(lead_time)
+    lacking = F.try_add(F.floor("lead_demand"), 1 - surplus())
+    return (
+        _with_demand(orders, inventory)
+        .withColumn("lead_demand", lead_demand)
+        .select(
+            "product_id",
+            "current_stock",
+            "reorder_point",
+            "lead_time_days",
+            "units_28d",
+            "lead_demand",
+            F.when(lacking < 0, 0).otherwise(lacking).alias("order_units"),
+        )
+    )
+
+
+def stockout_forecast(orders: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Every stock item with next week's demand, the stock left after it and the risk then."""
     return (
-        inventory.join(forecast_demand(sales, last_day, weights), "product_id", "left")
-        .fillna(0.0, ["units_28d", "forecast_units"])
+        _with_demand(orders, inventory)
         .withColumn("projected_stock", F.col("current_stock") - F.col("forecast_units"))
         .select(
             "product_id",

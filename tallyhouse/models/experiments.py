@@ -28,9 +28,6 @@ from tallyhouse.operators.series import (
 from tallyhouse.scratch import materialize
 from tallyhouse.session import concurrently
 
-# A forest's error levels off long before 300 trees, so experiments use fewer by default.
-EXPERIMENT_TREES = 50
-
 _BACKTEST_SCHEMA = (
     "origin date, step int, date date, revenue double, baseline double, forecast_revenue double"
 )
@@ -40,7 +37,7 @@ def backtest(
     series: DataFrame,
     days_back: Sequence[int] = (7, 35, 63, 91),
     horizon: int = 7,
-    settings: ForestSettings = ForestSettings(trees=EXPERIMENT_TREES),
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Retrain at earlier origins and set the recursive forecasts beside what happened.
 
@@ -69,7 +66,7 @@ def backtest(
     )
 
 
-def candidate_grid(trees: int = EXPERIMENT_TREES) -> list[ForestSettings]:
+def candidate_grid(trees: int = ForestSettings.trees) -> list[ForestSettings]:
     """Six forests of equally many trees, from shallow and smooth to deep and detailed."""
     return [
         ForestSettings(trees=trees, max_depth=depth, min_leaf_rows=leaf_rows)

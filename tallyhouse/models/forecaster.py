@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
@@ -23,8 +24,9 @@ from tallyhouse.operators.series import (
     chronological_split,
     with_features,
 )
-from tallyhouse.scratch import as_values, materialize
+from tallyhouse.scratch import as_values, materialize, temporary_table
 from tallyhouse.session import concurrently
+from tallyhouse.sources.files import read_note, write_note
 from tallyhouse.sources.snapshots import Snapshots
 
 # MLlib searches splits in as many tasks as its input has partitions, but every partition also
@@ -177,13 +179,16 @@ class ForecasterStore:
                 *(partial(snapshot.write, name, rows) for name, rows in records.items()),
             ]
             concurrently(snapshot.spark, writes)
+            write_note(snapshot.spark, f"{snapshot.path}/_save_id", uuid.uuid4().hex)
 
     def load(self) -> RevenueForest:
-        """The saved forest."""
+        """The saved forest. An application reads each saved version only once."""
         current = self._snapshots.current()
         if current is None:
             raise InputError(f"No forecaster has been saved at {self._root}.")
-        return RevenueForest(RandomForestRegressionModel.load(f"{current.path}/forest"))
+        save_id = read_note(current.spark, f"{current.path}/_save_id")
+        application = current.spark.sparkContext.applicationId
+        return _read_forest(f"{current.path}/forest", (application, current.version, save_id))
 
     def read(self, record: str = "summary") -> DataFrame:
         """The summary, or another record saved with the forest."""
@@ -193,8 +198,9 @@ class ForecasterStore:
         self, series: DataFrame, settings: ForestSettings = ForestSettings()
     ) -> RevenueForest:
         """Train on one series and save the result; a failure leaves the saved one untouched."""
-        trained = train_forecaster(training_split(series), settings)
-        self.save(trained)
+        with temporary_table(chronological_split(with_features(series))) as split:
+            trained = train_forecaster(split, settings)
+            self.save(trained)
         return trained.forest
 
     def load_or_train(
@@ -204,6 +210,12 @@ class ForecasterStore:
         return self.load() if self.exists() else self.retrain(series, settings)
 
 
+@lru_cache(maxsize=4)
+def _read_forest(path: str, identity: tuple[object, ...]) -> RevenueForest:
+    """``identity`` tells apart, for the cache, the forests that one path holds over time."""
+    return RevenueForest(RandomForestRegressionModel.load(path))
+
+
 def pooled_forecast(
     series: DataFrame,
     keys: Sequence[str],

@@ -15,6 +15,9 @@ from tallyhouse.models.forecaster import (
 )
 from tallyhouse.models.metrics import last_week_baseline
 from tallyhouse.models.recursion import linear_predictor, recent_history, roll_forward
+from tallyhouse.models.registry import ModelRegistry
+from tallyhouse.operators.cleaning import ESSENTIAL_COLUMNS, clean_orders
+from tallyhouse.operators.joins import stack
 from tallyhouse.operators.presentation import forecast_table, model_metric_cards
 from tallyhouse.operators.series import as_series, daily_series, daily_totals, market_daily_totals
 from tallyhouse.plans import sql_parts as sql
@@ -77,6 +80,15 @@ def forecast_model_selection(spark: SparkSession, folder: str) -> DataFrame:
     return trials.drop("trial", "trees")
 
 
+def forecast_model_promotion(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain after the export's new orders, and serve whichever version predicts them better."""
+    history, export = read_tables(spark, folder, "order_history", "order_export")
+    new_orders = clean_orders(export.select(*ESSENTIAL_COLUMNS)).join(history, "order_id", "anti")
+    registry = ModelRegistry(spark, scratch_folder(spark, "registry"))
+    registry.retrain(daily_series(history))
+    return registry.retrain(daily_series(stack(history, new_orders)))
+
+
 def market_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Seven days of revenue for every category and region, from one forest trained on them all."""
     market = ["category", "region"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models.demand import stockout_forecast
+from tallyhouse.models import demand
 from tallyhouse.operators import inventory
 from tallyhouse.plans import sql_parts as sql
 from tallyhouse.sources.tables import read_table, read_tables
@@ -51,4 +51,9 @@ INVENTORY_DAYS_OF_COVER_SQL = f"""
 
 def product_stockout_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next week's unit demand per item, and whether its stock will then be at risk."""
-    return stockout_forecast(*read_tables(spark, folder, "order_history", "inventory"))
+    return demand.stockout_forecast(*read_tables(spark, folder, "order_history", "inventory"))
+
+
+def reorder_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The units to order per item so that demand over its lead time leaves it healthy."""
+    return demand.reorder_plan(*read_tables(spark, folder, "order_history", "inventory"))
