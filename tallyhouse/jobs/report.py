@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tallyhouse.operators import customers, inventory, kpis, presentation, produ
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.series import daily_series
 from tallyhouse.schemas import Shop
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, temporary_table
 from tallyhouse.session import concurrently
 from tallyhouse.sources.snapshots import Snapshot, Snapshots
 
@@ -20,12 +22,12 @@ from tallyhouse.sources.snapshots import Snapshot, Snapshots
 def publish_report(shop: Shop, store: ForecasterStore, report: Snapshots) -> Snapshot:
     """Compute all sections and make them the current report; a stop leaves the previous one.
 
-    Sections that restate others are derived from the stored tables, so they can't disagree and
-    the orders aren't read again for them. The saved forecaster is used if there is one.
+    Apart from being counted, the orders are read three times: by day, by buyer and month, and by
+    product. Sections that restate others are derived from the stored tables, so they can't
+    disagree. The saved forecaster is used if there is one.
     """
-    with report.publish() as snapshot:
+    with report.publish() as snapshot, temporary_table(daily_series(shop.orders)) as series:
         write = snapshot.write
-        series = materialize(daily_series(shop.orders), "daily-series")
 
         def write_forecast() -> DataFrame:
             forecast = store.load_or_train(series).forecast(series)
@@ -39,16 +41,21 @@ def publish_report(shop: Shop, store: ForecasterStore, report: Snapshots) -> Sna
             write("recent_anomalies", presentation.recent_anomalies(scored_days))
             return scored_days
 
-        def write_months() -> DataFrame:
-            return write("monthly_kpis", kpis.monthly_kpis(shop.orders))
+        def write_buyer_sections() -> DataFrame:
+            with temporary_table(kpis.buyer_months(shop.orders)) as buyers:
+                sections = (write_months, write_cards, write_segments)
+                return concurrently(snapshot.spark, [partial(s, buyers) for s in sections])[0]
+
+        def write_months(buyers: DataFrame) -> DataFrame:
+            return write("monthly_kpis", kpis.monthly_kpis_of_buyers(buyers))
 
-        def write_cards() -> None:
-            headline = write("headline_metrics", kpis.headline_metrics(shop.orders))
+        def write_cards(buyers: DataFrame) -> None:
+            headline = write("headline_metrics", kpis.headline_of_buyers(buyers))
             coverage = write("data_quality_summary", kpis.data_coverage(shop))
             write("kpi_cards", presentation.kpi_cards(headline, coverage))
 
-        def write_segments() -> None:
-            segments = customers.customer_segments(shop.orders, shop.customers)
+        def write_segments(buyers: DataFrame) -> None:
+            segments = customers.segments_of_buyers(buyers, shop.customers)
             stored = write("customer_segments", segments)
             write("segment_revenue_mix", customers.revenue_mix(stored))
 
@@ -56,10 +63,10 @@ def publish_report(shop: Shop, store: ForecasterStore, report: Snapshots) -> Sna
             write("top_products", products.top_products(shop.orders, shop.products))
             write("at_risk_inventory", inventory.at_risk_inventory(shop.inventory))
 
-        summarized = [write_months, write_anomalies, write_forecast]
-        others = [write_cards, write_segments, write_products]
-        monthly, scored_days, forecast, *_ = concurrently(snapshot.spark, summarized + others)
-        write("executive_summary", presentation.executive_summary(monthly, scored_days, forecast))
+        parts = [write_buyer_sections, write_anomalies, write_forecast, write_products]
+        monthly, scored_days, forecast, _ = concurrently(snapshot.spark, parts)
+        summary = presentation.executive_summary(monthly, scored_days, forecast)
+        write("summary_cards", presentation.summary_cards(write("executive_summary", summary)))
     return snapshot
 
 

@@ -99,6 +99,8 @@ def clean_orders(
     return valid_orders(coerce_orders(first_copies, date_formats))
 
 
-def latest_valid_orders(raw: DataFrame, position: str = "line_no") -> DataFrame:
+def latest_valid_orders(
+    raw: DataFrame, position: str = "line_no", date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Each order's last valid row, for feeds in which later rows correct earlier ones."""
-    return keep_last(valid_orders(coerce_orders(raw)), "order_id", position)
+    return keep_last(valid_orders(coerce_orders(raw, date_formats)), "order_id", position)

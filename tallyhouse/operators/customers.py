@@ -6,14 +6,14 @@ orders nor a customer listed many times is a hot key. Sales of unlisted customer
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, month_label
-from tallyhouse.functions.money import sum_money
+from tallyhouse.functions.money import round2, sum_money
 from tallyhouse.operators.cleaning import timestamp_in
 from tallyhouse.operators.joins import join_groups
-from tallyhouse.operators.kpis import order_value, sales_of, with_month
+from tallyhouse.operators.kpis import buyer_months, order_value, sales_of, with_month
 from tallyhouse.operators.ranking import top_per_group
 
 _GRAINS = {
@@ -30,19 +30,19 @@ def _spending(sales: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def _listed_spending(orders: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
+def _listed_spending(spending: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
     """Each way that a customer is listed, how often, and the customer's spending if any."""
     listings = customers.groupBy("customer_id", *attributes).agg(F.count("*").alias("listings"))
-    return listings.join(_spending(sales_of(orders)), "customer_id", "left")
+    return listings.join(spending, "customer_id", "left")
 
 
 def _revenue_per_listing() -> Column:
     return sum_money(F.col("revenue") * F.col("listings")).alias("revenue")
 
 
-def _segment_totals(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def _segment_totals(spending: DataFrame, customers: DataFrame) -> DataFrame:
     return (
-        _listed_spending(orders, customers, "segment")
+        _listed_spending(spending, customers, "segment")
         .groupBy("segment")
         .agg(F.count("customer_id").alias("customers"), _revenue_per_listing())
     )
@@ -54,7 +54,12 @@ def customer_segments(orders: DataFrame, customers: DataFrame) -> DataFrame:
     A sale counts once for every row that lists its customer; ``revenue_reconciliation`` shows
     how much that adds.
     """
-    return _segment_totals(orders, customers).orderBy(F.desc("revenue"), "segment")
+    return segments_of_buyers(sales_of(orders), customers)
+
+
+def segments_of_buyers(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """``customer_segments`` from sales, or from any sums of them that keep the customer."""
+    return _segment_totals(_spending(sales), customers).orderBy(F.desc("revenue"), "segment")
 
 
 def revenue_mix(segments: DataFrame) -> DataFrame:
@@ -67,7 +72,7 @@ def revenue_mix(segments: DataFrame) -> DataFrame:
 
 def segment_revenue_mix(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each segment's revenue and its share of all segments' revenue."""
-    return revenue_mix(_segment_totals(orders, customers))
+    return revenue_mix(_segment_totals(_spending(sales_of(orders)), customers))
 
 
 def region_segment_kpis(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -86,7 +91,7 @@ def region_segment_kpis(orders: DataFrame, customers: DataFrame) -> DataFrame:
         for grain, kept in _GRAINS.items()
     ]
     return (
-        _listed_spending(orders, customers, *attributes)
+        _listed_spending(_spending(sales_of(orders)), customers, *attributes)
         .select("customer_id", "orders", "revenue", "listings", F.inline(F.array(*groups)))
         .groupBy("customer_id", "orders", "revenue", "grain", *attributes)
         .agg(F.sum("listings").alias("listings"))
@@ -159,3 +164,59 @@ def signup_cohort_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return join_groups(activity, sizes, ["cohort"]).select(
         "cohort", month_label("month").alias("month"), "cohort_size", "buyers", "orders", "revenue"
     )
+
+
+def revenue_growth_bridge(orders: DataFrame) -> DataFrame:
+    """Each month's change in revenue, explained by new, regained, retained and lapsed buyers.
+
+    A month is compared with the preceding one that has sales. Buyers are summed by their month
+    and the one they bought in before, so all that follows works on pairs of months.
+    """
+    own_months = Window.partitionBy("customer_id").orderBy("month")
+    moves = (
+        buyer_months(orders)
+        .withColumn("last_month", F.lag("month").over(own_months))
+        .withColumn("last_revenue", F.lag("revenue").over(own_months))
+        .groupBy("month", "last_month")
+        .agg(
+            F.count("*").alias("buyers"),
+            sum_money().alias("revenue"),
+            sum_money("last_revenue").alias("last_revenue"),
+        )
+    )
+    earlier = Window.orderBy(F.unix_date("month")).rangeBetween(Window.unboundedPreceding, -1)
+    kind = (
+        F.when(F.isnull("last_month"), "new")
+        .when(F.col("last_month") == F.max("month").over(earlier), "retained")
+        .otherwise("regained")
+    )
+
+    def of_kind(name: str, column: str) -> Column:
+        return F.when(F.col("kind") == name, F.col(column)).otherwise(0)
+
+    def preceding(column: str) -> Column:
+        return F.lag(column, default=0).over(Window.orderBy("month"))
+
+    kinds = ("new", "regained", "retained")
+    months = (
+        moves.withColumn("kind", kind)
+        .groupBy("month")
+        .agg(
+            sum_money().alias("revenue"),
+            F.sum("buyers").alias("buyers"),
+            *(F.sum(of_kind(name, "buyers")).alias(f"{name}_customers") for name in kinds),
+            *(sum_money(of_kind(name, "revenue")).alias(f"{name}_revenue") for name in kinds),
+            sum_money(of_kind("retained", "last_revenue")).alias("retained_before"),
+        )
+    )
+    return months.select(
+        month_label("month").alias("month"),
+        "revenue",
+        preceding("revenue").alias("previous_revenue"),
+        *(f"{name}_customers" for name in kinds),
+        (preceding("buyers") - F.col("retained_customers")).alias("lapsed_customers"),
+        "new_revenue",
+        "regained_revenue",
+        round2(F.col("retained_revenue") - F.col("retained_before")).alias("retained_change"),
+        round2(preceding("revenue") - F.col("retained_before")).alias("lapsed_revenue"),
+    )

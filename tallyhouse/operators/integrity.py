@@ -1,14 +1,15 @@
-"""Keys that the warehouse's dimensions lack or repeat, and what they do to the reports."""
+"""Missing or repeated keys and implausible dates in the warehouse, and what they do to reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import as_column
-from tallyhouse.functions.dates import month_label
+from tallyhouse.functions.dates import day_of, month_label
 from tallyhouse.functions.money import round2, sum_money
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.cleaning import timestamp_in
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.kpis import is_sale, sales_of, with_month
 from tallyhouse.schemas import Shop
 
@@ -102,3 +103,52 @@ def revenue_reconciliation(shop: Shop) -> DataFrame:
         )
     )
     return by_product.join(by_customer, "month").withColumn("month", month_label("month"))
+
+
+def order_date_audit(orders: DataFrame, customers: DataFrame, gap_days: int = 365) -> DataFrame:
+    """The sales outside the shop's main period, or before their customer first signed up.
+
+    Days with sales more than ``gap_days`` apart lie in different periods, and the main one has the
+    most sales. A single placeholder date stretches the daily series by years; this lists such
+    sales for correction and changes nothing itself.
+    """
+    sales = sales_of(orders).select("order_id", "customer_id", "order_date", "revenue")
+    first_day, last_day = _main_period(sales, gap_days)
+    signups = customers.groupBy("customer_id").agg(
+        day_of(F.min(timestamp_in(customers, "signup_date"))).alias("signup_day")
+    )
+
+    def finding(problem: str, limit: Column) -> Column:
+        return F.struct(F.lit(problem).alias("problem"), limit.alias("limit_date"))
+
+    day, signup_day = day_of("order_date"), F.col("signup_day")
+    found = (
+        F.when(day < first_day, finding("too_early", first_day))
+        .when(day > last_day, finding("too_late", last_day))
+        .when(day < signup_day, finding("before_signup", signup_day))
+    )
+    return (
+        lookup(sales, signups, "customer_id", spread_by="order_id")
+        .withColumn("found", found)
+        .where(F.isnotnull("found"))
+        .select(*sales.columns, "found.*")
+        .withColumn("days_off", F.abs(F.date_diff(day, "limit_date")))
+    )
+
+
+def _main_period(sales: DataFrame, gap_days: int) -> list[Column]:
+    """The first and last day of the period with the most sales, the earliest among equals."""
+    in_order = Window.orderBy("day")
+    follows_gap = F.col("day") - F.lag("day").over(in_order) > gap_days
+    main = (
+        sales.groupBy(F.unix_date(day_of("order_date")).alias("day"))
+        .count()
+        .withColumn("follows_gap", follows_gap)
+        .withColumn("period", F.count_if("follows_gap").over(in_order))
+        .groupBy("period")
+        .agg(F.min("day").alias("first"), F.max("day").alias("last"), F.sum("count").alias("sales"))
+        .orderBy(F.desc("sales"), "first")
+        .select("first", "last")
+        .first()
+    )
+    return [F.date_from_unix_date(F.lit(day).cast("int")) for day in main or (None, None)]

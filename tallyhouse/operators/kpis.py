@@ -1,8 +1,8 @@
 """Headline and monthly figures of completed sales.
 
 ``orders`` has one row per order id, as every load job leaves it, so orders are counted as rows.
-Buyers are counted exactly; Spark does that per customer first, which also tames a guest account
-with a large share of all orders.
+For any other table, ask for ``distinct_orders``. Buyers are counted exactly; Spark does that per
+customer first, which also tames a guest account with a large share of all orders.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_of
 from tallyhouse.functions.money import growth_pct, round2, sum_money
-from tallyhouse.operators.joins import side_by_side
+from tallyhouse.operators.joins import side_by_side, stack
 from tallyhouse.schemas import Shop
 
 
@@ -38,31 +38,74 @@ def order_value() -> Column:
     return F.coalesce(F.try_divide("revenue", "orders"), F.lit(0.0))
 
 
-def headline_metrics(orders: DataFrame) -> DataFrame:
+def _order_count(distinct_orders: bool) -> Column:
+    return F.count_distinct("order_id") if distinct_orders else F.count("*")
+
+
+def _headline(sales: DataFrame, order_count: Column) -> DataFrame:
+    return sales.agg(
+        sum_money().alias("revenue"),
+        order_count.alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+    ).withColumn("avg_order_value", order_value())
+
+
+def _totals(order_count: Column) -> list[Column]:
+    return [
+        sum_money().alias("revenue"),
+        F.sum("quantity").cast("double").alias("units"),
+        order_count.alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+    ]
+
+
+def headline_metrics(orders: DataFrame, distinct_orders: bool = False) -> DataFrame:
     """One row: revenue, orders, buyers and average order value; zeros without sales."""
-    return (
-        sales_of(orders)
-        .agg(
-            sum_money().alias("revenue"),
-            F.count("*").alias("orders"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
-        .withColumn("avg_order_value", order_value())
-    )
+    return _headline(sales_of(orders), _order_count(distinct_orders))
 
 
-def monthly_totals(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def monthly_totals(
+    orders: DataFrame, by: Sequence[str] = (), distinct_orders: bool = False
+) -> DataFrame:
     """Revenue, units, orders and buyers per group and ``yyyy-MM`` month with sales."""
+    months = with_month(sales_of(orders)).groupBy(*by, "month")
+    totals = months.agg(*_totals(_order_count(distinct_orders)))
+    return totals.withColumn("month", month_label("month"))
+
+
+def buyer_months(orders: DataFrame) -> DataFrame:
+    """Revenue, quantity and orders per buyer and month: all that several reports need of sales."""
     return (
         with_month(sales_of(orders))
-        .groupBy(*by, "month")
+        .groupBy("customer_id", "month")
         .agg(
             sum_money().alias("revenue"),
-            F.sum("quantity").cast("double").alias("units"),
+            F.sum("quantity").alias("quantity"),
             F.count("*").alias("orders"),
-            F.count_distinct("customer_id").alias("customers"),
         )
-        .withColumn("month", month_label("month"))
+    )
+
+
+def headline_of_buyers(buyers: DataFrame) -> DataFrame:
+    """``headline_metrics`` from ``buyer_months``."""
+    return _headline(buyers, F.zeroifnull(F.sum("orders")))
+
+
+def monthly_kpis_of_buyers(buyers: DataFrame) -> DataFrame:
+    """``monthly_kpis`` from ``buyer_months``."""
+    totals = buyers.groupBy(month_label("month").alias("month")).agg(*_totals(F.sum("orders")))
+    return with_monthly_ratios(totals).orderBy("month")
+
+
+def period_kpis(orders: DataFrame) -> DataFrame:
+    """Each month and ``all``, where every row adds to the sums but an order id counts once."""
+    sales = with_month(sales_of(orders))
+    totals = F.count("*").alias("row_count"), *_totals(_order_count(distinct_orders=True))
+    months = sales.groupBy(month_label("month").alias("period")).agg(*totals)
+    overall = sales.agg(F.lit("all").alias("period"), *totals).fillna({"units": 0.0})
+    return stack(
+        months.withColumn("avg_order_value", round2(order_value())),
+        overall.withColumn("avg_order_value", order_value()),
     )
 
 
@@ -77,9 +120,12 @@ def with_monthly_ratios(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_growth(totals.withColumn("avg_order_value", round2(order_value())), by)
 
 
-def monthly_kpis(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def monthly_kpis(
+    orders: DataFrame, by: Sequence[str] = (), distinct_orders: bool = False
+) -> DataFrame:
     """Monthly totals with their ratios, in order of group and month."""
-    return with_monthly_ratios(monthly_totals(orders, by), by).orderBy(*by, "month")
+    totals = monthly_totals(orders, by, distinct_orders)
+    return with_monthly_ratios(totals, by).orderBy(*by, "month")
 
 
 def peak_and_latest_month(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -91,3 +91,33 @@ SIGNUP_COHORT_REVENUE_SQL = f"""
         count(*) AS orders, {sql.money()} AS revenue
     FROM (SELECT *, count(*) OVER (PARTITION BY cohort) AS cohort_size FROM members)
     JOIN {sql.SALES} USING (customer_id) GROUP BY ALL"""
+
+
+def revenue_growth_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in revenue, explained by new, regained, retained and lapsed buyers."""
+    return customers.revenue_growth_bridge(*read_tables(spark, folder, "order_history"))
+
+
+REVENUE_GROWTH_BRIDGE_SQL = f"""
+    WITH spent AS (
+        SELECT *, dense_rank() OVER (ORDER BY month) AS month_no,
+            month = min(month) OVER (PARTITION BY customer_id) AS is_new
+        FROM (SELECT customer_id, {sql.MONTH} AS month, {sql.money()} AS amount
+            FROM {sql.SALES} GROUP BY ALL)),
+    compared AS (
+        SELECT coalesce(a.month_no, b.month_no + 1) AS month_no, a.amount, b.amount AS earlier,
+            CASE WHEN a.amount IS NULL THEN 'lapsed' WHEN b.amount IS NOT NULL THEN 'retained'
+                WHEN a.is_new THEN 'new' ELSE 'regained' END AS kind
+        FROM spent a FULL JOIN spent b
+        ON a.customer_id IS NOT DISTINCT FROM b.customer_id AND a.month_no = b.month_no + 1)
+    SELECT month, {sql.money("amount")} AS revenue, {sql.money("earlier")} AS previous_revenue,
+        count(*) FILTER (kind = 'new') AS new_customers,
+        count(*) FILTER (kind = 'regained') AS regained_customers,
+        count(*) FILTER (kind = 'retained') AS retained_customers,
+        count(*) FILTER (kind = 'lapsed') AS lapsed_customers,
+        {sql.money("if(kind = 'new', amount, 0)")} AS new_revenue,
+        {sql.money("if(kind = 'regained', amount, 0)")} AS regained_revenue,
+        {sql.money("amount - earlier")} AS retained_change,
+        {sql.money("if(kind = 'lapsed', earlier, 0)")} AS lapsed_revenue
+    FROM compared JOIN (SELECT DISTINCT month_no, month FROM spent) USING (month_no)
+    GROUP BY month"""

@@ -139,3 +139,31 @@ REVENUE_RECONCILIATION_SQL = f"""
             (SELECT count(*) FROM customers WHERE customer_id = s.customer_id) AS listed
         FROM {sql.SALES} s)
     GROUP BY ALL"""
+
+
+def order_date_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales dated over a year away from the rest, or before their customer signed up."""
+    shop = read_shop(spark, folder)
+    return integrity.order_date_audit(shop.orders, shop.customers, gap_days=365)
+
+
+ORDER_DATE_AUDIT_SQL = f"""
+    WITH days AS (
+        SELECT order_date::DATE AS day, count(*) AS sales,
+            day - lag(day) OVER (ORDER BY day) > 365 AS follows_gap
+        FROM {sql.SALES} GROUP BY day),
+    main AS (
+        SELECT min(day) AS first_day, max(day) AS last_day
+        FROM (SELECT *, count(*) FILTER (follows_gap) OVER (ORDER BY day) AS period FROM days)
+        GROUP BY period ORDER BY sum(sales) DESC, first_day LIMIT 1),
+    signups AS (
+        SELECT customer_id, min({sql.timestamp("signup_date")})::DATE AS signup_day
+        FROM customers GROUP BY customer_id)
+    SELECT order_id, customer_id, order_date, revenue,
+        CASE WHEN order_date::DATE < first_day THEN 'too_early'
+            WHEN order_date::DATE > last_day THEN 'too_late'
+            WHEN order_date::DATE < signup_day THEN 'before_signup' END AS problem,
+        CASE problem WHEN 'too_early' THEN first_day WHEN 'too_late' THEN last_day
+            ELSE signup_day END AS limit_date,
+        abs(order_date::DATE - limit_date)::INT AS days_off
+    FROM {sql.SALES} LEFT JOIN signups USING (customer_id), main WHERE problem IS NOT NULL"""

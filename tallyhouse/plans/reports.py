@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import report
+from tallyhouse.operators import presentation
 from tallyhouse.plans import sql_parts as sql
 from tallyhouse.plans.customers import CUSTOMER_SEGMENTS_SQL
 from tallyhouse.plans.forecasts import saved_forecaster
@@ -45,3 +46,8 @@ def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row: peak month, latest month and its growth, unusual days and the forecast total."""
     orders = read_table(spark, folder, "order_history")
     return report.executive_summary(orders, saved_forecaster(spark, folder))
+
+
+def summary_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """The executive summary's amounts and counts as the dashboard displays them."""
+    return presentation.summary_cards(executive_summary(spark, folder))

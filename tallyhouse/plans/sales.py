@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import kpis, presentation
-from tallyhouse.operators.cleaning import ESSENTIAL_COLUMNS, clean_orders
+from tallyhouse.operators.cleaning import (
+    ESSENTIAL_COLUMNS,
+    clean_orders,
+    coerce_orders,
+    valid_orders,
+)
 from tallyhouse.plans import sql_parts as sql
 from tallyhouse.sources.tables import read_shop, read_table
 
@@ -39,6 +44,23 @@ def export_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
 EXPORT_MONTHLY_KPIS_SQL = sql.monthly_kpis(sql.CLEAN_ORDERS)
 
 
+def repeated_order_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly and overall KPIs of all valid export rows, counting a repeated order id once."""
+    export = read_table(spark, folder, "order_export").select(*ESSENTIAL_COLUMNS)
+    return kpis.period_kpis(valid_orders(coerce_orders(export)))
+
+
+REPEATED_ORDER_KPIS_SQL = f"""
+    SELECT *, CASE WHEN period = 'all' THEN coalesce(revenue / nullif(orders, 0), 0)
+        ELSE {sql.round2("revenue / orders")} END AS avg_order_value
+    FROM (
+        SELECT coalesce(month, 'all') AS period, count(*) AS row_count, {sql.money()} AS revenue,
+            coalesce(sum(quantity), 0) AS units, count(DISTINCT order_id) AS orders,
+            count(DISTINCT customer_id) AS customers
+        FROM (SELECT *, {sql.MONTH} AS month FROM {sql.PARSED_EXPORT})
+        WHERE valid AND status = 'Completed' GROUP BY ROLLUP (month))"""
+
+
 def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled, formatted cards for the headline metrics and the data coverage."""
     shop = read_shop(spark, folder)
