@@ -6,28 +6,25 @@ import argparse
 import json
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.errors import InputError
-from tallyhouse.jobs.incremental import (
-    load_batch,
-    rebuild_monthly_kpis,
-    refresh_monthly_kpis,
-    upsert_orders,
-)
+from tallyhouse.jobs.compaction import SMALL_FILE_BYTES, compact_orders
+from tallyhouse.jobs.incremental import load_batch, sync_monthly_kpis, upsert_orders
 from tallyhouse.jobs.load import LoadSource, load_and_train, load_warehouse
 from tallyhouse.jobs.raw_files import build_load_test_files
 from tallyhouse.jobs.report import control_totals, publish_report
+from tallyhouse.jobs.resellers import load_reseller_lines
 from tallyhouse.models.experiments import candidate_grid, select_forecaster
 from tallyhouse.models.forecaster import ForecasterStore, ForestSettings
-from tallyhouse.operators.cleaning import clean_orders
+from tallyhouse.models.registry import ModelRegistry
 from tallyhouse.operators.series import daily_series
 from tallyhouse.operators.synthetic import ShopSize
 from tallyhouse.plans.catalog import all_queries
 from tallyhouse.session import build_session
+from tallyhouse.sources.csv_files import read_csv_lines
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.warehouse import Warehouse, run_sql
 from tallyhouse.streaming.inbox import read_inbox
@@ -39,12 +36,14 @@ from tallyhouse.streaming.stored_orders import MonthlyKpisJob, TopProductsJob
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
-_ROWS_SHOWN = 50
+_ROWS_SHOWN = 1000
 
 _LOCATIONS = {
     "raw": "folder with orders.csv, customers.csv, products.csv and inventory.csv",
     "warehouse": "folder of the warehouse tables",
     "model": "folder of the saved forecaster",
+    "registry": "folder that keeps every version of the forecaster",
+    "files": "folder of CSV order files, each with a header of its own",
     "report": "folder of the published report",
     "export": "raw order rows as Parquet, numbered in line_no",
     "kpis": "folder of the stored monthly KPI table",
@@ -75,6 +74,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_warehouse(_source(args), Warehouse(spark, args.warehouse))
 
 
+def _load_resellers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replace the orders by those of resellers' CSV files, and quarantine their other lines."""
+    return load_reseller_lines(read_csv_lines(spark, args.files), Warehouse(spark, args.warehouse))
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the warehouse, then retrain and save the forecaster."""
     store, settings = ForecasterStore(spark, args.model), ForestSettings(trees=args.trees)
@@ -87,6 +91,20 @@ def _tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return select_forecaster(series, ForecasterStore(spark, args.model), candidate_grid(args.trees))
 
 
+def _promote(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train a new version of the forecaster, and serve it if it beats the serving one."""
+    series = daily_series(Warehouse(spark, args.warehouse).orders.read())
+    return ModelRegistry(spark, args.registry).retrain(series, ForestSettings(trees=args.trees))
+
+
+def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Forecast revenue with the registry's serving version, or a named one."""
+    registry = ModelRegistry(spark, args.registry)
+    store = registry.version(args.version) if args.version else registry.serving()
+    series = daily_series(Warehouse(spark, args.warehouse).orders.read())
+    return store.load().forecast(series, args.days).select("date", "forecast_revenue")
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish every table of the dashboard."""
     shop, store = Warehouse(spark, args.warehouse).read(), ForecasterStore(spark, args.model)
@@ -100,32 +118,30 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a batch of raw orders to the warehouse; an order's first version wins."""
-    load_batch(Warehouse(spark, args.warehouse), spark.read.parquet(args.export))
+    load_batch(Warehouse(spark, args.warehouse), spark.read.parquet(args.export), args.date_format)
 
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge raw orders into the warehouse; an order's latest valid version wins."""
-    upsert_orders(Warehouse(spark, args.warehouse).orders, spark.read.parquet(args.export))
+    orders = Warehouse(spark, args.warehouse).orders
+    upsert_orders(orders, spark.read.parquet(args.export), date_formats=args.date_format)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Update the stored monthly KPIs for the months of a batch that has been appended."""
-    kpi_table, orders = Snapshots(spark, args.kpis), Warehouse(spark, args.warehouse).orders.read()
-    if kpi_table.current() is None:
-        return rebuild_monthly_kpis(kpi_table, orders)
-    return refresh_monthly_kpis(kpi_table, orders, clean_orders(spark.read.parquet(args.export)))
+    """Update the stored monthly KPIs for the months that have changed since the last refresh."""
+    return sync_monthly_kpis(Snapshots(spark, args.kpis), Warehouse(spark, args.warehouse).orders)
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite months of orders that many appends have left in small files."""
-    Warehouse(spark, args.warehouse).orders.compact(args.months)
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rewrite the months of orders that many appends have left in small files."""
+    return compact_orders(Warehouse(spark, args.warehouse).orders, args.small_file_bytes)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a table current from arriving order files."""
     job = _stream_job(spark, args)
     schema = schemas.RAW_ORDERS if args.job in _RAW_ORDER_STREAMS else schemas.ORDERS
-    arrivals = read_inbox(spark, args.inbox, schema, args.max_batch_size)
+    arrivals = read_inbox(spark, args.inbox, schema, args.max_batch_size, args.date_format)
     job.start(arrivals, args.every).awaitTermination()
     return job.result()
 
@@ -173,10 +189,6 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
             return TopProductsJob(spark, args.state, warehouse().products.read())
 
 
-def _month(text: str) -> date:
-    return date.fromisoformat(f"{text}-01")
-
-
 def _parameter(text: str) -> tuple[str, object]:
     """``name=value``, where the value is a JSON number, boolean or string, or else plain text."""
     name, _, value = text.partition("=")
@@ -189,7 +201,6 @@ def _parameter(text: str) -> tuple[str, object]:
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands; the chosen one's function is ``command``."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
-    parser.set_defaults(output=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, *locations: str) -> argparse.ArgumentParser:
@@ -197,6 +208,9 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         for location in locations:
             subparser.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
+        if command not in (_generate, _append, _upsert):
+            subparser.add_argument("--output", help="write all rows to this new Parquet folder")
+            subparser.add_argument("--rows", type=int, default=_ROWS_SHOWN, help="rows to print")
         return subparser
 
     generate = add("generate", _generate, "raw")
@@ -206,19 +220,23 @@ def build_parser() -> argparse.ArgumentParser:
 
     load = add("load", _load, "raw", "warehouse")
     run = add("run", _run, "raw", "warehouse", "model")
-    run.add_argument("--trees", type=int, default=ForestSettings.trees)
-    for loader in (load, run):
-        loader.add_argument("--date-format", action="append", default=[], help="e.g. dd.MM.yyyy")
+    add("load-resellers", _load_resellers, "files", "warehouse")
 
     tune = add("tune", _tune, "warehouse", "model")
-    tune.add_argument("--trees", type=int, default=ForestSettings.trees)
+    promote = add("promote", _promote, "warehouse", "registry")
+    for trainer in (run, tune, promote):
+        trainer.add_argument("--trees", type=int, default=ForestSettings.trees)
+    forecast = add("forecast", _forecast, "warehouse", "registry")
+    forecast.add_argument("--version", type=int)
+    forecast.add_argument("--days", type=int, default=7)
+
     add("report", _report, "warehouse", "model", "report")
     add("show", _show, "report").add_argument("section")
-    add("append", _append, "warehouse", "export")
-    add("upsert", _upsert, "warehouse", "export")
-    add("refresh", _refresh, "warehouse", "export", "kpis")
+    append = add("append", _append, "warehouse", "export")
+    upsert = add("upsert", _upsert, "warehouse", "export")
+    add("refresh", _refresh, "warehouse", "kpis")
     compact = add("compact", _compact, "warehouse")
-    compact.add_argument("months", nargs="+", type=_month, metavar="YYYY-MM")
+    compact.add_argument("--small-file-bytes", type=int, default=SMALL_FILE_BYTES)
 
     stream = add("stream", _stream, "inbox", "state")
     stream.add_argument("job", choices=_RAW_ORDER_STREAMS + _CLEAN_ORDER_STREAMS)
@@ -226,14 +244,14 @@ def build_parser() -> argparse.ArgumentParser:
         stream.add_argument(f"--{location}", help=_LOCATIONS[location])
     stream.add_argument("--every", help="keep running at this interval, e.g. '1 minute'")
     stream.add_argument("--max-batch-size", help="spread a backlog over batches, e.g. 500g")
+    for loader in (load, run, append, upsert, stream):
+        loader.add_argument("--date-format", action="append", default=[], help="e.g. dd.MM.yyyy")
 
     sql = add("sql", _sql, "warehouse")
     sql.add_argument("statement")
     sql.add_argument("--param", action="append", default=[], type=_parameter, metavar="NAME=VALUE")
     query = add("query", _query, "tables")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
-    for reader in (sql, query):
-        reader.add_argument("--output", help="write all rows to this new Parquet folder")
     return parser
 
 
@@ -245,8 +263,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except InputError as error:
         print(f"tallyhouse: {error}", file=sys.stderr)
         return 1
-    if args.output:
+    if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
-        result.show(_ROWS_SHOWN, truncate=40)
+        result.show(args.rows, truncate=False)
     return 0

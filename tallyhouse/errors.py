@@ -1,4 +1,4 @@
-"""Failures that a user can fix by changing the input."""
+"""The failures that the library reports itself."""
 
 
 class InputError(ValueError):
@@ -7,3 +7,7 @@ class InputError(ValueError):
 
 class ShortHistoryError(InputError):
     """A daily series has too few days for the model that was asked for."""
+
+
+class ChangedOrdersError(RuntimeError):
+    """A rewrite that must change no order would have changed some, and wasn't applied."""

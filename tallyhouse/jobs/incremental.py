@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_months, month_of
@@ -25,10 +25,13 @@ from tallyhouse.sources.warehouse import OrdersTable, Warehouse
 
 MONTHLY_KPIS = "monthly_kpis"
 
+_SOURCE_FILES = "source_files"
 
-def load_batch(warehouse: Warehouse, batch: DataFrame) -> None:
+
+def load_batch(warehouse: Warehouse, batch: DataFrame, date_formats: Sequence[str] = ()) -> None:
     """Add one batch of a raw export; an order's first version wins. Batches come in line order."""
-    with temporary_table(coerce_orders(keep_first(batch, "order_id", "line_no"))) as first_copies:
+    coerced = coerce_orders(keep_first(batch, "order_id", "line_no"), date_formats)
+    with temporary_table(coerced) as first_copies:
         store_first_copies(warehouse, first_copies)
 
 
@@ -53,7 +56,12 @@ def store_first_copies(warehouse: Warehouse, first_copies: DataFrame) -> None:
     concurrently(warehouse.spark, writes)
 
 
-def upsert_orders(table: OrdersTable, export: DataFrame, preserve: Sequence[str] = ()) -> None:
+def upsert_orders(
+    table: OrdersTable,
+    export: DataFrame,
+    preserve: Sequence[str] = (),
+    date_formats: Sequence[str] = (),
+) -> None:
     """Merge a raw export into the stored orders; an order's latest valid version wins.
 
     Only the months that gain or lose an order are rewritten. A new version replaces every
@@ -61,8 +69,9 @@ def upsert_orders(table: OrdersTable, export: DataFrame, preserve: Sequence[str]
     """
     table.recover()
     stored = table.read().select("order_id", "order_date", *preserve)
+    latest = latest_valid_orders(export, date_formats=date_formats)
     with (
-        temporary_table(table.conform(latest_valid_orders(export))) as updates,
+        temporary_table(table.conform(latest)) as updates,
         temporary_table(stored.join(updates, "order_id", "semi")) as superseded,
     ):
         months = _months_of(stack(updates, superseded))
@@ -95,15 +104,46 @@ def refresh_monthly_kpis(
     derived anew for all months, since it changes in the month after a touched one.
     """
     months = _months_of(sales_of(new_orders))
-    touched = F.col("month").isin([month.isoformat()[:7] for month in months])
-    recomputed = monthly_totals(orders.where(in_months("order_date", months)))
-    unchanged = kpi_table.read(MONTHLY_KPIS).where(~touched).select(*recomputed.columns)
-    totals = recomputed.unionByName(unchanged)
-    return _publish_kpis(kpi_table, totals).withColumn("touched", touched)
+    totals = _with_recomputed(kpi_table, months, orders.where(in_months("order_date", months)))
+    return _publish_kpis(kpi_table, totals).withColumn("touched", _is_among(months))
+
+
+def sync_monthly_kpis(kpi_table: Snapshots, table: OrdersTable) -> DataFrame:
+    """Make the KPI table agree with the stored orders, whichever jobs have changed them.
+
+    It notes which files each month was computed from, and recomputes, as ``touched``, just the
+    months whose files differ. So nothing has to be handed over from an append or an upsert, and
+    nothing is lost by a stop in between. A month left without sales disappears.
+    """
+    files = table.files().groupBy("month").agg(F.bit_xor(F.xxhash64("path")).alias("files"))
+    current = kpi_table.current()
+    if current is None or _SOURCE_FILES not in current.schemas:
+        totals, touched = monthly_totals(table.read()), F.lit(True)
+    else:
+        differing = set(files.dropna().collect()) ^ set(current.read(_SOURCE_FILES).collect())
+        months = sorted({row.month for row in differing})
+        totals = _with_recomputed(kpi_table, months, table.in_months(months))
+        touched = _is_among(months)
+    return _publish_kpis(kpi_table, totals, files.dropna()).withColumn("touched", touched)
 
 
-def _publish_kpis(kpi_table: Snapshots, totals: DataFrame) -> DataFrame:
+def _is_among(months: Sequence[date]) -> Column:
+    return F.col("month").isin([month.isoformat()[:7] for month in months])
+
+
+def _with_recomputed(kpi_table: Snapshots, months: Sequence[date], orders: DataFrame) -> DataFrame:
+    """The stored totals, with those of ``months`` computed anew from their ``orders``."""
+    recomputed = monthly_totals(orders)
+    unchanged = kpi_table.read(MONTHLY_KPIS).where(~_is_among(months))
+    return recomputed.unionByName(unchanged.select(*recomputed.columns))
+
+
+def _publish_kpis(
+    kpi_table: Snapshots, totals: DataFrame, files: DataFrame | None = None
+) -> DataFrame:
     with kpi_table.publish() as snapshot:
+        if files is not None:
+            snapshot.write(_SOURCE_FILES, files)
         return snapshot.write(MONTHLY_KPIS, with_monthly_ratios(totals))
 
 

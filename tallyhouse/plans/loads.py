@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_label, month_of
 from tallyhouse.functions.money import sum_money
 from tallyhouse.jobs import incremental
+from tallyhouse.jobs.compaction import compact_orders
 from tallyhouse.jobs.load import LoadSource, load_and_train, load_warehouse
 from tallyhouse.jobs.raw_files import write_raw_files
+from tallyhouse.jobs.resellers import load_reseller_lines
 from tallyhouse.models.forecaster import ForecasterStore
 from tallyhouse.operators.batches import cut_into_batches
 from tallyhouse.operators.cleaning import ESSENTIAL_COLUMNS, clean_orders
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.kpis import with_month
 from tallyhouse.plans import sql_parts as sql
+from tallyhouse.plans.ingestion import CSV_ORDER_SCAN_SQL
 from tallyhouse.schemas import ORDERS
 from tallyhouse.scratch import materialize, scratch_folder
 from tallyhouse.sources.snapshots import Snapshots
@@ -26,7 +29,7 @@ TOP_PRODUCTS_OF_STATUS = """
     SELECT product_id, products.product_name, orders, revenue, current_stock
     FROM (
         SELECT product_id, count(*) AS orders,
-            sum(CAST(rint(revenue * 100) AS BIGINT)) / 100 AS revenue
+            CAST(sum(CAST(revenue AS DECIMAL(38, 2))) AS DOUBLE) AS revenue
         FROM orders WHERE status = :status GROUP BY product_id)
     JOIN products USING (product_id)
     LEFT JOIN inventory USING (product_id)
@@ -193,3 +196,58 @@ MONTHLY_KPIS_REFRESH_SQL = f"""
         SELECT {sql.MONTH} FROM all_orders WHERE origin = 'export' AND status = 'Completed'
     ) AS touched
     FROM ({sql.monthly_kpis("all_orders")})"""
+
+
+def upsert_and_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the export into the stored orders, then correct the KPIs of the months it changed."""
+    history, export = read_tables(spark, folder, "order_history", "order_export")
+    table = _warehouse_with(history).orders
+    kpi_table = Snapshots(spark, scratch_folder(spark, "monthly-kpis"))
+    before = incremental.sync_monthly_kpis(kpi_table, table)
+    incremental.upsert_orders(table, export)
+    after = incremental.sync_monthly_kpis(kpi_table, table).drop("touched")
+    revenue_before = before.select("month", F.col("revenue").alias("revenue_before"))
+    return after.join(revenue_before, "month", "left")
+
+
+UPSERT_AND_REFRESH_JOB_SQL = f"""
+    SELECT merged.*, stored.revenue AS revenue_before
+    FROM ({sql.monthly_kpis(f"({ORDER_UPSERT_SQL})")}) merged
+    LEFT JOIN ({sql.monthly_kpis("order_history")}) stored USING (month)"""
+
+
+def warehouse_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the export in four batches, then rewrite the months left in small files."""
+    history, export = read_tables(spark, folder, "order_history", "order_export")
+    warehouse = _warehouse_with(history)
+    for batch in cut_into_batches(export, "line_no", 4):
+        incremental.load_batch(warehouse, batch)
+    return compact_orders(warehouse.orders)
+
+
+def reseller_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the resellers' files, quarantine what can't be stored and account for every line."""
+    return load_reseller_lines(read_table(spark, folder, "order_csv_lines"), _new_warehouse(spark))
+
+
+RESELLER_LOAD_JOB_SQL = f"""
+    WITH judged AS (
+        SELECT file_id, order_date,
+            {sql.round2("(quantity * unit_price) * (1 - coalesce(discount_pct, 0))")} AS amount,
+            CASE WHEN malformed THEN 'malformed'
+                WHEN order_id IS NOT NULL
+                    AND line_no > min(line_no) OVER (PARTITION BY order_id) THEN 'duplicate'
+                WHEN order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
+                    AND order_date IS NOT NULL AND quantity > 0 AND unit_price > 0 THEN 'stored'
+                ELSE 'invalid' END AS outcome
+        FROM ({CSV_ORDER_SCAN_SQL}))
+    SELECT file_id, count(outcome) AS lines_read,
+        count(*) FILTER (outcome = 'malformed') AS malformed,
+        count(*) FILTER (outcome = 'duplicate') AS duplicates,
+        count(*) FILTER (outcome = 'invalid') AS invalid,
+        count(*) FILTER (outcome = 'stored') AS stored,
+        min(order_date) FILTER (outcome = 'stored') AS first_date,
+        max(order_date) FILTER (outcome = 'stored') AS last_date,
+        {sql.money("if(outcome = 'stored', amount, 0)")} AS revenue
+    FROM (SELECT DISTINCT file_id FROM order_csv_lines) LEFT JOIN judged USING (file_id)
+    GROUP BY file_id"""

@@ -12,14 +12,24 @@ from pyspark.sql.types import DateType, StructType
 
 from tallyhouse.errors import InputError
 from tallyhouse.functions.dates import date_literal, day_of, month_of
+from tallyhouse.operators.joins import stack
 from tallyhouse.schemas import Shop
+from tallyhouse.session import settings
 from tallyhouse.sources.files import exists, has_data, read_note, write_note
 
 _MONTH = "order_month"
+_LAYOUT = (_MONTH, "customer_id", "order_id")
 
 # Small pages let a lookup by customer skip most of even a single row group.
 _ORDER_FILE_OPTIONS = {"maxRecordsPerFile": 10_000_000, "parquet.page.row.count.limit": 4096}
 
+# With these, a task neither cuts its output nor shares an input file, so a copy keeps the layout.
+_WHOLE_FILES = {"maxRecordsPerFile": 0}
+_A_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": 2**38,
+    "spark.sql.files.openCostInBytes": 2**38,
+}
+
 
 class Table:
     """A folder of Parquet files. A note with the schema, written last, marks it as complete."""
@@ -121,24 +131,48 @@ class OrdersTable(Table):
         if the job stops, the next write finishes the copy.
         """
         self.recover()
-        writer = self._writer(self.conform(rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self._staged)
+        self._stage(self._writer(self.conform(rows)))
+        self.commit_staged(months)
+
+    def stage_compacted(self, files_per_month: Mapping[date, int]) -> tuple[DataFrame, DataFrame]:
+        """Stage the months in that many files each; returns the staged orders and ``files``.
+
+        Nothing changes for readers before ``commit_staged``.
+        """
+        self.recover()
+        stored = self._read_with_month()
+        in_one_file = [month for month, files in files_per_month.items() if files == 1]
+        parts = [stored.where(_is_one_of(in_one_file)).repartition(_MONTH)] + [
+            stored.where(_is_one_of([month])).repartitionByRange(files, *_LAYOUT)
+            for month, files in files_per_month.items()
+            if files > 1
+        ]
+        self._stage(_by_month(stack(*parts)).options(**_WHOLE_FILES))
+        return self._scan(self._staged).drop(_MONTH), self._files_at(self._staged)
+
+    def commit_staged(self, months: Collection[date]) -> None:
+        """Make what is staged the whole content of ``months``."""
         write_note(self.spark, self._staged_months_note, [month.isoformat() for month in months])
         self.recover()
 
-    def compact(self, months: Collection[date]) -> None:
-        """Restore large files and the order by customer in months that had many appends."""
+    def files(self) -> DataFrame:
+        """``month``, ``path`` and ``bytes`` of every data file, as they are at this moment.
+
+        Raises:
+            InputError: The table hasn't been loaded, or its load didn't finish.
+        """
+        self.schema()
         self.recover()
-        self.replace_months(months, self.in_months(months))
+        return self._files_at(self.path)
 
     def recover(self) -> None:
         """Finish an interrupted ``replace_months``. Call it before reading rows to write back."""
         months = self._staged_months()
         if not months:
             return
-        staged = self._scan(self._staged).sortWithinPartitions(_MONTH, "customer_id", "order_id")
-        writer = _by_month(staged).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        writer = _by_month(self._scan(self._staged)).options(**_WHOLE_FILES)
+        with settings(self.spark, _A_TASK_PER_FILE):
+            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
         for folder in (f"{_MONTH}={month.isoformat()}" for month in months):
             if not exists(self.spark, f"{self._staged}/{folder}"):
                 self._empty(folder)
@@ -146,9 +180,18 @@ class OrdersTable(Table):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # With the id in the range key, a busy month or customer spans as many tasks as it needs.
-        layout = (_MONTH, "customer_id", "order_id")
         with_month = rows.withColumn(_MONTH, month_of("order_date"))
-        return _by_month(with_month.repartitionByRange(*layout).sortWithinPartitions(*layout))
+        return _by_month(with_month.repartitionByRange(*_LAYOUT))
+
+    def _stage(self, writer: DataFrameWriter) -> None:
+        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(self._staged)
+
+    def _files_at(self, path: str) -> DataFrame:
+        listing = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+        month = F.regexp_extract("path", f"/{_MONTH}=([^/]+)/[^/]+$", 1).try_cast("date")
+        return listing.load(path).select(
+            month.alias("month"), "path", F.col("length").alias("bytes")
+        )
 
     def _empty(self, month_folder: str) -> None:
         self.read().limit(0).write.mode("overwrite").parquet(f"{self.path}/{month_folder}")
@@ -171,13 +214,15 @@ def _is_one_of(months: Collection[date]) -> Column:
 
 
 def _by_month(orders: DataFrame) -> DataFrameWriter:
-    return orders.write.partitionBy(_MONTH).options(**_ORDER_FILE_OPTIONS)
+    in_order = orders.sortWithinPartitions(*_LAYOUT)
+    return in_order.write.partitionBy(_MONTH).options(**_ORDER_FILE_OPTIONS)
 
 
 class Warehouse:
     """The tables under one root folder. There is one writer at a time.
 
     ``rejected_ids`` lists the orders whose first copy was invalid, for incremental loads.
+    ``quarantine`` has the delivered lines that a reseller load couldn't store.
     ``clean_export`` is where a full load leaves the clean orders as CSV.
     """
 
@@ -189,6 +234,7 @@ class Warehouse:
         self.products = Table(spark, f"{root}/products")
         self.inventory = Table(spark, f"{root}/inventory")
         self.rejected_ids = Table(spark, f"{root}/rejected_ids")
+        self.quarantine = Table(spark, f"{root}/quarantine")
         self.clean_export = f"{root}/clean_orders.csv"
 
     def read(self) -> Shop:

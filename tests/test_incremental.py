@@ -1,6 +1,8 @@
 import pytest
 
+from tallyhouse.errors import ChangedOrdersError
 from tallyhouse.jobs import incremental
+from tallyhouse.jobs.compaction import compact_orders, count_changed_orders
 from tallyhouse.operators.kpis import monthly_kpis
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.warehouse import Warehouse
@@ -74,3 +76,69 @@ def test_a_refresh_reads_only_touched_months_and_corrects_the_next_growth(spark,
         refreshed = incremental.refresh_monthly_kpis(kpi_table, february_only, orders_of(*new))
         assert rows_of(refreshed.drop("touched").orderBy("month")) == expected
     assert column_of(refreshed.orderBy("month"), "touched") == [False, True, False]
+
+
+def test_kpis_catch_up_with_a_return_a_moved_order_and_an_emptied_month(spark, warehouse):
+    table, kpi_table = warehouse.orders, Snapshots(spark, f"{warehouse.root}/kpis")
+    table.append(orders_of(order(7, "2025-05-01"), order(8, "2025-06-01")))
+    incremental.sync_monthly_kpis(kpi_table, table)
+    returned = raw_order(5, 7, order_date="2025-05-01", status="Returned")
+    # The second merge, as after a stop, no longer sees that order 2 has left February.
+    for _ in range(2):
+        incremental.upsert_orders(table, export_of(*CORRECTIONS, returned))
+
+    synced = incremental.sync_monthly_kpis(kpi_table, table).orderBy("month")
+    assert rows_of(synced.drop("touched")) == rows_of(monthly_kpis(table.read()))
+    assert rows_of(synced, "month", "revenue", "mom_growth_pct", "touched") == [
+        ("2025-01", 10.0, None, False),
+        ("2025-03", 40.0, 300.0, True),
+        ("2025-04", 50.0, 25.0, True),
+        ("2025-06", 10.0, -80.0, False),
+    ]
+    assert not any(column_of(incremental.sync_monthly_kpis(kpi_table, table), "touched"))
+
+
+def test_compaction_rewrites_only_scattered_months_and_only_once(warehouse, tmp_path):
+    for order_id in (4, 5):
+        warehouse.orders.append(orders_of(order(order_id, "2025-02-09")))
+    january = sorted(tmp_path.glob("orders/order_month=2025-01-01/*"))
+    assert sorted(rows_of(compact_orders(warehouse.orders))) == [
+        ("2025-01", 1, 1, False, 1, 1.0, 10.0, 0),
+        ("2025-02", 3, 1, True, 3, 3.0, 30.0, 0),
+        ("2025-03", 1, 1, False, 1, 1.0, 10.0, 0),
+    ]
+    assert sorted(tmp_path.glob("orders/order_month=2025-01-01/*")) == january
+    assert not any(column_of(compact_orders(warehouse.orders), "rewritten"))
+
+
+def test_a_large_month_is_compacted_into_files_of_separate_customers(spark, warehouse):
+    many = orders_of(*(order(n, customer_id=n * 7919 % 5003) for n in range(10, 40_000)))
+    for batch in (many, orders_of(order(4))):
+        warehouse.orders.append(batch)
+    january = compact_orders(warehouse.orders, small_file_bytes=25_000).where("rewritten").first()
+    assert (january.orders, january.small_files_after <= 1) == (39_992, True)
+
+    paths = column_of(warehouse.orders.files().where("month = '2025-01-01'"), "path")
+    customers = sorted(column_of(spark.read.parquet(path), "customer_id") for path in paths)
+    assert len(paths) > 1 and sum(customers, []) == sorted(sum(customers, []))
+
+
+def test_a_compaction_that_would_change_an_order_leaves_the_old_files(warehouse, monkeypatch):
+    table = warehouse.orders
+    table.append(orders_of(order(4)))
+    files, stage = sorted(rows_of(table.files())), table.stage_compacted
+
+    def stage_with_a_loss(plan):
+        orders, staged_files = stage(plan)
+        return orders.where("order_id != 4"), staged_files
+
+    monkeypatch.setattr(table, "stage_compacted", stage_with_a_loss)
+    with pytest.raises(ChangedOrdersError):
+        compact_orders(table)
+    assert sorted(rows_of(table.files())) == files
+
+
+def test_lost_added_repeated_and_altered_orders_are_counted():
+    old = orders_of(order(1), order(2), order(3), order(4))
+    new = orders_of(order(1), order(2), order(2), order(3, region_hint="x"), order(5))
+    assert count_changed_orders(old, new) == 4

@@ -12,7 +12,8 @@ from tallyhouse.jobs.load import LoadSource, load_and_train, load_warehouse
 from tallyhouse.jobs.raw_files import build_load_test_files, has_raw_orders
 from tallyhouse.jobs.report import executive_summary, publish_report
 from tallyhouse.models.forecaster import ForecasterStore
-from tallyhouse.operators.kpis import monthly_kpis
+from tallyhouse.operators.customers import customer_segments
+from tallyhouse.operators.kpis import headline_metrics, monthly_kpis
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.warehouse import Warehouse
@@ -83,6 +84,36 @@ def test_nothing_is_written_if_a_column_is_missing(raw, warehouse, tmp_path):
     assert list(tmp_path.iterdir()) == [raw]
 
 
+def test_nothing_is_written_if_a_quote_is_left_open(raw, warehouse, tmp_path):
+    (raw / "orders.csv").write_text(RAW_FILES["orders"].replace(",invalid", ',"invalid'))
+    with pytest.raises(InputError, match="orders.csv has a quote"):
+        load_warehouse(LoadSource(str(raw)), warehouse)
+    assert list(tmp_path.iterdir()) == [raw]
+
+
+def test_blank_and_repeated_line_numbers_lose_no_order_and_extras_are_typed(raw, warehouse):
+    header = "line_no,order_id,till,customer_id,product_id,order_date,quantity,unit_price"
+    starts = [",1,1", "x,1,2", "7,2,3", "7,2,4", ",3,5", "9,3,6"]
+    rows = (f"{start},1,1,2025-01-01,1,1\r\n" for start in starts)
+    (raw / "orders.csv").write_text(f"{header},status,discount_pct\n{''.join(rows)}")
+    load_warehouse(LoadSource(str(raw)), warehouse)
+    assert sorted(rows_of(warehouse.orders.read(), "order_id", "till")) == [(1, 1), (2, 3), (3, 6)]
+
+
+def test_reseller_files_are_loaded_with_every_other_line_in_quarantine(tmp_path, warehouse):
+    (tmp_path / "files").mkdir()
+    header = "order_id,customer_id,product_id,order_date,quantity,unit_price\n"
+    (tmp_path / "files/a.csv").write_text(f'{header}1,1,1,2025-01-01,0,5\n2,"cut\n')
+    (tmp_path / "files/b.csv").write_text(f"{header}1,1,1,2025-01-01,1,5\n2,1,1,2025-01-01,3,5\n")
+    assert command(tmp_path, "load-resellers", locations=["files", "warehouse"]) == 0
+    assert rows_of(warehouse.orders.read(), "order_id", "revenue") == [(2, 15.0)]
+    assert sorted(rows_of(warehouse.quarantine.read(), "reason", "line_text")) == [
+        ("duplicate", "1,1,1,2025-01-01,1,5"),
+        ("invalid", "1,1,1,2025-01-01,0,5"),
+        ("malformed", '2,"cut'),
+    ]
+
+
 def test_half_generated_files_count_as_missing(spark, raw, warehouse, monkeypatch):
     assert has_raw_orders(spark, str(raw))
     monkeypatch.setattr("tallyhouse.jobs.raw_files.write_csv", stop)
@@ -133,6 +164,30 @@ def test_the_sections_of_a_report_agree(spark, installation):
     assert column_of(section("forecast_model_metrics"), "test_rows") == [141]
 
 
+def test_sections_from_the_shared_buyer_totals_equal_those_from_the_orders(spark, installation):
+    section = Snapshots(spark, str(installation / "report")).read
+    shop = Warehouse(spark, str(installation / "warehouse")).read()
+    assert rows_of(section("monthly_kpis")) == rows_of(monthly_kpis(shop.orders))
+    assert rows_of(section("headline_metrics")) == rows_of(headline_metrics(shop.orders))
+    assert rows_of(section("customer_segments")) == rows_of(customer_segments(*shop[:2]))
+
+
+def test_the_summary_cards_show_the_published_summary(spark, installation):
+    section = Snapshots(spark, str(installation / "report")).read
+    summary = section("executive_summary").first()
+    assert rows_of(section("summary_cards")) == [
+        (summary.peak_month, f"${summary.peak_revenue:,.0f}", f"${summary.latest_revenue:,.0f}")
+        + (f"{summary.latest_orders:,}", summary.growth_text, "22")
+        + (summary.forecast_total, f"${summary.forecast_total:,.0f}")
+    ]
+
+
+def test_a_whole_section_is_written_out(spark, installation, tmp_path):
+    arguments = ("show", "detect_anomalies", f"--output={tmp_path}/days")
+    command(installation, *arguments, locations=["report"])
+    assert spark.read.parquet(f"{tmp_path}/days").count() == 730
+
+
 def test_the_summary_alone_equals_the_published_one(spark, installation):
     orders = Warehouse(spark, str(installation / "warehouse")).orders.read()
     alone = executive_summary(orders, ForecasterStore(spark, str(installation / "model")))
@@ -173,24 +228,31 @@ def test_a_generated_shop_is_loaded_and_then_kept_current(spark, tmp_path, wareh
     run = partial(command, tmp_path)
     run("generate", "--orders=50", "--customers=5", "--products=3", locations=["raw"])
     run("load", locations=["raw", "warehouse"])
-    export_of(raw_order(1, 1, status="Lost"), raw_order(2, 51)).write.parquet(f"{tmp_path}/export")
-    export_of(raw_order(3, 51), raw_order(4, 52)).write.parquet(f"{tmp_path}/inbox")
+    local_order = partial(raw_order, order_date="01.01.2025")
+    export = export_of(local_order(1, 1, status="Lost"), local_order(2, 51))
+    export.write.parquet(f"{tmp_path}/export")
+    export_of(local_order(3, 51), local_order(4, 52)).write.parquet(f"{tmp_path}/inbox")
+    date_format = "--date-format=dd.MM.yyyy"
 
     def orders_and_lost_ones():
         orders = warehouse.orders.read()
         return orders.count(), orders.where("status = 'Lost'").count()
 
-    run("refresh", locations=["warehouse", "export", "kpis"])
-    run("append", locations=["warehouse", "export"])
+    def assert_that_a_refresh_catches_up():
+        run("refresh", locations=["warehouse", "kpis"])
+        refreshed = Snapshots(spark, f"{tmp_path}/kpis").read("monthly_kpis")
+        assert rows_of(refreshed) == rows_of(monthly_kpis(warehouse.orders.read()))
+
+    run("refresh", locations=["warehouse", "kpis"])
+    run("append", date_format, locations=["warehouse", "export"])
     assert orders_and_lost_ones() == (51, 0)
-    run("refresh", locations=["warehouse", "export", "kpis"])
-    refreshed = Snapshots(spark, f"{tmp_path}/kpis").read("monthly_kpis")
-    assert rows_of(refreshed) == rows_of(monthly_kpis(warehouse.orders.read()))
-    run("upsert", locations=["warehouse", "export"])
+    assert_that_a_refresh_catches_up()
+    run("upsert", date_format, locations=["warehouse", "export"])
     assert orders_and_lost_ones() == (51, 1)
-    run("stream", "clean-orders", locations=["inbox", "state", "warehouse"])
+    assert_that_a_refresh_catches_up()
+    run("stream", "clean-orders", date_format, locations=["inbox", "state", "warehouse"])
     assert orders_and_lost_ones() == (52, 1)
-    run("compact", "2025-01", locations=["warehouse"])
+    run("compact", locations=["warehouse"])
     assert orders_and_lost_ones() == (52, 1)
     assert len(list(tmp_path.glob("warehouse/orders/order_month=2025-01-01/*.parquet"))) == 1
 
