@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import InputError
 from tallyhouse.sources.files import locate
 
+_intermediate_tables: ContextVar[ExitStack | None] = ContextVar("intermediate_tables", default=None)
+
 
 def application_folder(spark: SparkSession) -> str:
     """This application's folder in the shared storage that ``spark.checkpoint.dir`` names.
@@ -35,13 +39,31 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and read that from here on."""
+    if (intermediate := _intermediate_tables.get()) is not None:
+        return intermediate.enter_context(temporary_table(rows, label))
     return _written(rows, scratch_folder(rows.sparkSession, label))
 
 
+def leaves_only_its_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator materialize its result, and remove the tables it materialized on the way."""
+
+    @wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with ExitStack() as intermediate:
+            outer = _intermediate_tables.set(intermediate)
+            try:
+                result = operator(*args, **kwargs)
+            finally:
+                _intermediate_tables.reset(outer)
+            return materialize(result, operator.__name__)
+
+    return run
+
+
 @contextmanager
-def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+def temporary_table(rows: DataFrame, label: str = "temporary") -> Iterator[DataFrame]:
     """Like ``materialize``, for a job's own use: the folder made here is gone after the block."""
-    own_folder = scratch_folder(rows.sparkSession, "temporary")
+    own_folder = scratch_folder(rows.sparkSession, label)
     table = _written(rows, own_folder)
     try:
         yield table

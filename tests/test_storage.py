@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
 from tallyhouse.plans.loads import TOP_PRODUCTS_OF_STATUS
-from tallyhouse.scratch import application_folder, temporary_table
+from tallyhouse.scratch import (
+    application_folder,
+    leaves_only_its_result,
+    materialize,
+    temporary_table,
+)
 from tallyhouse.sources.files import exists
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.tables import read_shop
@@ -118,6 +123,19 @@ def test_a_temporary_table_is_gone_after_its_block(spark):
     assert files and not any(exists(spark, file) for file in files)
 
 
+def test_an_operator_can_remove_its_intermediate_tables_but_not_its_input(spark):
+    steps = []
+
+    @leaves_only_its_result
+    def doubled(rows):
+        steps.append(materialize(rows.selectExpr("id * 2 AS id"), "step"))
+        return steps[-1]
+
+    given = materialize(spark.range(3), "given")
+    assert sorted(column_of(doubled(given), "id")) == [0, 2, 4] and given.count() == 3
+    assert not any(exists(spark, file) for file in steps[0].inputFiles())
+
+
 def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
     configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
     assert application_folder(configured) == "hdfs:///shared/tallyhouse/app-1"
