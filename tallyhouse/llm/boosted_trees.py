@@ -105,7 +105,8 @@ def _best_splits(
 
     pull, weight, count = map(up_to_each_bin, (residuals, curvatures, None))
     all_pull, all_weight, all_count = pull[..., -1:], weight[..., -1:], count[..., -1:]
-    gains = fit(pull, weight) + fit(all_pull - pull, all_weight - weight) - fit(all_pull, all_weight)
+    gains = fit(pull, weight) + fit(all_pull - pull, all_weight - weight)
+    gains -= fit(all_pull, all_weight)
     gains[np.minimum(count, all_count - count) < settings.min_leaf_rows] = 0.0
 
     feature = gains.max(axis=2).argmax(axis=1)

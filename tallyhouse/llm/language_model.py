@@ -30,7 +30,7 @@ from tallyhouse.llm.hidden_markov import (
 )
 from tallyhouse.llm.tables import texts_of
 from tallyhouse.operators.joins import lookup
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import leaves_only_its_result, materialize
 
 # The symbols are these two, then the frequent words. No word is empty, so "" can stand for the end.
 _END, _RARE, _FIRST_WORD = 0, 1, 2
@@ -81,6 +81,7 @@ class _Lexicon(NamedTuple):
         return masses
 
 
+@leaves_only_its_result
 def score_texts(
     documents: DataFrame, is_training: Column, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
@@ -142,21 +143,28 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _lexicon(counts: DataFrame, settings: ModelSettings) -> _Lexicon:
     """Words seen only once stay rare, so the states learn how likely a new word is."""
-    tokens, distinct, ends = counts.agg(
-        F.zeroifnull(F.sum("count")),
-        F.count("*"),
-        F.zeroifnull(F.sum(F.when(F.col("word") == _END_WORD, F.col("count")))),
-    ).first()
-    frequent = (
-        counts.where(F.octet_length("word").between(1, _MAX_FREQUENT_WORD_BYTES))
-        .where(F.col("count") > 1)
-        .orderBy(F.desc("count"), "word")
-        .limit(settings.symbols - _FIRST_WORD)
-        .toArrow()
+    count, wanted = F.col("count"), settings.symbols - _FIRST_WORD
+    is_eligible = F.octet_length("word").between(1, _MAX_FREQUENT_WORD_BYTES) & (count > 1)
+    magnitude = F.when(is_eligible, F.floor(F.log2(count))).otherwise(0)
+    classes = (
+        counts.groupBy(magnitude.alias("magnitude"))
+        .agg(
+            F.count("*").alias("words"),
+            F.sum(count).alias("tokens"),
+            F.sum(F.when(F.col("word") == _END_WORD, count).otherwise(0)).alias("ends"),
+        )
+        .collect()
     )
-    symbol_counts = np.concatenate([[ends, 0], frequent["count"].to_numpy()])
-    words = frequent["word"].combine_chunks()
-    return _Lexicon(words, symbol_counts, tokens, distinct, settings.smoothing)
+    # Only the highest magnitudes that hold enough words are ranked, not the whole vocabulary.
+    lowest, words_so_far = 1, 0
+    for row in sorted(classes, reverse=True):
+        if words_so_far < wanted:
+            lowest, words_so_far = max(row.magnitude, 1), words_so_far + row.words
+    frequent = counts.where(magnitude >= lowest).orderBy(count.desc(), "word").limit(wanted)
+    words, word_counts = frequent.toArrow().columns
+    distinct, tokens, ends = (sum(row[n] for row in classes) for n in ("words", "tokens", "ends"))
+    symbol_counts = np.concatenate([[ends, 0], word_counts.to_numpy()])
+    return _Lexicon(words.combine_chunks(), symbol_counts, tokens, distinct, settings.smoothing)
 
 
 def _encode(batches: Iterable[pa.RecordBatch], lexicon: _Lexicon) -> Iterator[pa.RecordBatch]:
@@ -174,7 +182,8 @@ def _encode(batches: Iterable[pa.RecordBatch], lexicon: _Lexicon) -> Iterator[pa
         packed = arrays.binary_array(
             np.insert(symbols, words.per_row.cumsum(), _END), arrays.offsets_of(words.per_row + 1)
         )
-        yield batch.drop_columns("text").append_column("symbols", packed).append_column("rare", rare)
+        others = batch.drop_columns("text")
+        yield others.append_column("symbols", packed).append_column("rare", rare)
 
 
 def _sequences(
@@ -272,14 +281,14 @@ def _score(
     log_unseen = math.log10(lexicon.smoothing / lexicon.masses[_RARE])
     for batch, symbols, lengths in _sequences(batches, lexicon.symbol_type):
         starts = arrays.offsets_of(lengths)[:-1]
-        rare_tokens = np.add.reduceat(symbols == _RARE, starts, dtype=np.int64)
+        within_rare = log_unseen * np.add.reduceat(symbols == _RARE, starts, dtype=np.int64)
         yield pa.record_batch(
             {name: batch[name] for name in ("doc_id", "trained_on", "row")}
             | {
                 "n_tokens": lengths,
                 "known": np.add.reduceat((lexicon.counts > 0)[symbols], starts, dtype=np.int64),
                 "log_mass": np.add.reduceat(log_masses[symbols], starts),
-                "log_symbols": log10_likelihoods(model, symbols, lengths) + rare_tokens * log_unseen,
+                "log_symbols": log10_likelihoods(model, symbols, lengths) + within_rare,
             }
         )
 
@@ -288,4 +297,6 @@ def _rare_word_scores(encoded: DataFrame, counts: DataFrame, smoothing: float) -
     """Per row, its rare tokens that training saw, and how much likelier that makes the text."""
     seen = lookup(encoded.select("row", F.inline("rare")), counts, "word", "row", "inner")
     gain = F.col("times") * F.log10(F.col("count") / smoothing + 1)
-    return seen.groupBy("row").agg(F.sum("times").alias("rare_known"), F.sum(gain).alias("rare_gain"))
+    return seen.groupBy("row").agg(
+        F.sum("times").alias("rare_known"), F.sum(gain).alias("rare_gain")
+    )

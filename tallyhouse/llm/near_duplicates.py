@@ -26,7 +26,7 @@ from tallyhouse.llm.group_tiles import deal_tiles, map_tiles
 from tallyhouse.llm.minhash import Likeness
 from tallyhouse.llm.tables import join_marks, texts_of
 from tallyhouse.operators.joins import lookup
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import leaves_only_its_result, materialize
 
 BLOCK_DOCUMENTS = 512
 
@@ -34,6 +34,7 @@ BLOCK_DOCUMENTS = 512
 _SHINGLES_PER_LOAD = 2000
 
 
+@leaves_only_its_result
 def near_duplicate_groups(
     documents: DataFrame, likeness: Likeness = Likeness(), block_documents: int = BLOCK_DOCUMENTS
 ) -> DataFrame:
@@ -89,7 +90,7 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     dropped = near_duplicate_groups(documents, likeness).where(~F.col("kept")).select("doc_id")
     identified = documents.where(F.col("doc_id").isNotNull())
     packed = identified.select("doc_id", F.struct("*").alias("document"))
-    return join_marks(packed, materialize(dropped, "dropped"), "doc_id", "anti").select("document.*")
+    return join_marks(packed, dropped, "doc_id", "anti").select("document.*")
 
 
 def _summarize(batches: Iterable[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:

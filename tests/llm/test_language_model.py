@@ -25,7 +25,8 @@ SMALL = ModelSettings(states=3, iterations=1)
 def random_model(states=3, symbols=4):
     draw = np.random.default_rng(0)
     shapes = (states, (states, states), (symbols, states))
-    return reestimate(Parameters(*(draw.uniform(0, 50, shape) for shape in shapes)), np.ones(symbols))
+    counts = Parameters(*(draw.uniform(0, 50, shape) for shape in shapes))
+    return reestimate(counts, np.ones(symbols))
 
 
 def counts_of(model, sequences):
@@ -87,7 +88,8 @@ def test_training_finds_that_two_kinds_of_symbols_take_turns():
 
 
 def test_counts_and_base_scores_by_hand_with_odd_rows():
-    rows = [(1, "A a\tb"), (1, "A a\tb"), (2, None), (3, "c"), (11, "a c Z É"), (12, " "), (None, "a")]
+    rows = [(1, "A a\tb"), (1, "A a\tb"), (2, None), (3, "c")]
+    rows += [(11, "a c Z É"), (12, " "), (None, "a")]
     is_training = F.when(F.col("doc_id") < 10, True)
     scored = score_texts(with_clashing_columns(documents_of(rows)), is_training, SMALL)
 

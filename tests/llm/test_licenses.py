@@ -18,7 +18,8 @@ def test_the_filters_lose_no_block_that_meets_the_threshold(threshold):
     draw = random.Random(threshold)
     words = [f"w{n}" for n in range(40)]
     weights = [1 / (n + 2) for n in range(40)]
-    wordings = [draw.choices(words, weights, k=draw.randint(1, 10)) for _ in range(11)] + [words[:10]]
+    wordings = [draw.choices(words, weights, k=draw.randint(1, 10)) for _ in range(11)]
+    wordings.append(words[:10])
     texts = [draw.choices(words, weights, k=draw.randint(0, 60)) for _ in range(60)]
 
     expected = []
@@ -26,7 +27,8 @@ def test_the_filters_lose_no_block_that_meets_the_threshold(threshold):
         for start in range(0, len(text), 10):
             for number, wording in enumerate(wordings):
                 containment = len(set(wording) & set(text[start : start + 20])) / len(set(wording))
-                places = [p for p in range(start, start + 10) if text[p:][: len(wording)] == wording]
+                starts = range(start, start + 10)
+                places = [p for p in starts if text[p:][: len(wording)] == wording]
                 if containment >= threshold:
                     expected.append((doc_id, start, number, "x", containment, places))
 

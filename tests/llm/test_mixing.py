@@ -117,5 +117,6 @@ def test_an_empty_table_and_bad_weights():
 def test_the_sample_corpus_is_mixed_to_one_and_a_half_times_its_size(spark, corpus_folder):
     plan = queries.source_mix(spark, corpus_folder)
     totals = totals_of(plan).values()
-    assert sum(target for target, _ in totals) == pytest.approx(1.5 * plan.groupBy().sum("size").first()[0])
+    words = sum(size for (size,) in rows_of(plan, "size"))
+    assert sum(target for target, _ in totals) == pytest.approx(1.5 * words)
     assert all(taken == pytest.approx(target, rel=0.005) for target, taken in totals)

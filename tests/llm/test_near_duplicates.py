@@ -31,7 +31,9 @@ def edited(words, edits, draw):
 @pytest.mark.parametrize("shared", [80, 90, 98])
 def test_sketches_estimate_high_similarities_and_lose_no_pair_at_the_threshold(shared):
     likeness = Likeness(shingle_words=1)
-    texts = [" ".join(f"{n}-{w}" for w in range(size)) for size in (100, shared) for n in range(500)]
+    texts = [
+        " ".join(f"{n}-{w}" for w in range(size)) for size in (100, shared) for n in range(500)
+    ]
     samples = minhash.minhash_samples(minhash.shingle_sets(pa.array(texts), 1), likeness)
     distances = minhash.sketch_distances(*np.split(minhash.odd_sketches(samples, likeness), 2))
     errors = likeness.estimate(distances) - shared / 100
@@ -43,10 +45,12 @@ def test_sketches_estimate_high_similarities_and_lose_no_pair_at_the_threshold(s
 def test_components_of_a_chain_a_star_and_random_links_over_many_tasks():
     draw = random.Random(0)
     chain = draw.sample(range(200), 200)
-    links = [*zip(chain, chain[1:]), *((700, n) for n in range(400, 700)), (5, 5), (-1, -2), (-2, -1)]
+    links = [*zip(chain, chain[1:]), *((700, n) for n in range(400, 700))]
+    links += [(5, 5), (-1, -2), (-2, -1)]
     links += [(draw.randrange(1000, 1300), draw.randrange(1000, 1300)) for _ in range(200)]
     roots = components_of({node for link in links for node in link}, links)
-    found = connected_components(table("a bigint, b bigint", [*links, (None, 1)]), links_per_task=150)
+    listed = table("a bigint, b bigint", [*links, (None, 1)])
+    found = connected_components(listed, links_per_task=150)
     assert_same_rows(rows_of(found), [pair for pair in roots.items() if pair[0] != pair[1]])
 
 
@@ -88,7 +92,8 @@ def test_odd_texts_and_pairs_exactly_at_the_threshold():
         *enumerate(map(" ".join, [long, long[:190_000], long[:100_000] + prose(6, 100_000)]), 20),
         *[(30, "said twice"), (30, "said twice"), (-31, "said twice")],
     ]
-    found = rows_of(near_duplicate_groups(with_clashing_columns(documents_of([*rows, (None, "É")]))))
+    documents = with_clashing_columns(documents_of([*rows, (None, "É")]))
+    found = rows_of(near_duplicate_groups(documents))
     assert_same_rows(found, groups_by_all_pairs(rows, 5))
     assert {row[0]: row[2] for row in found if not row[3]} == {5: 4, 11: 10, 21: 20, 30: -31}
 

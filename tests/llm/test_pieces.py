@@ -16,6 +16,8 @@ from tallyhouse.llm.pieces import DEFAULT_MODEL_FILE, decode_pieces, encode_piec
 from tests.llm.support import documents_of, stored_rows, with_clashing_columns
 from tests.support import assert_same_rows, plan_of, rows_of, table
 
+ANY_TEXT = st.text(st.sampled_from("the ▁\n") | st.characters(codec="utf-8"))
+
 AWKWARD_TEXTS = [
     "",
     " ",
@@ -81,7 +83,7 @@ def test_merging_singly_and_together_agree(model, monkeypatch):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text(st.sampled_from("the ▁\n") | st.characters(codec="utf-8"))), st.floats(0, 1))
+@given(st.lists(ANY_TEXT), st.floats(0, 1))
 def test_every_text_decodes_without_loss(model, library, texts, dropout):
     pieces = encoded(model, texts, dropout)
     decoded = model.decode(pa.array(pieces, pa.list_(pa.int32())))
@@ -97,7 +99,8 @@ def test_dropout_varies_by_occurrence_and_not_by_neighbouring_rows(model):
 
 
 def test_odd_rows_survive_the_round_trip_without_a_shuffle(model):
-    rows = [*enumerate(AWKWARD_TEXTS), (7, None), (7, None), (None, "no id"), (8, "long ▁ " * 400_000)]
+    rows = [*enumerate(AWKWARD_TEXTS), (7, None), (7, None), (None, "no id")]
+    rows.append((8, "long ▁ " * 400_000))
     pieces = encode_pieces(with_clashing_columns(documents_of(rows)), model)
     decoded = decode_pieces(pieces, model)
     assert_same_rows(rows_of(decoded, "doc_id", "text"), [(n, text or "") for n, text in rows])

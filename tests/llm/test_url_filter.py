@@ -59,7 +59,8 @@ def test_ties_and_incomplete_rules():
     judged = judge_urls(pages_of(enumerate(urls)), table(RULE_SCHEMA, rules), default="block")
     assert_same_rows(
         rows_of(judged, "page_id", "rule", "verdict"),
-        [(0, "a.org/x", "allow"), (1, "b.org/", "block"), (2, "c.org", "allow"), (3, None, "block")],
+        [(0, "a.org/x", "allow"), (1, "b.org/", "block")]
+        + [(2, "c.org", "allow"), (3, None, "block")],
     )
 
 
