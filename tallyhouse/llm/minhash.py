@@ -72,7 +72,7 @@ class Likeness:
     @property
     def ratio(self) -> Fraction:
         """The threshold as it was written, so that a pair exactly on it isn't lost to rounding."""
-        return Fraction(str(self.threshold))
+        return Fraction(self.threshold).limit_denominator()
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:

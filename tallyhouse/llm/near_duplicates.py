@@ -7,6 +7,7 @@ No step lists the pairs of a bucket, so a group of copies may be of any size.
    That joins up most of every group with one comparison for each text.
 3. Buckets that still hold several components are settled in full: every text outside the
    bucket's largest component is screened against all others, and the survivors are confirmed.
+   Crowded buckets first lose the texts that provably have no near copy in them.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays, minhash
 from tallyhouse.llm.components import connected_components
+from tallyhouse.llm.crowded_buckets import thin_crowded_buckets
 from tallyhouse.llm.group_tiles import deal_tiles, map_tiles
 from tallyhouse.llm.minhash import Likeness
 from tallyhouse.llm.tables import join_marks, texts_of
@@ -64,12 +66,7 @@ def near_duplicate_groups(
     confirm = partial(_confirmed_links, candidates, likeness, block_documents)
 
     stars = connected_components(confirm(_around_anchors(anchors)))
-    unsettled = _unsettled_buckets(shared, stars).join(candidates.drop("text"), "doc_id")
-    survivors = map_tiles(
-        deal_tiles(materialize(unsettled, "unsettled"), block_documents),
-        partial(_screen_tiles, likeness=likeness),
-        "group bigint, doc_id bigint, component bigint, seeks boolean",
-    )
+    survivors = _screened(candidates, likeness, block_documents, _unsettled_buckets(shared, stars))
     links = copies.drop("digest").union(stars).union(confirm(survivors))
     roots = connected_components(links).withColumnRenamed("node", "doc_id")
 
@@ -138,7 +135,7 @@ def _candidates(texts: DataFrame, distinct: DataFrame, anchors: DataFrame) -> Da
     load = (1 + F.col("n_shingles") / _SHINGLES_PER_LOAD).alias("load")
     summaries = distinct.select("doc_id", "n_shingles", "sketch", load)
     anchored = materialize(join_marks(summaries, anchors, "doc_id", "inner").distinct(), "anchored")
-    return materialize(join_marks(texts, anchored, "doc_id", "inner"), "candidates")
+    return materialize(join_marks(texts, anchored, "doc_id", "inner").distinct(), "candidates")
 
 
 def _around_anchors(anchors: DataFrame) -> DataFrame:
@@ -171,6 +168,20 @@ def _unsettled_buckets(shared: DataFrame, stars: DataFrame) -> DataFrame:
     return unsettled.withColumn("seeks", F.col("component") != F.col("largest")).drop("largest")
 
 
+def _screened(
+    candidates: DataFrame, likeness: Likeness, block_documents: int, members: DataFrame
+) -> DataFrame:
+    """New groups of just the members that the sketches leave a partner."""
+    sketched = materialize(members.join(candidates.drop("text"), "doc_id"), "sketched")
+    texts = candidates.select("doc_id", "text")
+    thinned = thin_crowded_buckets(sketched, texts, likeness, block_documents)
+    return map_tiles(
+        deal_tiles(thinned, block_documents),
+        partial(_screen_tiles, likeness=likeness),
+        "group bigint, doc_id bigint, component bigint, seeks boolean",
+    )
+
+
 def _confirmed_links(
     candidates: DataFrame, likeness: Likeness, block_documents: int, members: DataFrame
 ) -> DataFrame:

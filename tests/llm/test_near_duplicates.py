@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.llm import minhash, queries, tables
 from tallyhouse.llm.components import connected_components
+from tallyhouse.llm.crowded_buckets import thin_crowded_buckets
 from tallyhouse.llm.group_tiles import deal_tiles
 from tallyhouse.llm.minhash import Likeness
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -65,6 +66,21 @@ def test_tiles_are_small_and_every_seeker_meets_every_member_once():
     assert max(map(len, tiles.values())) < 70
 
 
+def test_a_shared_passage_leaves_in_a_crowded_bucket_only_texts_that_could_be_linked():
+    passage = [f"p{n}" for n in range(40)]
+    own_words = {0: 10, 1: 11} | {n: 30 for n in range(2, 50)}
+    texts = {n: passage + [f"{n}-{w}" for w in range(count)] for n, count in own_words.items()}
+    texts |= {50: texts[2], 51: texts[3]}
+    rows = [(0, n, 3 if n == 51 else n, True) for n in texts] + [(1, 9, 9, True)]
+    thinned = thin_crowded_buckets(
+        table("group bigint, doc_id bigint, component bigint, seeks boolean", rows),
+        table("doc_id bigint, text string", [(n, " ".join(text)) for n, text in texts.items()]),
+        Likeness(shingle_words=1),
+        max_seekers=10,
+    )
+    assert sorted(rows_of(thinned, "group", "doc_id")) == [(0, 0), (0, 2), (0, 50), (1, 9)]
+
+
 def test_crowded_buckets_chains_and_near_misses_equal_comparing_all_pairs(monkeypatch):
     draw = random.Random(3)
     base, passage, drifting = prose(1, 120), prose(2, 80), [prose(3, 100)]
