@@ -17,6 +17,7 @@ from tallyhouse.llm.arrays import offsets_of, ranges, runs_up_to
 
 SEGMENT_LENGTH = 1024
 _SYMBOLS_AT_ONCE = 1 << 19
+_SYMBOLS_IN_CACHE = 1 << 12
 _STEPS_BETWEEN_SCALINGS = 8
 
 
@@ -31,11 +32,11 @@ class Parameters(NamedTuple):
 def log10_likelihoods(model: Parameters, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The log probability of each of some consecutive sequences, summed over all state paths."""
     segments = _segments(model, symbols, lengths)
-    totals = np.zeros(len(lengths))
+    totals, beliefs = np.zeros(len(lengths)), _room_for_a_group(model, symbols)
     for group in _groups(symbols, segments.starts, segments.lengths):
-        _, scales = _forward(model, group, segments.entering[group.members])
-        owners = segments.sequences[group.members][ranges(0, group.active)]
-        totals += np.bincount(owners, np.log10(scales), len(lengths))
+        logs = np.zeros(len(group.members))
+        _forward(model, group, segments.entering[group.members], beliefs, logs)
+        totals += np.bincount(segments.sequences[group.members], logs, len(lengths))
     return totals
 
 
@@ -44,33 +45,33 @@ def add_expected_counts(
 ) -> None:
     """Add the sequences' expected starts, transitions and emissions: Baum-Welch's first half."""
     start, transition, emission = counts
-    segments = _segments(model, symbols, lengths)
+    segments, backwards = _segments(model, symbols, lengths), model.transition.T.copy()
+    beliefs, emitted = _room_for_a_group(model, symbols), np.zeros(emission.shape[::-1])
     for group in _groups(symbols, segments.starts, segments.lengths):
         members = group.members
-        forward, scales = _forward(model, group, segments.entering[members])
-        last_places = offsets_of(group.active)[segments.lengths[members] - 1] + np.arange(len(members))
-        # What follows each segment, scaled so that the posteriors of its last symbol add up to 1.
-        following = segments.following[members]
-        leaving = following @ model.transition.T
-        total = (forward[last_places] * leaving).sum(axis=1, keepdims=True)
+        _forward(model, group, segments.entering[members], beliefs)
+
+        # Going back, each belief given the symbols so far becomes the one given all symbols.
         continued = segments.is_continued[members]
-        flow = forward[last_places][continued].T @ (following / total)[continued]
-
-        backward = leaving / total
-        evidence = model.emission[group.symbols]
-        evidence /= scales[:, None]
-        ahead = evidence[:0]
-        for first, stop in reversed(group.steps):
-            flow += forward[first : first + len(ahead)].T @ ahead
-            np.matmul(ahead, model.transition.T, out=backward[: len(ahead)])
-            ahead = evidence[first:stop] * backward[: stop - first]
-            forward[first:stop] *= backward[: stop - first]
-
-        posteriors = forward
-        start += posteriors[: len(members)][segments.is_first[members]].sum(axis=0)
+        last = beliefs[group.last_rows[continued]]
+        following = segments.following[members[continued]]
+        following /= (last * (following @ backwards)).sum(axis=1, keepdims=True)
+        flow = last.T @ following
+        beliefs[group.last_rows[continued]] *= following @ backwards
+        for next_rows, rows in pairwise(reversed(group.steps)):
+            after = beliefs[next_rows]
+            here = beliefs[rows.start : rows.start + len(after)]
+            surprise = after / (here @ model.transition)
+            flow += here.T @ surprise
+            here *= surprise @ backwards
+
+        start += beliefs[: len(members)][segments.is_first[members]].sum(axis=0)
         transition += flow * model.transition
-        for state, weights in enumerate(posteriors.T):
-            emission[:, state] += np.bincount(group.symbols, weights, len(emission))
+        for first in range(0, len(group.symbols), _SYMBOLS_IN_CACHE):
+            seen = group.symbols[first : first + _SYMBOLS_IN_CACHE]
+            for sums, weights in zip(emitted, beliefs[first : first + len(seen)].T):
+                np.add.at(sums, seen, weights)
+    emission += emitted.T
 
 
 def reestimate(counts: Parameters, emission_prior: np.ndarray) -> Parameters:
@@ -100,12 +101,12 @@ class _Segments(NamedTuple):
 
 
 class _Group(NamedTuple):
-    """Segments, longest first, with their symbols ordered by step. ``active`` run at each step."""
+    """Segments, longest first, with their symbols ordered by step, and the rows of each step."""
 
     members: np.ndarray
     symbols: np.ndarray
-    active: np.ndarray
-    steps: list[tuple[int, int]]
+    steps: list[slice]
+    last_rows: np.ndarray
 
 
 def _segments(model: Parameters, symbols: np.ndarray, lengths: np.ndarray) -> _Segments:
@@ -139,32 +140,49 @@ def _groups(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ite
         steps = np.arange(lengths[members[0]])
         active = np.searchsorted(-lengths[members], -steps)
         places = starts[members][ranges(0, active)] + np.repeat(steps, active)
-        bounds = list(pairwise(offsets_of(active).tolist()))
-        yield _Group(members, symbols[places].astype(np.intp), active, bounds)
+        offsets = offsets_of(active)
+        yield _Group(
+            members,
+            symbols.take(places).astype(np.intp),
+            [slice(*bounds) for bounds in pairwise(offsets.tolist())],
+            offsets[lengths[members] - 1] + np.arange(len(members)),
+        )
 
 
 def _products(model: Parameters, group: _Group) -> np.ndarray:
     """For each segment, a multiple of the product of diag(emission) @ transition over its steps."""
-    states = len(model.start)
-    products = np.tile(np.eye(states), (len(group.members), 1, 1))
-    for step, (first, stop) in enumerate(group.steps):
-        running = products[: stop - first]
-        emitted = running * model.emission[group.symbols[first:stop], None]
-        np.matmul(emitted.reshape(-1, states), model.transition, out=running.reshape(-1, states))
+    # By first state, segment and last state, which keeps the arithmetic on long contiguous runs.
+    products = np.repeat(np.eye(len(model.start))[:, None], len(group.members), axis=1)
+    for step, rows in enumerate(group.steps):
+        emissions = model.emission.take(group.symbols[rows], axis=0)
+        running = products[:, : len(emissions)]
         if step % _STEPS_BETWEEN_SCALINGS == 0:
-            running /= running.sum(axis=(1, 2), keepdims=True)
-    return products
+            emissions /= running.sum(axis=0).sum(axis=1, keepdims=True)
+        np.matmul(running * emissions, model.transition, out=running)
+    return products.swapaxes(0, 1)
+
+
+def _room_for_a_group(model: Parameters, symbols: np.ndarray) -> np.ndarray:
+    """Reused by all groups, since getting fresh memory would cost more than the arithmetic."""
+    return np.empty((min(len(symbols), _SYMBOLS_AT_ONCE + SEGMENT_LENGTH), len(model.start)))
 
 
 def _forward(
-    model: Parameters, group: _Group, entering: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """At each symbol, the state distribution given all up to it, and that symbol's probability."""
-    forward, scales = model.emission[group.symbols], np.empty(len(group.symbols))
-    predicted, ones = entering, np.ones(len(model.start))
-    for first, stop in group.steps:
-        current = forward[first:stop]
-        current *= predicted[: stop - first]
-        current /= np.matmul(current, ones, out=scales[first:stop])[:, None]
-        predicted = current @ model.transition
-    return forward, scales
+    model: Parameters,
+    group: _Group,
+    entering: np.ndarray,
+    beliefs: np.ndarray,
+    logs: np.ndarray | None = None,
+) -> None:
+    """Fill ``beliefs`` with the state distribution at each symbol, given all up to it.
+
+    Each step's scale is its symbol's probability; their logarithms are added to ``logs``.
+    """
+    predicted, ones = entering, np.ones_like(model.transition)
+    for rows in group.steps:
+        joint = model.emission.take(group.symbols[rows], axis=0)
+        joint *= predicted[: len(joint)]
+        scales = joint @ ones
+        predicted = np.divide(joint, scales, out=beliefs[rows]) @ model.transition
+        if logs is not None:
+            logs[: len(scales)] += np.log10(scales[:, 0])

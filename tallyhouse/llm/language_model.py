@@ -3,8 +3,8 @@
 The vocabulary is every word of the training texts, and stays a table. The states emit the frequent
 words and the end of a text directly. All other words, unseen ones included, come from one further
 symbol, within which a word has a probability in proportion to its smoothed count. That factor is
-the same in every state, so the recursions need only a model of fixed size, and the rare words are
-scored by a join.
+the same in every state, so the recursions need only a model of fixed size. Tasks get the counts of
+a bounded list of words, and all rarer words are scored by a join.
 """
 
 from __future__ import annotations
@@ -40,24 +40,30 @@ _END_WORD = ""
 _MAX_FREQUENT_WORD_BYTES = 64
 
 _COUNTS_PER_ROW = 1 << 10
-_SYMBOL_BYTES = 1 << 22
+_SYMBOL_BYTES = 1 << 23
+
+# Looking words up hashes the whole list anew, so it is done for this much text at once.
+_TEXT_BYTES = 1 << 24
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """``symbols`` is how many the states emit directly; ``smoothing`` is added to every count."""
+    """``symbols`` is how many the states emit directly; ``smoothing`` is added to every count.
+
+    ``listed_words`` is how many counts are sent to the tasks to save joining; it changes no score.
+    """
 
     states: int = 8
     iterations: int = 4
     symbols: int = 1 << 16
+    listed_words: int = 1 << 19
     smoothing: float = 0.1
     seed: int = 0
 
 
 class _Lexicon(NamedTuple):
-    """The frequent words, each symbol's count, and the training tokens in all and distinct."""
+    """Each symbol's count, and the number of training tokens in all and distinct."""
 
-    words: pa.Array
     counts: np.ndarray
     tokens: int
     distinct: int
@@ -99,10 +105,10 @@ def score_texts(
     """
     texts = texts_of(documents, is_training.eqNullSafe(True).alias("trained_on"))
     counts = _word_counts(texts.where("trained_on"))
-    lexicon = _lexicon(counts, settings)
+    lexicon, listed = _lexicon(counts, settings)
     encoded = texts.mapInArrow(
-        partial(_encode, lexicon=lexicon),
-        "doc_id bigint, trained_on boolean, symbols binary, "
+        partial(_encode, lexicon=lexicon, listed=listed),
+        "doc_id bigint, trained_on boolean, known bigint, gain double, symbols binary, "
         "rare array<struct<word: string, times: bigint>>",
     )
     encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()), "symbols")
@@ -110,11 +116,11 @@ def score_texts(
 
     scored = encoded.drop("rare").mapInArrow(
         partial(_score, model=model, lexicon=lexicon),
-        "doc_id bigint, trained_on boolean, row bigint, n_tokens bigint, known bigint, "
-        "log_mass double, log_symbols double",
+        "doc_id bigint, trained_on boolean, row bigint, known bigint, gain double, "
+        "n_tokens bigint, log_mass double, log_symbols double",
     )
     rare = _rare_word_scores(encoded, counts, settings.smoothing)
-    gain = F.zeroifnull("rare_gain")
+    gain = F.col("gain") + F.zeroifnull("rare_gain")
     return scored.join(rare, "row", "left").select(
         "doc_id",
         "trained_on",
@@ -141,9 +147,12 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": pa.concat_arrays([words.vocabulary, end]), "count": counts})
 
 
-def _lexicon(counts: DataFrame, settings: ModelSettings) -> _Lexicon:
-    """Words seen only once stay rare, so the states learn how likely a new word is."""
-    count, wanted = F.col("count"), settings.symbols - _FIRST_WORD
+def _lexicon(counts: DataFrame, settings: ModelSettings) -> tuple[_Lexicon, pa.Table]:
+    """The symbols, and the most frequent words with their counts, of which the first are symbols.
+
+    Words seen only once are never symbols, so the states learn how likely a new word is.
+    """
+    count, wanted = F.col("count"), max(settings.symbols, settings.listed_words)
     is_eligible = F.octet_length("word").between(1, _MAX_FREQUENT_WORD_BYTES) & (count > 1)
     magnitude = F.when(is_eligible, F.floor(F.log2(count))).otherwise(0)
     classes = (
@@ -161,29 +170,51 @@ def _lexicon(counts: DataFrame, settings: ModelSettings) -> _Lexicon:
         if words_so_far < wanted:
             lowest, words_so_far = max(row.magnitude, 1), words_so_far + row.words
     frequent = counts.where(magnitude >= lowest).orderBy(count.desc(), "word").limit(wanted)
-    words, word_counts = frequent.toArrow().columns
+    listed = frequent.toArrow().combine_chunks()
     distinct, tokens, ends = (sum(row[n] for row in classes) for n in ("words", "tokens", "ends"))
-    symbol_counts = np.concatenate([[ends, 0], word_counts.to_numpy()])
-    return _Lexicon(words.combine_chunks(), symbol_counts, tokens, distinct, settings.smoothing)
+    symbol_counts = np.concatenate([[ends, 0], listed["count"].to_numpy()])[: settings.symbols]
+    return _Lexicon(symbol_counts, tokens, distinct, settings.smoothing), listed
 
 
-def _encode(batches: Iterable[pa.RecordBatch], lexicon: _Lexicon) -> Iterator[pa.RecordBatch]:
-    """Each text as packed symbols, and its rare words with how often it has them."""
-    for batch in arrays.slices(batches):
-        words = arrays.words_of(batch["text"])
-        places = pc.index_in(words.vocabulary, lexicon.words).fill_null(_RARE - _FIRST_WORD)
-        symbols = (places.to_numpy() + _FIRST_WORD).astype(lexicon.symbol_type)[words.codes]
-        is_rare = symbols == _RARE
-        rows, codes, times = arrays.count_per_row(words.rows[is_rare], words.codes[is_rare])
-        rare = pa.ListArray.from_arrays(
-            arrays.offsets_of(np.bincount(rows, minlength=len(batch))),
-            pa.StructArray.from_arrays([words.vocabulary.take(codes), times], ["word", "times"]),
-        )
-        packed = arrays.binary_array(
-            np.insert(symbols, words.per_row.cumsum(), _END), arrays.offsets_of(words.per_row + 1)
-        )
-        others = batch.drop_columns("text")
-        yield others.append_column("symbols", packed).append_column("rare", rare)
+def _encode(
+    batches: Iterable[pa.RecordBatch], lexicon: _Lexicon, listed: pa.Table
+) -> Iterator[pa.RecordBatch]:
+    """Each text as packed symbols, what its listed words gain, and its other words with counts."""
+    gains = np.log10(listed["count"].to_numpy() / lexicon.smoothing + 1)
+    symbols = np.arange(len(gains)) + _FIRST_WORD
+    is_symbol = symbols < len(lexicon.counts)
+    # Both tables end with an entry for the words that aren't listed.
+    gains = np.append(np.where(is_symbol, 0.0, gains), 0.0)
+    symbols = np.append(np.where(is_symbol, symbols, _RARE), _RARE).astype(lexicon.symbol_type)
+
+    for batch in arrays.slices(batches, limit=_TEXT_BYTES):
+        parts = [(part, arrays.words_of(part["text"])) for part in arrays.slices([batch])]
+        vocabularies = [words.vocabulary for _, words in parts]
+        found = pc.index_in(pa.chunked_array(vocabularies), listed["word"]).fill_null(len(listed))
+        by_part = np.split(found.to_numpy(), np.cumsum(list(map(len, vocabularies))))
+        for (part, words), word_places in zip(parts, by_part):
+            places = word_places.take(words.codes)
+            unlisted = np.flatnonzero(places == len(listed))
+            listed_tokens = words.per_row - np.bincount(words.rows[unlisted], minlength=len(part))
+            sequences = np.insert(symbols.take(places), words.per_row.cumsum(), _END)
+            yield pa.record_batch(
+                {
+                    "doc_id": part["doc_id"],
+                    "trained_on": part["trained_on"],
+                    "known": listed_tokens + (lexicon.counts[_END] > 0),
+                    "gain": np.bincount(words.rows, gains.take(places), len(part)).astype(float),
+                    "symbols": arrays.binary_array(sequences, arrays.offsets_of(words.per_row + 1)),
+                    "rare": _words_with_counts(words, unlisted),
+                }
+            )
+
+
+def _words_with_counts(words: arrays.Tokens, chosen: np.ndarray) -> pa.Array:
+    rows, codes, times = arrays.count_per_row(words.rows[chosen], words.codes[chosen])
+    return pa.ListArray.from_arrays(
+        arrays.offsets_of(np.bincount(rows, minlength=len(words.per_row))),
+        pa.StructArray.from_arrays([words.vocabulary.take(codes), times], ["word", "times"]),
+    )
 
 
 def _sequences(
@@ -276,17 +307,16 @@ def _sum_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _score(
     batches: Iterable[pa.RecordBatch], model: Parameters, lexicon: _Lexicon
 ) -> Iterator[pa.RecordBatch]:
-    """Both scores as if every rare word were unseen; the join adds what the seen ones gain."""
+    """Both scores as if every word that is no symbol were unseen; the gains correct that."""
     log_masses = np.log10(lexicon.counts + lexicon.smoothing)
     log_unseen = math.log10(lexicon.smoothing / lexicon.masses[_RARE])
     for batch, symbols, lengths in _sequences(batches, lexicon.symbol_type):
         starts = arrays.offsets_of(lengths)[:-1]
         within_rare = log_unseen * np.add.reduceat(symbols == _RARE, starts, dtype=np.int64)
         yield pa.record_batch(
-            {name: batch[name] for name in ("doc_id", "trained_on", "row")}
+            {name: batch[name] for name in ("doc_id", "trained_on", "row", "known", "gain")}
             | {
                 "n_tokens": lengths,
-                "known": np.add.reduceat((lexicon.counts > 0)[symbols], starts, dtype=np.int64),
                 "log_mass": np.add.reduceat(log_masses[symbols], starts),
                 "log_symbols": log10_likelihoods(model, symbols, lengths) + within_rare,
             }

@@ -1,5 +1,6 @@
 import math
 import zlib
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
@@ -109,19 +110,26 @@ def test_counts_and_base_scores_by_hand_with_odd_rows():
 
 
 def test_the_probabilities_of_all_texts_add_up_to_one():
-    """Two symbols are frequent, one word is rare and "?" stands for every unseen word."""
+    """One word is a symbol, one is listed, one is joined, and "?" stands for every unseen word."""
     training = [(-n, text) for n, text in enumerate(["a", "a", "a b", "b c", *[""] * 300], 1)]
     texts = [" ".join(words) for size in range(6) for words in product("abc?", repeat=size)]
-    settings = ModelSettings(states=2, iterations=2, symbols=3)
+    settings = ModelSettings(states=2, iterations=2, symbols=3, listed_words=9)
     with without_broadcasts():
         documents = documents_of([*training, *enumerate(texts)])
         scored = score_texts(documents, F.col("doc_id") < 0, settings).where("doc_id >= 0")
         assert sum(10**score for (score,) in rows_of(scored, "score")) == pytest.approx(1, abs=1e-3)
 
 
-def test_scores_do_not_depend_on_the_partitioning_and_cover_a_very_long_text():
+def test_scores_depend_on_neither_partitions_nor_listed_words_and_cover_a_very_long_text():
     rows = [(n, " ".join(prose(n, 300_000 if n == 0 else 40, 300))) for n in range(30)]
-    scored = [score_texts(documents_of(rows).repartition(n), F.lit(True), SMALL) for n in (1, 4)]
+    scored = [
+        score_texts(
+            documents_of(rows).repartition(partitions),
+            F.lit(True),
+            replace(SMALL, symbols=100, listed_words=listed_words),
+        )
+        for partitions, listed_words in ((1, 0), (4, 250))
+    ]
     assert_same_rows(*map(rows_of, scored))
     assert rows_of(scored[0].where("doc_id = 0"), "n_tokens") == [(300_001,)]
 
