@@ -17,8 +17,8 @@ class Boosting:
     bins: int = 128
     learning_rate: float = 0.12
     min_leaf_rows: int = 3
-    leaf_penalty: float = 2.0
-    min_gain: float = 3.0
+    leaf_penalty: float = 1.0
+    min_gain: float = 0.2
 
 
 class FlatForest(NamedTuple):
