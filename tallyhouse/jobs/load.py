@@ -27,7 +27,7 @@ from tallyhouse.operators.joins import side_by_side, stack
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.operators.series import daily_series
 from tallyhouse.schemas import Shop
-from tallyhouse.scratch import as_values, temporary_table
+from tallyhouse.scratch import as_values, temporary_table, workspace
 from tallyhouse.session import concurrently
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.warehouse import Warehouse
@@ -46,6 +46,7 @@ class LoadSource:
     date_formats: Sequence[str] = ()
 
 
+@workspace()
 def load_warehouse(source: LoadSource, warehouse: Warehouse) -> DataFrame:
     """Clean the raw files, export the clean orders as CSV and replace the four tables.
 

@@ -14,11 +14,12 @@ from tallyhouse.operators import customers, inventory, kpis, presentation, produ
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.series import daily_series
 from tallyhouse.schemas import Shop
-from tallyhouse.scratch import materialize, temporary_table
+from tallyhouse.scratch import materialize, workspace
 from tallyhouse.session import concurrently
 from tallyhouse.sources.snapshots import Snapshot, Snapshots
 
 
+@workspace()
 def publish_report(shop: Shop, store: ForecasterStore, report: Snapshots) -> Snapshot:
     """Compute all sections and make them the current report; a stop leaves the previous one.
 
@@ -26,8 +27,9 @@ def publish_report(shop: Shop, store: ForecasterStore, report: Snapshots) -> Sna
     product. Sections that restate others are derived from the stored tables, so they can't
     disagree. The saved forecaster is used if there is one.
     """
-    with report.publish() as snapshot, temporary_table(daily_series(shop.orders)) as series:
+    with report.publish() as snapshot:
         write = snapshot.write
+        series = materialize(daily_series(shop.orders), "daily-series")
 
         def write_forecast() -> DataFrame:
             forecast = store.load_or_train(series).forecast(series)
@@ -42,9 +44,10 @@ def publish_report(shop: Shop, store: ForecasterStore, report: Snapshots) -> Sna
             return scored_days
 
         def write_buyer_sections() -> DataFrame:
-            with temporary_table(kpis.buyer_months(shop.orders)) as buyers:
-                sections = (write_months, write_cards, write_segments)
-                return concurrently(snapshot.spark, [partial(s, buyers) for s in sections])[0]
+            buyers = materialize(kpis.buyer_months(shop.orders), "buyer-months")
+            writers = (write_months, write_cards, write_segments)
+            monthly, *_ = concurrently(snapshot.spark, (partial(each, buyers) for each in writers))
+            return monthly
 
         def write_months(buyers: DataFrame) -> DataFrame:
             return write("monthly_kpis", kpis.monthly_kpis_of_buyers(buyers))

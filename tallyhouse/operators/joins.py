@@ -36,7 +36,7 @@ def lookup(
     ``spark.sql.autoBroadcastJoinThreshold``. Otherwise this is a ``salted_join``.
     """
     limit = _broadcast_limit(facts.sparkSession)
-    if limit > 0 and _measure_bytes(dimension) <= limit:
+    if limit > 0 and measure_bytes(dimension) <= limit:
         return facts.join(F.broadcast(dimension), key, how)
     return salted_join(facts, dimension, key, spread_by, how)
 
@@ -78,7 +78,7 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * _SIZE_UNITS[unit]
 
 
-def _measure_bytes(rows: DataFrame) -> int:
+def measure_bytes(rows: DataFrame) -> int:
     """The rows' uncompressed size. File sizes would understate repetitive text many times over."""
     row_bytes = sum(
         (

@@ -44,22 +44,35 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def workspace() -> Iterator[None]:
+    """Remove, after the block, the tables that were materialized inside it."""
+    with ExitStack() as intermediate, _collected_in(intermediate):
+        yield
+
+
 def leaves_only_its_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Make an operator materialize its result, and remove the tables it materialized on the way."""
 
     @wraps(operator)
     def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
         with ExitStack() as intermediate:
-            outer = _intermediate_tables.set(intermediate)
-            try:
+            with _collected_in(intermediate):
                 result = operator(*args, **kwargs)
-            finally:
-                _intermediate_tables.reset(outer)
             return materialize(result, operator.__name__)
 
     return run
 
 
+@contextmanager
+def _collected_in(intermediate: ExitStack) -> Iterator[None]:
+    outer = _intermediate_tables.set(intermediate)
+    try:
+        yield
+    finally:
+        _intermediate_tables.reset(outer)
+
+
 @contextmanager
 def temporary_table(rows: DataFrame, label: str = "temporary") -> Iterator[DataFrame]:
     """Like ``materialize``, for a job's own use: the folder made here is gone after the block."""

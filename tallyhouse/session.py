@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,8 +45,9 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions at the same time and return their results in order.
 
-    The threads inherit the caller's job group and tags, so cancelling the caller cancels them.
+    The threads inherit the caller's workspace, job group and tags, so cancelling it cancels them.
     """
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = map(inheritable_thread_target(spark), jobs)
+        running = [pool.submit(copy_context().run, job) for job in inheriting]
         return [job.result() for job in running]

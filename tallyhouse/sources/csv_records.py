@@ -41,7 +41,7 @@ def read_records(spark: SparkSession, path: str) -> Records:
         InputError: A file has a quote that is never closed.
     """
     lines = _numbered_lines(spark, path)
-    with cached(_survey(lines)) as splits:
+    with cached(_examine_splits(lines)) as splits:
         outcomes = sorted(splits.drop("marks").collect())
         carried = _carry(outcomes)
         firsts = {split.file: split.first for split in reversed(outcomes) if split.first}
@@ -76,7 +76,7 @@ def _text() -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def _survey(lines: DataFrame) -> DataFrame:
+def _examine_splits(lines: DataFrame) -> DataFrame:
     """Per split: ``marks`` for its lines with quotes, and the record open at its end, if any."""
     text = F.col("text")
     mark = F.struct(

@@ -2,6 +2,8 @@
 
 from datetime import datetime
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -14,6 +16,7 @@ from tallyhouse.jobs.report import executive_summary, publish_report
 from tallyhouse.models.forecaster import ForecasterStore
 from tallyhouse.operators.customers import customer_segments
 from tallyhouse.operators.kpis import headline_metrics, monthly_kpis
+from tallyhouse.scratch import application_folder
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.warehouse import Warehouse
@@ -77,6 +80,13 @@ def test_the_load_keeps_first_rows_in_file_order_and_can_be_repeated(spark, raw,
     assert column_of(warehouse.rejected_ids.read(), "order_id") == [2]
 
 
+def test_the_load_leaves_no_scratch_table_behind(spark, raw, warehouse):
+    scratch = Path(urlparse(application_folder(spark)).path)
+    before = set(scratch.glob("*"))
+    load_warehouse(LoadSource(str(raw)), warehouse)
+    assert scratch.is_dir() and set(scratch.glob("*")) == before
+
+
 def test_nothing_is_written_if_a_column_is_missing(raw, warehouse, tmp_path):
     (raw / "inventory.csv").write_text("product_id\n1\n")
     with pytest.raises(InputError, match="current_stock"):
