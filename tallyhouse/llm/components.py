@@ -1,7 +1,7 @@
 """Connected components of a table of links.
 
-The rounds follow Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014), and
-need a number of them that grows with the logarithm of the longest chain.
+The passes follow Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). Their
+number grows with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ _LINKS = "node bigint, root bigint"
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node`` and ``root``, the smallest id it reaches, for every node that isn't itself a root.
 
-    ``links`` has two bigint columns. In each round, tasks contract their share of the links to
+    ``links`` has two bigint columns. In each pass, tasks contract their share of the links to
     stars, and every link then moves on from its root to that root's own root. A star's links are
     dealt out by their outer ends and its centre is salted, so it may be of any size.
     """

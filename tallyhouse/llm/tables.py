@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import measure_bytes
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -12,8 +14,7 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>",
 }
 
-# Rows of a few fixed-width values each; this many make a hash table of well under 200 MB.
-MAX_BROADCAST_MARKS = 1_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -41,10 +42,10 @@ def is_held_out(folds: int) -> Column:
 
 
 def join_marks(rows: DataFrame, marks: DataFrame, on: str | list[str], how: str) -> DataFrame:
-    """Join wide rows by their id to ``marks``, which has only a few fixed-width columns.
+    """Join wide rows by their id to the much narrower ``marks``.
 
-    The marks are counted, so they should be cheap to read twice. Up to ``MAX_BROADCAST_MARKS``
-    are broadcast, which keeps the texts out of a shuffle; more are joined the usual way.
+    The marks are measured, so they should be cheap to read twice. Up to ``MAX_BROADCAST_BYTES``
+    they are broadcast, which keeps the texts out of a shuffle; beyond, they are joined by one.
     """
-    fits = marks.count() <= MAX_BROADCAST_MARKS
+    fits = measure_bytes(marks) <= MAX_BROADCAST_BYTES
     return rows.join(F.broadcast(marks) if fits else marks, on, how)

@@ -93,7 +93,7 @@ def test_crowded_buckets_chains_and_near_misses_equal_comparing_all_pairs(monkey
     expected = groups_by_all_pairs(rows, 5)
     assert 50 < sum(kept for *_, kept in expected) < 200
 
-    monkeypatch.setattr(tables, "MAX_BROADCAST_MARKS", 0)
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
     with without_broadcasts():
         found = near_duplicate_groups(documents_of(rows), block_documents=16)
         assert_same_rows(rows_of(found), expected)
