@@ -23,7 +23,7 @@ from tallyhouse.llm.vector_tiles import Tiling, Vectors, best_first, finite_vect
 # Radii are distances between unit vectors. A window reaches _REACH radii to either side.
 _FIRST_RADIUS = 0.125
 _GROWTH = 2.0
-_REACH = 0.8
+_REACH = 1.1
 
 
 def nearest_by_cosine(
@@ -128,7 +128,7 @@ def _search_shard(
             frequent = np.flatnonzero((windows.widen(radius) >= threshold) & unverified)
             unverified[frequent] = False
             # Row by row rather than as a matrix product, so that equal vectors tie exactly.
-            cosines = (stored[frequent] * query).sum(axis=1) / (norms[frequent] * norm)
+            cosines = np.einsum("ij,j->i", stored[frequent], query) / (norms[frequent] * norm)
             ids, scores = best_first(
                 np.concatenate([ids, shard.ids[frequent]]), np.concatenate([scores, cosines]), k
             )

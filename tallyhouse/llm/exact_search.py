@@ -53,16 +53,13 @@ def _search_shard(
     number_type = _exact_type(queries.matrix, shard.matrix) if whole else np.float64
     stored = shard.matrix.astype(number_type).T
     step = max(1, _SCORES_PER_PRODUCT // len(shard.ids))
-    # One more than k, as the query's own vector may be among them.
-    cut = max(0, len(shard.ids) - k - 1)
     for start in range(0, len(queries.ids), step):
         scores = queries.matrix[start : start + step].astype(number_type) @ stored
         if whole:
             scores = scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64)
-        floors = np.partition(scores, cut, axis=1)[:, cut]
-        for query_id, row, floor in zip(queries.ids[start:], scores, floors):
-            chosen = np.flatnonzero((row >= floor) & (shard.ids != query_id))
-            yield best_first(shard.ids[chosen], row[chosen], k)
+        for query_id, row in zip(queries.ids[start:], scores):
+            others = shard.ids != query_id
+            yield best_first(shard.ids[others], row[others], k)
 
 
 def _exact_type(left: np.ndarray, right: np.ndarray) -> type:

@@ -49,7 +49,10 @@ def finite_vectors(table: DataFrame) -> DataFrame:
 
 
 def best_first(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` highest scores with their ids; ties go to the smaller id."""
+    """The ``k`` highest scores with their ids, by partial selection; ties go to the smaller id."""
+    if len(scores) > k:
+        contenders = scores >= np.partition(scores, -k)[-k]
+        ids, scores = ids[contenders], scores[contenders]
     order = np.lexsort((ids, -scores))[:k]
     return ids[order], scores[order]
 
