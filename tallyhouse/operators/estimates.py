@@ -15,9 +15,6 @@ from tallyhouse.operators.products import categorized_sales
 from tallyhouse.operators.series import fill_missing_days
 from tallyhouse.operators.sketches import frequent_values, summarize
 
-# A percentile's rank is off by at most the inverse of this.
-_PERCENTILE_ACCURACY = 2000
-
 # Days are many and each is merged into dozens of windows, so they get smaller sketches (0.6%).
 _DAILY_LOG_REGISTERS = 15
 
@@ -71,22 +68,22 @@ def order_value_percentiles(
     orders: DataFrame, products: DataFrame, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
     """Per month and category, the average order value and its percentiles ``p50`` and so on."""
-    quantiles = [percent / 100 for percent in percents]
-    return (
-        with_month(categorized_sales(orders, products))
-        .groupBy("month", "category")
-        .agg(
-            F.count("*").alias("orders"),
-            sum_money().alias("revenue"),
-            F.percentile_approx("revenue", quantiles, _PERCENTILE_ACCURACY).alias("values"),
-        )
-        .select(
-            month_label("month").alias("month"),
-            "category",
-            "orders",
-            order_value().alias("avg_order_value"),
-            *(F.col("values")[at].alias(f"p{percent}") for at, percent in enumerate(percents)),
-        )
+    summaries = summarize(
+        with_month(categorized_sales(orders, products)),
+        ["month", "category"],
+        counts={"orders": F.count("*")},
+        distinct={},
+        amounts=["revenue"],
+        ranked={"sketch": F.col("revenue")},
+    )
+    values = F.kll_sketch_get_quantile_double("sketch", F.lit([each / 100 for each in percents]))
+    has_values = F.kll_sketch_get_n_double("sketch") > 0
+    return summaries.withColumn("values", F.when(has_values, values)).select(
+        month_label("month").alias("month"),
+        "category",
+        "orders",
+        order_value().alias("avg_order_value"),
+        *(F.col("values")[at].alias(f"p{percent}") for at, percent in enumerate(percents)),
     )
 
 

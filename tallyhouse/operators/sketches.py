@@ -1,4 +1,4 @@
-"""Mergeable summaries of bounded size: distinct counts and frequent values.
+"""Mergeable summaries of bounded size: distinct counts, quantiles and frequent values.
 
 Sketches are merged in two steps. With a single step, the one task that finishes a group would
 fetch a sketch from every map task, and a scan of 100 TB has close to a million of those.
@@ -19,6 +19,9 @@ _MERGE_LANES = 256
 # 2^16 registers give a standard error of 0.4% in at most 64 KB.
 DEFAULT_LOG_REGISTERS = 16
 
+# At this size a quantile's rank is within 0.04% in 99 of 100 cases.
+_QUANTILE_SKETCH_SIZE = 8192
+
 # A frequent-items sketch is off by at most 3.5 / (values tracked) of all rows, so tracking this
 # many values for each one that may be reported keeps the error below 7% of the threshold.
 _TRACKED_PER_REPORTED = 50
@@ -35,24 +38,29 @@ def summarize(
     distinct: Mapping[str, Column],
     amounts: Sequence[str] = (),
     log_registers: int = DEFAULT_LOG_REGISTERS,
+    ranked: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Per group, exact counts and amounts beside HyperLogLog sketches.
+    """Per group, exact counts and amounts beside HyperLogLog and KLL sketches.
 
     Args:
         counts: Counting aggregates, by output name.
         distinct: Bigint expressions whose non-null values are sketched, by output name.
         amounts: Columns of money to add up.
+        ranked: Double expressions whose quantiles are sketched, by output name.
     """
+    ranked, size = ranked or {}, _QUANTILE_SKETCH_SIZE
     totals = [sum_money(name).alias(name) for name in amounts]
     partial = _in_lanes(rows, keys).agg(
         *(count.alias(name) for name, count in counts.items()),
         *totals,
         *(F.hll_sketch_agg(value, log_registers).alias(name) for name, value in distinct.items()),
+        *(F.kll_sketch_agg_double(value, size).alias(name) for name, value in ranked.items()),
     )
     return partial.groupBy(*keys).agg(
         *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
         *totals,
         *(F.hll_union_agg(name).alias(name) for name in distinct),
+        *(F.kll_merge_agg_double(name, size).alias(name) for name in ranked),
     )
 
 
