@@ -15,6 +15,7 @@ from tallyhouse.errors import InputError
 from tallyhouse.functions.draws import Draws
 from tallyhouse.llm.apportionment import capped_shares, sainte_lague
 from tallyhouse.llm.tables import join_marks, texts_of
+from tallyhouse.operators.joins import stack
 from tallyhouse.scratch import materialize
 
 # Weights by source, or a function from the sources (by code point, null last) to their weights.
@@ -70,16 +71,21 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
         .drop("name")
         .withColumn("shard", draws.integer("shard", 0, shards - 1))
     )
-    ring = (
-        Window.partitionBy("source_no", "shard")
-        .orderBy(draws.bits("order"), "doc_id", "size")
+    # Each ring's selection travels ahead of its documents, and a task gets whole shards, which
+    # are equally large however hot a source is.
+    rings = stack(_select_blocks(placed, block_words, recipe), placed).repartition("shard")
+    so_far = (
+        Window.partitionBy("shard", "source_no")
+        .orderBy(F.isnull("selection"), draws.bits("order"), "doc_id", "size")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    stop = F.sum("size").over(ring)
-    taken = _taken_before(stop) - _taken_before(stop - F.col("size"))
-    selections = _select_blocks(placed, block_words, recipe)
-    return placed.join(selections, ["source_no", "shard"]).select(
-        "doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "shard"
+    taken = _taken_before(F.col("stop")) - _taken_before(F.col("stop") - F.col("size"))
+    return (
+        rings.withColumns(
+            {"stop": F.sum("size").over(so_far), "run": F.first("selection").over(so_far)}
+        )
+        .where(F.isnull("selection"))
+        .select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "shard")
     )
 
 
@@ -149,21 +155,18 @@ def _select_blocks(placed: DataFrame, block_words: int, recipe: Recipe) -> DataF
     draw = Draws(recipe.seed, "source_no", "shard").bits("block")
     start = F.pmod(draw, F.ceil(ring_words / block_words)) * block_words
     length = F.least(F.col("quota") * block_words, ring_words * max_repeats)
-    return quotas.select(
-        "source_no",
-        "shard",
-        ring_words.alias("ring_words"),
-        start.alias("run_start"),
-        (start + length).alias("run_stop"),
+    selection = F.struct(
+        ring_words.alias("ring_words"), start.alias("start"), (start + length).alias("stop")
     )
+    return quotas.select("source_no", "shard", selection.alias("selection"))
 
 
 def _taken_before(position: Column) -> Column:
     """How many words the run takes from before a position of the ring, over all its laps."""
-    ring_words = F.col("ring_words")
+    ring_words = F.col("run.ring_words")
 
     def passed(distance: Column) -> Column:
         laps = F.call_function("div", distance, ring_words)
         return laps * position + F.least(distance % ring_words, position)
 
-    return passed(F.col("run_stop")) - passed(F.col("run_start"))
+    return passed(F.col("run.stop")) - passed(F.col("run.start"))
