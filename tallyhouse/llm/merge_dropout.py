@@ -161,13 +161,10 @@ def _merge_singly(
     """The same agenda for one word of any length."""
     firsts = [model.blank, *symbols.tolist(), model.blank]
     lasts, agenda, skips = firsts.copy(), [], _skips_of(key, dropout)
-    known_pairs = {}
 
     def propose(start: int, middle: int) -> None:
         pair = firsts[start], firsts[middle]
-        if pair not in known_pairs:
-            known_pairs[pair] = int(model.merged(*pair))
-        if (piece := known_pairs[pair]) != NO_MERGE:
+        if (piece := model.merged_pair(*pair)) != NO_MERGE:
             heapq.heappush(agenda, (model.ranks.item(piece), start, middle, pair, piece))
 
     for position in range(1, len(symbols)):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -22,7 +23,7 @@ class PieceModel(NamedTuple):
     ranks: np.ndarray
     character_pieces: np.ndarray
     byte_pieces: np.ndarray
-    pair_keys: np.ndarray
+    pair_keys: pd.Index
     pair_pieces: np.ndarray
 
     @classmethod
@@ -30,7 +31,7 @@ class PieceModel(NamedTuple):
         """From the ids of the text pieces, every id's score, and the id of each byte value."""
         blank = len(scores)
         surfaces, widths = [b""] * blank, np.ones(blank + 1, np.int64)
-        characters, pairs = {}, {(blank + 1) ** 2: NO_MERGE}
+        characters, pairs = {}, {}
         for value, piece_id in enumerate(byte_pieces):
             surfaces[piece_id] = bytes([value])
         for piece, piece_id in pieces.items():
@@ -50,7 +51,8 @@ class PieceModel(NamedTuple):
             ranks,
             character_pieces,
             np.array(byte_pieces, np.int32),
-            *map(np.array, zip(*sorted(pairs.items()))),
+            pd.Index(list(pairs), np.int64),
+            np.array([*pairs.values(), NO_MERGE]),
         )
 
     @property
@@ -60,8 +62,12 @@ class PieceModel(NamedTuple):
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that each two neighbours spell together, or ``NO_MERGE``."""
         keys = np.asarray(left, np.int64) * (self.blank + 1) + right
-        places = self.pair_keys.searchsorted(keys)
-        return np.where(self.pair_keys[places] == keys, self.pair_pieces[places], NO_MERGE)
+        return self.pair_pieces[self.pair_keys.get_indexer(keys)]
+
+    def merged_pair(self, left: int, right: int) -> int:
+        """``merged`` for a single pair."""
+        key = left * (self.blank + 1) + right
+        return self.pair_pieces.item(self.pair_keys.get_loc(key) if key in self.pair_keys else -1)
 
     def spell(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The words as one piece for each character, or else for each of its bytes, and offsets."""
