@@ -14,8 +14,9 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tallyhouse.llm.arrays import binary_array, bytes_of, offsets_of, ranges, scramble
+from tallyhouse.llm.arrays import binary_array, bytes_of, offsets_of, ranges, runs_up_to, scramble
 from tallyhouse.llm.piece_model import NO_MERGE, PieceModel
 
 # Words up to these lengths are merged many at a time, and longer ones singly with a heap.
@@ -25,13 +26,34 @@ _WIDTHS = (0, 6, 10, 16, 32, 128)
 _PIECE_BITS, _POSITION_BITS = 24, 8
 _NO_ENTRY = np.iinfo(np.int64).max
 
+# Bounds the agendas held at once, also within a single very long text.
+_BYTES_AT_ONCE = 3 << 20
+
 _SPACE = ord(" ")
+_PIECE_LISTS = pa.list_(pa.int32())
 
 
 def encode_texts(model: PieceModel, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.Array:
     """A list of piece ids for each text. The result depends only on a text and its key."""
     words, words_per_text = _split_words(texts)
     word_keys = scramble(np.repeat(keys, words_per_text) + ranges(0, words_per_text))
+    runs = runs_up_to(pc.binary_length(words).to_numpy(), _BYTES_AT_ONCE)
+    parts = [_encode_words(model, words[a:b], word_keys[a:b], dropout) for a, b in runs]
+    by_word = pa.concat_arrays([pa.array([], _PIECE_LISTS), *parts])
+    text_offsets = by_word.offsets.to_numpy()[offsets_of(words_per_text)]
+    return pa.ListArray.from_arrays(text_offsets, by_word.values)
+
+
+def is_skipped(word_keys: np.ndarray, step: int | np.ndarray, dropout: float) -> np.ndarray:
+    """Whether the candidate that a word takes off its agenda at ``step`` is dropped."""
+    draws = scramble(word_keys + np.asarray(step, np.uint64)) >> np.uint64(32)
+    return draws < np.uint64(dropout * 2**32)
+
+
+def _encode_words(
+    model: PieceModel, occurrences: pa.Array, word_keys: np.ndarray, dropout: float
+) -> pa.Array:
+    words = occurrences.dictionary_encode()
     codes = words.indices.to_numpy()
     symbols, offsets = model.spell(words.dictionary)
     lengths = np.diff(offsets)[codes]
@@ -51,20 +73,10 @@ def encode_texts(model: PieceModel, texts: pa.Array, keys: np.ndarray, dropout:
         _merge_singly(model, symbols[offsets[code] : offsets[code + 1]], key, dropout)
         for code, key in zip(codes[long_words], word_keys[long_words])
     ]
-    segmentations.append(pa.array(singly, pa.list_(pa.int32())))
-
-    by_word = pa.concat_arrays(segmentations).take(chosen)
-    text_offsets = by_word.offsets.to_numpy()[offsets_of(words_per_text)]
-    return pa.ListArray.from_arrays(text_offsets, by_word.values)
-
-
-def is_skipped(word_keys: np.ndarray, step: int | np.ndarray, dropout: float) -> np.ndarray:
-    """Whether the candidate that a word takes off its agenda at ``step`` is dropped."""
-    draws = scramble(word_keys + np.asarray(step, np.uint64)) >> np.uint64(32)
-    return draws < np.uint64(dropout * 2**32)
+    return pa.concat_arrays([*segmentations, pa.array(singly, _PIECE_LISTS)]).take(chosen)
 
 
-def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Words with the spaces before them, which no piece crosses, and their number in each text.
 
     A space is put before every text that isn't empty, so that its first word is like any other.
@@ -77,7 +89,7 @@ def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     starts_word[1:-1] = is_space[1:] & ~is_space[:-1]
     starts_word[offsets] = True
     starts = np.flatnonzero(starts_word)
-    return binary_array(data, starts).dictionary_encode(), np.diff(starts.searchsorted(offsets))
+    return binary_array(data, starts), np.diff(starts.searchsorted(offsets))
 
 
 def _renumber(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:

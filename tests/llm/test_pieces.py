@@ -76,9 +76,10 @@ def test_dropout_equals_a_plain_agenda(model, library, dropout):
     assert encoded(model, words, dropout) == expected
 
 
-def test_merging_singly_and_together_agree(model, monkeypatch):
+@pytest.mark.parametrize("limit", [("_WIDTHS", (0,)), ("_BYTES_AT_ONCE", 10)])
+def test_merging_singly_in_small_runs_and_all_together_agree(model, monkeypatch, limit):
     together = encoded(model, AWKWARD_TEXTS, 0.3)
-    monkeypatch.setattr(merge_dropout, "_WIDTHS", (0,))
+    monkeypatch.setattr(merge_dropout, *limit)
     assert encoded(model, AWKWARD_TEXTS, 0.3) == together
 
 
