@@ -27,7 +27,7 @@ from tallyhouse.operators.series import (
 from tallyhouse.scratch import as_values, materialize, temporary_table
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import read_note, write_note
-from tallyhouse.sources.snapshots import Snapshots
+from tallyhouse.sources.snapshots import Snapshot, Snapshots
 
 # MLlib searches splits in as many tasks as its input has partitions, but every partition also
 # sends a histogram for every node. Four is where a small table trains fastest.
@@ -180,15 +180,17 @@ class ForecasterStore:
             ]
             concurrently(snapshot.spark, writes)
             write_note(snapshot.spark, f"{snapshot.path}/_save_id", uuid.uuid4().hex)
+        _held_for(snapshot).append(trained.forest)
 
     def load(self) -> RevenueForest:
-        """The saved forest. An application reads each saved version only once."""
+        """The saved forest. An application reads a version once, and not if it saved it itself."""
         current = self._snapshots.current()
         if current is None:
             raise InputError(f"No forecaster has been saved at {self._root}.")
-        save_id = read_note(current.spark, f"{current.path}/_save_id")
-        application = current.spark.sparkContext.applicationId
-        return _read_forest(f"{current.path}/forest", (application, current.version, save_id))
+        held = _held_for(current)
+        if not held:
+            held.append(RevenueForest(RandomForestRegressionModel.load(f"{current.path}/forest")))
+        return held[0]
 
     def read(self, record: str = "summary") -> DataFrame:
         """The summary, or another record saved with the forest."""
@@ -211,9 +213,20 @@ class ForecasterStore:
 
 
 @lru_cache(maxsize=4)
-def _read_forest(path: str, identity: tuple[object, ...]) -> RevenueForest:
-    """``identity`` tells apart, for the cache, the forests that one path holds over time."""
-    return RevenueForest(RandomForestRegressionModel.load(path))
+def _held(application: str, path: str, version: int, save_id: str | None) -> list[RevenueForest]:
+    """Where an application keeps the forest of one saved version; empty until it has it."""
+    return []
+
+
+def _held_for(snapshot: Snapshot) -> list[RevenueForest]:
+    save_id = read_note(snapshot.spark, f"{snapshot.path}/_save_id")
+    application = snapshot.spark.sparkContext.applicationId
+    return _held(application, snapshot.path, snapshot.version, save_id)
+
+
+def release_forests() -> None:
+    """Let go of the forests kept in memory, so that the next ``load`` reads its files."""
+    _held.cache_clear()
 
 
 def pooled_forecast(

@@ -1,7 +1,7 @@
 import pytest
 
 from tallyhouse.errors import InputError, ShortHistoryError
-from tallyhouse.models.forecaster import ForecasterStore, ForestSettings
+from tallyhouse.models.forecaster import ForecasterStore, ForestSettings, release_forests
 from tallyhouse.models.registry import ModelRegistry
 from tests.support import Stop, day, rows_of, series_of, stop, weekly_pattern
 
@@ -48,6 +48,7 @@ def test_nothing_serves_before_the_first_training(spark, tmp_path):
 def test_a_saved_forest_is_read_once_and_a_retrained_one_is_picked_up(spark, tmp_path):
     store = ForecasterStore(spark, str(tmp_path))
     store.retrain(series_of(EARLY), SMALL)
+    release_forests()
     assert store.load() is ForecasterStore(spark, str(tmp_path)).load()
     store.retrain(series_of(EARLY), ForestSettings(trees=2))
     assert store.load().model.getNumTrees == 2
