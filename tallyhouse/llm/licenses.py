@@ -23,6 +23,9 @@ from tallyhouse.scratch import materialize
 # The templates' index is broadcast, so their total length is checked.
 MAX_TEMPLATE_WORDS = 200_000
 
+# Tells apart the texts of rows that share an id.
+TEXT_KEY = ("doc_id", "text_hash")
+
 # Digits, a to z and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -71,10 +74,11 @@ NOTICES = (
 class Scan(NamedTuple):
     """What ``scan_licenses`` found.
 
-    ``lengths`` has ``doc_id`` and ``n_words`` for every document. ``matches`` has a row for each
-    block and template that meet the threshold: ``doc_id``, ``block_start``, ``template`` (its
-    position in the list), ``label``, ``containment`` and ``places``, the words at which the
-    template stands verbatim. Words count from 0, and each place is listed for one block only.
+    Both tables start with the columns of ``TEXT_KEY``. ``lengths`` has ``n_words`` for every row.
+    ``matches`` has a row for each block and template that meet the threshold: ``block_start``,
+    ``template`` (its position in the list), ``label``, ``containment`` and ``places``, the words
+    at which the template stands verbatim. Words count from 0, and each place is listed for one
+    block only.
     """
 
     lengths: DataFrame
@@ -91,7 +95,7 @@ def scan_licenses(
     and non-ASCII characters, with A to Z lowered. Only matches are ever shuffled, never text.
 
     - A null or empty text has no words and no match; a text of any length is scanned to its end.
-    - A repeated row is scanned and reported again; rows without an id are left out.
+    - Rows that share an id are each reported by their own text; rows without one are left out.
     - Words that are equally frequent are ordered by spelling, which changes no result.
     """
     sizes = [len(template.words) for template in templates]
@@ -101,11 +105,12 @@ def scan_licenses(
         raise ValueError("The threshold must be above 0 and at most 1.")
 
     words = F.regexp_extract_all(ascii_lower("text"), F.lit(_WORD), 0)
-    texts = with_costly_columns(texts_of(documents), {"words": words}).drop("text")
+    keyed = texts_of(documents).withColumn("text_hash", F.xxhash64("text"))
+    texts = with_costly_columns(keyed, {"words": words}).drop("text")
     vocabulary = sorted({word for template in templates for word in template.words})
     census = materialize(
         texts.select(
-            "doc_id",
+            *TEXT_KEY,
             F.size("words").cast("bigint").alias("n_words"),
             F.array_intersect(_word_list(vocabulary), "words").alias("known"),
         ),
@@ -168,7 +173,7 @@ def _blocks(texts: DataFrame, order: list[str], entries: list[_Entry], stride: i
     )
     promising = texts.where(F.arrays_overlap("words", _word_list(prefix_words)))
     return with_costly_columns(
-        promising.select("doc_id", F.inline(cut)),
+        promising.select(*TEXT_KEY, F.inline(cut)),
         {"tokens": F.array_intersect(_word_list(order), "block")},
     )
 
@@ -209,7 +214,7 @@ def _join(blocks: DataFrame, entries: list[_Entry], stride: int) -> DataFrame:
         lambda start: F.slice("block", start + 1, F.size("wording")) == F.col("wording"),
     )
     return candidates.where(is_first_meeting & (F.size(shared) >= needed)).select(
-        "doc_id",
+        *TEXT_KEY,
         "block_start",
         "template",
         "label",

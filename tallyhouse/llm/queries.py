@@ -15,7 +15,7 @@ from tallyhouse.llm import warc
 from tallyhouse.llm.collision_search import nearest_by_cosine
 from tallyhouse.llm.exact_search import quantize, top_inner_products
 from tallyhouse.llm.language_model import score_texts
-from tallyhouse.llm.licenses import NOTICES, scan_licenses
+from tallyhouse.llm.licenses import NOTICES, TEXT_KEY, scan_licenses
 from tallyhouse.llm.minhash import Likeness
 from tallyhouse.llm.mixing import Recipe, plan_mix
 from tallyhouse.llm.near_duplicates import near_duplicate_groups
@@ -79,7 +79,7 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
     place = F.when(F.col("template").isin(base), F.col("place"))
     found = (
         scan.matches.withColumn("place", F.explode_outer("places"))
-        .groupBy("doc_id")
+        .groupBy(*TEXT_KEY)
         .agg(
             F.collect_set(place).alias("places"),
             _listed(F.when(place.isNotNull(), F.col("label"))).alias("base_labels"),
@@ -87,7 +87,7 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
             F.max("containment").alias("score"),
         )
     )
-    report = scan.lengths.join(found, "doc_id", "left").select(
+    report = scan.lengths.join(found, list(TEXT_KEY), "left").select(
         "doc_id",
         "n_words",
         F.array_size("places").cast("bigint").alias("n_base"),

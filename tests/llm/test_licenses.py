@@ -34,7 +34,8 @@ def test_the_filters_lose_no_block_that_meets_the_threshold(threshold):
 
     documents = documents_of(enumerate(map(" ".join, texts)))
     templates = [Template("x", " ".join(wording)) for wording in wordings]
-    assert_same_rows(rows_of(scan_licenses(documents, templates, threshold).matches), expected)
+    matches = scan_licenses(documents, templates, threshold).matches
+    assert_same_rows(rows_of(matches.drop("text_hash")), expected)
 
 
 def test_verbatim_places_near_wordings_and_odd_rows(spark, tmp_path):
@@ -69,6 +70,19 @@ def test_verbatim_places_near_wordings_and_odd_rows(spark, tmp_path):
     )
 
 
+def test_rows_that_share_an_id_are_reported_by_their_own_texts(spark, tmp_path):
+    rows = [(1, "cc by nc"), (1, "now under the MIT license"), (1, "no notice"), (1, None)]
+    assert_same_rows(
+        report_of(spark, tmp_path, rows),
+        [
+            (1, 3, 1, 0, 0, "cc-by-nc", "cc-by-nc", 1.0),
+            (1, 5, 1, 1, 1, "mit", "mit", 1.0),
+            (1, 2, 0, None, None, "", "", 0.0),
+            (1, 0, 0, None, None, "", "", 0.0),
+        ],
+    )
+
+
 def test_an_empty_table_and_unusable_templates(spark, tmp_path):
     assert report_of(spark, tmp_path, []) == []
     with pytest.raises(ValueError, match="need a word"):
