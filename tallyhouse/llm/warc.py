@@ -49,14 +49,19 @@ _CHUNKS = pa.schema(
 
 
 def write_archives(
-    pages: DataFrame, folder: str, archive_bytes: int = 1 << 27, date: datetime | None = None
+    pages: DataFrame,
+    folder: str,
+    archive_bytes: int = 1 << 27,
+    date: datetime | None = None,
+    min_revisit_bytes: int = 0,
 ) -> DataFrame:
     """Write a record for each page into a new folder, and return its ``path`` and ``records``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``. Of pages with equal payloads the smallest id
-    is a response and the others revisit it. A file is closed once it has ``archive_bytes``. Files
-    count only when Spark commits the folder's manifest, so what a lost or repeated task leaves
-    behind is never read. ``date`` is the time of capture, by default now.
+    is a response and the others revisit it, but a payload below ``min_revisit_bytes`` is stored
+    every time. A file is closed once it has ``archive_bytes``. Files count only when Spark commits
+    the folder's manifest, so what a lost or repeated task leaves behind is never read. ``date`` is
+    the time of capture, by default now.
 
     - A null ``html`` is an empty payload. A null or empty URL is written as ``about:blank``, and
       characters that a URI can't hold are percent-encoded.
@@ -81,8 +86,9 @@ def write_archives(
         archive_bytes=archive_bytes,
         date=f"{(date or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}",
     )
+    revisits = _revisits(records.where(F.octet_length("payload") >= min_revisit_bytes))
     (
-        join_marks(records, _revisits(records), ["page_id", "content"], "left")
+        join_marks(records, revisits, ["page_id", "content"], "left")
         .select("page_id", "url", "payload", "original_id")
         .mapInArrow(write, "path string, records bigint")
         .write.parquet(f"{folder}/{_MANIFEST}")
