@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_CUT_ACCURACY = 1000
+from tallyhouse.operators.sketches import cut_points
 
 
 def cut_into_batches(rows: DataFrame, position: str, batches: int) -> list[DataFrame]:
     """Up to ``batches`` parts of similar size, by ranges of the non-null column ``position``."""
     if batches < 2:
         return [rows]
-    shares = [number / batches for number in range(1, batches)]
-    cuts = rows.agg(F.percentile_approx(position, shares, _CUT_ACCURACY)).first()[0]
     parts, rest = [], rows
-    for cut in sorted(set(cuts or ())):
+    for cut in cut_points(rows, position, batches):
         parts.append(rest.where(F.col(position) <= cut))
         rest = rows.where(F.col(position) > cut)
     return [*parts, rest]

@@ -7,10 +7,13 @@ fetch a sketch from every map task, and a scan of 100 TB has close to a million
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from tallyhouse.functions.money import sum_money
 
@@ -26,6 +29,9 @@ _QUANTILE_SKETCH_SIZE = 8192
 # many values for each one that may be reported keeps the error below 7% of the threshold.
 _TRACKED_PER_REPORTED = 50
 
+# A lane describes each part by this many values, so a cut is off by about 3% of a part at most.
+_VALUES_PER_PART = 32
+
 
 def _in_lanes(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     return rows.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES).groupBy(*keys, "_lane")
@@ -64,6 +70,26 @@ def summarize(
     )
 
 
+def cut_points(rows: DataFrame, column: str, parts: int) -> list[Column]:
+    """Ascending values of the non-null ``column`` that end all but the last of similar ``parts``.
+
+    The column may hold numbers, dates or times. Ties leave fewer values, and no rows leave none.
+    """
+    steps = parts * _VALUES_PER_PART
+    quantiles = F.percentile_approx(column, [step / steps for step in range(1, steps + 1)])
+    lanes = _in_lanes(rows, []).agg(quantiles.alias("values"), F.count("*").alias("weight"))
+    points = sorted(lanes.select(F.explode("values").alias("value"), "weight").collect())
+    if not points:
+        return []
+    ranks = list(accumulate(point.weight for point in points))
+    places = (bisect_left(ranks, ranks[-1] * part / parts) for part in range(1, parts))
+    cuts = sorted({points[place].value for place in places})
+    if rows.schema[column].dataType == TimestampNTZType():
+        # A datetime would become a literal in the machine's zone, which needn't be the session's.
+        return [F.lit(cut.isoformat()).cast(TimestampNTZType()) for cut in cuts]
+    return [F.lit(cut) for cut in cuts]
+
+
 def frequent_values(
     rows: DataFrame, column: str, min_share: float, keys: Sequence[str] = ()
 ) -> DataFrame:

@@ -86,3 +86,16 @@ def test_batches_are_consecutive_and_even_despite_gaps():
     parts = [column_of(batch, "at") for batch in batches]
     assert sum(parts, []) == positions
     assert [len(part) for part in parts] == [30, 30, 30]
+
+
+@pytest.mark.parametrize("position", ["id", "timestamp_seconds(id)::timestamp_ntz"])
+def test_batches_are_even_when_one_partition_holds_most_rows(spark, position):
+    ids = spark.range(0, 9000, 1, 1).union(spark.range(9000, 12_000, 1, 20))
+    batches = cut_into_batches(ids.selectExpr("id", f"{position} AS at"), "at", 6)
+    parts = [column_of(batch, "id") for batch in batches]
+    assert sum(parts, []) == list(range(12_000))
+    assert [len(part) for part in parts] == pytest.approx([2000] * 6, rel=0.07)
+
+
+def test_an_empty_table_is_one_empty_batch():
+    assert [batch.count() for batch in cut_into_batches(table("at bigint", []), "at", 3)] == [0]
