@@ -5,15 +5,14 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.llm.mixing import mix_documents
+from tallyhouse.llm.mixing import mix_documents, number_copies
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.pieces import encode_and_verify, load_piece_model
 from tallyhouse.llm.quality import keep_good_documents, train_quality_model
 from tallyhouse.llm.queries import MIX_RECIPE, QUALITY_THRESHOLD
-from tallyhouse.llm.tables import read_corpus_table, texts_of
+from tallyhouse.llm.tables import read_corpus_table
 from tallyhouse.scratch import materialize
 
 
@@ -48,9 +47,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The copies of a repeated document are numbered from 0, so each gets its own segmentation.
     A null or empty text has no pieces.
     """
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))) - 1
-    numbered = texts_of(docs).withColumn("copy", copy)
-    return encode_and_verify(numbered, load_piece_model(), key=["doc_id", "copy"])
+    return encode_and_verify(number_copies(docs), load_piece_model(), key=["doc_id", "copy"])
 
 
 STAGES = [

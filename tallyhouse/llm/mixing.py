@@ -103,6 +103,17 @@ def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
+def number_copies(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``copy``, which runs from 0 among the rows of equal id and text.
+
+    A task counts its copies before the shuffle and they are made again after it, so a text travels
+    once however often a mix repeats it. A null text is empty; rows without an id are left out.
+    """
+    counted = texts_of(documents).groupBy("doc_id", "text").count()
+    numbers = F.sequence(F.lit(0), (F.col("count") - 1).cast("int"))
+    return counted.select("doc_id", "text", F.explode(numbers).alias("copy"))
+
+
 def _source_quotas(sizes: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
     """Each source's size, target and number of blocks, and the words in a block."""
     totals = sizes.groupBy("source").agg(F.sum("size").alias("words"))

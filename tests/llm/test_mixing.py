@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tallyhouse.errors import InputError
 from tallyhouse.llm import queries
 from tallyhouse.llm.apportionment import capped_shares, sainte_lague
-from tallyhouse.llm.mixing import Recipe, mix_documents, plan_mix
+from tallyhouse.llm.mixing import Recipe, mix_documents, number_copies, plan_mix
 from tests.llm.support import documents_of, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -108,6 +108,18 @@ def test_mixed_documents_are_whole_and_keep_their_columns():
     assert Counter(source for _, _, source in taken) == {"often": 20, "seldom": 35}
 
 
+def test_copies_are_numbered_wherever_they_lie():
+    long_text = "long " * 1_000_000
+    counts = {(1, "once"): 1, (2, "often"): 500, (2, "same id"): 2, (3, long_text): 2}
+    rows = [row for row, count in counts.items() for _ in range(count)]
+    documents = documents_of([*rows, (4, None), (4, ""), (None, "no id")]).repartition(5)
+    assert_same_rows(
+        rows_of(number_copies(with_clashing_columns(documents))),
+        [(*row, copy) for row, count in (counts | {(4, ""): 2}).items() for copy in range(count)],
+    )
+    assert rows_of(number_copies(documents_of([]))) == []
+
+
 def test_an_empty_table_and_bad_weights():
     assert rows_of(mix_documents(documents_of([]), queries.MIX_RECIPE)) == []
     with pytest.raises(InputError, match="weight"):
