@@ -82,7 +82,7 @@ def write_archives(
     file_system.mkdirs(location)
     write = partial(
         _write_partition,
-        folder=file_system.makeQualified(location).toString(),
+        folder=_qualified(spark, folder),
         archive_bytes=archive_bytes,
         date=f"{(date or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}",
     )
@@ -90,16 +90,25 @@ def write_archives(
     (
         join_marks(records, revisits, ["page_id", "content"], "left")
         .select("page_id", "url", "payload", "original_id")
-        .mapInArrow(write, "path string, records bigint")
-        .write.parquet(f"{folder}/{_MANIFEST}")
+        .mapInArrow(write, "name string, records bigint")
+        .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        .parquet(f"{folder}/{_MANIFEST}")
     )
     return list_archives(spark, folder)
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each archive: by the manifest, or else every ``.warc`` and ``.warc.gz``."""
-    if exists(spark, f"{folder}/{_MANIFEST}"):
-        return spark.read.parquet(f"{folder}/{_MANIFEST}")
+    """The ``path`` of each archive: by the manifest, or else every ``.warc`` and ``.warc.gz``.
+
+    A manifest names the files within its own folder, so the folder may be copied or moved. One
+    whose writing never finished is refused.
+    """
+    manifest = f"{folder}/{_MANIFEST}"
+    if exists(spark, manifest):
+        if not exists(spark, f"{manifest}/_SUCCESS"):
+            raise InputError(f"The archives in {folder} were never finished.")
+        path = F.concat(F.lit(f"{_qualified(spark, folder)}/"), "name")
+        return spark.read.parquet(manifest).select(path.alias("path"), "records")
     files = spark.read.format("binaryFile")
     files = files.options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     return files.load(folder).select("path")
@@ -162,6 +171,12 @@ def _revisits(records: DataFrame) -> DataFrame:
     return materialize(later.distinct(), "revisits")
 
 
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """The folder with its scheme and from the root, so that it means the same to every task."""
+    file_system, location = locate(spark, folder)
+    return file_system.makeQualified(location).toString()
+
+
 def _file_at(path: str) -> tuple[FileSystem, str]:
     """Spark's paths aren't percent-encoded, and Arrow's URIs are."""
     return FileSystem.from_uri(quote(path, safe="/:@") if ":/" in path else path)
@@ -176,15 +191,15 @@ def _write_partition(
         for page_id, url, payload, original_id in zip(*batch.columns)
     )
     for first_page in pages:
-        path, records = f"{folder}/{uuid.uuid4().hex}.warc.gz", 0
-        file_system, location = _file_at(path)
+        name, records = f"{uuid.uuid4().hex}.warc.gz", 0
+        file_system, location = _file_at(f"{folder}/{name}")
         with file_system.open_output_stream(location, None, _BUFFER_BYTES) as archive:
             for page in chain([first_page], pages):
                 write_page(archive, *page, date)
                 records += 1
                 if archive.tell() >= archive_bytes:
                     break
-        yield pa.record_batch({"path": [path], "records": [records]})
+        yield pa.record_batch({"name": [name], "records": [records]})
 
 
 def _read_partition(
