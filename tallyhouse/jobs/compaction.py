@@ -6,8 +6,9 @@ from datetime import date
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from tallyhouse.errors import ChangedOrdersError
 from tallyhouse.functions.dates import month_label
@@ -21,6 +22,9 @@ SMALL_FILE_BYTES = 32 * 2**20
 # New files aim at this many times the small size, so that they stay above it if they shrink.
 _HEADROOM = 4
 
+# Orders are compared in this many buckets of ids, each of which has its own digest.
+_BUCKETS = 256
+
 
 class _Layout(NamedTuple):
     small_files: int
@@ -75,15 +79,52 @@ def compact_orders(table: OrdersTable, small_file_bytes: int = SMALL_FILE_BYTES)
 
 
 def count_changed_orders(old: DataFrame, new: DataFrame) -> int:
-    """How many order ids were lost, added, repeated or altered in any column."""
-    signed = (
+    """How many order ids were lost, added, repeated or altered in any column.
+
+    Every column of every order enters its bucket's digest: the number of rows and the sums of two
+    64-bit hashes. Only buckets whose digests differ are shuffled and compared row by row.
+    """
+    sides = (
         side.select(F.struct("*").alias("order"), F.lit(sign).alias("sign"))
         for side, sign in ((old, -1), (new, 1))
     )
-    balances = stack(*signed).groupBy("order").agg(F.sum("sign").alias("balance"))
+    signed = stack(*sides).withColumn("bucket", F.pmod(F.xxhash64("order.order_id"), _BUCKETS))
+    buckets = _differing_buckets(signed)
+    if not buckets:
+        return 0
+    differing = signed.where(F.col("bucket").isin(buckets))
+    balances = differing.groupBy("order").agg(F.sum("sign").alias("balance"))
     return balances.where(F.col("balance") != 0).select("order.order_id").distinct().count()
 
 
+def _differing_buckets(signed: DataFrame) -> list[int]:
+    values = _hash_input(F.col("order"), signed.schema["order"].dataType)
+    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), *values) for seed in (1, 2)}
+    # Added up in signed halves of 32 bits, whose sums fit a bigint.
+    halves = [F.shiftright(F.shiftleft(name, bits), 32) for name in hashes for bits in (0, 32)]
+    buckets = signed.withColumns(hashes).groupBy("sign", "bucket")
+    digests = buckets.agg(F.count("*"), *map(F.sum, halves)).collect()
+    old, new = ({row[1:] for row in digests if row.sign == sign} for sign in (-1, 1))
+    return sorted({bucket for bucket, *_ in old ^ new})
+
+
+def _hash_input(value: Column, data_type: DataType) -> list[Column]:
+    """The value's parts, with its nulls and lengths spelled out, since Spark's hashes skip them."""
+    if isinstance(data_type, StructType):
+        parts = [p for field in data_type for p in _hash_input(value[field.name], field.dataType)]
+    elif isinstance(data_type, ArrayType):
+        items = F.transform(value, lambda item: F.struct(*_hash_input(item, data_type.elementType)))
+        parts = [F.size(value), items]
+    elif isinstance(data_type, MapType):
+        keys = F.array_sort(F.map_keys(value))
+        items = F.transform(keys, lambda key: value[key])
+        parts = _hash_input(keys, ArrayType(data_type.keyType))
+        parts += _hash_input(items, ArrayType(data_type.valueType))
+    else:
+        parts = [value]
+    return [value.isNull(), *parts]
+
+
 def _layouts(files: DataFrame, small_file_bytes: int) -> dict[date, _Layout]:
     is_small = F.col("bytes") < small_file_bytes
     months = files.dropna().groupBy("month").agg(F.count_if(is_small), F.sum("bytes"))

@@ -17,8 +17,8 @@ from tallyhouse.operators.cleaning import (
 )
 from tallyhouse.operators.joins import stack, without_known
 from tallyhouse.operators.kpis import monthly_totals, sales_of, with_monthly_ratios
-from tallyhouse.operators.ranking import keep_first
-from tallyhouse.scratch import temporary_table
+from tallyhouse.operators.ranking import keep_first_stored
+from tallyhouse.scratch import temporary_table, workspace
 from tallyhouse.session import concurrently
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.warehouse import OrdersTable, Warehouse
@@ -28,13 +28,14 @@ MONTHLY_KPIS = "monthly_kpis"
 _SOURCE_FILES = "source_files"
 
 
+@workspace()
 def load_batch(warehouse: Warehouse, batch: DataFrame, date_formats: Sequence[str] = ()) -> None:
     """Add one batch of a raw export; an order's first version wins. Batches come in line order."""
-    coerced = coerce_orders(keep_first(batch, "order_id", "line_no"), date_formats)
-    with temporary_table(coerced) as first_copies:
-        store_first_copies(warehouse, first_copies)
+    coerced = coerce_orders(batch, date_formats)
+    store_first_copies(warehouse, keep_first_stored(coerced, "order_id", "line_no"))
 
 
+@workspace()
 def store_first_copies(warehouse: Warehouse, first_copies: DataFrame) -> None:
     """Store the valid ones of these coerced rows, one per id, unless the id has been seen before.
 

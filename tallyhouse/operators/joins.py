@@ -9,13 +9,13 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallyhouse.functions.columns import as_column
 from tallyhouse.operators.sketches import frequent_values
-from tallyhouse.scratch import as_values
+from tallyhouse.scratch import as_values, materialize
 
 # Keys with this share of the rows are salted. Adaptive execution evens out milder skew.
 HOT_KEY_SHARE = 0.002
@@ -26,6 +26,9 @@ _SALTS_PER_TASK = 4
 _BYTES_PER_FIELD = 8
 _SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
+# A bitmap of keys has at most this many 64-bit words. A million keys set 3% of its bits.
+_BITMAP_WORDS = 2**19
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "left"
@@ -104,8 +107,36 @@ def matching(large: DataFrame, few: DataFrame, key: str) -> DataFrame:
 
 def without_known(new: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The rows of the stored table ``new`` whose ``key`` isn't in the much larger ``known``."""
-    unknown = new.join(matching(known.select(key), new, key), key, "anti")
-    return unknown.select(*map(as_column, new.columns))
+    seen = materialize(matching(known.select(key), new, key), "known-keys")
+    candidates, others = split_by_keys(new, seen, key)
+    return others.union(candidates.join(seen, key, "anti").select(*map(as_column, new.columns)))
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The stored ``rows`` whose ``key`` may be among ``keys``, and those whose key surely isn't.
+
+    No row is shuffled: the keys' hashes are broadcast as a bitmap of bounded size. The more keys
+    there are, the more other rows fall into the first part, so the caller must settle that one
+    exactly. It has all rows if the session allows no broadcasts. Null counts as a key.
+    """
+    words = min(_BITMAP_WORDS, _broadcast_limit(rows.sparkSession) // (2 * _BYTES_PER_FIELD))
+    if words < 1:
+        return rows, rows.limit(0)
+
+    def word_and_bit(value: Column) -> tuple[Column, Column]:
+        slot = F.pmod(F.xxhash64(value), F.lit(64 * words))
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
+        return F.shiftright(slot, 6), bit
+
+    word, bit = word_and_bit(as_column(key).try_cast(rows.schema[key].dataType))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    bitmap = F.broadcast(materialize(bitmap, "key-bitmap"))
+
+    word, bit = word_and_bit(as_column(key))
+    marked = rows.join(bitmap, word == F.col("_word"), "left")
+    is_set = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    columns = [*map(as_column, rows.columns)]
+    return marked.where(is_set).select(*columns), marked.where(~is_set).select(*columns)
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.operators.joins import split_by_keys
+from tallyhouse.scratch import materialize
 
 
 def keep_first(
@@ -30,6 +32,22 @@ def keep_first(
     return first.select("_row.*", *first.columns[2:])
 
 
+def keep_first_stored(
+    rows: DataFrame, key: str, position: str, *tie_breaks: str, count_as: str | None = None
+) -> DataFrame:
+    """``keep_first``, with ``rows`` computed once and the result kept in scratch tables.
+
+    The keys alone are shuffled to find those that repeat, so that a row whose key comes only
+    once can stay where it was stored.
+    """
+    stored = materialize(rows, "all-copies")
+    counts = stored.groupBy(key).agg(F.count("*").alias("_rows"))
+    candidates, single = split_by_keys(stored, counts.where(F.col("_rows") > 1), key)
+    first = keep_first(candidates, key, position, *tie_breaks, count_as=count_as)
+    once = [F.lit(1).cast("bigint").alias(count_as)] if count_as else []
+    return single.drop(*tie_breaks).select("*", *once).union(materialize(first, "first-copies"))
+
+
 def keep_last(rows: DataFrame, key: str, position: str) -> DataFrame:
     """The row with the highest ``position`` of every ``key``, or else one without a position."""
     last = rows.groupBy(key).agg(F.max_by(F.struct("*"), F.struct(position)).alias("_row"))

@@ -10,6 +10,7 @@ from tallyhouse.operators.cleaning import ESSENTIAL_COLUMNS
 from tallyhouse.operators.export_quality import feed_health
 from tallyhouse.operators.joins import stack, without_known
 from tallyhouse.operators.series import add_up_days, daily_totals
+from tallyhouse.scratch import workspace
 from tallyhouse.sources.snapshots import Snapshot
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.first_copies import mark_first_copies, new_clean_orders, new_first_copies
@@ -56,6 +57,7 @@ class DailyRevenueJob(SnapshotJob):
     def update(self, batch: DataFrame, previous: Snapshot | None, snapshot: Snapshot) -> None:
         self.update_days(batch, previous, snapshot)
 
+    @workspace()
     def update_days(
         self, batch: DataFrame, previous: Snapshot | None, snapshot: Snapshot
     ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import math
 from datetime import date, datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas, session
+from tallyhouse.scratch import application_folder
 from tallyhouse.sources.tables import TABLE_SCHEMAS
 
 FIRST_DAY = date(2024, 1, 1)
@@ -130,6 +133,28 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(action):
+    """How many bytes ``action`` shuffles in the local session."""
+    metrics = SparkSession.active()._jvm.org.apache.spark.SparkEnv.get().metricsSystem()
+    executor = metrics.getSourcesByName("executor").head()
+    written = executor.metricRegistry().counter("shuffleBytesWritten")
+    before = written.getCount()
+    action()
+    return written.getCount() - before
+
+
+def wide_orders(count):
+    """Valid orders with a made-up note of 1,024 characters, which a shuffle can't compress."""
+    hashes = ", ".join(f"sha2(concat(id, '/{part}'), 512)" for part in range(8))
+    rows = SparkSession.active().range(count)
+    notes = rows.selectExpr("id AS line_no", "id AS order_id", f"concat({hashes}) AS note")
+    return notes.crossJoin(orders_of(order(0)).drop("order_id"))
+
+
+def scratch_tables():
+    return set(Path(urlparse(application_folder(SparkSession.active())).path).glob("*"))
+
+
 def settings(values):
     return session.settings(SparkSession.active(), values)
 

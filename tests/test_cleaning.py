@@ -4,8 +4,8 @@ import pytest
 
 from tallyhouse.operators.cleaning import clean_orders, latest_valid_orders
 from tallyhouse.operators.export_quality import duplicate_conflicts, quality_by_day, rejected_orders
-from tallyhouse.operators.ranking import keep_first
-from tests.support import column_of, export_of, raw_order, rows_of, table
+from tallyhouse.operators.ranking import keep_first, keep_first_stored
+from tests.support import column_of, export_of, raw_order, rows_of, settings, table
 
 
 def test_typed_input_with_only_the_needed_columns_is_cleaned():
@@ -87,6 +87,19 @@ def test_keeping_first_rows_treats_null_as_a_key_and_is_idempotent():
     assert sorted(rows_of(keep_first(once, "order_id", "line_no"))) == sorted(rows_of(once))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "16", "-1"])
+def test_stored_first_rows_are_exact_however_small_the_bitmap_of_repeats(broadcast_limit):
+    odd = [(None, 2, 0, "a"), (None, 1, 0, "b"), (500, None, 0, "c"), (500, 9, 1, "d")]
+    tied = [(501, 7, 2, "e"), (501, 7, 1, "f")]
+    plain = [(n % 180, n, 0, str(n)) for n in range(200)]
+    rows = table("id bigint, at int, tie int, `note.text` string", odd + tied + plain)
+    expected = keep_first(rows, "id", "at", "tie", count_as="copies")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        first = keep_first_stored(rows, "id", "at", "tie", count_as="copies")
+        assert first.dtypes == expected.dtypes
+        assert rows_of(first.orderBy("id")) == rows_of(expected.orderBy("id"))
+
+
 def test_the_alert_needs_more_than_a_tenth_of_a_day_invalid():
     def arrivals(day, rows):
         at = datetime(2025, 1, day)

@@ -6,7 +6,19 @@ from tallyhouse.jobs.compaction import compact_orders, count_changed_orders
 from tallyhouse.operators.kpis import monthly_kpis
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import Stop, column_of, export_of, order, orders_of, raw_order, rows_of, stop
+from tests.support import (
+    Stop,
+    column_of,
+    export_of,
+    order,
+    orders_of,
+    raw_order,
+    rows_of,
+    scratch_tables,
+    shuffled_bytes,
+    stop,
+    wide_orders,
+)
 
 STORED = [order(1, "2025-01-01"), order(2, "2025-02-01"), order(3, "2025-03-01")]
 
@@ -142,3 +154,46 @@ def test_lost_added_repeated_and_altered_orders_are_counted():
     old = orders_of(order(1), order(2), order(3), order(4))
     new = orders_of(order(1), order(2), order(2), order(3, region_hint="x"), order(5))
     assert count_changed_orders(old, new) == 4
+
+
+@pytest.mark.parametrize(
+    ("old", "new", "changed"),
+    [
+        ("(1, 5, int(NULL))", "(1, int(NULL), 5)", 1),
+        ("(1, 'ab', 'c')", "(1, 'a', 'bc')", 1),
+        ("(1, 5, 0), (2, 6, 0)", "(1, 6, 0), (2, 5, 0)", 2),
+        ("(1, 5, 0), (1, 5, 0)", "(1, 6, 0), (1, 6, 0)", 1),
+        ("(int(NULL), 5, 0)", "(int(NULL), 6, 0)", 1),
+        ("(1, array(5, NULL), 0)", "(1, array(NULL, 5), 0)", 1),
+        ("(1, map(1, 5, 2, 6), 0)", "(1, map(1, 6, 2, 5), 0)", 1),
+        ("(1, map(1, 5, 2, 6), double('NaN'))", "(1, map(2, 6, 1, 5), double('NaN'))", 0),
+    ],
+)
+def test_values_that_only_trade_places_are_changes(spark, old, new, changed):
+    sides = (spark.sql(f"VALUES {rows}").toDF("order_id", "a.b", "c") for rows in (old, new))
+    assert count_changed_orders(*sides) == changed
+
+
+def test_compaction_shuffles_no_orders_and_gives_each_month_a_task(warehouse):
+    table = warehouse.orders
+    table.replace(wide_orders(5000))
+    for order_id in (5000, 5002):
+        table.append(orders_of(order(order_id), order(order_id + 1, "2025-02-01")))
+    assert shuffled_bytes(lambda: compact_orders(table)) < 0.1 * 5000 * 1024
+    tasks = [path.rpartition("/part-")[2][:5] for path in column_of(table.files(), "path")]
+    assert len(tasks) == len(set(tasks)) == 2 and table.read().count() == 5004
+
+
+def test_more_months_than_get_a_scan_of_their_own_are_all_compacted(warehouse, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.warehouse._UNSHUFFLED_MONTHS", 1)
+    warehouse.orders.append(orders_of(*(order(3 + n, f"2025-0{n}-09") for n in (1, 2, 3))))
+    months = sorted(rows_of(compact_orders(warehouse.orders)))
+    assert months == [(f"2025-0{n}", 2, 1, True, 2, 2.0, 20.0, 0) for n in (1, 2, 3)]
+
+
+def test_a_batch_shuffles_its_orders_once_and_leaves_no_scratch_table(warehouse):
+    warehouse.orders.replace(wide_orders(10))
+    batch, before = wide_orders(5000).union(wide_orders(50)), scratch_tables()
+    assert shuffled_bytes(lambda: incremental.load_batch(warehouse, batch)) < 1.5 * 5000 * 1024
+    assert sorted(column_of(warehouse.orders.read(), "order_id")) == list(range(5000))
+    assert scratch_tables() == before
