@@ -24,7 +24,7 @@ from tallyhouse.operators.cleaning import (
     valid_orders,
 )
 from tallyhouse.operators.joins import side_by_side, stack
-from tallyhouse.operators.ranking import keep_first
+from tallyhouse.operators.ranking import keep_first_stored
 from tallyhouse.operators.series import daily_series
 from tallyhouse.schemas import Shop
 from tallyhouse.scratch import as_values, temporary_table, workspace
@@ -61,32 +61,30 @@ def load_warehouse(source: LoadSource, warehouse: Warehouse) -> DataFrame:
     customers = coerce_customers(raw.customers, source.date_formats)
 
     # Stored, so that the orders' CSV text is parsed once for the export, the tables and the count.
-    with temporary_table(_first_copies(raw.orders, source.date_formats)) as first_copies:
-        orders = valid_orders(first_copies.drop("_copies"))
-        writes = [
-            partial(warehouse.orders.replace, orders),
-            partial(write_csv, orders, warehouse.clean_export),
-            partial(warehouse.customers.replace, customers),
-            partial(warehouse.products.replace, raw.products),
-            partial(warehouse.inventory.replace, raw.inventory),
-            partial(warehouse.rejected_ids.replace, invalid_order_ids(first_copies)),
-        ]
-        counts = [
-            lambda: first_copies.agg(F.zeroifnull(F.sum("_copies"))).first()[0],
-            raw.customers.count,
-            raw.products.count,
-            raw.inventory.count,
-        ]
-        rows_read = concurrently(warehouse.spark, writes + counts)[len(writes) :]
+    first_copies = _first_copies(raw.orders, source.date_formats)
+    orders = valid_orders(first_copies.drop("_copies"))
+    writes = [
+        partial(warehouse.orders.replace, orders),
+        partial(write_csv, orders, warehouse.clean_export),
+        partial(warehouse.customers.replace, customers),
+        partial(warehouse.products.replace, raw.products),
+        partial(warehouse.inventory.replace, raw.inventory),
+        partial(warehouse.rejected_ids.replace, invalid_order_ids(first_copies)),
+    ]
+    counts = [
+        lambda: first_copies.agg(F.zeroifnull(F.sum("_copies"))).first()[0],
+        raw.customers.count,
+        raw.products.count,
+        raw.inventory.count,
+    ]
+    rows_read = concurrently(warehouse.spark, writes + counts)[len(writes) :]
     return _load_summary(warehouse.read(), dict(zip(Shop._fields, rows_read)))
 
 
 def _first_copies(raw_orders: DataFrame, date_formats: Sequence[str]) -> DataFrame:
-    if "line_no" in raw_orders.columns:
-        first = keep_first(raw_orders, "order_id", "line_no", FILE_ORDER, count_as="_copies")
-    else:
-        first = keep_first(raw_orders, "order_id", FILE_ORDER, count_as="_copies").drop(FILE_ORDER)
-    return coerce_orders(first, date_formats)
+    coerced = coerce_orders(raw_orders, date_formats)
+    order = ("line_no", FILE_ORDER) if "line_no" in coerced.columns else (FILE_ORDER,)
+    return keep_first_stored(coerced, "order_id", *order, count_as="_copies").drop(FILE_ORDER)
 
 
 def _load_summary(stored: Shop, rows_read: Mapping[str, int]) -> DataFrame:

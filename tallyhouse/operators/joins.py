@@ -31,15 +31,21 @@ _BITMAP_WORDS = 2**19
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "left",
+    broadcast_bytes: int = 0,
 ) -> DataFrame:
     """Join every fact row to the dimension on ``key``; ``how`` is ``left`` or ``inner``.
 
     The dimension is measured, and broadcast only if it is within the session's
-    ``spark.sql.autoBroadcastJoinThreshold``. Otherwise this is a ``salted_join``.
+    ``spark.sql.autoBroadcastJoinThreshold``. Otherwise this is a ``salted_join``. A caller with
+    wide facts can allow up to ``broadcast_bytes``, unless the session has broadcasts turned off.
     """
     limit = _broadcast_limit(facts.sparkSession)
-    if limit > 0 and measure_bytes(dimension) <= limit:
+    if limit > 0 and measure_bytes(dimension) <= max(limit, broadcast_bytes):
         return facts.join(F.broadcast(dimension), key, how)
     return salted_join(facts, dimension, key, spread_by, how)
 

@@ -20,7 +20,17 @@ from tallyhouse.scratch import application_folder
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import Stop, column_of, export_of, orders_of, raw_order, rows_of, stop
+from tests.support import (
+    Stop,
+    column_of,
+    export_of,
+    orders_of,
+    raw_order,
+    rows_of,
+    shuffled_bytes,
+    stop,
+    wide_orders,
+)
 
 RAW_FILES = {
     "orders": (
@@ -87,6 +97,14 @@ def test_the_load_leaves_no_scratch_table_behind(spark, raw, warehouse):
     assert scratch.is_dir() and set(scratch.glob("*")) == before
 
 
+def test_the_load_shuffles_its_orders_once(raw, warehouse):
+    orders = wide_orders(5000).union(wide_orders(50))
+    orders.toPandas().to_csv(raw / "orders.csv", index=False)
+    load = partial(load_warehouse, LoadSource(str(raw)), warehouse)
+    assert shuffled_bytes(load) < 1.5 * 5000 * 1024
+    assert sorted(column_of(warehouse.orders.read(), "order_id")) == list(range(5000))
+
+
 def test_nothing_is_written_if_a_column_is_missing(raw, warehouse, tmp_path):
     (raw / "inventory.csv").write_text("product_id\n1\n")
     with pytest.raises(InputError, match="current_stock"):

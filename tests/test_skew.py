@@ -47,6 +47,15 @@ def test_a_lookup_broadcasts_only_what_it_measured_to_fit(facts, dimension, limi
         assert ("_salt" in plan_of(lookup(facts, dimension, "key", "id"))) == salted
 
 
+@pytest.mark.parametrize(
+    ("limit", "allowed", "salted"), [("1k", 2**20, False), ("1k", 2**15, True), ("-1", 2**20, True)]
+)
+def test_a_lookup_can_be_allowed_a_larger_broadcast(facts, dimension, limit, allowed, salted):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": limit}):
+        joined = lookup(facts, dimension, "key", "id", broadcast_bytes=allowed)
+        assert ("_salt" in plan_of(joined)) == salted
+
+
 def test_known_keys_are_removed(spark):
     new = table("note string, id bigint", [("a", 5), ("b", 6), ("c", 2000), ("d", None)])
     assert_same_rows(
